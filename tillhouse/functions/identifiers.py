@@ -53,5 +53,5 @@ def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
 
     Spark's hash passes over nulls, so which columns are null is hashed as well.
     """
-    content = [*columns, *(F.isnull(name) for name in columns)]
-    return {f"fingerprint_{half}": F.xxhash64(F.lit(half), *content) for half in (1, 2)}
+    content = F.struct(*columns, *(F.isnull(name) for name in columns))
+    return {f"fingerprint_{half}": F.xxhash64(F.lit(half), content) for half in (1, 2)}

@@ -10,15 +10,19 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
+from tillhouse.functions.text import labels_where
 from tillhouse.operators.constraints import (
     flag_violations,
+    found_in,
+    mark_parents,
     read_with_quarantine,
     require_primary_key,
+    row_violations,
     write_with_quarantine,
 )
-from tillhouse.operators.updates import conform
 from tillhouse.plans import dimensions, sales
 from tillhouse.schema import (
     DIM_CUSTOMER_DETAILS,
@@ -72,50 +76,73 @@ class Migration:
 
     def build_dimensions(self) -> None:
         """Finish people, products, customers and addresses."""
+        if self._has(DIM_CUSTOMER_DETAILS):
+            return
         lines, _, people, labels, corrections = self.extracts
-        independent = {
-            DIM_PEOPLE: partial(dimensions.build_people, people),
-            DIM_PRODUCTS: partial(dimensions.build_products, lines),
-            DIM_CUSTOMERS: partial(dimensions.build_customers, lines, labels, corrections),
-        }
+
+        def people_and_addresses() -> DataFrame:
+            self._finish(DIM_PEOPLE, lambda: dimensions.build_people(people))
+            managed = dimensions.customer_addresses(lines, self._progress.read(DIM_PEOPLE.name))
+            return self._number_addresses(managed)
+
+        def products() -> DataFrame:
+            return stage(dimensions.build_products(lines))
+
+        def customers() -> DataFrame:
+            return stage(dimensions.build_customers(lines, labels, corrections))
+
         with staging_area(self.store.spark):
-            steps = [partial(self._finish, table, build) for table, build in independent.items()]
-            run_together(self.store.spark, steps)
-            addresses = dimensions.customer_addresses(lines, self._built(DIM_PEOPLE))
-            self._finish(DIM_CUSTOMER_DETAILS, partial(self._number_addresses, addresses))
+            addresses, _, _ = self._together(
+                people_and_addresses,
+                partial(self._finish, DIM_PRODUCTS, products),
+                partial(self._finish, DIM_CUSTOMERS, customers),
+            )
+            self._finish(DIM_CUSTOMER_DETAILS, lambda: addresses)
 
     def build_sales(self) -> None:
-        """Finish orders and facts, which share one pass over the order lines."""
-        if FACT_ORDER_SALES.name in self.built_in_run:
+        """Finish orders and facts, which share one pass over the order lines.
+
+        A fact row has all of its order's foreign keys, so it can tell by itself whether that
+        order is accepted. The two largest tables are therefore never joined to each other.
+        """
+        if self._has(DIM_ORDERS) and self._has(FACT_ORDER_SALES):
             return
         with staging_area(self.store.spark):
             flags = stage(sales.return_flags(self.extracts.returns))
-            flagged = sales.with_return_flag(self._resolved_lines(), flags)
-            numbered = self._number_sales(sales.distinct_sales(flagged))
-            self._finish(DIM_ORDERS, lambda: sales.build_orders(numbered))
-            self._finish(FACT_ORDER_SALES, lambda: numbered)
+            lines = sales.with_return_flag(self._resolved_lines(), flags)
+            marked = mark_parents(lines, DIM_ORDERS, self._accepted_parents(DIM_ORDERS))
+            marks = [found_in(parent) for parent in DIM_ORDERS.parents]
+            numbered = self._number_sales(sales.distinct_sales(marked, marks))
+
+            order_accepted = labels_where(row_violations(DIM_ORDERS)).isNull()
+            facts = numbered.withColumn(found_in(DIM_ORDERS), order_accepted)
+            self._together(
+                partial(self._finish, DIM_ORDERS, lambda: sales.orders_of_sales(numbered, marks)),
+                partial(self._finish, FACT_ORDER_SALES, lambda: facts),
+            )
 
     def publish(self, also_publish: Mapping[str, StoredTable], **notes: Any) -> None:
-        """Make all six tables and their quarantines visible in one step."""
-        if missing := [table.name for table in WAREHOUSE if table.name not in self.built_in_run]:
+        """Verify the generated keys, then make all tables and quarantines visible in one step."""
+        if missing := [table.name for table in WAREHOUSE if not self._has(table)]:
             raise RuntimeError(f"cannot publish before these are built: {missing}")
         if self.store.notes.get("migration") == self.id:
             return
+        generated = [(self._built(table), table) for table in WAREHOUSE if table.generated_key]
+        self._together(*(partial(require_primary_key, rows, table) for rows, table in generated))
         tables = {**self._progress.tables, **also_publish}
         self.store.commit(tables, drop=[APPLIED_CHANGES], migration=self.id, **notes)
         log.info("published version %d in %s", self.store.version, self.store.root.path)
 
+    def _has(self, table: Table) -> bool:
+        return table.name in self.built_in_run
+
+    def _together(self, *steps: Callable[[], Any]) -> list[Any]:
+        return run_together(self.store.spark, steps)
+
     def _finish(self, table: Table, build: Callable[[], DataFrame]) -> None:
-        if table.name in self.built_in_run:
-            log.info("keeping %s from run %d", table.name, self.built_in_run[table.name])
-            return
-        rows = conform(build(), table)
-        if not table.generated_key:
-            rows = stage(rows)
-        written = write_with_quarantine(self._progress, table.name, self._flagged(rows, table))
-        if table.generated_key:
-            require_primary_key(self._progress.load(written[table.name]), table)
-        self._record(table, written)
+        if not self._has(table):
+            flagged = self._flagged(build(), table)
+            self._record(table, write_with_quarantine(self._progress, table.name, flagged))
 
     def _record(self, table: Table, written: Mapping[str, StoredTable]) -> None:
         with self._recording:
@@ -127,12 +154,18 @@ class Migration:
         log.info("finished %s", table.name)
 
     def _built(self, table: Table) -> DataFrame:
-        """All rows of a finished table. Lines resolve against quarantined rows too."""
-        return read_with_quarantine(self._progress, table.name).drop("reason")
+        """All rows of a finished table, since lines resolve against the quarantined ones too.
+
+        Those are marked null, like no match at all, so that all lines of an order agree.
+        """
+        rows = read_with_quarantine(self._progress, table.name)
+        return rows.withColumn(found_in(table), F.when(F.isnull("reason"), True)).drop("reason")
+
+    def _accepted_parents(self, table: Table) -> dict[str, DataFrame]:
+        return {p.name: self._progress.read(p.name) for p in table.parents if self._has(p)}
 
     def _flagged(self, rows: DataFrame, table: Table) -> DataFrame:
-        parents = {parent.name: self._progress.read(parent.name) for parent in table.parents}
-        return flag_violations(rows, table, parents)
+        return flag_violations(rows, table, self._accepted_parents(table))
 
     def _resolved_lines(self) -> DataFrame:
         products, details = self._built(DIM_PRODUCTS), self._built(DIM_CUSTOMER_DETAILS)

@@ -83,27 +83,49 @@ def domain_report(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return rows.agg(F.array(*map(measure, fields)).alias("report")).select(F.inline("report"))
 
 
-def flag_violations(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``reason``: every constraint of ``table`` that the row breaks, or null.
+def found_in(parent: Table) -> str:
+    """The name of the column that is true where a row's foreign key is in ``parent``."""
+    return f"found_in_{parent.name}"
+
+
+def mark_parents(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the ``found_in`` column of each foreign key, from ``parents`` with one row per key.
 
-    ``parents`` holds the parent tables by name, with one row per key. Repeats of a generated
-    key would be a fault of the job and not of the data; ``require_primary_key`` covers those.
+    Rows that got a key by looking it up in the parent can bring that column along from the same
+    lookup. It is then left as it is, which saves a join.
     """
-    key, marked = table.primary_key, rows
-    broken = {f"{NULL_KEY}:{key}": F.isnull(key)}
-    if not table.generated_key:
-        repeats = rows.groupBy(key).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
-        marked = lookup(marked, repeats, [key])
-        broken[f"{REPEATED_KEY}:{key}"] = F.isnotnull("_copies")
+    for parent in table.parents:
+        if found_in(parent) not in rows.columns:
+            known = parents[parent.name].select(parent.primary_key)
+            rows = lookup(rows, known.withColumn(found_in(parent), F.lit(True)), known.columns)
+    return rows
+
+
+def row_violations(table: Table) -> dict[str, Column]:
+    """The violations that a row from ``mark_parents`` shows by itself, each with its condition."""
+    broken = {f"{NULL_KEY}:{table.primary_key}": F.isnull(table.primary_key)}
     for field in table.fields:
         if field.max_length:
             broken[f"{TOO_LONG}:{field.name}"] = F.length(field.name) > field.max_length
     for parent in table.parents:
-        column, found = parent.primary_key, f"_in_{parent.name}"
-        known = parents[parent.name].select(column, F.lit(True).alias(found))
-        marked = lookup(marked, known, [column])
-        broken[f"{ORPHAN}:{column}"] = F.isnotnull(column) & F.isnull(found)
-    return marked.select(*rows.columns, labels_where(broken).alias("reason"))
+        key, found = parent.primary_key, F.col(found_in(parent)).eqNullSafe(True)
+        broken[f"{ORPHAN}:{key}"] = F.isnotnull(key) & ~found
+    return broken
+
+
+def flag_violations(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The columns of ``table`` and ``reason``: every constraint that the row breaks, or null.
+
+    Repeats of a generated key would be a fault of the job and not of the data, so they are left
+    to ``require_primary_key``.
+    """
+    key, broken = table.primary_key, row_violations(table)
+    marked = mark_parents(rows, table, parents)
+    if not table.generated_key:
+        repeats = rows.groupBy(key).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
+        marked = lookup(marked, repeats, [key])
+        broken = {f"{REPEATED_KEY}:{key}": F.isnotnull("_copies"), **broken}
+    return marked.select(*table.columns, labels_where(broken).alias("reason"))
 
 
 def write_with_quarantine(

@@ -47,8 +47,8 @@ def surviving_listings(lines: DataFrame) -> DataFrame:
     """
     listings = lines.where(present("product_id", "product_name")).select(*LISTING).distinct()
     survivors = keep_first(listings, ["product_name"], ascending(LISTING))
-    owners = listings.groupBy("product_id").agg(
-        F.min("product_name").alias("product_name"), F.lit(True).alias("owns_id")
+    owners = keep_first(listings, ["product_id"], ascending(LISTING)).select(
+        "product_id", "product_name", F.lit(True).alias("owns_id")
     )
     owns_id = F.col("owns_id")
     new_id = F.when(owns_id, F.col("product_id")).otherwise(renumbered("product_id"))

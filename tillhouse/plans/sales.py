@@ -9,6 +9,8 @@ and is never flagged as returned. The lossless plan is the alternative that keep
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +38,14 @@ def resolve_lines(lines: DataFrame, products: DataFrame, details: DataFrame) ->
     """Look up each line's product by name, and its address by customer and postal code.
 
     ``product_id`` becomes the warehouse's. ``region_id`` and ``address_city`` are the address's.
-    A customer with two addresses under one postal code gets the line once for each.
+    A customer with two addresses under one postal code gets the line once for each. Columns
+    that the caller has added to a dimension come along.
     """
     addresses = details.withColumnRenamed("city", "address_city").drop("country", "state")
     return enrich(
         lines.drop("product_id"),
         [
-            (products.select("product_name", "product_id"), ["product_name"]),
+            (products.drop("category", "subcategory"), ["product_name"]),
             (addresses, ["customer_id", "postal_code"]),
         ],
     )
@@ -79,18 +82,19 @@ def with_return_flag(resolved: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def build_orders(flagged: DataFrame) -> DataFrame:
-    """One order per line key of the flagged lines or sales, with the greatest of their flags."""
+    """One order per line key of the flagged lines, with the greatest of their flags."""
     orders = flagged.groupBy(*LINE_KEY, "region_id").agg(_greatest_flag())
     return conform(orders.withColumn("order_id", guid(LINE_KEY)), DIM_ORDERS)
 
 
-def distinct_sales(resolved: DataFrame) -> DataFrame:
+def distinct_sales(resolved: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per order and distinct rounded measures: the fact's grain, with its order's columns.
 
-    If the lines are flagged, the flag comes along, so orders can be built from the result too.
+    If the lines are flagged, the flag comes along. So do the columns in ``keep``, which must be
+    the same on all lines of an order.
     """
     blanked = resolved.withColumns({name: _if_identified(name) for name in SOURCE_MEASURES})
-    grain = [*LINE_KEY, "region_id", *fact_measures()]
+    grain = [*LINE_KEY, "region_id", *keep, *fact_measures()]
     if "is_returned" in resolved.columns:
         sales = blanked.groupBy(*grain).agg(_greatest_flag())
     else:
@@ -98,6 +102,11 @@ def distinct_sales(resolved: DataFrame) -> DataFrame:
     return sales.withColumn("order_id", guid(LINE_KEY))
 
 
+def orders_of_sales(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The same orders as ``build_orders`` gives, from flagged rows of the fact's grain."""
+    return sales.groupBy("order_id", *LINE_KEY, "region_id", *keep).agg(_greatest_flag())
+
+
 def number_sales(sales: DataFrame) -> DataFrame:
     """Add ``order_sales_id`` from 4000001. It follows no order, which spares a full sort."""
     return with_sequence(sales, FACT_ORDER_SALES.primary_key, FACT_ORDER_SALES.first_key)

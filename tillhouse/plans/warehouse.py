@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import run_together
+from tillhouse.operators.updates import conform
 from tillhouse.plans.dimensions import (
     build_customer_details,
     build_customers,
@@ -14,14 +15,14 @@ from tillhouse.plans.dimensions import (
     build_products,
 )
 from tillhouse.plans.sales import (
-    build_orders,
     distinct_sales,
     number_sales,
+    orders_of_sales,
     resolve_lines,
     return_flags,
     with_return_flag,
 )
-from tillhouse.schema import FACT_ORDER_SALES, WAREHOUSE
+from tillhouse.schema import DIM_ORDERS, FACT_ORDER_SALES, WAREHOUSE
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.staging import stage
 
@@ -58,7 +59,7 @@ def build_warehouse(extracts: Extracts) -> dict[str, DataFrame]:
         ],
     )
     sales = number_sales(distinct_sales(with_return_flag(resolved.lines, flags)))
-    orders = stage(build_orders(sales))
-    facts = sales.select(*FACT_ORDER_SALES.columns)
+    orders = stage(conform(orders_of_sales(sales), DIM_ORDERS))
+    facts = conform(sales, FACT_ORDER_SALES)
     built = (resolved.people, resolved.products, customers, resolved.details, orders, facts)
     return {table.name: rows for table, rows in zip(WAREHOUSE, built)}

@@ -24,7 +24,7 @@ def stream_load_exports(
     """Load each CSV file that lands under ``orders/`` exactly once, and sum up each file."""
     store = TableStore(spark, out_dir)
     run(spark, [loading.load_exports(f"{data_dir}/orders", store)], every)
-    return store.read(loading.LOADED_FILES)
+    return store.read(loading.LOADED_FILES.name)
 
 
 def stream_conform_lines(

@@ -11,13 +11,31 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.money import fact_measures, sums
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.dimensions import build_people, build_products, first_region_ids
-from tillhouse.schema import DIM_PEOPLE, DIM_PRODUCTS, STG_ORDERS
+from tillhouse.schema import (
+    BIGINT,
+    DATE,
+    DIM_PEOPLE,
+    DIM_PRODUCTS,
+    MONEY_TOTAL,
+    STG_ORDERS,
+    Field,
+    Table,
+)
 from tillhouse.sources.delimited import HEADER_LINE, number_lines, read_text, write_sheet
 from tillhouse.sources.staging import staging_area
 from tillhouse.sources.store import StoredTable, TableStore
-from tillhouse.streaming.runtime import into_store, lookup_stored
-
-LOADED_FILES = "loaded_files"
+from tillhouse.streaming.runtime import declare, into_store, lookup_stored
+
+LOADED_FILES = Table(
+    "loaded_files",
+    (
+        Field("file_name"),
+        Field("accepted_lines", BIGINT),
+        Field("rejected_lines", BIGINT),
+        Field("sales", MONEY_TOTAL),
+        Field("last_order_date", DATE),
+    ),
+)
 LIVE_SALES = "live_sales"
 HELD_SALES = "held_sales"
 REGION_KEYS = "region_keys"
@@ -41,9 +59,10 @@ def load_exports(folder: str, store: TableStore) -> DataStreamWriter:
                 *sums("sales"),
                 F.max("order_date").alias("last_order_date"),
             )
-            return store.extended({**written, LOADED_FILES: store.write(LOADED_FILES, files)})
+            return store.extended({**written, **store.write_all({LOADED_FILES.name: files})})
 
-    return into_store(read_text(store.spark.readStream, folder), store, LOADED_FILES, append)
+    declare(store, {LOADED_FILES.name: LOADED_FILES.schema})
+    return into_store(read_text(store.spark.readStream, folder), store, LOADED_FILES.name, append)
 
 
 def store_dimensions(store: TableStore, lines: DataFrame, people: DataFrame) -> None:
@@ -80,4 +99,5 @@ def conform_inserts(changes: DataFrame, store: TableStore) -> DataStreamWriter:
         tables = dict.fromkeys((LIVE_SALES, HELD_SALES), batch.columns)
         return store.extended(store.write_split(batch, destination, tables))
 
+    declare(store, dict.fromkeys((LIVE_SALES, HELD_SALES), facts.schema))
     return into_store(facts, store, LIVE_SALES, append)

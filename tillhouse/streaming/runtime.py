@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.predicates import descending
 from tillhouse.operators.dedupe import keep_first
@@ -39,6 +40,12 @@ def read_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return reader.parquet(table_path(data_dir, table), recursiveFileLookup=True)
 
 
+def declare(store: TableStore, schemas: Mapping[str, StructType]) -> None:
+    """Publish the missing tables as empty ones, so they can be read before the first batch."""
+    if missing := {name: StoredTable(s, {}) for name, s in schemas.items() if name not in store}:
+        store.commit(missing)
+
+
 def into_store(
     rows: DataFrame, store: TableStore, name: str, write_batch: BatchWriter
 ) -> DataStreamWriter:
@@ -108,7 +115,7 @@ class KeyedTable:
         return self._current(store.read(self.name)).drop("batch")
 
     def writer(self, rows: DataFrame, store: TableStore) -> DataStreamWriter:
-        """Upsert the stream ``rows``. The table exists, empty, before the first batch."""
+        """A writer that upserts the stream ``rows``."""
 
         def numbered(batch: DataFrame, number: int) -> DataFrame:
             return batch.withColumn("batch", F.lit(number).cast("bigint"))
@@ -120,8 +127,7 @@ class KeyedTable:
             folded = self._current(store.read(self.name).unionByName(changed))
             return {self.name: store.write(self.name, folded)}
 
-        if self.name not in store:
-            store.commit({self.name: StoredTable(numbered(rows, 0).schema, {})})
+        declare(store, {self.name: numbered(rows, 0).schema})
         return into_store(rows, store, self.name, upsert)
 
     def _current(self, rows: DataFrame) -> DataFrame:
