@@ -89,7 +89,7 @@ _ODD_VALUES = {
     "customer_name": ["Ann", " Ann Lee", "Ann  Lee ", "", "  ", "Zoë 𝒜ström", "Jo " + "n" * 26],
     "segment": ["TRADE", "Institution"],
     "country": ["", "orvandia"],
-    "city": ["Port  Yul", "port\tyul", "Port Yul", "\U0001f600", "～"],
+    "city": ["Port\u00a0 Yul", "port\tyul", "Port Yul", "\U0001f600", "～"],
     "state": ["Dulota"],
     "postal_code": [0, -5, 99999, 123456],
     "region": ["Nowhere", "coastal", "Border", ""],
@@ -192,6 +192,9 @@ def _awkward_exports(random: Random) -> list:
     files = {
         "a b+c.csv": ("orders", [*orders[:500], "", "\r", "," * 20]),
         "_copy/é%20.csv": ("orders", orders[400:]),
+        "short.csv": ("orders", orders[:9]),
+        "short_again.csv": ("orders", orders[:9]),
+        "short_reversed.csv": ("orders", orders[8::-1]),
         "header_only.csv": ("orders", []),
         "returns.csv": ("returns", ["", ",", *(spoil(["Yes", f"SO-{n}"]) for n in range(60))]),
         "people.csv": ("people", ["Kim Roe,Coastal\r", "Lou Fay,Delta", "Max Day"]),
@@ -201,7 +204,7 @@ def _awkward_exports(random: Random) -> list:
     return [
         (name, number, sheet, NOON, text)
         for name, (sheet, texts) in files.items()
-        for number, text in enumerate(["﻿Header", *texts], 1)
+        for number, text in enumerate(["\ufeffHeader", *texts], 1)
     ]
 
 

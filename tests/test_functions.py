@@ -21,7 +21,7 @@ def test_names_split_at_the_first_space(spark):
         "Ann Lee  ": ["Ann", "Lee"],
         "Ann ": ["Ann", None],
         " Ann": ["", "Ann"],
-        "Ann Lee": ["Ann Lee", None],
+        "Ann\u00a0Lee": ["Ann\u00a0Lee", None],
         None: [None, None],
     }
     assert evaluate(spark, lambda x: F.array(*text.split_name(x).values()), expected) == expected

@@ -8,12 +8,13 @@ from tests.samples import csv_line
 from tests.support import assert_job_matches_sql, bag
 from tillhouse.schema import STG_PEOPLE
 from tillhouse.sources import jobs, sql
-from tillhouse.sources.delimited import Dialect, parse_lines
+from tillhouse.sources.delimited import Dialect, export_csv, parse_lines
+from tillhouse.sources.extracts import read_lines
 
 
 def write_file(path, lines, ending="\n"):
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes("".join(text + ending for text in ["﻿Header", *lines]).encode())
+    path.write_bytes("".join(text + ending for text in ["\ufeffHeader", *lines]).encode())
 
 
 @pytest.mark.parametrize(
@@ -24,6 +25,7 @@ def write_file(path, lines, ending="\n"):
         jobs.load_quoted_csv,
         jobs.load_lookup_csv,
         jobs.load_rejects,
+        jobs.redelivered_files,
     ],
 )
 def test_matches_sql(spark, data_dir, job):
@@ -85,6 +87,13 @@ def test_spreadsheet_quoting(spark, separator):
     assert {row.file_name: (row.regional_manager, row.reason) for row in parsed} == expected
 
 
+def test_exported_lines_load_back_and_feed_the_next_job(spark, retail_dir, tmp_path, out_dir):
+    lines = read_lines(spark, retail_dir)
+    export_csv(lines, str(tmp_path / "orders"))
+    jobs.load_quoted_csv(spark, str(tmp_path), out_dir)
+    assert bag(read_lines(spark, out_dir)) == bag(lines)
+
+
 def test_a_folder_without_exports_is_an_error_and_no_empty_load(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         jobs.load_orders_csv(spark, str(tmp_path))

@@ -44,6 +44,8 @@ def contents(store):
     [
         jobs.migrate_warehouse,
         jobs.migrate_strict,
+        jobs.migrate_cleaned,
+        jobs.quarantine_summary,
         jobs.rehearse_restart,
         jobs.rebuild_fact_table,
         jobs.refresh_warehouse,

@@ -114,6 +114,15 @@ def test_every_violation_of_a_row_is_named(spark):
         constraints.require_primary_key(pets, PETS)
 
 
+@pytest.mark.parametrize("extra", [0, 63, 64, -1, None])
+def test_a_sequence_key_with_one_repeat_or_null_is_refused(spark, extra):
+    table = Table("log", (Field("id", BIGINT),), "id", generated_key=True, first_key=0)
+    sound = spark.range(-70, 200)
+    constraints.require_primary_key(sound, table)
+    with pytest.raises(constraints.ConstraintError):
+        constraints.require_primary_key(sound.union(spark.range(1).select(F.lit(extra))), table)
+
+
 @pytest.mark.parametrize("finish_links", [0, 60, 10_000])
 def test_components_of_a_chain_a_star_and_a_cycle(spark, finish_links):
     nodes = [f"n{at:03d}" for at in Random(5).sample(range(300), 300)]

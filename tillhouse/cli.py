@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from tillhouse.migration.strict import MigrationRefused
 from tillhouse.reports.dashboard import Between
 from tillhouse.session import build_session
+from tillhouse.sources.delimited import export_csv
 
 EXIT_REFUSED = 3
 
@@ -42,7 +43,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(argv))
-    job, master, rows, save_to = (options.pop(key) for key in ("job", "master", "rows", "save_to"))
+    job, master, rows, parquet, csv = map(options.pop, ("job", "master", "rows", "parquet", "csv"))
     if "where" in options:
         options["where"] = dict(options["where"])
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -54,8 +55,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         refusal.report.show(truncate=False)
         print(refusal, file=sys.stderr)
         return EXIT_REFUSED
-    if save_to:
-        result.write.parquet(save_to)
+    if parquet:
+        result.write.parquet(parquet)
+    elif csv:
+        export_csv(result, csv)
     else:
         result.show(rows, truncate=False)
     return 0
@@ -72,8 +75,10 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
         command.add_argument("--master", help="the Spark master, if not spark-submit's")
-        command.add_argument("--rows", type=int, default=20, help="how many rows to print")
-        command.add_argument("--save-to", help="write the whole result to this new Parquet folder")
+        output = command.add_mutually_exclusive_group()
+        output.add_argument("--rows", type=int, default=20, help="print this many result rows")
+        output.add_argument("--parquet", metavar="NEW_DIR", help="save the result as Parquet")
+        output.add_argument("--csv", metavar="NEW_DIR", help="save the result for a spreadsheet")
     return parser
 
 

@@ -12,8 +12,8 @@ from tillhouse.maintenance import customers, evolution, totals
 from tillhouse.maintenance.changes import apply_changes, describe_changes, latest_changes
 from tillhouse.operators.updates import insert_into, next_key
 from tillhouse.plans.dimensions import build_people, current_customers, customer_addresses
-from tillhouse.schema import DIM_CUSTOMER_DETAILS, STG_PEOPLE
-from tillhouse.sources.extracts import read_changes, read_lines, read_table
+from tillhouse.schema import DIM_CUSTOMER_DETAILS
+from tillhouse.sources.extracts import read_changes, read_lines, read_people
 from tillhouse.sources.staging import stage, staging_area
 from tillhouse.sources.store import TableStore
 
@@ -45,7 +45,7 @@ def append_new_addresses(
     """Append the change feed's unseen addresses to the dimension, continuing its keys."""
     store, table = TableStore(spark, out_dir), DIM_CUSTOMER_DETAILS
     with staging_area(spark):
-        people = build_people(read_table(spark, data_dir, STG_PEOPLE))
+        people = build_people(read_people(spark, data_dir))
         if table.name not in store:
             insert_into(store, table, customer_addresses(read_lines(spark, data_dir), people))
         first_new = next_key(store.read(table.name), table)
@@ -73,7 +73,7 @@ def backfill_region_column(
     store = TableStore(spark, out_dir)
     store.create_if_missing(ORDER_LINES, read_lines(spark, data_dir))
     with staging_area(spark):
-        people = build_people(read_table(spark, data_dir, STG_PEOPLE))
+        people = build_people(read_people(spark, data_dir))
         filled = evolution.backfill_region_id(store, ORDER_LINES, people)
     return filled.select("row_id", "order_id", "customer_id", "region", "sales", "region_id")
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import run_together
 from tillhouse.functions.money import sums
 from tillhouse.migration import audits
 from tillhouse.migration.backup import back_up, compare_copies, restore
@@ -18,20 +17,23 @@ from tillhouse.operators.constraints import load_report, reconcile
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import sales
 from tillhouse.plans.star import star
-from tillhouse.plans.warehouse import build_warehouse, resolve
-from tillhouse.schema import FACT_ORDER_SALES, NAME_CORRECTIONS, SHEETS, WAREHOUSE
-from tillhouse.sources.delimited import ORIGIN, write_sheets
+from tillhouse.plans.warehouse import build_warehouse, resolve_folder, resolve_with_returns
+from tillhouse.quality.cleaning import clean_extracts
+from tillhouse.schema import SHEETS, WAREHOUSE
+from tillhouse.sources.delimited import ORIGIN, load_sheets
 from tillhouse.sources.extracts import (
     EXTRACT_TABLES,
     Extracts,
     extracts_signature,
     read_changes,
+    read_corrections,
     read_extracts,
     read_lines,
-    read_table,
 )
-from tillhouse.sources.staging import stage
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.staging import staging_area
+from tillhouse.sources.store import TableStore, quarantine_of
+
+LOADED_SHEETS = "loaded_sheets"
 
 _TABLE_NAMES = [table.name for table in WAREHOUSE]
 
@@ -65,18 +67,27 @@ def migrate_from_csv(
 ) -> DataFrame:
     """Go from a folder of raw CSV exports to the published warehouse in one command.
 
-    Rejected lines stay in the store; the staging tables are dropped at the end. The table
-    ``name_corrections`` is read from ``lookups_dir``, or else from beside the exports.
+    The rejected lines are published with the warehouse, and the staging tables are dropped. The
+    table ``name_corrections`` is read from ``lookups_dir``, or else from beside the exports.
     """
+    store, names = TableStore(spark, out_dir), [table.name for table in SHEETS.values()]
+    corrections = read_corrections(spark, lookups_dir or data_dir)
+    with staging_area(spark) as folder:
+        staging = TableStore(spark, folder)
+        load_sheets(staging, data_dir, list(SHEETS))
+        rejects = store.write_all({name: staging.read(name) for name in map(quarantine_of, names)})
+        extracts = Extracts(*(staging.read(name).drop(*ORIGIN) for name in names), corrections)
+        loaded = store.write(LOADED_SHEETS, load_report(staging, names))
+        Migration(extracts, store).run(also_publish={**rejects, LOADED_SHEETS: loaded})
+    return store.read(LOADED_SHEETS).unionByName(load_report(store, _TABLE_NAMES))
+
+
+def migrate_cleaned(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Standardise spellings, fill postal codes and labels, and then migrate."""
     store = TableStore(spark, out_dir)
-    loaded = write_sheets(store, data_dir, list(SHEETS))
-    staging_names = [table.name for table in SHEETS.values()]
-    staged = [store.load(loaded[name]).drop(*ORIGIN) for name in staging_names]
-    corrections = read_table(spark, lookups_dir or data_dir, NAME_CORRECTIONS)
-    Migration(Extracts(*staged, corrections), store).run(also_publish=loaded)
-    report = load_report(store, [*staging_names, *_TABLE_NAMES])
-    store.drop(*staging_names)
-    return report
+    with staging_area(spark):
+        Migration(clean_extracts(read_extracts(spark, data_dir)), store).run()
+    return load_report(store, _TABLE_NAMES)
 
 
 def migrate_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -150,9 +161,16 @@ def verify_backup(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def quarantine_summary(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Count the quarantined rows of each table by violation, to show what to repair first."""
+    return audits.violation_report(ensure_published(spark, data_dir, warehouse_dir))
+
+
 def region_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count orders and fact rows per region, largest first, to see how many have none."""
-    resolved = resolve(read_extracts(spark, data_dir))
+    resolved = resolve_folder(spark, data_dir)
     return audits.rows_per_region(sales.distinct_sales(resolved.lines))
 
 
@@ -168,11 +186,8 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_return_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the flag folded into each order with every flag that its lines carry."""
-    extracts = read_extracts(spark, data_dir)
-    resolved, returns = run_together(
-        spark, [lambda: resolve(extracts), lambda: stage(extracts.returns.distinct())]
-    )
-    orders = sales.build_orders(sales.with_return_flag(resolved.lines, sales.return_flags(returns)))
+    resolved, returns = resolve_with_returns(spark, data_dir)
+    orders = sales.build_orders(resolved.lines, returns)
     flags = sales.order_flags(resolved.lines, returns)
     folded = orders.select("order_id", "is_returned")
     return reconcile(flags, folded, ["order_id"], "returned", "is_returned").select(
@@ -181,8 +196,8 @@ def reconcile_return_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_sales_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Show by month how far the published facts' rows and sales are from the extract's."""
-    facts = star(ensure_published(spark, data_dir, out_dir), ["order_date", "sales"])
+    facts = star(ensure_published(spark, data_dir, warehouse_dir), ["order_date", "sales"])
     return audits.monthly_differences(read_lines(spark, data_dir), facts)

@@ -15,6 +15,7 @@ from tillhouse.functions.sql import (
 )
 from tillhouse.maintenance.sql import MERGE_ORDER_CHANGES
 from tillhouse.plans.sql import BUILT_TABLES
+from tillhouse.quality.sql import FILL_MISSING_LABELS, LINES_WITH_POSTAL_CODES, RESPELLED_LINES
 
 # Each table's primary key, its columns of at most 25 characters, and its foreign keys. They are
 # stated apart from the library's own declarations, so that a slip in those shows.
@@ -68,6 +69,42 @@ MIGRATE_WAREHOUSE = PUBLISHED_TABLES + stacked(
     for table in _RULES
 )
 
+MIGRATE_CLEANED = f"""
+WITH respelled AS ({RESPELLED_LINES}), filled AS (
+    WITH stg_orders AS (FROM respelled) SELECT * EXCLUDE (was_filled)
+    FROM ({LINES_WITH_POSTAL_CODES})
+), labelled AS (
+    WITH stg_orders AS (FROM respelled)
+    FROM stg_customer_labels UNION ALL BY NAME FROM ({FILL_MISSING_LABELS})
+)
+SELECT * FROM (
+    WITH stg_orders AS (FROM filled), stg_customer_labels AS (FROM labelled)
+    FROM ({MIGRATE_WAREHOUSE})
+)
+"""
+
+
+def _constraints(table: str) -> list[tuple[str, str, str]]:
+    """Each violation that a table can have, with its column and its condition."""
+    key, limited, foreign = _RULES[table]
+    repeats = f"(SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)"
+    parents = {name: f"(SELECT {name} FROM published_{_PARENT_OF[name]})" for name in foreign}
+    return [
+        ("null_key", key, f"{key} IS NULL"),
+        ("repeated_key", key, f"{key} IN {repeats}"),
+        *(("too_long", name, f"length({name}) > 25") for name in limited),
+        *(("orphan", k, f"{k} IS NOT NULL AND {k} NOT IN {keys}") for k, keys in parents.items()),
+    ]
+
+
+QUARANTINE_SUMMARY = PUBLISHED_TABLES + stacked(
+    f"""SELECT '{table}' AS table_name, '{kind}' AS violation, '{name}' AS column_name,
+           count(*) AS row_count
+    FROM {table} WHERE {condition} HAVING count(*) > 0"""
+    for table in _RULES
+    for kind, name, condition in _constraints(table)
+)
+
 _VIOLATIONS = stacked(
     f"""SELECT '{table}' AS table_name, count(*) AS built_rows,
            {rows_where("bad_key")} AS bad_key_rows, {rows_where("too_long")} AS too_long_rows,

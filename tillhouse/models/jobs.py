@@ -8,8 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import forecast, margin, returns, segments, subcategories
-from tillhouse.schema import STG_RETURNS
-from tillhouse.sources.extracts import read_lines, read_table
+from tillhouse.sources.extracts import read_lines, read_returns
 from tillhouse.sources.staging import staging_area
 from tillhouse.sources.store import TableStore
 
@@ -33,7 +32,7 @@ def forecast_monthly_sales(
 
 def predict_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the latest year's orders for the risk of coming back."""
-    store, notices = TableStore(spark, out_dir), read_table(spark, data_dir, STG_RETURNS)
+    store, notices = TableStore(spark, out_dir), read_returns(spark, data_dir)
     with staging_area(spark):
         scored = returns.score_latest_year(read_lines(spark, data_dir), notices)
         return _publish(store, RETURN_RISK, scored, returns.scoring_quality)

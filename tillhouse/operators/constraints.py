@@ -35,10 +35,20 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
 
 def require_primary_key(rows: DataFrame, table: Table) -> None:
     """Raise ``ConstraintError`` if the table's primary key is ever null or repeated."""
+    if table.first_key is not None and _is_sound_sequence(rows, table.primary_key):
+        return
     if bad_values := key_violations(rows, table.primary_key).count():
         raise ConstraintError(f"{table.name} has {bad_values} null or repeated primary keys")
 
 
+def _is_sound_sequence(rows: DataFrame, key: str) -> bool:
+    """An exact check that shuffles one bit per row: each key sets its bit in a word of 64."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key, F.lit(64)))
+    distinct_keys = F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))
+    words = rows.groupBy(F.shiftright(key, 6)).agg((F.count("*") > distinct_keys).alias("broken"))
+    return words.where("broken").count() == 0
+
+
 def key_usage(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Each value of a foreign key with its ``row_count``, and whether it ``is_orphan``.
 

@@ -16,7 +16,7 @@ from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import with_sequence
 from tillhouse.operators.updates import update_from
-from tillhouse.schema import DIM_CUSTOMER_DETAILS, DIM_CUSTOMERS, DIM_PEOPLE, DIM_PRODUCTS, Table
+from tillhouse.schema import DIM_CUSTOMERS, DIM_CUSTOMER_DETAILS, DIM_PEOPLE, DIM_PRODUCTS, Table
 
 LISTING = ["product_id", "product_name", "category", "subcategory"]
 ADDRESS = ["customer_id", "country", "city", "state", "postal_code"]

@@ -4,22 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.concurrency import run_together
 from tillhouse.operators.constraints import require_primary_key
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import dimensions, sales
-from tillhouse.plans.warehouse import resolve
+from tillhouse.plans.warehouse import resolve_folder, resolve_with_returns
 from tillhouse.schema import (
-    DIM_CUSTOMER_DETAILS,
     DIM_CUSTOMERS,
+    DIM_CUSTOMER_DETAILS,
     DIM_ORDERS,
     DIM_PEOPLE,
     DIM_PRODUCTS,
     FACT_ORDER_SALES,
-    STG_PEOPLE,
 )
-from tillhouse.sources.extracts import read_extracts, read_lines, read_table
-from tillhouse.sources.staging import stage, staging_area
+from tillhouse.sources.extracts import read_corrections, read_labels, read_lines, read_people
+from tillhouse.sources.staging import staging_area
 from tillhouse.sources.store import TableStore
 
 CONFORMED_VIEW = "conformed_lines"
@@ -28,7 +26,7 @@ CONFORMED_VIEW = "conformed_lines"
 def dim_people(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the regions and their managers, with reproducible keys from 101."""
     with staging_area(spark):
-        people = dimensions.build_people(read_table(spark, data_dir, STG_PEOPLE))
+        people = dimensions.build_people(read_people(spark, data_dir))
         return TableStore(spark, out_dir).replace(DIM_PEOPLE.name, people)
 
 
@@ -45,8 +43,8 @@ def repair_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the customers with split names, the supplied gender label and manual corrections."""
-    extracts = read_extracts(spark, data_dir)
-    customers = dimensions.build_customers(extracts.lines, extracts.labels, extracts.corrections)
+    labels, corrections = read_labels(spark, data_dir), read_corrections(spark, data_dir)
+    customers = dimensions.build_customers(read_lines(spark, data_dir), labels, corrections)
     return TableStore(spark, out_dir).replace(DIM_CUSTOMERS.name, customers)
 
 
@@ -55,17 +53,14 @@ def dim_customer_details(
 ) -> DataFrame:
     """Store the customers' addresses, with region keys and consecutive ids from 2000."""
     with staging_area(spark):
-        people = dimensions.build_people(read_table(spark, data_dir, STG_PEOPLE))
+        people = dimensions.build_people(read_people(spark, data_dir))
         details = dimensions.build_customer_details(read_lines(spark, data_dir), people)
         return TableStore(spark, out_dir).replace(DIM_CUSTOMER_DETAILS.name, details)
 
 
 def conformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each line with its product, address, region and flag as the view conformed_lines."""
-    extracts = read_extracts(spark, data_dir)
-    resolved, returns = run_together(
-        spark, [lambda: resolve(extracts), lambda: stage(extracts.returns.distinct())]
-    )
+    resolved, returns = resolve_with_returns(spark, data_dir)
     conformed = sales.conform_lines(resolved.lines, returns, resolved.people)
     conformed.createOrReplaceTempView(CONFORMED_VIEW)
     return conformed
@@ -73,13 +68,9 @@ def conformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one order per line key, with a GUID, region and return flag; show its address."""
-    extracts = read_extracts(spark, data_dir)
-    resolved, flags = run_together(
-        spark, [lambda: resolve(extracts), lambda: stage(sales.return_flags(extracts.returns))]
-    )
+    resolved, returns = resolve_with_returns(spark, data_dir)
     store = TableStore(spark, out_dir)
-    orders = sales.build_orders(sales.with_return_flag(resolved.lines, flags))
-    written = store.write(DIM_ORDERS.name, orders)
+    written = store.write(DIM_ORDERS.name, sales.build_orders(resolved.lines, returns))
     require_primary_key(store.load(written), DIM_ORDERS)
     store.commit({DIM_ORDERS.name: written})
     places = resolved.details.drop("customer_id", "region_id")
@@ -88,26 +79,19 @@ def dim_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def order_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the return flags over from source orders to warehouse orders, with keys from 30001."""
-    extracts = read_extracts(spark, data_dir)
-    resolved, returns = run_together(
-        spark, [lambda: resolve(extracts), lambda: stage(extracts.returns.distinct())]
-    )
+    resolved, returns = resolve_with_returns(spark, data_dir)
     return sales.build_order_returns(resolved.lines, returns)
 
 
 def orders_return_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each warehouse order the one flag that stands for all of its lines."""
-    extracts = read_extracts(spark, data_dir)
-    resolved, flags = run_together(
-        spark, [lambda: resolve(extracts), lambda: stage(sales.return_flags(extracts.returns))]
-    )
-    orders = sales.build_orders(sales.with_return_flag(resolved.lines, flags))
-    return orders.select("order_id", "is_returned")
+    resolved, returns = resolve_with_returns(spark, data_dir)
+    return sales.build_orders(resolved.lines, returns).select("order_id", "is_returned")
 
 
 def fact_order_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the sales in cents and whole percentages; show each with its date and customer."""
-    resolved = resolve(read_extracts(spark, data_dir))
+    resolved = resolve_folder(spark, data_dir)
     facts = sales.number_sales(sales.distinct_sales(resolved.lines))
     stored = facts.select(*FACT_ORDER_SALES.columns)
     TableStore(spark, out_dir).replace(FACT_ORDER_SALES.name, stored)

@@ -81,8 +81,9 @@ def with_return_flag(resolved: DataFrame, flags: DataFrame) -> DataFrame:
     return flagged.withColumn("is_returned", _or_not_returned(_if_identified("returned")))
 
 
-def build_orders(flagged: DataFrame) -> DataFrame:
-    """One order per line key of the flagged lines, with the greatest of their flags."""
+def build_orders(resolved: DataFrame, returns: DataFrame) -> DataFrame:
+    """One order per line key, with the greatest of its lines' return flags."""
+    flagged = with_return_flag(resolved, return_flags(returns))
     orders = flagged.groupBy(*LINE_KEY, "region_id").agg(_greatest_flag())
     return conform(orders.withColumn("order_id", guid(LINE_KEY)), DIM_ORDERS)
 

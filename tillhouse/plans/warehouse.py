@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import run_together
 from tillhouse.operators.updates import conform
@@ -23,7 +24,7 @@ from tillhouse.plans.sales import (
     with_return_flag,
 )
 from tillhouse.schema import DIM_ORDERS, FACT_ORDER_SALES, WAREHOUSE
-from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.extracts import Extracts, read_lines, read_people, read_returns
 from tillhouse.sources.staging import stage
 
 
@@ -36,16 +37,25 @@ class Resolution(NamedTuple):
     lines: DataFrame
 
 
-def resolve(extracts: Extracts) -> Resolution:
-    lines = extracts.lines
-
+def resolve(lines: DataFrame, people: DataFrame) -> Resolution:
     def places() -> tuple[DataFrame, DataFrame]:
-        people = build_people(extracts.people)
-        return people, build_customer_details(lines, people)
+        dim_people = build_people(people)
+        return dim_people, build_customer_details(lines, dim_people)
 
     steps = [places, lambda: stage(build_products(lines))]
-    (people, details), products = run_together(lines.sparkSession, steps)
-    return Resolution(people, products, details, resolve_lines(lines, products, details))
+    (dim_people, details), products = run_together(lines.sparkSession, steps)
+    return Resolution(dim_people, products, details, resolve_lines(lines, products, details))
+
+
+def resolve_folder(spark: SparkSession, data_dir: str) -> Resolution:
+    return resolve(read_lines(spark, data_dir), read_people(spark, data_dir))
+
+
+def resolve_with_returns(spark: SparkSession, data_dir: str) -> tuple[Resolution, DataFrame]:
+    """``resolve_folder``, and beside it the distinct rows of the returns sheet, staged."""
+    returns = read_returns(spark, data_dir).distinct()
+    steps = [partial(resolve_folder, spark, data_dir), partial(stage, returns)]
+    return tuple(run_together(spark, steps))
 
 
 def build_warehouse(extracts: Extracts) -> dict[str, DataFrame]:
@@ -53,7 +63,7 @@ def build_warehouse(extracts: Extracts) -> dict[str, DataFrame]:
     resolved, customers, flags = run_together(
         extracts.lines.sparkSession,
         [
-            lambda: resolve(extracts),
+            lambda: resolve(extracts.lines, extracts.people),
             lambda: stage(build_customers(extracts.lines, extracts.labels, extracts.corrections)),
             lambda: stage(return_flags(extracts.returns)),
         ],

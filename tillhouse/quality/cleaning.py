@@ -11,6 +11,8 @@ from tillhouse.functions.predicates import present
 from tillhouse.functions.text import spelling_key, split_name
 from tillhouse.operators.dedupe import keep_first, keep_top
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.staging import stage
 
 SPELLED_COLUMNS = (
     *("ship_mode", "customer_name", "segment", "country", "city", "state", "region"),
@@ -91,6 +93,16 @@ def guess_missing_labels(lines: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def clean_extracts(extracts: Extracts) -> Extracts:
+    """All three repairs. Spellings go first, so that the other two find more matches."""
+    respelled = stage(respell(extracts.lines, stage(spelling_variants(extracts.lines))))
+    guessed = stage(guess_missing_labels(respelled, extracts.labels))
+    return extracts._replace(
+        lines=stage(with_postal_codes(respelled).drop("was_filled")),
+        labels=extracts.labels.union(guessed.select(*extracts.labels.columns)),
+    )
+
+
 def _votes_by_name(labels: DataFrame) -> DataFrame:
     """Per lower-case first ``name``: the votes, and the winning label unless there is a tie."""
     votes = (

@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.constraints import write_with_quarantine
 from tillhouse.quality import cleaning, identity, profiling, validation
 from tillhouse.quality.free_ids import assign_free_ids
-from tillhouse.schema import NAME_CORRECTIONS, STG_CUSTOMER_LABELS, STG_ORDERS, STG_RETURNS
-from tillhouse.sources.extracts import read_extracts, read_lines, read_table
+from tillhouse.schema import STG_ORDERS
+from tillhouse.sources.extracts import (
+    read_corrections,
+    read_labels,
+    read_lines,
+    read_people,
+    read_returns,
+)
 from tillhouse.sources.store import TableStore, quarantine_of
 
 SPELLING_VARIANTS = "spelling_variants"
@@ -32,12 +38,13 @@ def check_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find missing, unused and repeated keys in the three lookup sheets."""
-    return profiling.lookup_key_problems(read_extracts(spark, data_dir))
+    readers = (read_lines, read_returns, read_people, read_labels)
+    return profiling.lookup_key_problems(*(read(spark, data_dir) for read in readers))
 
 
 def customer_name_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customer names that need a manual correction."""
-    corrections = read_table(spark, data_dir, NAME_CORRECTIONS)
+    corrections = read_corrections(spark, data_dir)
     return validation.doubtful_names(read_lines(spark, data_dir), corrections)
 
 
@@ -65,7 +72,7 @@ def ambiguous_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_source_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the source orders that can't be told apart once their id is discarded."""
-    returns = read_table(spark, data_dir, STG_RETURNS)
+    returns = read_returns(spark, data_dir)
     return validation.indistinguishable_orders(read_lines(spark, data_dir), returns)
 
 
@@ -92,7 +99,7 @@ def fill_missing_labels(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store guessed label rows for unlabelled customers, whom a migration would drop."""
-    labels = read_table(spark, data_dir, STG_CUSTOMER_LABELS)
+    labels = read_labels(spark, data_dir)
     guessed = cleaning.guess_missing_labels(read_lines(spark, data_dir), labels)
     return TableStore(spark, out_dir).replace(GUESSED_LABELS, guessed).drop("last_name")
 

@@ -21,7 +21,6 @@ from tillhouse.schema import (
     STG_PEOPLE,
     STG_RETURNS,
 )
-from tillhouse.sources.extracts import Extracts
 
 # The normalised design assumes that the first column of each pair fixes the second.
 DEPENDENCIES = (
@@ -114,15 +113,17 @@ def column_domains(lines: DataFrame) -> DataFrame:
     return domain_report(lines.withColumns(split_name("customer_name")), WAREHOUSE_DOMAINS)
 
 
-def lookup_key_problems(extracts: Extracts) -> DataFrame:
+def lookup_key_problems(
+    lines: DataFrame, returns: DataFrame, people: DataFrame, labels: DataFrame
+) -> DataFrame:
     """Keys of the three lookup sheets that are unused, repeated, or missing though needed."""
     sheets = {
-        STG_RETURNS.name: (extracts.returns, "order_id"),
-        STG_PEOPLE.name: (extracts.people, "region"),
-        STG_CUSTOMER_LABELS.name: (extracts.labels, "customer_id"),
+        STG_RETURNS.name: (returns, "order_id"),
+        STG_PEOPLE.name: (people, "region"),
+        STG_CUSTOMER_LABELS.name: (labels, "customer_id"),
     }
     keys = [F.col(key).alias(name) for name, (_, key) in sheets.items()]
-    wanted = extracts.lines.unpivot([], keys, "lookup_table", "key_value")
+    wanted = lines.unpivot([], keys, "lookup_table", "key_value")
     offered = union_all(
         rows.select(F.lit(name).alias("lookup_table"), F.col(key).alias("key_value"))
         for name, (rows, key) in sheets.items()

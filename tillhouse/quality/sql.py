@@ -145,8 +145,19 @@ STANDARDIZE_SPELLINGS = stacked(
     for name in SPELLED_COLUMNS
 )
 
-FILL_POSTAL_CODES = """
-SELECT row_id, order_id, customer_id, state, city, coalesce(s.postal_code, code) AS postal_code,
+_STANDARDS = ", ".join(
+    f"""coalesce(
+        (SELECT standard_spelling FROM variants WHERE (column_name, spelling) = ('{name}', {name})),
+        {name}
+    ) AS {name}"""
+    for name in SPELLED_COLUMNS
+)
+RESPELLED_LINES = f"""
+WITH variants AS ({STANDARDIZE_SPELLINGS}) SELECT * REPLACE ({_STANDARDS}) FROM stg_orders
+"""
+
+LINES_WITH_POSTAL_CODES = """
+SELECT s.* REPLACE (coalesce(s.postal_code, code) AS postal_code),
        s.postal_code IS NULL AND code IS NOT NULL AS was_filled
 FROM stg_orders s LEFT JOIN (
     SELECT customer_id, country, state, city, min(postal_code) AS code
@@ -154,6 +165,11 @@ FROM stg_orders s LEFT JOIN (
 ) USING (customer_id, country, state, city)
 """
 
+FILL_POSTAL_CODES = f"""
+SELECT row_id, order_id, customer_id, state, city, postal_code, was_filled
+FROM ({LINES_WITH_POSTAL_CODES})
+"""
+
 FILL_MISSING_LABELS = """
 WITH unlabelled AS (
     SELECT customer_id, split_part(trim(min(customer_name), ' '), ' ', 1) AS first_name

@@ -12,7 +12,7 @@ from tillhouse.operators.updates import add_column, alter_column, update_from, u
 from tillhouse.plans.dimensions import latest_corrections
 from tillhouse.plans.sales import return_flags
 from tillhouse.schema import FACT_ORDER_SALES, INT, MONEY, NOT_RETURNED, REGION_ID, Field
-from tillhouse.sources.extracts import read_extracts, read_lines
+from tillhouse.sources.extracts import read_corrections, read_labels, read_lines, read_returns
 
 _SHIPMENT = ["order_id", "ship_date", "ship_mode", "postal_code"]
 
@@ -39,19 +39,19 @@ def discounts_as_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrected_label_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the manual name corrections onto the label sheet."""
-    extracts = read_extracts(spark, data_dir)
-    return update_from(extracts.labels, latest_corrections(extracts.corrections), ["customer_id"])
+    corrections = latest_corrections(read_corrections(spark, data_dir))
+    return update_from(read_labels(spark, data_dir), corrections, ["customer_id"])
 
 
 def returns_completed_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each blank flag of the returns sheet from the other rows of its order."""
-    returns = read_extracts(spark, data_dir).returns
+    returns = read_returns(spark, data_dir)
     return update_from(returns, return_flags(returns), ["order_id"], where=F.isnull("returned"))
 
 
 def returns_defaulting_to_no(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each blank flag of the returns sheet to No."""
-    return read_extracts(spark, data_dir).returns.fillna({"returned": NOT_RETURNED})
+    return read_returns(spark, data_dir).fillna({"returned": NOT_RETURNED})
 
 
 def lines_with_empty_region_id(spark: SparkSession, data_dir: str) -> DataFrame:

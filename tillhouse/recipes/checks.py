@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.text import first_name
 from tillhouse.operators.constraints import domain_report, key_usage, key_violations, reconcile
 from tillhouse.schema import STG_CUSTOMER_LABELS
-from tillhouse.sources.extracts import read_extracts, read_lines
+from tillhouse.sources.extracts import read_labels, read_lines
 
 
 def unusable_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,22 +19,19 @@ def unusable_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlabelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers of order lines who have no row in the label sheet."""
-    extracts = read_extracts(spark, data_dir)
-    usage = key_usage(extracts.lines, extracts.labels, "customer_id")
+    usage = key_usage(read_lines(spark, data_dir), read_labels(spark, data_dir), "customer_id")
     return usage.where("is_orphan").drop("is_orphan")
 
 
 def label_sheet_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the label sheet's over-long values and nulls. Only its id is mandatory."""
     key, *others = STG_CUSTOMER_LABELS.fields
-    labels = read_extracts(spark, data_dir).labels
-    return domain_report(labels, [replace(key, required=True), *others])
+    return domain_report(read_labels(spark, data_dir), [replace(key, required=True), *others])
 
 
 def first_names_compared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each label was guessed from the first name that the customer's orders show."""
-    extracts = read_extracts(spark, data_dir)
     ordered_as = first_name("customer_name").alias("ordered_as")
-    customers = extracts.lines.select("customer_id", ordered_as).distinct()
-    labels = extracts.labels.select("customer_id", "first_name")
+    customers = read_lines(spark, data_dir).select("customer_id", ordered_as).distinct()
+    labels = read_labels(spark, data_dir).select("customer_id", "first_name")
     return reconcile(customers, labels, ["customer_id"], "ordered_as", "first_name")

@@ -9,29 +9,28 @@ from tillhouse.functions.predicates import ascending
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import enrich, lookup
 from tillhouse.plans.dimensions import LISTING, build_customer_details, build_people
-from tillhouse.plans.warehouse import resolve
-from tillhouse.sources.extracts import read_extracts, read_lines
+from tillhouse.plans.warehouse import resolve_with_returns
+from tillhouse.sources.extracts import read_lines, read_people, read_returns
 
 
 def lines_with_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair lines with their region's managers. Lines of an unknown region drop out."""
-    extracts = read_extracts(spark, data_dir)
-    return lookup(extracts.lines.select("row_id", "region"), extracts.people, ["region"], "inner")
+    lines = read_lines(spark, data_dir).select("row_id", "region")
+    return lookup(lines, read_people(spark, data_dir), ["region"], "inner")
 
 
 def lines_with_return_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each line its order's flags: null without one, and a row for each if they conflict."""
-    extracts = read_extracts(spark, data_dir)
-    lines = extracts.lines.select("row_id", "order_id")
-    return lookup(lines, extracts.returns.distinct(), ["order_id"])
+    lines = read_lines(spark, data_dir).select("row_id", "order_id")
+    return lookup(lines, read_returns(spark, data_dir).distinct(), ["order_id"])
 
 
 def lines_with_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every address that a line finds by its customer and postal code."""
-    extracts, keys = read_extracts(spark, data_dir), ["customer_id", "postal_code"]
-    details = build_customer_details(extracts.lines, build_people(extracts.people))
+    lines, keys = read_lines(spark, data_dir), ["customer_id", "postal_code"]
+    details = build_customer_details(lines, build_people(read_people(spark, data_dir)))
     addresses = details.select(*keys, "customer_details_id", "city")
-    return lookup(extracts.lines.select("row_id", *keys), addresses, keys)
+    return lookup(lines.select("row_id", *keys), addresses, keys)
 
 
 def listings_with_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +43,7 @@ def listings_with_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_with_all_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each line through the product, address, return and region lookups."""
-    extracts = read_extracts(spark, data_dir)
-    resolved = resolve(extracts)
-    lookups = [(extracts.returns.distinct(), ["order_id"]), (resolved.people, ["region"])]
+    resolved, returns = resolve_with_returns(spark, data_dir)
+    lookups = [(returns, ["order_id"]), (resolved.people, ["region"])]
     enriched = enrich(resolved.lines.drop("region_id"), lookups)
     return enriched.select("row_id", "product_id", "customer_details_id", "returned", "region_id")

@@ -10,7 +10,7 @@ from tillhouse.functions.predicates import ascending
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.numbering import number_within, with_sequence
 from tillhouse.plans.dimensions import ADDRESS, LISTING, build_customers
-from tillhouse.sources.extracts import read_extracts, read_lines
+from tillhouse.sources.extracts import read_corrections, read_labels, read_lines
 
 _SHARED_IDS = """
 WITH named AS (SELECT DISTINCT product_id, product_name FROM {lines})
@@ -35,8 +35,8 @@ def lines_shipped_by(spark: SparkSession, data_dir: str, ship_mode: str = "Expre
 
 def customers_without_last_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers who still have no last name after the manual corrections."""
-    extracts = read_extracts(spark, data_dir)
-    customers = build_customers(extracts.lines, extracts.labels, extracts.corrections)
+    labels, corrections = read_labels(spark, data_dir), read_corrections(spark, data_dir)
+    customers = build_customers(read_lines(spark, data_dir), labels, corrections)
     return customers.where(F.isnull("last_name"))
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.updates import conform, insert_into
 from tillhouse.plans.dimensions import LISTING
-from tillhouse.schema import BIGINT, DATE, INT, MONEY, ORDER_RETURNS, STG_RETURNS, Field, Table
-from tillhouse.sources.extracts import read_lines, read_table
+from tillhouse.schema import BIGINT, DATE, INT, MONEY, ORDER_RETURNS, Field, Table
+from tillhouse.sources.extracts import read_lines, read_returns
 from tillhouse.sources.store import TableStore
 
 DELIVERY_NOTES = Table(
@@ -47,7 +47,7 @@ def insert_return_notices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Append the distinct returns to a table that generates their keys."""
-    notices = read_table(spark, data_dir, STG_RETURNS).select("order_id", "returned").distinct()
+    notices = read_returns(spark, data_dir).select("order_id", "returned").distinct()
     return insert_into(TableStore(spark, out_dir), RETURN_NOTICES, notices)
 
 
@@ -62,7 +62,8 @@ def listings_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_product_listings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Drop the stored product listings, if there are any, and build them from the extract."""
+    """Drop the product listings, as a table and as a view, and store them from the extract."""
     store, name = TableStore(spark, out_dir), "product_listings"
     store.drop(name)
+    spark.catalog.dropTempView(name)
     return store.create_if_missing(name, read_lines(spark, data_dir).select(*LISTING).distinct())

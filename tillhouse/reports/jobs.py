@@ -17,8 +17,7 @@ from tillhouse.migration.standard import ensure_published
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.star import STAR_VIEW, register_views
 from tillhouse.reports import baskets, cube, dashboard, estimates, periods, products, regions
-from tillhouse.schema import STG_PEOPLE, STG_RETURNS
-from tillhouse.sources.extracts import read_lines, read_table
+from tillhouse.sources.extracts import read_lines, read_people, read_returns
 from tillhouse.sources.store import TableStore
 
 SALES_CUBE = "sales_cube"
@@ -127,7 +126,7 @@ def discount_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often each subcategory's orders come back."""
-    returns = read_table(spark, data_dir, STG_RETURNS)
+    returns = read_returns(spark, data_dir)
     return products.returns_by_subcategory(read_lines(spark, data_dir), returns)
 
 
@@ -138,7 +137,7 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manager_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the regions and their managers year by year."""
-    return regions.scorecard(read_lines(spark, data_dir), read_table(spark, data_dir, STG_PEOPLE))
+    return regions.scorecard(read_lines(spark, data_dir), read_people(spark, data_dir))
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

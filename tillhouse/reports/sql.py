@@ -77,7 +77,10 @@ _PANEL_FIGURES = f"{_COUNTS}, {_RETURNED}, {_AMOUNTS} FROM star s"
 DASHBOARD_REFRESH = _STAR + stacked(
     [
         f"SELECT 'total' AS panel, 'All' AS label, {_PANEL_FIGURES}",
-        *(f"SELECT '{k}', {label}, {_PANEL_FIGURES} GROUP BY 2" for k, label in _PANEL_LABELS.items()),
+        *(
+            f"SELECT '{panel}', {label}, {_PANEL_FIGURES} GROUP BY 2"
+            for panel, label in _PANEL_LABELS.items()
+        ),
         f"""SELECT 'top_products', product_name, {_PANEL_FIGURES} WHERE product_name IS NOT NULL
         GROUP BY product_name ORDER BY sum(s.sales) DESC, product_name LIMIT 10""",
     ]
@@ -93,7 +96,8 @@ GROUP BY CUBE (order_year, region, segment, category) HAVING count(*) > 0
 """
 
 _QUARTERS = ", ".join(
-    f"{total_or_zero(f'if(quarter(order_date) = {q}, sales, 0)')} AS q{q}_sales" for q in range(1, 5)
+    f"{total_or_zero(f'if(quarter(order_date) = {q}, sales, 0)')} AS q{q}_sales"
+    for q in range(1, 5)
 )
 SALES_PIVOT = f"""
 SELECT *, {ratio("year_sales", "sum(year_sales) OVER w")} AS category_share

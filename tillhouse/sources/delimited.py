@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.concurrency import run_together
+from tillhouse.functions.identifiers import fingerprint
 from tillhouse.functions.parsing import parse_field, parse_problem
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import EXPORT_LINES, SHEETS, Table
@@ -168,17 +169,34 @@ def write_sheet(
     )
 
 
-def write_sheets(
+def load_sheets(
     store: TableStore, folder: str, sheets: Sequence[str], dialect: Dialect = PLAIN
-) -> dict[str, StoredTable]:
-    """The staging and quarantine tables of the sheets exported to ``folder``, ready to commit."""
+) -> None:
+    """Publish the staging and quarantine tables of the sheets exported to ``folder``."""
 
     def load(sheet: str) -> dict[str, StoredTable]:
         return write_sheet(store, read_sheet(store.spark, folder, sheet), SHEETS[sheet], dialect)
 
     with staging_area(store.spark):
         written = run_together(store.spark, [partial(load, sheet) for sheet in sheets])
-    return {name: table for tables in written for name, table in tables.items()}
+    store.commit({name: table for tables in written for name, table in tables.items()})
+
+
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """The files with the very same lines as another, each as a ``copy_of`` the least name."""
+    content = fingerprint(["line_no", "line_text"])
+    checksums = [F.sum(half.cast("decimal(20,0)")).alias(name) for name, half in content.items()]
+    files = stage(lines.groupBy("file_name").agg(F.count("*").alias("line_count"), *checksums))
+    alike = ["line_count", *content]
+    originals = files.groupBy(*alike).agg(F.min("file_name").alias("copy_of"))
+    copies = lookup(files, originals, alike).where(F.col("file_name") != F.col("copy_of"))
+    return copies.select("file_name", "copy_of", "line_count")
+
+
+def export_csv(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` to a new folder as CSV files with a header and spreadsheet quoting."""
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.csv(folder, header=True, escape='"', **untrimmed)
 
 
 def _relative_path(uri: Column, folder: Location) -> Column:

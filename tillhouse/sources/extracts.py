@@ -16,6 +16,7 @@ from tillhouse.schema import (
     Table,
 )
 from tillhouse.sources.filesystem import Location
+from tillhouse.sources.store import TableStore
 
 
 class Extracts(NamedTuple):
@@ -37,7 +38,11 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    """An input table. ``data_dir`` may also be the output folder of a job that stored it."""
+    path = table_path(data_dir, table)
+    if Location(spark, path).exists():
+        return spark.read.schema(table.schema).parquet(path)
+    return TableStore(spark, data_dir).read(table.name).select(*table.columns)
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +50,22 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STG_ORDERS)
 
 
+def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, STG_RETURNS)
+
+
+def read_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, STG_PEOPLE)
+
+
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, STG_CUSTOMER_LABELS)
+
+
+def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, NAME_CORRECTIONS)
+
+
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of inserts, updates and deletes to the order lines."""
     return read_table(spark, data_dir, ORDER_CHANGES)

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from tillhouse.operators.constraints import load_report
 from tillhouse.operators.joins import union_all
 from tillhouse.schema import SHEETS, STG_ORDERS
-from tillhouse.sources.delimited import ORIGIN, PLAIN, SPREADSHEET, Dialect, write_sheets
+from tillhouse.sources.delimited import (
+    ORIGIN,
+    PLAIN,
+    SPREADSHEET,
+    Dialect,
+    load_sheets,
+    read_sheet,
+    repeated_files,
+)
 from tillhouse.sources.store import TableStore, quarantine_of
 
 LOOKUP_SHEETS = ("returns", "people", "labels")
@@ -47,6 +55,14 @@ def load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that came again under another name, whose lines would load twice."""
+    return union_all(
+        repeated_files(read_sheet(spark, data_dir, sheet)).withColumn("sheet", F.lit(sheet))
+        for sheet in SHEETS
+    )
+
+
 def _load(
     spark: SparkSession,
     data_dir: str,
@@ -55,7 +71,7 @@ def _load(
     dialect: Dialect = PLAIN,
 ) -> TableStore:
     store = TableStore(spark, out_dir)
-    store.commit(write_sheets(store, data_dir, sheets, dialect))
+    load_sheets(store, data_dir, sheets, dialect)
     return store
 
 

@@ -77,3 +77,13 @@ CSV_BULK_LOAD = stacked(
     FROM {parsed_lines(sheet)}"""
     for sheet, table in SHEETS.items()
 )
+
+REDELIVERED_FILES = """
+SELECT file_name, min(file_name) OVER (PARTITION BY sheet, content) AS copy_of,
+       len(content) AS line_count, sheet
+FROM (
+    SELECT sheet, file_name, list(line_no || ':' || line_text ORDER BY line_no) AS content
+    FROM export_lines WHERE sheet IN ('orders', 'returns', 'people', 'labels') GROUP BY ALL
+)
+QUALIFY file_name <> copy_of
+"""

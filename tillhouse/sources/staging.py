@@ -36,12 +36,12 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
 
 
 @contextmanager
-def staging_area(spark: SparkSession) -> Iterator[None]:
-    """Drop everything that was staged inside the block when the block ends."""
+def staging_area(spark: SparkSession) -> Iterator[str]:
+    """A folder for everything that is staged inside the block, dropped when the block ends."""
     folder = scratch_folder(spark)
     outer = _area.set(folder)
     try:
-        yield
+        yield folder.path
     finally:
         _area.reset(outer)
         folder.remove()

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.access.audit import granted_rights
 from tillhouse.access.permissions import read_policy
-from tillhouse.schema import ACCESS_LOG, ORDER_CHANGES, STG_ORDERS, STG_PEOPLE, STG_RETURNS
-from tillhouse.sources.extracts import read_lines, read_table
+from tillhouse.schema import ACCESS_LOG, ORDER_CHANGES, STG_ORDERS, STG_RETURNS
+from tillhouse.sources.extracts import read_lines, read_people
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming import denials, live, loading
 from tillhouse.streaming.runtime import KeyedTable, read_stream, run
@@ -39,7 +39,7 @@ def stream_conform_lines(
     The first call stores the dimensions, from the extracts in ``lookups_dir`` or ``data_dir``.
     """
     store, extracts_dir = TableStore(spark, out_dir), lookups_dir or data_dir
-    people = read_table(spark, extracts_dir, STG_PEOPLE)
+    people = read_people(spark, extracts_dir)
     loading.store_dimensions(store, read_lines(spark, extracts_dir), people)
     run(spark, [loading.conform_inserts(read_stream(spark, data_dir, ORDER_CHANGES), store)], every)
     return store.read(loading.LIVE_SALES).unionByName(store.read(loading.HELD_SALES))
