@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         # No result may depend on the time zone, so the tests run in one with an odd offset.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = build_session("local[*]", settings)
+    # A task gets two attempts, so that retries can be tested.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -20,7 +20,7 @@ from tillhouse.migration import backup, jobs, sql
 from tillhouse.migration.refresh import Refresh
 from tillhouse.migration.standard import Migration
 from tillhouse.migration.strict import MigrationRefused
-from tillhouse.operators.constraints import load_report
+from tillhouse.operators.constraints import ConstraintError, load_report
 from tillhouse.plans.star import star
 from tillhouse.schema import ORDER_CHANGES, WAREHOUSE
 from tillhouse.sources.extracts import (
@@ -170,6 +170,14 @@ def test_a_lost_fact_table_is_rebuilt_without_touching_dimensions(spark, awkward
     assert all(rebuilt.tables[name] == table for name, table in store.tables.items())
 
 
+def test_facts_are_not_rebuilt_from_another_extract(spark, tmp_path, out_dir):
+    lines = [line(), line(ship_mode="Courier")]
+    jobs.migrate_warehouse(spark, write_shop(tmp_path / "whole", lines), out_dir)
+    with pytest.raises(ConstraintError, match="1 stored orders have no line"):
+        jobs.rebuild_fact_table(spark, write_shop(tmp_path / "part", lines[:1]), out_dir)
+    assert TableStore(spark, out_dir).read("fact_order_sales").count() == 2
+
+
 def test_refreshes_in_any_order_equal_a_fresh_migration(spark, awkward_dir):
     extracts, changes = read_extracts(spark, awkward_dir), read_changes(spark, awkward_dir)
     store = Migration(extracts, TableStore(spark)).run()

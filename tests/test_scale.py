@@ -2,9 +2,10 @@
 
 import re
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan
+from tests.support import assert_counts_from, executed_plan
 from tillhouse.migration.standard import ensure_published
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import lookup
@@ -43,6 +44,20 @@ def test_numbering_uses_no_window_and_no_single_partition(spark):
     assert "Window" not in plan and "Exchange" not in plan
 
 
+def test_numbering_survives_tasks_that_die_and_come_back_in_another_order(spark):
+    def unreliable(batches):
+        first_attempt = TaskContext.get().attemptNumber() == 0
+        for batch in batches:
+            yield batch if first_attempt else batch[::-1]
+        if first_attempt and TaskContext.get().partitionId() % 2:
+            raise OSError("executor lost")
+
+    rows = spark.range(0, 1000, numPartitions=4).mapInPandas(unreliable, "id long")
+    numbered = with_sequence(rows, "key", 1)
+    assert_counts_from(numbered, "key", 1)
+    assert_counts_from(numbered, "id", 0)
+
+
 def test_products_come_from_one_pass_over_four_columns(spark, retail_dir):
     plan = executed_plan(build_products(read_lines(spark, retail_dir)))
     [scanned] = re.findall(r"FileScan parquet \[(.*?)\]", plan)

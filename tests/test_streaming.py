@@ -106,13 +106,14 @@ def test_a_late_change_neither_overwrites_nor_revives(inbox):
     )
 
 
-def test_upserted_parts_are_folded_without_losing_rows(spark, inbox, out_dir):
-    table, store = runtime.KeyedTable("t", ("row_id",), max_parts=2), TableStore(spark, out_dir)
+def test_upserted_parts_are_merged_without_losing_rows(spark, inbox, out_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "PARTS_PER_MERGE", 2)
+    table, store = runtime.KeyedTable("t", ("row_id",)), TableStore(spark, out_dir)
     for batch in range(1, 6):
         inbox.deliver(STG_ORDERS, line(row_id=0, quantity=batch), line(row_id=batch))
         lines = runtime.read_stream(spark, str(inbox.folder), STG_ORDERS)
         runtime.run(spark, [table.writer(lines, store)])
-        assert len(store.tables["t"].parts) <= 2
+        assert len(store.tables["t"].parts) == batch.bit_count()
     expected = [(0, 5), *((batch, 1) for batch in range(1, 6))]
     assert bag(table.read(store), "row_id", "quantity") == Counter(expected)
 
@@ -157,3 +158,11 @@ def test_denials_are_counted_across_batches_despite_a_wrong_clock(spark, inbox,
     alerts = catch_up(event(5, day), event(6, day + timedelta(microseconds=1)))
     assert alerts == {("kim", NOON, 4, 3): 1}
     assert column(spark.read.parquet(f"{out_dir}/late_events"), "event_id") == [6]
+
+
+def test_a_log_out_of_order_is_reported(inbox, empty_dir, caplog):
+    for event_id, at in enumerate([NOON, NOON + timedelta(days=1), NOON - timedelta(days=9)]):
+        inbox.deliver(ACCESS_LOG, (event_id, at, at, "kim", "t", "select"))
+        assert "out of order" not in caplog.text
+        inbox.catch_up(jobs.stream_denied_access, lookups_dir=empty_dir)
+    assert "out of order" in caplog.text

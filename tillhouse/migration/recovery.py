@@ -39,7 +39,10 @@ def rebuild_facts(lines: DataFrame, store: TableStore) -> None:
         written = write_with_quarantine(store, FACTS.name, flagged)
     if written[quarantine_of(FACTS.name)].parts:
         raise ConstraintError("rebuilt facts refer to rows that the stored dimensions lack")
-    require_primary_key(store.load(written[FACTS.name]), FACTS)
+    rebuilt = store.load(written[FACTS.name])
+    require_primary_key(rebuilt, FACTS)
+    if unsold := parents[DIM_ORDERS.name].count() - rebuilt.select("order_id").distinct().count():
+        raise ConstraintError(f"{unsold} stored orders have no line in this extract")
     store.commit({FACTS.name: written[FACTS.name]}, drop=[FACTS.name])
 
 

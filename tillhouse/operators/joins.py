@@ -58,12 +58,11 @@ def salted_lookup(
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows evenly over the session's shuffle partitions, ahead of a step that multiplies them.
+    """Deal rows evenly over all cores of the cluster, ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, so it would give such a step too few.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *rows.columns)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns)
 
 
 def union_all(tables: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:

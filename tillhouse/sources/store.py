@@ -137,13 +137,6 @@ class TableStore:
             for name, names in columns.items()
         }
 
-    def extended(self, additions: Mapping[str, StoredTable]) -> dict[str, StoredTable]:
-        """The current tables of those names with ``additions`` appended, ready to commit."""
-        return {
-            name: self.tables[name].plus(added) if name in self.tables else added
-            for name, added in additions.items()
-        }
-
     def commit(
         self, tables: Mapping[str, StoredTable], *, drop: Iterable[str] = (), **notes: Any
     ) -> None:
@@ -173,7 +166,8 @@ class TableStore:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table without touching its files, and read it back."""
-        self.commit(self.extended({name: self.write(name, rows)}))
+        added = self.write(name, rows)
+        self.commit({name: self.tables[name].plus(added) if name in self.tables else added})
         return self.read(name)
 
     def drop(self, *names: str) -> None:

@@ -24,7 +24,7 @@ from tillhouse.schema import (
 from tillhouse.sources.delimited import HEADER_LINE, number_lines, read_text, write_sheet
 from tillhouse.sources.staging import staging_area
 from tillhouse.sources.store import StoredTable, TableStore
-from tillhouse.streaming.runtime import declare, into_store, lookup_stored
+from tillhouse.streaming.runtime import appended, declare, into_store, lookup_stored
 
 LOADED_FILES = Table(
     "loaded_files",
@@ -59,7 +59,7 @@ def load_exports(folder: str, store: TableStore) -> DataStreamWriter:
                 *sums("sales"),
                 F.max("order_date").alias("last_order_date"),
             )
-            return store.extended({**written, **store.write_all({LOADED_FILES.name: files})})
+            return appended(store, {**written, **store.write_all({LOADED_FILES.name: files})})
 
     declare(store, {LOADED_FILES.name: LOADED_FILES.schema})
     return into_store(read_text(store.spark.readStream, folder), store, LOADED_FILES.name, append)
@@ -97,7 +97,7 @@ def conform_inserts(changes: DataFrame, store: TableStore) -> DataStreamWriter:
     def append(batch: DataFrame, _: int) -> Mapping[str, StoredTable]:
         destination = F.when(F.col("status") == "loaded", LIVE_SALES).otherwise(HELD_SALES)
         tables = dict.fromkeys((LIVE_SALES, HELD_SALES), batch.columns)
-        return store.extended(store.write_split(batch, destination, tables))
+        return appended(store, store.write_split(batch, destination, tables))
 
     declare(store, dict.fromkeys((LIVE_SALES, HELD_SALES), facts.schema))
     return into_store(facts, store, LIVE_SALES, append)

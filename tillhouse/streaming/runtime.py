@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from tillhouse.schema import Table
 from tillhouse.sources.extracts import table_path
 from tillhouse.sources.store import StoredTable, TableStore
 
+log = logging.getLogger(__name__)
+
 # Used unless the session sets them itself. Some jobs must remember every row they have seen,
 # so state goes to RocksDB and not on the heap. None needs an empty batch to emit its results.
 STREAM_SETTINGS = {
@@ -28,6 +31,9 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Once a table has this many parts of one size, they are merged into one of the next size.
+PARTS_PER_MERGE = 16
+
 BROADCAST_BYTES = 16 * 2**20
 LOOKUP_SALTS = 32
 
@@ -67,6 +73,31 @@ def into_store(
     return writer.option("checkpointLocation", checkpoint_folder(store, name))
 
 
+def appended(
+    store: TableStore,
+    batch: Mapping[str, StoredTable],
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> dict[str, StoredTable]:
+    """The store's tables with what a batch wrote added, ready to commit.
+
+    Small parts are merged as they pile up, passing through ``condense``. After n batches a table
+    has on the order of log n parts, and a row has been rewritten as many times.
+    """
+    tables = {}
+    for name, added in batch.items():
+        table, size = store.tables.get(name, StoredTable(added.schema, {})), 0
+        while True:
+            named = {f"{size}:{folder}": folder for folder in added.parts.values()}
+            table = table.plus(StoredTable(added.schema, named))
+            peers = table.without(part for part in table.parts if not part.startswith(f"{size}:"))
+            if len(peers.parts) < PARTS_PER_MERGE:
+                break
+            added = store.write(name, condense(store.load(peers)))
+            table, size = table.without(peers.parts), size + 1
+        tables[name] = table
+    return tables
+
+
 def checkpoint_folder(store: TableStore, name: str) -> str:
     """A stream's checkpoint lies with its tables, so that the two are moved or lost together."""
     return f"{store.root.path}/_checkpoints/{name}"
@@ -86,6 +117,7 @@ def run(spark: SparkSession, writers: Sequence[DataStreamWriter], every: str | N
     finally:
         for query in queries:
             query.stop()
+            _warn_of_dropped_rows(query)
 
 
 def lookup_stored(
@@ -102,14 +134,12 @@ class KeyedTable:
     """A stored table with one current row per ``key``, which batches upsert into.
 
     A batch adds only its own rows, as a new part, and reading takes each key's greatest
-    ``version``. So a batch costs in proportion to its size and not the table's. Once there are
-    ``max_parts`` parts, they are folded into one.
+    ``version``. So a batch costs in proportion to its size and not the table's.
     """
 
     name: str
     key: tuple[str, ...]
     version: tuple[str, ...] = ("batch",)
-    max_parts: int = 16
 
     def read(self, store: TableStore) -> DataFrame:
         return self._current(store.read(self.name)).drop("batch")
@@ -121,11 +151,8 @@ class KeyedTable:
             return batch.withColumn("batch", F.lit(number).cast("bigint"))
 
         def upsert(batch: DataFrame, number: int) -> Mapping[str, StoredTable]:
-            changed = numbered(batch, number)
-            if len(store.tables[self.name].parts) < self.max_parts:
-                return store.extended({self.name: store.write(self.name, changed)})
-            folded = self._current(store.read(self.name).unionByName(changed))
-            return {self.name: store.write(self.name, folded)}
+            changed = store.write(self.name, numbered(batch, number))
+            return appended(store, {self.name: changed}, self._current)
 
         declare(store, {self.name: numbered(rows, 0).schema})
         return into_store(rows, store, self.name, upsert)
@@ -134,6 +161,12 @@ class KeyedTable:
         return keep_first(rows, self.key, descending(self.version))
 
 
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    operators = [state for progress in query.recentProgress for state in progress.stateOperators]
+    if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
+        log.warning("input came out of order: %d rows were behind the watermark", dropped)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks, just for the block. A stream copies them."""
