@@ -8,7 +8,7 @@ import pytest
 from tests.samples import NOON, P1, P2, line, write_shop, write_tables
 from tests.support import assert_job_matches_sql, bag, column
 from tillhouse.access import jobs, sql
-from tillhouse.schema import DIM_PRODUCTS
+from tillhouse.schema import DIM_PRODUCTS, WAREHOUSE
 from tillhouse.sources.store import TableStore
 
 CATALOG = [("dim_orders",), ("dim_products",)]
@@ -41,6 +41,33 @@ def test_a_team_that_may_read_products_may_not_update_them(spark, tmp_path, out_
     assert column(TableStore(spark, out_dir).read(jobs.DENIED_STATEMENTS), "event_id") == [1, 2, 3]
 
 
+def test_five_teams_with_personal_write_grants(spark, tmp_path):
+    people, products, customers, details, orders, facts = (table.name for table in WAREHOUSE)
+    teams = {
+        "sales": ([details, customers, orders, products, facts], "insert update delete, update"),
+        "support": ([details, customers, orders], "insert update, insert, insert, insert"),
+        "management": (["*"], "update, , update"),
+        "inventory": ([products, people, facts], "insert update, insert"),
+        "finance": ([customers, orders, products, facts], "insert update"),
+    }
+    grants = [(team, table, "select") for team, (tables, _) in teams.items() for table in tables]
+    grants += [
+        (f"{team}_{member}", table, privilege)
+        for team, (tables, per_member) in teams.items()
+        for member, privileges in enumerate(per_member.split(","))
+        for privilege in privileges.split()
+        for table in tables
+    ]
+    folder = write_tables(
+        tmp_path,
+        catalog_tables=[(table.name,) for table in WAREHOUSE],
+        role_members=[(team, f"{team}_{member}") for team in teams for member in range(4)],
+        access_grants=grants,
+    )
+    held = Counter(column(jobs.effective_permissions(spark, folder), "privilege"))
+    assert held == {"select": 84, "update": 32, "insert": 27, "delete": 5}
+
+
 def test_rights_travel_down_a_long_cycle_of_roles(spark, tmp_path):
     roles = [f"role_{n:02d}" for n in range(17)]
     folder = write_tables(

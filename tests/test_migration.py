@@ -111,10 +111,14 @@ def test_a_crashed_migration_resumes_and_then_stays_put(spark, tmp_path, out_dir
         Migration(extracts._replace(lines=failing), TableStore(spark, out_dir), signature).run()
     assert not TableStore(spark, out_dir).tables
     dimension_files = set(Path(out_dir).rglob("*.parquet"))
+    # A made-up remnant of a write that was cut short.
+    remnant = Path(out_dir, "data", "dim_orders-cut")
+    remnant.mkdir()
+    (remnant / "part-0.parquet").write_bytes(b"PAR1")
 
     resumed = bag(jobs.migrate_resume(spark, shop, out_dir))
     assert resumed == Counter(zip(TABLES, [1, 1, 1, 1, 2, 2], [1, 1, 1, 1, 1, 2], [0] * 6))
-    assert TableStore(spark, out_dir).unused_folders() == []
+    assert TableStore(spark, out_dir).unused_folders() == [str(remnant)]
     files = set(Path(out_dir).rglob("*"))
     assert dimension_files < files
 
@@ -124,8 +128,7 @@ def test_a_crashed_migration_resumes_and_then_stays_put(spark, tmp_path, out_dir
 
 def test_a_changed_input_is_not_resumed(spark, tmp_path, out_dir):
     shop = write_shop(tmp_path, [line()])
-    signature = extracts_signature(spark, shop)
-    Migration(read_extracts(spark, shop), TableStore(spark, out_dir), signature).build_dimensions()
+    Migration.of_folder(shop, TableStore(spark, out_dir)).build_dimensions()
     write_shop(tmp_path, [line(), line(product_id=P2, product_name="Lamp")])
     assert ("dim_products", 1, 2, 0) in bag(jobs.migrate_resume(spark, shop, out_dir))
 
@@ -181,8 +184,8 @@ def test_facts_are_not_rebuilt_from_another_extract(spark, tmp_path, out_dir):
 def test_refreshes_in_any_order_equal_a_fresh_migration(spark, awkward_dir):
     extracts, changes = read_extracts(spark, awkward_dir), read_changes(spark, awkward_dir)
     store = Migration(extracts, TableStore(spark)).run()
-    Refresh(extracts, store, changes.where("change_id >= 40")).run()
-    Refresh(extracts, store, changes.where("change_id < 50")).run()
+    Refresh(extracts, store, changes=changes.where("change_id >= 40")).run()
+    Refresh(extracts, store, changes=changes.where("change_id < 50")).run()
 
     merged = apply_changes(extracts.lines, latest_changes(changes))
     fresh = Migration(extracts._replace(lines=merged), TableStore(spark)).run()
@@ -190,7 +193,7 @@ def test_refreshes_in_any_order_equal_a_fresh_migration(spark, awkward_dir):
     assert bag(load_report(store, TABLES)) == bag(load_report(fresh, TABLES))
 
     settled = contents(store)
-    assert contents(Refresh(extracts, store, changes).run()) == settled
+    assert contents(Refresh(extracts, store, changes=changes).run()) == settled
 
 
 def test_a_refresh_keeps_surviving_keys_and_never_reuses_one(spark, tmp_path):
@@ -201,7 +204,7 @@ def test_a_refresh_keeps_surviving_keys_and_never_reuses_one(spark, tmp_path):
     original = contents(store)
 
     def refresh(*changes):
-        Refresh(extracts, store, frame(spark, ORDER_CHANGES, list(changes))).run()
+        Refresh(extracts, store, changes=frame(spark, ORDER_CHANGES, list(changes))).run()
 
     refresh(
         change(1, "insert", row_id=2, customer_id="AA-2"), change(2, "update", customer_id="MM-1")
@@ -232,6 +235,14 @@ def test_a_refresh_reaches_lines_that_were_not_changed(spark, tmp_path, out_dir)
     )
 
 
+def test_a_refresh_notices_that_an_extract_was_replaced(spark, tmp_path, out_dir):
+    jobs.migrate_warehouse(spark, write_shop(tmp_path, [line()]), out_dir)
+    shop = write_shop(tmp_path, [line(), line(sales="5")], stg_returns=[("Yes", "SO-1")])
+    jobs.refresh_warehouse(spark, shop, out_dir)
+    sold = bag(star(TableStore(spark, out_dir)), "order_sales_id", "sales", "is_returned")
+    assert sold == Counter([(4_000_001, 10, "Yes"), (4_000_002, 5, "Yes")])
+
+
 def test_a_backup_restores_exactly(spark, data_dir):
     report = {row.table_name: row[1:6] for row in jobs.verify_backup(spark, data_dir).collect()}
     for table, source in zip(EXTRACT_TABLES, read_extracts(spark, data_dir)):

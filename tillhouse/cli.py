@@ -23,10 +23,10 @@ from tillhouse.sources.delimited import export_csv
 EXIT_REFUSED = 3
 
 _JOB_MODULES = (
-    *("migration.jobs", "sources.jobs", "plans.jobs", "quality.jobs", "maintenance.jobs"),
-    *("reports.jobs", "access.jobs", "streaming.jobs", "models.jobs"),
-    *("recipes.tables", "recipes.selections", "recipes.lookups", "recipes.expressions"),
-    *("recipes.changes", "recipes.checks"),
+    "migration.jobs", "sources.jobs", "plans.jobs", "quality.jobs", "maintenance.jobs",
+    "reports.jobs", "access.jobs", "streaming.jobs", "models.jobs",
+    "recipes.tables", "recipes.selections", "recipes.lookups", "recipes.expressions",
+    "recipes.changes", "recipes.checks",
 )
 
 

@@ -24,7 +24,6 @@ from tillhouse.sources.delimited import ORIGIN, load_sheets
 from tillhouse.sources.extracts import (
     EXTRACT_TABLES,
     Extracts,
-    extracts_signature,
     read_changes,
     read_corrections,
     read_extracts,
@@ -40,7 +39,7 @@ _TABLE_NAMES = [table.name for table in WAREHOUSE]
 
 def migrate_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build, check and publish the warehouse; count each table's published and quarantined rows."""
-    store = Migration(read_extracts(spark, data_dir), TableStore(spark, out_dir)).run()
+    store = Migration.of_folder(data_dir, TableStore(spark, out_dir)).run()
     return load_report(store, _TABLE_NAMES)
 
 
@@ -95,8 +94,7 @@ def migrate_resume(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     The result says in which run each table was built, and rechecks the published foreign keys.
     """
-    signature = extracts_signature(spark, data_dir)
-    migration = Migration(read_extracts(spark, data_dir), TableStore(spark, out_dir), signature)
+    migration = Migration.of_folder(data_dir, TableStore(spark, out_dir), resume=True)
     store = migration.run()
     runs = F.create_map(*(F.lit(x) for entry in migration.built_in_run.items() for x in entry))
     return audits.orphan_report({name: store.read(name) for name in _TABLE_NAMES}).select(
@@ -110,8 +108,7 @@ def migrate_resume(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def rehearse_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stop a migration after its first four tables and resume it, to prove that restarts work."""
     store = TableStore(spark, out_dir)
-    signature = extracts_signature(spark, data_dir)
-    Migration(read_extracts(spark, data_dir), store, signature).build_dimensions()
+    Migration.of_folder(data_dir, store, resume=True).build_dimensions()
     return migrate_resume(spark, data_dir, store.root.path)
 
 
@@ -119,9 +116,9 @@ def migrate_lossless(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Migrate so that each distinct source line is exactly one fact row, and read them back."""
     store = migrate_without_loss(read_extracts(spark, data_dir), TableStore(spark, out_dir))
     columns = (
-        *("order_sales_id", "row_id", "order_date", "ship_date", "ship_mode", "customer_id"),
-        *("city", "state", "postal_code", "product_id", "product_name"),
-        *("sales", "quantity", "discount_rate_pct", "profit", "is_returned"),
+        "order_sales_id", "row_id", "order_date", "ship_date", "ship_mode", "customer_id",
+        "city", "state", "postal_code", "product_id", "product_name",
+        "sales", "quantity", "discount_rate_pct", "profit", "is_returned",
     )
     return star(store, columns)
 
@@ -140,7 +137,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge the change feed into the published warehouse, keeping the keys of surviving rows."""
     store = ensure_published(spark, data_dir, out_dir)
     before = {name: store.read(name) for name in _TABLE_NAMES}
-    Refresh(read_extracts(spark, data_dir), store, read_changes(spark, data_dir)).run()
+    Refresh.of_folder(data_dir, store, changes=read_changes(spark, data_dir)).run()
     return audits.version_report(before, {name: store.read(name) for name in _TABLE_NAMES})
 
 

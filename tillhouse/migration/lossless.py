@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import run_together
 from tillhouse.functions.money import fact_measures, sums
 from tillhouse.migration.audits import foreign_key_report, primary_key_report
-from tillhouse.migration.standard import APPLIED_CHANGES
+from tillhouse.migration.standard import publish_warehouse
 from tillhouse.operators.constraints import ConstraintError
 from tillhouse.operators.dedupe import of_distinct_rows
 from tillhouse.plans.lossless import build_lossless_warehouse
@@ -16,7 +16,7 @@ from tillhouse.plans.sales import SOURCE_MEASURES
 from tillhouse.schema import FACT_ORDER_SALES
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.staging import staging_area
-from tillhouse.sources.store import TableStore, quarantine_of
+from tillhouse.sources.store import TableStore
 
 
 def migrate_without_loss(extracts: Extracts, store: TableStore) -> TableStore:
@@ -43,7 +43,7 @@ def migrate_without_loss(extracts: Extracts, store: TableStore) -> TableStore:
         raise ConstraintError(f"{bad_keys} bad primary keys, {broken_links} broken foreign keys")
     if found != expected:
         raise ConstraintError(f"the fact table has {found}, but the extract has {expected}")
-    store.commit(written, drop=[APPLIED_CHANGES, *map(quarantine_of, written)], migration=None)
+    publish_warehouse(store, written)
     return store
 
 

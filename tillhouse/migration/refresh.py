@@ -32,23 +32,33 @@ from tillhouse.sources.store import StoredTable, TableStore
 class Refresh(Migration):
     """A migration that starts from the published tables and redoes only what changes reach.
 
-    ``extracts`` are those the warehouse was built from. The store remembers the latest change
-    to each line, so batches of ``changes`` may overlap, repeat or come out of order.
+    The store remembers the latest change to each line, so batches of ``changes`` may overlap,
+    repeat or come out of order.
 
     The four small dimensions are derived again, because one new line can renumber a product or
     break a customer's key. Orders and facts are rebuilt only for the customer-days that were
     changed and for the customers and products whose dimension rows came out differently. All
-    other rows are carried over. A row that survives keeps its key; no key is ever used again.
+    other rows are carried over, unless ``input_signature`` shows that the extracts themselves
+    have been replaced. Either way a row that survives keeps its key, and none is used again.
     """
 
-    def __init__(self, extracts: Extracts, store: TableStore, changes: DataFrame):
+    def __init__(
+        self,
+        extracts: Extracts,
+        store: TableStore,
+        input_signature: str | None = None,
+        *,
+        changes: DataFrame,
+    ):
         if APPLIED_CHANGES in store:
             changes = changes.unionByName(store.read(APPLIED_CHANGES))
         self._applied = store.write(APPLIED_CHANGES, latest_changes(changes))
         latest = store.load(self._applied)
         self._touched = _lines_touched_since(store, extracts.lines, latest)
         self._next_keys: dict[str, int] = {}
-        super().__init__(extracts._replace(lines=apply_changes(extracts.lines, latest)), store)
+        self._extracts_replaced = store.notes["input"] != input_signature
+        merged = extracts._replace(lines=apply_changes(extracts.lines, latest))
+        super().__init__(merged, store, input_signature)
 
     def publish(self, also_publish: Mapping[str, StoredTable], **notes: Any) -> None:
         tables = {APPLIED_CHANGES: self._applied, **also_publish}
@@ -109,6 +119,9 @@ class Refresh(Migration):
         return run_together(self.store.spark, steps)
 
     def _with_scope(self, rows: DataFrame) -> DataFrame:
+        """Add ``in_scope`` to rows with a line key: whether their order is to be rebuilt."""
+        if self._extracts_replaced:
+            return rows.withColumn("in_scope", F.lit(True))
         marked, marks = rows, [f"_scope_{at}" for at in range(len(self._scopes))]
         for mark, scope in zip(marks, self._scopes):
             members = scope.withColumn(mark, F.lit(True))

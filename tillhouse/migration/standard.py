@@ -34,9 +34,9 @@ from tillhouse.schema import (
     WAREHOUSE,
     Table,
 )
-from tillhouse.sources.extracts import Extracts, read_extracts
+from tillhouse.sources.extracts import Extracts, extracts_signature, read_extracts
 from tillhouse.sources.staging import stage, staging_area
-from tillhouse.sources.store import PROGRESS_LOG, StoredTable, TableStore
+from tillhouse.sources.store import PROGRESS_LOG, StoredTable, TableStore, quarantine_of
 
 log = logging.getLogger(__name__)
 
@@ -49,12 +49,19 @@ class Migration:
 
     Tables are checked parents first, against the parents' accepted rows, so a quarantined
     customer takes their addresses, orders and sales along. Each finished table is recorded in
-    the store's progress log, which readers don't see. A later run with the same
-    ``input_signature`` keeps those tables and their keys and builds only the rest. Whatever a
-    stopped run was still writing is in no log, so it is never read.
+    the store's progress log, which readers don't see. With ``resume``, a later run that has the
+    same ``input_signature`` keeps those tables and their keys and builds only the rest. What the
+    stopped run left half-written is discarded: it is in no log, so it is never read.
     """
 
-    def __init__(self, extracts: Extracts, store: TableStore, input_signature: str | None = None):
+    def __init__(
+        self,
+        extracts: Extracts,
+        store: TableStore,
+        input_signature: str | None = None,
+        *,
+        resume: bool = False,
+    ):
         self.extracts = extracts
         self.store = store
         self._progress = TableStore(store.spark, store.root.path, log=PROGRESS_LOG)
@@ -62,10 +69,18 @@ class Migration:
         self._signature = input_signature
 
         earlier = self._progress.notes
-        resumed = input_signature is not None and earlier.get("input") == input_signature
+        resumed = resume and "input" in earlier and earlier["input"] == input_signature
         self.id: str = earlier["migration"] if resumed else uuid4().hex
         self.built_in_run: dict[str, int] = dict(earlier["built_in_run"]) if resumed else {}
         self._run = max(self.built_in_run.values(), default=0) + 1
+        if resumed:
+            log.info("keeping %s; ignoring %s", list(self.built_in_run), store.unused_folders())
+
+    @classmethod
+    def of_folder(cls, data_dir: str, store: TableStore, **options: Any) -> Migration:
+        """A run over the extracts in ``data_dir``, under the signature of their files."""
+        extracts = read_extracts(store.spark, data_dir)
+        return cls(extracts, store, extracts_signature(store.spark, data_dir), **options)
 
     def run(self, also_publish: Mapping[str, StoredTable] | None = None) -> TableStore:
         """Do whatever is left to do, and return the store with the warehouse published."""
@@ -130,8 +145,7 @@ class Migration:
         generated = [(self._built(table), table) for table in WAREHOUSE if table.generated_key]
         self._together(*(partial(require_primary_key, rows, table) for rows, table in generated))
         tables = {**self._progress.tables, **also_publish}
-        self.store.commit(tables, drop=[APPLIED_CHANGES], migration=self.id, **notes)
-        log.info("published version %d in %s", self.store.version, self.store.root.path)
+        publish_warehouse(self.store, tables, migration=self.id, input=self._signature, **notes)
 
     def _has(self, table: Table) -> bool:
         return table.name in self.built_in_run
@@ -178,9 +192,16 @@ class Migration:
         return sales.number_sales(rows)
 
 
+def publish_warehouse(store: TableStore, tables: Mapping[str, StoredTable], **notes: Any) -> None:
+    """Commit a whole warehouse, so that nothing that described the previous one remains."""
+    outdated = [APPLIED_CHANGES, *(quarantine_of(table.name) for table in WAREHOUSE)]
+    store.commit(tables, drop=outdated, **{"migration": None, "input": None, **notes})
+    log.info("published version %d in %s", store.version, store.root.path)
+
+
 def ensure_published(spark: SparkSession, data_dir: str, folder: str | None = None) -> TableStore:
     """The warehouse in ``folder``. If it has none yet, the extracts are migrated there first."""
     store = TableStore(spark, folder)
     if "migration" in store.notes:
         return store
-    return Migration(read_extracts(spark, data_dir), store).run()
+    return Migration.of_folder(data_dir, store).run()

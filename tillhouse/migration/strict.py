@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
-from tillhouse.migration.standard import APPLIED_CHANGES
+from tillhouse.migration.standard import publish_warehouse
 from tillhouse.operators import constraints
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.warehouse import build_warehouse
@@ -46,7 +46,7 @@ def migrate_all_or_nothing(extracts: Extracts, store: TableStore) -> DataFrame:
         if sound:
             tables = store.write_all(built)
             empty = {quarantine_of(name): StoredTable(written[name].schema, {}) for name in built}
-            store.commit({**tables, **empty}, drop=[APPLIED_CHANGES], migration=None)
+            publish_warehouse(store, {**tables, **empty})
         counts = _count_violations(built, violations).withColumn("published", F.lit(sound))
         findings.commit({**written, "report": findings.write("report", counts)})
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import ratio
 from tillhouse.functions.predicates import present
 from tillhouse.operators.dedupe import keep_top, of_distinct_rows
 from tillhouse.plans.sales import returned_orders
@@ -19,7 +19,6 @@ _VALUES_PER_TRAIT = 6
 
 _LONGEST_WAIT_DAYS = 14
 _REGULARISATION = 0.001
-_SCORE_STEPS = 10_000
 
 
 def score_latest_year(lines: DataFrame, returns: DataFrame) -> DataFrame:
@@ -47,23 +46,14 @@ def score_latest_year(lines: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def scoring_quality(scored: DataFrame) -> DataFrame:
-    """One row: the predicted and true share of returns, and the area under the ROC curve.
-
-    The area comes from a histogram of the scores, so the window below has 10,001 rows at most.
-    """
-    steps = scored.groupBy(F.floor(F.col("return_probability") * _SCORE_STEPS).alias("step")).agg(
-        F.count_if("returned").alias("returned"),
-        F.count_if(~F.col("returned")).alias("kept"),
-        F.sum("return_probability").alias("expected"),
-    )
-    outscored = F.sum("kept").over(Window.orderBy("step")) - F.col("kept") / 2
-    orders = F.sum(F.col("returned") + F.col("kept"))
-    pairs = F.sum("returned").cast("double") * F.sum("kept")
-    return steps.withColumn("outscored", outscored).agg(
-        orders.alias("scored_orders"),
-        ratio(F.sum("returned"), orders).alias("returned_share"),
-        ratio(F.sum("expected"), orders).alias("mean_probability"),
-        ratio(F.sum(F.col("returned") * F.col("outscored")), pairs).alias("roc_area"),
+    """One row: the predicted and true share of returns, and the area under the ROC curve."""
+    labelled = scored.withColumn("label", F.col("returned").cast("double"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="return_probability").evaluate(labelled)
+    return labelled.agg(
+        F.count("*").alias("scored_orders"),
+        F.avg("label").alias("returned_share"),
+        F.avg("return_probability").alias("mean_probability"),
+        F.when(F.min("label") < F.max("label"), area).alias("roc_area"),
     )
 
 

@@ -38,7 +38,8 @@ def classify(products: DataFrame, training: DataFrame) -> DataFrame:
         .agg(F.sum("vote").alias("score"))
     )
     winners = keep_first(scores, ["product_name"], [F.desc("score"), "candidate"])
-    most_common = training.agg(F.mode("candidate", deterministic=True)).scalar()
+    by_size = training.groupBy("candidate").count().orderBy(F.desc("count"), "candidate")
+    most_common = by_size.limit(1).select("candidate").scalar()
     return products.join(winners, "product_name", "left").select(
         *products.columns, F.coalesce("candidate", most_common).alias("predicted_subcategory")
     )

@@ -71,7 +71,7 @@ def _finish(links: DataFrame) -> DataFrame:
         ends = [batch.to_numpy().ravel() for batch in batches]
         if not ends:
             return
-        codes, nodes = pd.factorize(np.concatenate(ends), sort=True)
+        nodes, codes = np.unique(np.concatenate(ends), return_inverse=True)
         a, b = codes[0::2], codes[1::2]
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():

@@ -33,11 +33,17 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def primary_key_violations(rows: DataFrame, table: Table) -> DataFrame:
+    """``key_violations`` of a declared table. A sound sequence is cleared by a cheaper check."""
+    violations = key_violations(rows, table.primary_key)
+    if table.first_key is not None and _is_sound_sequence(rows, table.primary_key):
+        return violations.where(F.lit(False))
+    return violations
+
+
 def require_primary_key(rows: DataFrame, table: Table) -> None:
     """Raise ``ConstraintError`` if the table's primary key is ever null or repeated."""
-    if table.first_key is not None and _is_sound_sequence(rows, table.primary_key):
-        return
-    if bad_values := key_violations(rows, table.primary_key).count():
+    if bad_values := primary_key_violations(rows, table).count():
         raise ConstraintError(f"{table.name} has {bad_values} null or repeated primary keys")
 
 

@@ -65,7 +65,7 @@ def build_lossless_warehouse(extracts: Extracts) -> dict[str, DataFrame]:
     )
     lines = of_distinct_rows(
         extracts.lines,
-        *("row_id", "order_id", "order_date", "ship_date", "ship_mode", "region", "product_name"),
+        "row_id", "order_id", "order_date", "ship_date", "ship_mode", "region", "product_name",
         *ADDRESS,
         *SOURCE_MEASURES,
     )

@@ -57,8 +57,8 @@ def conform_lines(resolved: DataFrame, returns: DataFrame, dim_people: DataFrame
     return (
         enrich(resolved.drop("region_id"), lookups)
         .select(
-            *("order_id", "order_date", "ship_date", "ship_mode", "customer_id", "region_id"),
-            *("product_id", "customer_details_id", "returned", *SOURCE_MEASURES, "address_city"),
+            "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "region_id",
+            "product_id", "customer_details_id", "returned", *SOURCE_MEASURES, "address_city",
         )
         .distinct()
     )

@@ -15,8 +15,8 @@ from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.staging import stage
 
 SPELLED_COLUMNS = (
-    *("ship_mode", "customer_name", "segment", "country", "city", "state", "region"),
-    *("category", "subcategory", "product_name"),
+    "ship_mode", "customer_name", "segment", "country", "city", "state", "region",
+    "category", "subcategory", "product_name",
 )
 UNKNOWN_LABEL = "Unknown"
 

@@ -103,7 +103,7 @@ def broken_dependencies(
         .select(
             F.get(determinants, "rule").alias("determinant"),
             F.get(dependents, "rule").alias("dependent"),
-            *("determinant_value", "value_count", "row_count", "minority_rows"),
+            "determinant_value", "value_count", "row_count", "minority_rows",
         )
     )
 

@@ -20,8 +20,8 @@ _JOIN_FIELDS = ("order_date", "ship_date", "ship_mode", "postal_code", "region")
 
 # The source columns that decide which warehouse order a line belongs to.
 _ORDER_IDENTITY = [
-    *("order_date", "ship_date", "ship_mode"),
-    *("customer_id", "product_name", "postal_code"),
+    "order_date", "ship_date", "ship_mode",
+    "customer_id", "product_name", "postal_code",
 ]
 
 
@@ -78,7 +78,7 @@ def surplus_copies(collapsed: DataFrame) -> DataFrame:
     """The groups from ``collapse_copies`` with several lines, and the sales that those add."""
     surplus = F.col("sales") * (F.col("copies") - 1)
     return collapsed.where(F.col("copies") > 1).select(
-        *("order_id", "customer_id", "product_id", "product_name", "sales", "copies", "row_ids"),
+        "order_id", "customer_id", "product_id", "product_name", "sales", "copies", "row_ids",
         F.col("row_id").alias("kept_row_id"),
         surplus.cast(MONEY_TOTAL).alias("surplus_sales"),
     )

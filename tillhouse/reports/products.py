@@ -36,7 +36,7 @@ def regional_best_sellers(lines: DataFrame, count: int = 5) -> DataFrame:
     best = keep_top(products, group, [F.desc("sales"), "product_name"], count)
     return best.join(totals, group).select(
         *group,
-        *("position", "product_name", "line_count", "sales"),
+        "position", "product_name", "line_count", "sales",
         ratio("sales", "group_sales").alias("share"),
     )
 
@@ -61,7 +61,7 @@ def abc_classes(lines: DataFrame) -> DataFrame:
         .otherwise("C")
     )
     return ranked.select(
-        *("product_name", "position", "sales"),
+        "product_name", "position", "sales",
         running.alias("cumulative_sales"),
         ratio(running, revenue).alias("cumulative_share"),
         abc_class.alias("abc_class"),

@@ -53,7 +53,7 @@ def place_rollup(lines: DataFrame) -> DataFrame:
     parent = [F.when(F.col("depth") > at, F.col(name)) for at, name in enumerate(PLACE_LEVELS, 1)]
     parent_sales = F.sum("sales").over(Window.partitionBy("depth", *parent))
     return places.select(
-        *("depth", *PLACE_LEVELS, "line_count", "sales", "profit"),
+        "depth", *PLACE_LEVELS, "line_count", "sales", "profit",
         F.when(F.col("depth") > 0, ratio("sales", parent_sales)).alias("parent_share"),
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.schema import (
     NAME_CORRECTIONS,
@@ -76,6 +77,11 @@ def read_extracts(spark: SparkSession, data_dir: str) -> Extracts:
 
 
 def extracts_signature(spark: SparkSession, data_dir: str) -> str:
-    """Text that changes when an extract is replaced: each one's path, size and time."""
-    files = [Location(spark, table_path(data_dir, table)) for table in EXTRACT_TABLES]
-    return ";".join(f"{f.absolute_path()}:{f.size()}:{f.modified_at()}" for f in files)
+    """Text that changes when a file of an extract is added, removed or replaced. None is opened."""
+    paths = {table.name: table_path(data_dir, table) for table in EXTRACT_TABLES}
+    plain = [path for path in paths.values() if Location(spark, path).exists()]
+    files = spark.read.load(plain, "binaryFile", recursiveFileLookup=True)
+    listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    stored = TableStore(spark, data_dir).tables
+    parts = [part for name in paths if name in stored for part in stored[name].parts.values()]
+    return " ".join([str(listing), *parts])

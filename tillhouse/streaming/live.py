@@ -35,7 +35,7 @@ def line_states(changes: DataFrame) -> DataFrame:
     """Each change as the state it leaves its line in. A deleted line stays, as a tombstone."""
     content = ("order_id", "order_date", "customer_id", "product_id", "sales", "quantity", "profit")
     return changes.select(
-        *("row_id", "change_id", "changed_at", is_delete().alias("is_deleted")),
+        "row_id", "change_id", "changed_at", is_delete().alias("is_deleted"),
         *(F.when(~is_delete(), F.col(name)).alias(name) for name in content),
     )
 

@@ -90,8 +90,8 @@ def conform_inserts(changes: DataFrame, store: TableStore) -> DataStreamWriter:
         .otherwise("loaded")
     )
     facts = resolved.select(
-        *("change_id", "row_id", "product_id", "region_id"),
-        *("sales", "quantity", "discount_rate_pct", "profit", status.alias("status")),
+        "change_id", "row_id", "product_id", "region_id",
+        "sales", "quantity", "discount_rate_pct", "profit", status.alias("status"),
     )
 
     def append(batch: DataFrame, _: int) -> Mapping[str, StoredTable]:
