@@ -133,6 +133,14 @@ def test_a_changed_input_is_not_resumed(spark, tmp_path, out_dir):
     assert ("dim_products", 1, 2, 0) in bag(jobs.migrate_resume(spark, shop, out_dir))
 
 
+def test_a_stopped_refresh_is_not_resumed_as_a_migration(spark, tmp_path, out_dir):
+    shop = write_shop(tmp_path, [line()], order_changes=[change(1, "delete")])
+    expected = bag(jobs.migrate_resume(spark, shop, out_dir))
+    changes = read_changes(spark, shop)
+    Refresh.of_folder(shop, TableStore(spark, out_dir), changes=changes).build_dimensions()
+    assert bag(jobs.migrate_resume(spark, shop, out_dir)) == expected
+
+
 def test_migration_from_a_folder_of_csv_files(spark, tmp_path, empty_dir, out_dir):
     # The cut-off order line is made up for the test.
     sheets = {

@@ -9,11 +9,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.concurrency import run_together
 from tillhouse.maintenance.changes import apply_changes, latest_changes, touched_lines
 from tillhouse.migration.standard import APPLIED_CHANGES, Migration
 from tillhouse.operators.constraints import read_with_quarantine
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.numbering import carry_over_keys
 from tillhouse.operators.updates import next_key
 from tillhouse.schema import (
@@ -28,6 +27,8 @@ from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.staging import stage
 from tillhouse.sources.store import StoredTable, TableStore
 
+_CUSTOMER_DAY = ["customer_id", "order_date"]
+
 
 class Refresh(Migration):
     """A migration that starts from the published tables and redoes only what changes reach.
@@ -36,10 +37,10 @@ class Refresh(Migration):
     repeat or come out of order.
 
     The four small dimensions are derived again, because one new line can renumber a product or
-    break a customer's key. Orders and facts are rebuilt only for the customer-days that were
-    changed and for the customers and products whose dimension rows came out differently. All
-    other rows are carried over, unless ``input_signature`` shows that the extracts themselves
-    have been replaced. Either way a row that survives keeps its key, and none is used again.
+    break a customer's key. No order spans two customers or dates, so orders and facts are rebuilt
+    only for the customer-days on which a line changed or resolves differently. All other rows
+    are carried over, unless ``input_signature`` shows that the extracts themselves have been
+    replaced. Either way a row that survives keeps its key, and no key is used again.
     """
 
     def __init__(
@@ -64,8 +65,8 @@ class Refresh(Migration):
         tables = {APPLIED_CHANGES: self._applied, **also_publish}
         super().publish(tables, next_keys=self._next_keys, **notes)
 
-    def _resolved_lines(self) -> DataFrame:
-        return self._with_scope(super()._resolved_lines()).where("in_scope")
+    def _lines_to_build(self) -> DataFrame:
+        return self._by_affected_days(self.extracts.lines, "semi")
 
     def _number_addresses(self, addresses: DataFrame) -> DataFrame:
         return self._keep_keys(addresses, self._before(DIM_CUSTOMER_DETAILS), DIM_CUSTOMER_DETAILS)
@@ -77,7 +78,7 @@ class Refresh(Migration):
     def _flagged(self, rows: DataFrame, table: Table) -> DataFrame:
         rebuilt = super()._flagged(rows, table)
         if table == DIM_ORDERS:
-            carried = self._with_scope(self._before(table)).where("not in_scope").drop("in_scope")
+            carried = self._by_affected_days(self._before(table), "anti")
         elif table == FACT_ORDER_SALES:
             carried = lookup(self._before(table), self._stale_orders, ["order_id"], "anti")
         else:
@@ -93,45 +94,38 @@ class Refresh(Migration):
         self._next_keys[table.name] = start
         return carry_over_keys(rows, earlier.drop("reason"), table.primary_key, start)
 
-    def _changed(self, table: Table, *columns: str) -> DataFrame:
-        """The values of ``columns`` that appeared, vanished, or entered or left quarantine."""
+    def _lines_reached(self, table: Table, keys: list[str]) -> DataFrame:
+        """The lines that now find other rows, or another verdict, under ``keys`` in a dimension."""
+        compared = list(dict.fromkeys([*keys, table.primary_key]))
 
-        def version(rows: DataFrame, sign: int) -> DataFrame:
-            accepted = F.isnull("reason").alias("accepted")
-            return rows.select(*columns, accepted, F.lit(sign).alias("sign"))
+        def version(store: TableStore, sign: int) -> DataFrame:
+            verdict = {"accepted": F.isnull("reason"), "sign": F.lit(sign)}
+            return read_with_quarantine(store, table.name).withColumns(verdict)
 
-        after = read_with_quarantine(self._progress, table.name)
-        both = version(self._before(table), -1).unionByName(version(after, 1))
-        balance = both.groupBy(*columns, "accepted").agg(F.sum("sign").alias("balance"))
-        return balance.where(F.col("balance") != 0).select(*columns)
+        both = version(self.store, -1).unionByName(version(self._progress, 1))
+        balance = both.groupBy(*compared, "accepted").agg(F.sum("sign").alias("balance"))
+        changed = stage(balance.where(F.col("balance") != 0).select(*keys))
+        return lookup(self.extracts.lines, changed, keys, "semi")
 
     @cached_property
-    def _scopes(self) -> list[DataFrame]:
-        """Tables of line key columns. An order must be rebuilt if it matches a row of any."""
-        days = self._touched.select("customer_id", "order_date")
-        addresses = self._changed(DIM_CUSTOMER_DETAILS, "customer_id", "customer_details_id")
-        customers = self._changed(DIM_CUSTOMERS, "customer_id")
-        customers = customers.unionByName(addresses.select("customer_id"))
-        # Lines whose name is not in the dimension have a null id, so null is in play as well.
-        own_or_null = F.explode(F.array("product_id", F.lit(None))).alias("product_id")
-        products = self._changed(DIM_PRODUCTS, "product_id", "product_name").select(own_or_null)
-        steps = [partial(stage, scope.distinct()) for scope in (days, customers, products)]
-        return run_together(self.store.spark, steps)
-
-    def _with_scope(self, rows: DataFrame) -> DataFrame:
-        """Add ``in_scope`` to rows with a line key: whether their order is to be rebuilt."""
+    def _affected_days(self) -> DataFrame:
         if self._extracts_replaced:
-            return rows.withColumn("in_scope", F.lit(True))
-        marked, marks = rows, [f"_scope_{at}" for at in range(len(self._scopes))]
-        for mark, scope in zip(marks, self._scopes):
-            members = scope.withColumn(mark, F.lit(True))
-            marked = lookup(marked, members, scope.columns, match_nulls=True)
-        return marked.select(*rows.columns, F.coalesce(*marks, F.lit(False)).alias("in_scope"))
+            affected = [self.extracts.lines, self._before(DIM_ORDERS)]
+        else:
+            reached = self._together(
+                partial(self._lines_reached, DIM_PRODUCTS, ["product_name"]),
+                partial(self._lines_reached, DIM_CUSTOMERS, ["customer_id"]),
+                partial(self._lines_reached, DIM_CUSTOMER_DETAILS, ["customer_id", "postal_code"]),
+            )
+            affected = [self._touched, *reached]
+        return stage(union_all(rows.select(*_CUSTOMER_DAY) for rows in affected).distinct())
+
+    def _by_affected_days(self, rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, self._affected_days, _CUSTOMER_DAY, how, match_nulls=True)
 
     @cached_property
     def _stale_orders(self) -> DataFrame:
-        stale = self._with_scope(self._before(DIM_ORDERS)).where("in_scope")
-        return stage(stale.select("order_id"))
+        return stage(self._by_affected_days(self._before(DIM_ORDERS), "semi").select("order_id"))
 
 
 def _lines_touched_since(store: TableStore, lines: DataFrame, latest: DataFrame) -> DataFrame:

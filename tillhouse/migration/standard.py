@@ -67,9 +67,10 @@ class Migration:
         self._progress = TableStore(store.spark, store.root.path, log=PROGRESS_LOG)
         self._recording = Lock()
         self._signature = input_signature
+        self._task = f"{type(self).__name__} of {input_signature}"
 
         earlier = self._progress.notes
-        resumed = resume and "input" in earlier and earlier["input"] == input_signature
+        resumed = resume and earlier.get("task") == self._task
         self.id: str = earlier["migration"] if resumed else uuid4().hex
         self.built_in_run: dict[str, int] = dict(earlier["built_in_run"]) if resumed else {}
         self._run = max(self.built_in_run.values(), default=0) + 1
@@ -123,8 +124,9 @@ class Migration:
         if self._has(DIM_ORDERS) and self._has(FACT_ORDER_SALES):
             return
         with staging_area(self.store.spark):
-            flags = stage(sales.return_flags(self.extracts.returns))
-            lines = sales.with_return_flag(self._resolved_lines(), flags)
+            products, details = self._built(DIM_PRODUCTS), self._built(DIM_CUSTOMER_DETAILS)
+            lines = sales.resolve_lines(self._lines_to_build(), products, details)
+            lines = sales.with_return_flag(lines, stage(sales.return_flags(self.extracts.returns)))
             marked = mark_parents(lines, DIM_ORDERS, self._accepted_parents(DIM_ORDERS))
             marks = [found_in(parent) for parent in DIM_ORDERS.parents]
             numbered = self._number_sales(sales.distinct_sales(marked, marks))
@@ -162,7 +164,7 @@ class Migration:
         with self._recording:
             of_another_migration = [] if self.built_in_run else list(self._progress.tables)
             finished = {**self.built_in_run, table.name: self._run}
-            notes = {"migration": self.id, "input": self._signature, "built_in_run": finished}
+            notes = {"migration": self.id, "task": self._task, "built_in_run": finished}
             self._progress.commit(written, drop=of_another_migration, **notes)
             self.built_in_run = finished
         log.info("finished %s", table.name)
@@ -178,12 +180,13 @@ class Migration:
     def _accepted_parents(self, table: Table) -> dict[str, DataFrame]:
         return {p.name: self._progress.read(p.name) for p in table.parents if self._has(p)}
 
+    # A refresh overrides the four steps below.
+
     def _flagged(self, rows: DataFrame, table: Table) -> DataFrame:
         return flag_violations(rows, table, self._accepted_parents(table))
 
-    def _resolved_lines(self) -> DataFrame:
-        products, details = self._built(DIM_PRODUCTS), self._built(DIM_CUSTOMER_DETAILS)
-        return sales.resolve_lines(self.extracts.lines, products, details)
+    def _lines_to_build(self) -> DataFrame:
+        return self.extracts.lines
 
     def _number_addresses(self, addresses: DataFrame) -> DataFrame:
         return dimensions.with_ordered_key(addresses, DIM_CUSTOMER_DETAILS)
