@@ -259,6 +259,14 @@ def test_a_backup_restores_exactly(spark, data_dir):
         assert report[table.name] == (len(rows), len(rows), len(set(rows)), nulls, 0)
 
 
+def test_the_warehouse_can_be_recreated_from_the_backup_alone(spark, tmp_path, out_dir):
+    shop, saved = write_shop(tmp_path / "shop", [line(), line(sales="5")]), str(tmp_path / "backup")
+    jobs.verify_backup(spark, shop, saved)
+    write_shop(tmp_path / "shop", [])
+    assert ("stg_orders", 2) in bag(jobs.restore_backup(spark, saved, out_dir))
+    assert ("fact_order_sales", 2, 0, 2) in bag(jobs.migrate_warehouse(spark, out_dir))
+
+
 def test_checksums_ignore_order_and_notice_everything_else(spark):
     def checksum(*rows):
         return backup.describe(spark.createDataFrame(rows, "a string, b string"))["checksum"]

@@ -5,7 +5,7 @@ import re
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_counts_from, executed_plan
+from tests.support import assert_counts_from, column, executed_plan
 from tillhouse.migration.standard import ensure_published
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import lookup
@@ -17,6 +17,7 @@ from tillhouse.quality.identity import duplicate_customers
 from tillhouse.reports.baskets import bought_together
 from tillhouse.reports.cube import selector_totals
 from tillhouse.sources.extracts import read_lines
+from tillhouse.streaming.runtime import thin_repeats
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, configure):
@@ -39,6 +40,12 @@ def test_the_first_row_per_key_is_chosen_before_the_shuffle(spark, retail_dir):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_copies_are_thinned_before_a_stream_shuffles_them(spark):
+    rows = spark.range(0, 30_000, numPartitions=3).select(F.when(F.col("id") < 5, F.col("id")))
+    thinned = column(thin_repeats(rows.toDF("key")), "key")
+    assert thinned == [0, 1, 2, 3, 4, None, None, None]
+
+
 def test_numbering_uses_no_window_and_no_single_partition(spark):
     plan = executed_plan(with_sequence(spark.range(0, 100, numPartitions=4), "key"))
     assert "Window" not in plan and "Exchange" not in plan

@@ -42,6 +42,8 @@ def back_up(tables: Mapping[str, DataFrame], backup: TableStore) -> None:
 
 def restore(backup: TableStore, target: TableStore) -> None:
     """Publish the backed-up tables in ``target``: all of them, or none and ``BackupError``."""
+    if "contents" not in backup.notes:
+        raise BackupError(f"{backup.root.path} holds no backup")
     contents = backup.notes["contents"]
 
     def copy(name: str) -> StoredTable:

@@ -13,7 +13,7 @@ from tillhouse.migration.recovery import rebuild_facts
 from tillhouse.migration.refresh import Refresh
 from tillhouse.migration.standard import Migration, ensure_published
 from tillhouse.migration.strict import MigrationRefused, migrate_all_or_nothing
-from tillhouse.operators.constraints import load_report, reconcile
+from tillhouse.operators.constraints import count_per_table, load_report, reconcile
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import sales
 from tillhouse.plans.star import star
@@ -158,6 +158,14 @@ def verify_backup(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def restore_backup(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Restore the backup in ``data_dir`` to a folder that other jobs can take as their input."""
+    backup, restored = TableStore(spark, data_dir), TableStore(spark, out_dir)
+    restore(backup, restored)
+    tables = {name: restored.read(name) for name in backup.notes["contents"]}
+    return count_per_table(tables, {"restored_rows": F.lit(True)})
+
+
 def quarantine_summary(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio
-from tillhouse.functions.predicates import present
+from tillhouse.functions.predicates import ascending, present
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.staging import stage
@@ -23,8 +23,8 @@ HOLD_OUT_EVERY = 5
 def propose_subcategories(lines: DataFrame) -> DataFrame:
     """A ``predicted_subcategory`` for each product that has none or is held out."""
     listed = lines.where(present("product_name")).select("product_name", "subcategory").distinct()
-    known = F.min("subcategory").alias("known_subcategory")
-    products = stage(listed.groupBy("product_name").agg(known))
+    least = keep_first(listed, ["product_name"], ascending(["subcategory"]))
+    products = stage(least.withColumnRenamed("subcategory", "known_subcategory"))
     trains = present("known_subcategory") & (F.length("product_name") % HOLD_OUT_EVERY != 0)
     return classify(products.where(~trains), products.where(trains))
 

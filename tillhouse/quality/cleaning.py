@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.predicates import present
+from tillhouse.functions.predicates import ascending, present
 from tillhouse.functions.text import spelling_key, split_name
 from tillhouse.operators.dedupe import keep_first, keep_top
 from tillhouse.operators.joins import lookup
@@ -80,10 +80,9 @@ def guess_missing_labels(lines: DataFrame, labels: DataFrame) -> DataFrame:
     """
     named = lines.where(present("customer_id")).select("customer_id", "customer_name").distinct()
     unlabelled = (
-        named.groupBy("customer_id")
-        .agg(F.trim(F.min("customer_name")).alias("name"))
+        keep_first(named, ["customer_id"], ascending(["customer_name"]))
         .join(labels.select("customer_id").distinct(), "customer_id", "anti")
-        .withColumns(split_name("name"))
+        .withColumns(split_name(F.trim("customer_name")))
         .withColumn("name", F.lower("first_name"))
     )
     return (

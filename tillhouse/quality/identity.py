@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.identifiers import fingerprint
 from tillhouse.functions.predicates import present
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import lookup, spread
 from tillhouse.sources.staging import stage
 
 
 def product_families(lines: DataFrame) -> DataFrame:
     """Each id and name pair, with the group it reaches through shared ids and shared names."""
-    pairs = lines.where(present("product_id", "product_name")).select("product_id", "product_name")
-    pairs = pairs.distinct()
+    named = lines.where(present("product_id", "product_name"))
+    pairs = named.select("product_id", "product_name").distinct()
     # Linking every id of a name to its least id connects them without pairing them all.
-    anchors = pairs.groupBy("product_name").agg(F.min("product_id").alias("anchor"))
+    anchors = keep_first(pairs, ["product_name"], ["product_id"]).toDF("anchor", "product_name")
     anchored = stage(lookup(pairs, anchors, ["product_name"]))
     groups = connected_components(anchored.select("product_id", "anchor"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.migration.standard import ensure_published
 from tillhouse.operators.joins import union_all
-from tillhouse.plans.star import STAR_VIEW, register_views
+from tillhouse.plans.star import register_views
 from tillhouse.reports import baskets, cube, dashboard, estimates, periods, products, regions
 from tillhouse.sources.extracts import read_lines, read_people, read_returns
 from tillhouse.sources.store import TableStore
@@ -34,8 +34,7 @@ RECENT_BUSINESS_SALES = MappingProxyType(
 
 def sales_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Offer the six tables and their join, sales_star, as views for SQL users."""
-    register_views(ensure_published(spark, data_dir, warehouse_dir))
-    return spark.table(STAR_VIEW)
+    return register_views(ensure_published(spark, data_dir, warehouse_dir))
 
 
 def sales_summary(

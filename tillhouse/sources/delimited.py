@@ -7,6 +7,7 @@ field of a line was bad. A branch needs all of that to repair its file.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.concurrency import run_together
 from tillhouse.functions.identifiers import fingerprint
-from tillhouse.functions.parsing import parse_field, parse_problem
+from tillhouse.functions.parsing import matches, parse_field, parse_problem
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import EXPORT_LINES, SHEETS, Table
 from tillhouse.sources.extracts import read_table, table_path
@@ -49,24 +50,16 @@ class Dialect:
             raise ValueError("the separator must be one character, and no quote or line break")
 
     def split(self, text: Column) -> Column:
-        """The fields of a line, quotes included; null if its quoting is broken."""
-        separator = f"\\x{{{ord(self.separator):x}}}"
-        plain = F.split(text, self.separator if self.separator in ",;\t" else separator)
+        """The fields of a line; null if its quoting is broken."""
+        separator = re.escape(self.separator)
+        plain = F.split(text, separator)
         if not self.quoted:
             return plain
         field = f'({_QUOTED_FIELD}|(?!")[^{separator}]*+){separator}'
         closed = F.concat(text, F.lit(self.separator))
-        return F.when(~text.contains('"'), plain).when(
-            closed.rlike(f"\\A(?:{field})++\\z"), F.regexp_extract_all(closed, F.lit(field))
-        )
-
-    def value(self, field: Column) -> Column:
-        """The text that a field stands for."""
-        if not self.quoted:
-            return field
-        inside = field.substr(F.lit(2), F.length(field) - 2)
-        unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unescaped).otherwise(field)
+        fields = F.transform(F.regexp_extract_all(closed, F.lit(field)), _unquote)
+        well_formed = matches(closed, f"(?:{field})++")
+        return F.when(~text.contains('"'), plain).when(well_formed, fields)
 
 
 PLAIN = Dialect()
@@ -131,18 +124,14 @@ def parse_lines(lines: DataFrame, table: Table, dialect: Dialect = PLAIN) -> Dat
     line = F.col("line_text")
     text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     split = lines.where(F.col("line_no") != HEADER_LINE).withColumn("fields", dialect.split(text))
+    values = {f.name: parse_field(F.get("fields", at), f) for at, f in enumerate(table.fields)}
+    typed = split.withColumns({"field_count": F.array_size("fields"), **values})
 
-    raw = {name: f"{name}_raw" for name in table.columns}
-    texts = split.select(
-        *ORIGIN,
-        line,
-        F.array_size("fields").alias("field_count"),
-        *(dialect.value(F.get("fields", at)).alias(name) for at, name in enumerate(raw.values())),
-    )
-    typed = texts.withColumns({f.name: parse_field(F.col(raw[f.name]), f) for f in table.fields})
-
+    # Searching an array keeps the generated code small enough for the JVM to compile.
+    nulls = F.array(*map(F.isnull, table.columns))
+    refused = F.zip_with("fields", nulls, lambda raw, is_null: is_null & (raw != ""))
+    leftmost = F.get(F.lit(table.columns), (F.array_position(refused, True) - 1).cast("int"))
     complete = F.col("field_count") == len(table.fields)
-    bad = [F.when(F.isnull(name) & (F.col(raw[name]) != ""), name) for name in table.columns]
     problems = F.create_map(*(F.lit(x) for f in table.fields for x in (f.name, parse_problem(f))))
     reason = (
         F.when(complete, F.try_element_at(problems, F.col("column_name")))
@@ -150,7 +139,7 @@ def parse_lines(lines: DataFrame, table: Table, dialect: Dialect = PLAIN) -> Dat
         .otherwise("field_count")
     )
     return (
-        typed.withColumn("column_name", F.when(complete, F.coalesce(*bad)))
+        typed.withColumn("column_name", F.when(complete, leftmost))
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(F.isnotnull("reason"), line))
         .select(*ORIGIN, *table.columns, *REJECTION)
@@ -199,6 +188,12 @@ def export_csv(rows: DataFrame, folder: str) -> None:
     rows.write.csv(folder, header=True, escape='"', **untrimmed)
 
 
+def _unquote(field: Column) -> Column:
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)
+
+
 def _relative_path(uri: Column, folder: Location) -> Column:
     path = F.regexp_replace(uri, "\\A[^/]*:(//[^/]*)?", "")
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

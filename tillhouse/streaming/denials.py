@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.access.permissions import PERMISSION
 from tillhouse.functions.predicates import present
 from tillhouse.sources.store import TableStore
-from tillhouse.streaming.runtime import KeyedTable, checkpoint_folder, lookup_stored
+from tillhouse.streaming.runtime import KeyedTable, checkpoint_folder, lookup_stored, thin_repeats
 
 GRANTED_RIGHTS = "granted_rights"
 LATE_EVENTS_FOLDER = "late_events"
@@ -29,11 +29,8 @@ def denial_bursts(log: DataFrame, store: TableStore) -> DataFrame:
     ``log`` must arrive in order of ``received_at``. An alert is raised as soon as it is due, and
     updated while its window is open.
     """
-    events = (
-        _on_clock(log.where(present("user_name") & ~_is_late()), "event_time")
-        .select("event_id", "clock", *PERMISSION)
-        .dropDuplicates(["event_id", "clock"])
-    )
+    timely = log.where(present("user_name") & ~_is_late()).drop("received_at")
+    events = _on_clock(thin_repeats(timely), "event_time").dropDuplicates(["event_id", "clock"])
     judged = lookup_stored(events, store, GRANTED_RIGHTS, PERMISSION, "event_id")
     # Spark follows the slower of two watermarks. These rows, which count for no user, keep it
     # behind the time of arrival, so one event from a clock in the future closes no windows.

@@ -14,7 +14,7 @@ from tillhouse.functions.money import sums
 from tillhouse.functions.predicates import present
 from tillhouse.maintenance.changes import CHANGE_ORDER, is_delete
 from tillhouse.schema import NOT_RETURNED, RETURNED
-from tillhouse.streaming.runtime import KeyedTable
+from tillhouse.streaming.runtime import KeyedTable, thin_repeats
 
 DAILY_SALES = KeyedTable("daily_sales", key=("order_date", "region", "category"))
 ORDER_FLAGS = KeyedTable("order_flags", key=("order_id",))
@@ -66,8 +66,7 @@ def product_conflicts(lines: DataFrame) -> DataFrame:
     pair = ("product_id", "product_name")
     both_ways = F.stack(F.lit(2), F.lit("id"), *pair, F.lit("name"), *reversed(pair))
     return (
-        lines.where(present(*pair))
-        .select(*pair)
+        thin_repeats(lines.where(present(*pair)).select(*pair))
         .dropDuplicates()
         .select(both_ways.alias("conflict", "shared_value", "variant"))
         .groupBy(*PRODUCT_CONFLICTS.key)
@@ -83,4 +82,4 @@ def product_conflicts(lines: DataFrame) -> DataFrame:
 def _first_arrivals(lines: DataFrame, *columns: str) -> DataFrame:
     identity = fingerprint(lines.columns)
     marked = lines.withColumns(identity).select(*columns, *identity)
-    return marked.dropDuplicates(list(identity)).drop(*identity)
+    return thin_repeats(marked).dropDuplicates(list(identity)).drop(*identity)

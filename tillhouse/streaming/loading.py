@@ -24,7 +24,14 @@ from tillhouse.schema import (
 from tillhouse.sources.delimited import HEADER_LINE, number_lines, read_text, write_sheet
 from tillhouse.sources.staging import staging_area
 from tillhouse.sources.store import StoredTable, TableStore
-from tillhouse.streaming.runtime import appended, declare, into_store, lookup_stored
+from tillhouse.streaming.runtime import (
+    appended,
+    declare,
+    file_stream,
+    into_store,
+    lookup_stored,
+    thin_repeats,
+)
 
 LOADED_FILES = Table(
     "loaded_files",
@@ -62,7 +69,7 @@ def load_exports(folder: str, store: TableStore) -> DataStreamWriter:
             return appended(store, {**written, **store.write_all({LOADED_FILES.name: files})})
 
     declare(store, {LOADED_FILES.name: LOADED_FILES.schema})
-    return into_store(read_text(store.spark.readStream, folder), store, LOADED_FILES.name, append)
+    return into_store(read_text(file_stream(store.spark), folder), store, LOADED_FILES.name, append)
 
 
 def store_dimensions(store: TableStore, lines: DataFrame, people: DataFrame) -> None:
@@ -77,11 +84,10 @@ def store_dimensions(store: TableStore, lines: DataFrame, people: DataFrame) ->
 
 def conform_inserts(changes: DataFrame, store: TableStore) -> DataStreamWriter:
     """Append inserted lines to ``live_sales``, or to ``held_sales`` if they don't resolve."""
-    inserts = (
-        changes.where(F.col("change_type") == "insert")
-        .select("change_id", "row_id", "product_name", "region", *fact_measures())
-        .dropDuplicates(["change_id"])
+    arrivals = changes.where(F.col("change_type") == "insert").select(
+        "change_id", "row_id", "product_name", "region", *fact_measures()
     )
+    inserts = thin_repeats(arrivals).dropDuplicates(["change_id"])
     resolved = lookup_stored(inserts, store, DIM_PRODUCTS.name, ["product_name"], "change_id")
     resolved = lookup_stored(resolved, store, REGION_KEYS, ["region"], "change_id")
     status = (

@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.predicates import descending
@@ -34,15 +35,21 @@ STREAM_SETTINGS = {
 # Once a table has this many parts of one size, they are merged into one of the next size.
 PARTS_PER_MERGE = 16
 
+FILES_PER_BATCH = 10_000
 BROADCAST_BYTES = 16 * 2**20
 LOOKUP_SALTS = 32
 
 BatchWriter = Callable[[DataFrame, int], Mapping[str, StoredTable]]
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog in several batches, so a failure repeats only one."""
+    return spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+
+
 def read_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The Parquet files that land in the table's folder, by its declared schema."""
-    reader = spark.readStream.schema(table.schema)
+    reader = file_stream(spark).schema(table.schema)
     return reader.parquet(table_path(data_dir, table), recursiveFileLookup=True)
 
 
@@ -120,6 +127,20 @@ def run(spark: SparkSession, writers: Sequence[DataStreamWriter], every: str | N
             _warn_of_dropped_rows(query)
 
 
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch, ahead of a stream's ``dropDuplicates``.
+
+    That has no map-side step of its own, and would send every copy of a hot row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in map(pa.table, batches):
+            groups = table.group_by(table.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())
+
+
 def lookup_stored(
     rows: DataFrame, store: TableStore, name: str, keys: Sequence[str], spread_by: str
 ) -> DataFrame:
