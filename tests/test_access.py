@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from random import Random
 
 import pytest
 
@@ -84,6 +85,32 @@ def test_rights_travel_down_a_long_cycle_of_roles(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("role_count, extra_links", [(1000, 0), (120, 15), (40, 80)])
+def test_nested_rights_equal_a_breadth_first_search(spark, tmp_path, role_count, extra_links):
+    random = Random(role_count)
+    roles = [f"role_{n}" for n in random.sample(range(role_count), role_count)]
+    users = [f"user_{n}" for n in range(30)]
+    members = {*zip(roles, [*roles[1:], users[0]]), *((random.choice(roles), u) for u in users)}
+    members |= {(random.choice(roles), random.choice(roles)) for _ in range(extra_links)}
+    grants = {(random.choice(roles + users), "dim_orders", f"p{n % 6}") for n in range(20)}
+    grants.add((roles[0], "dim_products", "select"))
+
+    expected = {}
+    for user in users:
+        level, seen, hops = {user}, set(), 0
+        while level:
+            for grantee, table, privilege in sorted(g for g in grants if g[0] in level):
+                expected.setdefault((user, table, privilege), (hops, grantee))
+            seen, hops = seen | level, hops + 1
+            level = {role for role, member in members if member in level} - seen
+
+    folder = write_tables(
+        tmp_path, catalog_tables=CATALOG, role_members=list(members), access_grants=list(grants)
+    )
+    found = bag(jobs.nested_role_permissions(spark, folder))
+    assert found == Counter((*right, *source) for right, source in expected.items())
+
+
 def test_a_use_exactly_thirty_days_ago_is_too_old(spark, tmp_path):
     latest = NOON + timedelta(days=30)
     folder = write_tables(

@@ -5,11 +5,13 @@ A role is any name that has members; every other member or grantee is a user. Gr
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_together
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import ACCESS_GRANTS, CATALOG_TABLES, ROLE_MEMBERS
 from tillhouse.sources.extracts import read_table
@@ -19,9 +21,6 @@ EVERY_TABLE = "*"
 RIGHT = ["table_name", "privilege"]
 PERMISSION = ["user_name", *RIGHT]
 
-# Levels of nesting that are followed before the result is staged and checked for progress.
-_HOPS_PER_PASS = 5
-
 
 class Policy(NamedTuple):
     members: DataFrame
@@ -64,31 +63,61 @@ def direct_permissions(policy: Policy) -> DataFrame:
 def inherited_permissions(policy: Policy) -> DataFrame:
     """The rights of each user through any chain of roles, with the nearest ``grantee``.
 
-    Rights flow down the graph of roles alone, which is small, and reach the users in one last
-    join. Each role keeps only the nearest source of each right, so cycles die out.
+    Rights are settled among the roles first, and reach the far more numerous users in one join.
     """
     granted = table_grants(policy).withColumns({"user_name": F.col("grantee"), "hops": F.lit(0)})
     links = policy.members.withColumn("step", F.lit(1))
-    roles = _roles(policy, "member_name")
-    staying = roles.withColumns({"role_name": F.col("member_name"), "step": F.lit(0)})
-    nesting = stage(lookup(links, roles, ["member_name"], "semi").unionByName(staying))
-
-    of_roles, followed = granted, 0
-    while followed == 0 or not of_roles.where(F.col("hops") == followed).isEmpty():
-        for _ in range(_HOPS_PER_PASS):
-            of_roles = _nearest(_hand_down(of_roles, nesting))
-        of_roles, followed = stage(of_roles), followed + _HOPS_PER_PASS
+    of_roles = _settle_roles(
+        lookup(granted, _roles(policy, "user_name"), ["user_name"], "semi"),
+        lookup(links, _roles(policy, "member_name"), ["member_name"], "semi"),
+    )
     return _users_only(_nearest(_hand_down(of_roles, links).unionByName(granted)), policy)
 
 
+def _settle_roles(rights: DataFrame, nesting: DataFrame) -> DataFrame:
+    """Hand rights down until none improves. Only the nearest source is kept, so cycles die out.
+
+    Links are shortened as the rights travel, so a chain of n roles takes about log n passes.
+    """
+    longest_chain = nesting.count()
+    while True:
+        held = rights.withColumn("improved", F.lit(False))
+        offered = _hand_down(rights, nesting).withColumn("improved", F.lit(True))
+        nearest = _nearest(held.unionByName(offered), "improved")
+        shortened = _skip_relays(nesting).where(F.col("step") <= longest_chain)
+        steps = [partial(stage, nearest), partial(stage, shortened)]
+        rights, nesting = run_together(rights.sparkSession, steps)
+        if rights.where("improved").isEmpty():
+            return rights
+
+
+def _skip_relays(nesting: DataFrame) -> DataFrame:
+    """Lead links past each role that has a single parent. Their number stays the same.
+
+    A member has just been handed all that such a role holds, and whatever the role gains later
+    comes from that parent.
+    """
+    relays = (
+        nesting.groupBy("member_name")
+        .agg(F.min("role_name"), F.min("step"), F.count("*").alias("parents"))
+        .where(F.col("parents") == 1)
+        .toDF("role_name", "parent", "further", "parents")
+    )
+    return lookup(nesting, relays, ["role_name"]).select(
+        F.coalesce("parent", "role_name").alias("role_name"),
+        "member_name",
+        (F.col("step") + F.coalesce("further", F.lit(0))).alias("step"),
+    )
+
+
 def _hand_down(rights: DataFrame, links: DataFrame) -> DataFrame:
     held = lookup(links, rights.withColumnRenamed("user_name", "role_name"), ["role_name"], "inner")
     hops = (F.col("hops") + F.col("step")).alias("hops")
     return held.select(F.col("member_name").alias("user_name"), *RIGHT, hops, "grantee")
 
 
-def _nearest(rights: DataFrame) -> DataFrame:
-    source = F.min(F.struct("hops", "grantee")).alias("source")
+def _nearest(rights: DataFrame, *tie_breakers: str) -> DataFrame:
+    source = F.min(F.struct("hops", "grantee", *tie_breakers)).alias("source")
     return rights.groupBy(*PERMISSION).agg(source).select(*PERMISSION, "source.*")
 
 

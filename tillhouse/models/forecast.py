@@ -46,7 +46,7 @@ def forecast_sales(lines: DataFrame) -> DataFrame:
             *SERIES,
             month_start("month").alias("order_month"),
             F.when(F.col("t") < TEST_MONTHS, F.col("sales")).alias("actual_sales"),
-            (F.col("trend") * F.col("season")).alias("forecast_sales"),
+            F.round(F.col("trend") * F.col("season"), 2).alias("forecast_sales"),
             "baseline_sales",
         )
     )
