@@ -79,8 +79,8 @@ def test_the_star_joins_only_the_dimensions_it_needs(spark, awkward_dir):
 
 def test_the_cube_shuffles_no_id_after_multiplying_it(spark, retail_dir):
     plan = executed_plan(selector_totals(read_lines(spark, retail_dir)))
-    [keys] = [keys for keys in re.findall(r"hashpartitioning\((.*)\)", plan) if "rolled_up" in keys]
-    assert "_id" not in keys
+    shuffles = re.findall(r"hashpartitioning\((.*rolled_up.*)\)", plan)
+    assert shuffles and not any("_id" in keys for keys in shuffles)
 
 
 def test_an_order_of_100_000_products_is_not_paired_with_itself(spark):

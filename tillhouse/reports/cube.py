@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sums
@@ -11,54 +11,71 @@ from tillhouse.operators.dedupe import of_distinct_rows
 from tillhouse.operators.joins import union_all
 from tillhouse.schema import MONEY_TOTAL
 
-# What each selector adds to ``rolled_up`` in the rows that total over it.
+# A set of selectors is the sum of their bits. ``rolled_up`` is the set that a row totals over.
 SELECTORS = {"order_year": 8, "region": 4, "segment": 2, "category": 1}
+
+_ALL = sum(SELECTORS.values())
 _CELL = ["rolled_up", *SELECTORS]
+_DISTINCT_COUNTS = {"order_count": "order_id", "customer_count": "customer_id"}
 
 
 def selector_totals(lines: DataFrame) -> DataFrame:
     """Lines, orders, customers, sales and profit for all 16 subsets of the four selectors.
 
-    A plain ``cube`` with two distinct counts would shuffle each line 48 times. Here sums are
-    rolled up from the finest cells, and ids are multiplied only after their last shuffle.
+    A plain ``cube`` with two distinct counts would multiply each line by 48. Here rows are
+    multiplied only after they have been aggregated as far as they can be.
     """
-    year = {"order_year": F.year("order_date")}
-    finest = (
+    finest = {"order_year": F.year("order_date"), "rolled_up": F.lit(0)}
+    amounts = (
         of_distinct_rows(lines, "order_date", "region", "segment", "category", "sales", "profit")
-        .withColumns(year)
-        .groupBy(*SELECTORS)
+        .withColumns(finest)
+        .groupBy(*_CELL)
         .agg(F.count("*").alias("line_count"), *sums("sales", "profit"))
     )
-    parts = [
-        _in_every_cell(finest),
-        _once_per_cell(lines.withColumns(year), "order_id", "order_count"),
-        _once_per_cell(lines.withColumns(year), "customer_id", "customer_count"),
-    ]
+    cells = lines.withColumns(finest)
+    counts = [_count_distinct(cells, key, name) for name, key in _DISTINCT_COUNTS.items()]
     return (
-        union_all(parts, fill_missing=True)
+        union_all([_roll_up(amounts, F.lit(_ALL)), *counts], fill_missing=True)
         .groupBy(*_CELL)
         .agg(
-            *sums("line_count"),
-            *(F.count(name).alias(name) for name in ("order_count", "customer_count")),
+            *sums("line_count", *_DISTINCT_COUNTS),
             *(F.sum(name).cast(MONEY_TOTAL).alias(name) for name in ("sales", "profit")),
         )
+        .fillna(0, list(_DISTINCT_COUNTS))
     )
 
 
-def _in_every_cell(rows: DataFrame) -> DataFrame:
-    subsets = F.explode(F.sequence(F.lit(0), F.lit(sum(SELECTORS.values()))))
-    kept = {
-        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
-        for name, bit in SELECTORS.items()
-    }
-    return rows.withColumn("rolled_up", subsets).withColumns(kept)
+def _roll_up(rows: DataFrame, selectors: Column) -> DataFrame:
+    """Each row once for every subset of ``selectors``, with that subset rolled up as well."""
+    subset = F.col("subset")
+    kept = {name: F.when(subset.bitwiseAND(b) == 0, F.col(name)) for name, b in SELECTORS.items()}
+    return (
+        rows.withColumn("subset", F.explode(F.sequence(F.lit(0), selectors)))
+        .where(subset.bitwiseAND(selectors) == subset)
+        .withColumns({**kept, "rolled_up": F.col("rolled_up") + subset})
+        .drop("subset")
+    )
 
 
-def _once_per_cell(lines: DataFrame, key: str, mark: str) -> DataFrame:
-    """One row for each cell and each value of ``key`` in it.
+def _count_distinct(lines: DataFrame, key: str, name: str) -> DataFrame:
+    """Counts under ``name`` that add up, in each cell, to its distinct values of ``key``.
 
-    A key's rows are brought together only once they are down to one per finest cell, so a hot
-    key is no heavier than the cube is large. The last ``distinct`` then needs no shuffle.
+    A value can be counted twice only across the selectors on which its own lines differ; for an
+    order that is seldom more than the category. Over the others, counts simply add up. The
+    window holds one row per finest cell, so a hot key is no heavier than the cube is large.
     """
-    memberships = lines.where(present(key)).select(key, *SELECTORS).distinct().repartition(key)
-    return _in_every_cell(memberships).distinct().select(*_CELL, F.lit(True).alias(mark))
+    same_key = Window.partitionBy(key)
+    differences = sum(
+        F.when(F.equal_null(selector, F.first(selector).over(same_key)), 0).otherwise(bit)
+        for selector, bit in SELECTORS.items()
+    )
+    memberships = (
+        lines.where(present(key))
+        .select(key, *_CELL)
+        .distinct()
+        .withColumn("varying", differences)
+        .withColumn("varying", F.bit_or("varying").over(same_key))
+    )
+    once_per_cell = _roll_up(memberships, F.col("varying")).distinct()
+    counts = once_per_cell.groupBy(*_CELL, "varying").agg(F.count("*").alias(name))
+    return _roll_up(counts, _ALL - F.col("varying")).drop("varying")
