@@ -24,6 +24,14 @@ def test_a_refused_migration_has_its_own_exit_code(spark, tmp_path, out_dir, cap
     assert f"{out_dir}/violations" in capsys.readouterr().err
 
 
+def test_the_dialect_decides_whether_a_quoted_comma_loads(spark, tmp_path, out_dir):
+    (tmp_path / "people").mkdir()
+    (tmp_path / "people" / "managers.csv").write_text('Header\n"Roe, Kim",Delta\n')
+    for dialect, loaded in {"plain": 0, "spreadsheet": 1}.items():
+        main(["csv_bulk_load", str(tmp_path), "--out-dir", out_dir, "--dialect", dialect])
+        assert TableStore(spark, out_dir).read("stg_people").count() == loaded
+
+
 def test_a_stream_needs_an_output_folder(capsys):
     with pytest.raises(SystemExit):
         main(["stream_daily_sales", "inbox"])

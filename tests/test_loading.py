@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.samples import csv_line
@@ -32,6 +33,15 @@ def test_matches_sql(spark, data_dir, job):
     assert_job_matches_sql(spark, job, sql, data_dir)
 
 
+def test_real_files_load_like_their_archive(spark, retail_dir, tmp_path):
+    archive = pq.read_table(f"{retail_dir}/export_lines.parquet").sort_by("line_no").to_pandas()
+    for (sheet, name), lines in archive.groupby(["sheet", "file_name"]).line_text:
+        (tmp_path / sheet).mkdir(exist_ok=True)
+        (tmp_path / sheet / name).write_bytes("".join(lines + "\n").encode())
+    for job in (jobs.load_orders_csv, jobs.load_lookup_csv, jobs.load_rejects):
+        assert bag(job(spark, str(tmp_path))) == bag(job(spark, retail_dir))
+
+
 def test_files_are_loaded_and_rejects_say_where_and_why(spark, tmp_path):
     lines = [
         csv_line(postal_code="05401"),

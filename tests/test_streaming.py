@@ -1,5 +1,7 @@
 """Streams, restarted between deliveries. The log entries and broken lines here are made up."""
 
+import os
+import shutil
 from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
@@ -58,6 +60,23 @@ def test_each_csv_file_is_loaded_once(spark, inbox, out_dir):
     assert column(store.read("stg_orders_quarantine"), "line_no") == [3, 3]
 
 
+def test_a_file_with_an_old_timestamp_is_still_loaded(inbox):
+    inbox.deliver_csv("new.csv", csv_line())
+    inbox.catch_up(jobs.stream_load_exports)
+    inbox.deliver_csv("old.csv", csv_line())
+    os.utime(inbox.folder / "orders" / "old.csv", (1e9, 1e9))
+    assert column(inbox.catch_up(jobs.stream_load_exports), "file_name") == ["new.csv", "old.csv"]
+
+
+def test_a_stream_does_not_continue_a_table_whose_checkpoint_is_lost(spark, inbox, tmp_path):
+    inbox.deliver_csv("a.csv", csv_line())
+    inbox.catch_up(jobs.stream_load_exports)
+    copy = tmp_path / "copy"
+    shutil.copytree(inbox.out_dir, copy, ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        jobs.stream_load_exports(spark, str(inbox.folder), str(copy))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [runtime.BROADCAST_BYTES, 0], ids=["small", "salted"])
 def test_inserts_become_facts_or_are_held(inbox, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", broadcast_bytes)

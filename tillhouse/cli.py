@@ -1,6 +1,6 @@
 """The command line: ``python -m tillhouse JOB DATA_DIR [options]``.
 
-Every entry point that takes ``(spark, data_dir, ...)`` is a job, and its text parameters are
+Every entry point that takes ``(spark, data_dir, ...)`` is a job, and its other parameters are
 that job's options.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tillhouse.migration.strict import MigrationRefused
 from tillhouse.reports.dashboard import Between
 from tillhouse.session import build_session
-from tillhouse.sources.delimited import export_csv
+from tillhouse.sources.delimited import Dialect, export_csv
 
 EXIT_REFUSED = 3
 
@@ -86,12 +86,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.name == "raise_on_refusal":
         command.set_defaults(raise_on_refusal=True)
         return
-    shape = {
-        "by": {"nargs": "*", "metavar": "COLUMN"},
-        "where": {"nargs": "*", "type": _condition, "metavar": "COLUMN=A,B|COLUMN=LOW..HIGH"},
-    }.get(parameter.name, {})
     required = parameter.default is parameter.empty
-    flag = f"--{parameter.name.replace('_', '-')}"
+    flag, shape = f"--{parameter.name.replace('_', '-')}", _OPTIONS.get(parameter.name, {})
     command.add_argument(flag, required=required, default=argparse.SUPPRESS, **shape)
 
 
@@ -100,3 +96,20 @@ def _condition(text: str) -> tuple[str, Between | list[str]]:
     if not equals:
         raise argparse.ArgumentTypeError(f"{text!r} has no '='")
     return column, Between(*values.split("..", 1)) if ".." in values else values.split(",")
+
+
+def _dialect(name: str) -> Dialect:
+    if name not in ("plain", "spreadsheet"):
+        raise argparse.ArgumentTypeError(f"{name!r} is neither plain nor spreadsheet")
+    return Dialect(quoted=name == "spreadsheet")
+
+
+_OPTIONS = {
+    "out_dir": {"help": "where the job keeps its tables"},
+    "warehouse_dir": {"help": "the published warehouse; if there is none, it is migrated first"},
+    "lookups_dir": {"help": "where the job's other input tables are, if not in data_dir"},
+    "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every so often"},
+    "dialect": {"type": _dialect, "help": "plain (every comma splits) or spreadsheet (quoted)"},
+    "by": {"nargs": "*", "metavar": "COLUMN", "help": "the columns to group by"},
+    "where": {"nargs": "*", "type": _condition, "help": "COLUMN=A,B or COLUMN=LOW..HIGH"},
+}

@@ -20,7 +20,7 @@ from tillhouse.plans.star import star
 from tillhouse.plans.warehouse import build_warehouse, resolve_folder, resolve_with_returns
 from tillhouse.quality.cleaning import clean_extracts
 from tillhouse.schema import SHEETS, WAREHOUSE
-from tillhouse.sources.delimited import ORIGIN, load_sheets
+from tillhouse.sources.delimited import ORIGIN, PLAIN, Dialect, load_sheets
 from tillhouse.sources.extracts import (
     EXTRACT_TABLES,
     Extracts,
@@ -63,6 +63,7 @@ def migrate_from_csv(
     data_dir: str,
     out_dir: str | None = None,
     lookups_dir: str | None = None,
+    dialect: Dialect = PLAIN,
 ) -> DataFrame:
     """Go from a folder of raw CSV exports to the published warehouse in one command.
 
@@ -73,7 +74,7 @@ def migrate_from_csv(
     corrections = read_corrections(spark, lookups_dir or data_dir)
     with staging_area(spark) as folder:
         staging = TableStore(spark, folder)
-        load_sheets(staging, data_dir, list(SHEETS))
+        load_sheets(staging, data_dir, list(SHEETS), dialect)
         rejects = store.write_all({name: staging.read(name) for name in map(quarantine_of, names)})
         extracts = Extracts(*(staging.read(name).drop(*ORIGIN) for name in names), corrections)
         loaded = store.write(LOADED_SHEETS, load_report(staging, names))

@@ -24,9 +24,11 @@ from tillhouse.sources.store import TableStore, quarantine_of
 LOOKUP_SHEETS = ("returns", "people", "labels")
 
 
-def csv_bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_bulk_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, dialect: Dialect = PLAIN
+) -> DataFrame:
     """Load all four kinds of CSV export, and count the accepted and rejected lines of each."""
-    store = _load(spark, data_dir, out_dir, list(SHEETS))
+    store = _load(spark, data_dir, out_dir, list(SHEETS), dialect)
     return load_report(store, [table.name for table in SHEETS.values()])
 
 
@@ -47,9 +49,11 @@ def load_lookup_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return union_all(loaded, fill_missing=True)
 
 
-def load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_rejects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, dialect: Dialect = PLAIN
+) -> DataFrame:
     """List every line that failed to load, with its file, line number and reason."""
-    store = _load(spark, data_dir, out_dir, list(SHEETS))
+    store = _load(spark, data_dir, out_dir, list(SHEETS), dialect)
     return union_all(
         _with_sheet(store.read(quarantine_of(table.name)), sheet) for sheet, table in SHEETS.items()
     )

@@ -18,6 +18,7 @@ from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.schema import Table
 from tillhouse.sources.extracts import table_path
+from tillhouse.sources.filesystem import Location
 from tillhouse.sources.store import StoredTable, TableStore
 
 log = logging.getLogger(__name__)
@@ -43,8 +44,11 @@ BatchWriter = Callable[[DataFrame, int], Mapping[str, StoredTable]]
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that works off a backlog in several batches, so a failure repeats only one."""
-    return spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    """A reader that works off a backlog in several batches, so a failure repeats only one.
+
+    By default Spark would pass over a file that lands with a timestamp more than a week old.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -67,7 +71,9 @@ def into_store(
     The batch's number is committed with its tables. If Spark replays a batch after a crash,
     the number shows whether it was published already.
     """
-    note = f"last_batch_of_{name}"
+    note, checkpoint = f"last_batch_of_{name}", checkpoint_folder(store, name)
+    if note in store.notes and not Location(store.spark, checkpoint).exists():
+        raise FileNotFoundError(f"{name} cannot be continued without its checkpoint {checkpoint}")
 
     def commit(batch: DataFrame, number: int) -> None:
         if number > store.notes.get(note, -1):
@@ -77,7 +83,7 @@ def into_store(
             batch.write.format("noop").mode("append").save()
 
     writer = rows.writeStream.outputMode("update").foreachBatch(commit)
-    return writer.option("checkpointLocation", checkpoint_folder(store, name))
+    return writer.option("checkpointLocation", checkpoint)
 
 
 def appended(
