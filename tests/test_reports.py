@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.samples import line, write_shop
 from tests.support import assert_job_matches_sql, assert_matches_sql, bag, column, run_sql
-from tillhouse.migration.jobs import migrate_warehouse
+from tillhouse.migration.jobs import (
+    migrate_lossless,
+    migrate_strict,
+    migrate_warehouse,
+    rebuild_fact_table,
+)
 from tillhouse.reports import baskets, dashboard, estimates, jobs, sql
 from tillhouse.sources.extracts import read_lines
 from tillhouse.sources.store import TableStore
@@ -74,6 +79,13 @@ def test_a_slice_takes_the_callers_filter_and_grouping(spark, tmp_path):
     assert bag(selected, "city", "line_count", "sales") == {("Nembton", 2, 5): 1}
 
 
+@pytest.mark.parametrize("publish", [migrate_strict, migrate_lossless, rebuild_fact_table])
+def test_a_slice_by_date_works_on_every_kind_of_warehouse(spark, tmp_path, out_dir, publish):
+    shop = write_shop(tmp_path, [line(order_date=date(year, 1, 1)) for year in (2022, 2023, 2024)])
+    publish(spark, shop, out_dir)
+    assert column(jobs.sales_slice(spark, shop, out_dir), "line_count") == [2]
+
+
 def test_panels_are_replaced_in_one_commit(spark, tmp_path, out_dir):
     jobs.dashboard_refresh(spark, write_shop(tmp_path, [line()]), out_dir=out_dir)
     panels = TableStore(spark, out_dir)

@@ -1,11 +1,15 @@
 """Properties of the physical plans that decide whether jobs hold up on large, skewed data."""
 
 import re
+from datetime import date
+from pathlib import Path
 
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tests.samples import change, line, write_shop
 from tests.support import assert_counts_from, column, executed_plan
+from tillhouse.migration.jobs import refresh_warehouse
 from tillhouse.migration.standard import ensure_published
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import lookup
@@ -16,6 +20,7 @@ from tillhouse.quality.free_ids import assign_free_ids
 from tillhouse.quality.identity import duplicate_customers
 from tillhouse.reports.baskets import bought_together
 from tillhouse.reports.cube import selector_totals
+from tillhouse.reports.jobs import sales_slice
 from tillhouse.sources.extracts import read_lines
 from tillhouse.streaming.runtime import thin_repeats
 
@@ -77,6 +82,18 @@ def test_the_star_joins_only_the_dimensions_it_needs(spark, awkward_dir):
     assert tables == {"fact_order_sales", "dim_orders", "dim_customers"}
 
 
+def test_a_selection_by_date_opens_no_file_of_another_year(spark, tmp_path, out_dir):
+    lines = [line(order_date=date(year, 12, 31)) for year in (2022, 2023)]
+    shop = write_shop(tmp_path, lines, order_changes=[change(1, "insert", row_id=2)])
+    refresh_warehouse(spark, shop, out_dir)
+    # Reading one of these made-up, broken files would fail the query.
+    broken = list(Path(out_dir).rglob("order_year=2022/*.parquet"))
+    for file in broken:
+        file.write_bytes(b"broken")
+    assert len(broken) == 4
+    assert column(sales_slice(spark, shop, out_dir), "line_count") == [2]
+
+
 def test_the_cube_shuffles_no_id_after_multiplying_it(spark, retail_dir):
     plan = executed_plan(selector_totals(read_lines(spark, retail_dir)))
     shuffles = re.findall(r"hashpartitioning\((.*rolled_up.*)\)", plan)

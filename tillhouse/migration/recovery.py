@@ -16,8 +16,8 @@ from tillhouse.operators.constraints import (
 )
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import with_sequence
-from tillhouse.operators.updates import conform, next_key
-from tillhouse.plans.sales import LINE_KEY, resolve_lines
+from tillhouse.operators.updates import next_key
+from tillhouse.plans.sales import LINE_KEY, resolve_lines, with_order_year
 from tillhouse.schema import DIM_CUSTOMER_DETAILS, DIM_ORDERS, DIM_PRODUCTS
 from tillhouse.schema import FACT_ORDER_SALES as FACTS
 from tillhouse.sources.staging import staging_area
@@ -35,8 +35,8 @@ def rebuild_facts(lines: DataFrame, store: TableStore) -> None:
     parents = {parent.name: store.read(parent.name) for parent in FACTS.parents}
     with staging_area(store.spark):
         facts = with_sequence(_sales(lines, store), FACTS.primary_key, _first_free_key(store))
-        flagged = flag_violations(conform(facts, FACTS), FACTS, parents)
-        written = write_with_quarantine(store, FACTS.name, flagged)
+        flagged = flag_violations(facts, FACTS, parents)
+        written = write_with_quarantine(store, FACTS.name, flagged, FACTS.partition_columns)
     if written[quarantine_of(FACTS.name)].parts:
         raise ConstraintError("rebuilt facts refer to rows that the stored dimensions lack")
     rebuilt = store.load(written[FACTS.name])
@@ -56,7 +56,7 @@ def _sales(lines: DataFrame, store: TableStore) -> DataFrame:
         resolved.select(*LINE_KEY, *fact_measures()).distinct(), orders, LINE_KEY, "inner"
     )
     every_order = measured.unionByName(orders.where(~identified), allowMissingColumns=True)
-    return every_order.select(*FACTS.attributes)
+    return with_order_year(every_order).select(*FACTS.attributes, *FACTS.partition_columns)
 
 
 def _first_free_key(store: TableStore) -> int:

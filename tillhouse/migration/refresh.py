@@ -86,13 +86,13 @@ class Refresh(Migration):
         return rebuilt.unionByName(carried)
 
     def _before(self, table: Table) -> DataFrame:
-        return read_with_quarantine(self.store, table.name)
+        return read_with_quarantine(self.store, table.name, table.partitioned_by)
 
     def _keep_keys(self, rows: DataFrame, earlier: DataFrame, table: Table) -> DataFrame:
         after_deleted = self.store.notes.get("next_keys", {}).get(table.name, 0)
         start = max(next_key(self._before(table), table), after_deleted)
         self._next_keys[table.name] = start
-        return carry_over_keys(rows, earlier.drop("reason"), table.primary_key, start)
+        return carry_over_keys(rows, earlier.select(*table.columns), table.primary_key, start)
 
     def _lines_reached(self, table: Table, keys: list[str]) -> DataFrame:
         """The lines that now find other rows, or another verdict, under ``keys`` in a dimension."""

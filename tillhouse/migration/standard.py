@@ -131,11 +131,12 @@ class Migration:
             marks = [found_in(parent) for parent in DIM_ORDERS.parents]
             numbered = self._number_sales(sales.distinct_sales(marked, marks))
 
+            orders = sales.orders_of_sales(numbered, marks)
             order_accepted = labels_where(row_violations(DIM_ORDERS)).isNull()
             facts = numbered.withColumn(found_in(DIM_ORDERS), order_accepted)
             self._together(
-                partial(self._finish, DIM_ORDERS, lambda: sales.orders_of_sales(numbered, marks)),
-                partial(self._finish, FACT_ORDER_SALES, lambda: facts),
+                partial(self._finish, DIM_ORDERS, lambda: sales.with_order_year(orders)),
+                partial(self._finish, FACT_ORDER_SALES, lambda: sales.with_order_year(facts)),
             )
 
     def publish(self, also_publish: Mapping[str, StoredTable], **notes: Any) -> None:
@@ -157,8 +158,9 @@ class Migration:
 
     def _finish(self, table: Table, build: Callable[[], DataFrame]) -> None:
         if not self._has(table):
-            flagged = self._flagged(build(), table)
-            self._record(table, write_with_quarantine(self._progress, table.name, flagged))
+            flagged, partitions = self._flagged(build(), table), table.partition_columns
+            written = write_with_quarantine(self._progress, table.name, flagged, partitions)
+            self._record(table, written)
 
     def _record(self, table: Table, written: Mapping[str, StoredTable]) -> None:
         with self._recording:

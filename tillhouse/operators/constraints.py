@@ -141,24 +141,34 @@ def flag_violations(rows: DataFrame, table: Table, parents: Mapping[str, DataFra
         repeats = rows.groupBy(key).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
         marked = lookup(marked, repeats, [key])
         broken = {f"{REPEATED_KEY}:{key}": F.isnotnull("_copies"), **broken}
-    return marked.select(*table.columns, labels_where(broken).alias("reason"))
+    partitions = [name for name in table.partition_columns if name in rows.columns]
+    return marked.select(*table.columns, *partitions, labels_where(broken).alias("reason"))
 
 
 def write_with_quarantine(
-    store: TableStore, name: str, flagged: DataFrame, reason: str = "reason"
+    store: TableStore,
+    name: str,
+    flagged: DataFrame,
+    partition_by: Sequence[str] = (),
+    reason: str = "reason",
 ) -> dict[str, StoredTable]:
     """Write rows without a ``reason`` as the table ``name`` and the others as its quarantine."""
     quarantine = quarantine_of(name)
+    columns = [column for column in flagged.columns if column not in (reason, *partition_by)]
     return store.write_split(
         flagged,
         F.when(F.isnull(reason), name).otherwise(quarantine),
-        {name: [c for c in flagged.columns if c != reason], quarantine: flagged.columns},
+        {name: columns, quarantine: [*columns, reason]},
+        partition_by,
     )
 
 
-def read_with_quarantine(store: TableStore, name: str) -> DataFrame:
+def read_with_quarantine(
+    store: TableStore, name: str, partitions: Sequence[Field] = ()
+) -> DataFrame:
     """A table together with the rows turned away from it. Only those have a ``reason``."""
-    return union_all([store.read(name), store.read(quarantine_of(name))], fill_missing=True)
+    both = [store.read(name, partitions), store.read(quarantine_of(name), partitions)]
+    return union_all(both, fill_missing=True)
 
 
 def load_report(store: TableStore, names: Sequence[str]) -> DataFrame:

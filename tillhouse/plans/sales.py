@@ -20,7 +20,14 @@ from tillhouse.functions.predicates import present
 from tillhouse.operators.joins import enrich, lookup
 from tillhouse.operators.numbering import with_sequence
 from tillhouse.operators.updates import conform
-from tillhouse.schema import DIM_ORDERS, FACT_ORDER_SALES, NOT_RETURNED, ORDER_RETURNS, RETURNED
+from tillhouse.schema import (
+    DIM_ORDERS,
+    FACT_ORDER_SALES,
+    NOT_RETURNED,
+    ORDER_RETURNS,
+    ORDER_YEAR,
+    RETURNED,
+)
 
 # The most selective column comes first, because aggregating a text flag sorts by these.
 LINE_KEY = [
@@ -108,6 +115,11 @@ def orders_of_sales(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return sales.groupBy("order_id", *LINE_KEY, "region_id", *keep).agg(_greatest_flag())
 
 
+def with_order_year(rows: DataFrame) -> DataFrame:
+    """Add the column by which the files of orders and facts are partitioned."""
+    return rows.withColumn(ORDER_YEAR.name, F.year("order_date"))
+
+
 def number_sales(sales: DataFrame) -> DataFrame:
     """Add ``order_sales_id`` from 4000001. It follows no order, which spares a full sort."""
     return with_sequence(sales, FACT_ORDER_SALES.primary_key, FACT_ORDER_SALES.first_key)

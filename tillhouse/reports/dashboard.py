@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -53,7 +54,7 @@ def select(warehouse: TableStore, by: Sequence[str], where: Selection) -> DataFr
 
     ``where`` maps columns of the star to a range or to their allowed values. Nulls never pass.
     """
-    rows = star(warehouse, [*by, *where, "discount_rate_pct", *_TOTALLED])
+    rows = star(warehouse, [*by, *where, "discount_rate_pct", *_TOTALLED], _years_of(where))
     for name, allowed in where.items():
         if isinstance(allowed, Between):
             rows = rows.where(F.col(name).between(allowed.low, allowed.high))
@@ -126,6 +127,15 @@ def panel_table(panel: str) -> str:
     return f"panel_{panel}"
 
 
+def _years_of(where: Selection) -> range | None:
+    """The years that a selection's range of order dates touches, if it has one."""
+    dates = where.get("order_date")
+    if not isinstance(dates, Between):
+        return None
+    first, last = (date.fromisoformat(str(day)) for day in (dates.low, dates.high))
+    return range(first.year, last.year + 1)
+
+
 def _panel(rows: DataFrame, label: Column) -> DataFrame:
     return rows.groupBy(label.alias("label")).agg(*_totals())
 

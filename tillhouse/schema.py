@@ -32,7 +32,8 @@ class Table:
 
     Each of ``parents`` is the target of one foreign key, whose column has the name of that
     parent's primary key. ``generated_key`` marks a primary key that the warehouse makes up
-    itself, and ``first_key`` is where such a key starts if it is a sequence.
+    itself, and ``first_key`` is where such a key starts if it is a sequence. The fields in
+    ``partitioned_by`` divide the table's files into folders, but are not among its columns.
     """
 
     name: str
@@ -41,6 +42,7 @@ class Table:
     generated_key: bool = False
     first_key: int | None = None
     parents: tuple[Table, ...] = ()
+    partitioned_by: tuple[Field, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -51,6 +53,10 @@ class Table:
         """All columns but the primary key."""
         return [name for name in self.columns if name != self.primary_key]
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return [field.name for field in self.partitioned_by]
+
     @property
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(f.name, f.type, not f.required) for f in self.fields])
@@ -172,6 +178,7 @@ ACCESS_LOG = Table(
 
 PRODUCT_ID = Field("product_id", max_length=25)
 REGION_ID = Field("region_id", BIGINT)
+ORDER_YEAR = Field("order_year", INT)
 
 DIM_PEOPLE = Table(
     "dim_people",
@@ -228,6 +235,7 @@ DIM_ORDERS = Table(
     primary_key="order_id",
     generated_key=True,
     parents=(DIM_CUSTOMERS, DIM_PRODUCTS, DIM_CUSTOMER_DETAILS, DIM_PEOPLE),
+    partitioned_by=(ORDER_YEAR,),
 )
 FACT_ORDER_SALES = Table(
     "fact_order_sales",
@@ -245,6 +253,7 @@ FACT_ORDER_SALES = Table(
     generated_key=True,
     first_key=4_000_001,
     parents=(DIM_ORDERS, DIM_PRODUCTS, DIM_PEOPLE),
+    partitioned_by=(ORDER_YEAR,),
 )
 
 # Parents come before their children.

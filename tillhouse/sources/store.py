@@ -19,9 +19,10 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.concurrency import run_together
+from tillhouse.schema import Field
 from tillhouse.sources.filesystem import Location
 from tillhouse.sources.staging import scratch_folder
 
@@ -85,17 +86,20 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, partitions: Sequence[Field] = ()) -> DataFrame:
+        """A table, and if asked its partition columns. Those are null where it has none."""
         if name not in self.tables:
             raise LookupError(f"{self.root.path} has no table {name}")
-        return self.load(self.tables[name])
+        return self.load(self.tables[name], partitions)
 
-    def load(self, table: StoredTable) -> DataFrame:
+    def load(self, table: StoredTable, partitions: Sequence[Field] = ()) -> DataFrame:
         """Read written data, whether or not it has been committed."""
         folders = [f"{self.root.path}/{folder}" for folder in table.parts.values()]
+        schema = StructType([*table.schema, *(StructField(f.name, f.type) for f in partitions)])
         if not folders:
-            return self.spark.createDataFrame([], table.schema.toNullable()).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*folders)
+            return self.spark.createDataFrame([], schema.toNullable()).limit(0)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        return rows.drop(*(name for name in rows.columns if name not in schema.names))
 
     def size(self, name: str) -> int:
         """The bytes that a table takes on disk."""
@@ -112,23 +116,29 @@ class TableStore:
         writes = [partial(self.write, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_together(self.spark, writes)))
 
-    def write_parts(self, name: str, rows: DataFrame, part: Column) -> StoredTable:
+    def write_parts(
+        self, name: str, rows: DataFrame, part: Column, partition_by: Sequence[str] = ()
+    ) -> StoredTable:
         """Write one part per value of ``part``, which must be non-empty text with few values."""
         folder = self._new_folder(name)
         target = self.root / folder
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(target.path)
+        rows.withColumn(_PART, part).write.partitionBy(_PART, *partition_by).parquet(target.path)
         found = [entry for entry in target.names() if entry.startswith(f"{_PART}=")]
         parts = {unquote(entry.partition("=")[2]): f"{folder}/{entry}" for entry in found}
         return StoredTable(rows.schema, parts)
 
     def write_split(
-        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
+        self,
+        rows: DataFrame,
+        destination: Column,
+        columns: Mapping[str, Sequence[str]],
+        partition_by: Sequence[str] = (),
     ) -> dict[str, StoredTable]:
         """Deal ``rows`` out to several tables in one pass.
 
         ``destination`` names each row's table, and ``columns`` lists the columns of each table.
         """
-        written = self.write_parts(next(iter(columns)), rows, destination).parts
+        written = self.write_parts(next(iter(columns)), rows, destination, partition_by).parts
         if unknown := written.keys() - columns.keys():
             raise ValueError(f"rows were sent to undeclared tables: {sorted(unknown)}")
         parts = {name: {folder: folder} for name, folder in written.items()}
