@@ -1,6 +1,8 @@
 """CSV loading. The broken lines in this file are made up for the tests."""
 
+import csv
 from collections import Counter
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,7 @@ from tests.samples import csv_line
 from tests.support import assert_job_matches_sql, bag
 from tillhouse.schema import STG_PEOPLE
 from tillhouse.sources import jobs, sql
-from tillhouse.sources.delimited import Dialect, export_csv, parse_lines
+from tillhouse.sources.delimited import SPREADSHEET, Dialect, export_csv, parse_lines
 from tillhouse.sources.extracts import read_lines
 
 
@@ -97,6 +99,19 @@ def test_spreadsheet_quoting(spark, separator):
     assert {row.file_name: (row.regional_manager, row.reason) for row in parsed} == expected
 
 
+def test_quoting_agrees_with_pythons_strict_reader_on_every_short_line(spark):
+    def fields_of(text):
+        try:
+            return next(csv.reader([text], strict=True))
+        except csv.Error:
+            return None
+
+    texts = ["".join(signs) for size in range(1, 8) for signs in product('a",', repeat=size)]
+    lines = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = dict(lines.select("text", SPREADSHEET.split(lines.text)).collect())
+    assert found == {text: fields_of(text) for text in texts}
+
+
 def test_exported_lines_load_back_and_feed_the_next_job(spark, retail_dir, tmp_path, out_dir):
     lines = read_lines(spark, retail_dir)
     export_csv(lines, str(tmp_path / "orders"))

@@ -1,14 +1,16 @@
 import re
 from collections import Counter
-from itertools import count
+from itertools import count, product
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.samples import line, write_shop
-from tests.support import assert_job_matches_sql, bag
+from tests.support import assert_job_matches_sql, bag, column
 from tillhouse.quality import cleaning, jobs, sql
 from tillhouse.quality.free_ids import assign_free_ids
+from tillhouse.quality.identity import duplicate_customers
 from tillhouse.schema import STG_ORDERS
 from tillhouse.sources.extracts import read_lines
 from tillhouse.sources.store import TableStore
@@ -83,6 +85,18 @@ def test_customers_link_through_single_edits_only(spark, tmp_path):
     assert bag(groups) == Counter((key, "A", 4) for key in "ABCD")
 
 
+def test_name_links_agree_with_edit_distance_on_every_pair_of_short_names(spark):
+    names = ["".join(signs) for size in range(1, 5) for signs in product("a𝒜", repeat=size)]
+    rows = [(code, *pair) for code, pair in enumerate(product(names, repeat=2))]
+    pairs = spark.createDataFrame(rows, "postal_code int, x string, y string")
+    lines = pairs.unpivot("postal_code", ["x", "y"], "side", "customer_name")
+    lines = lines.withColumn("customer_id", F.concat("side", "postal_code"))
+
+    close = column(pairs.where(F.levenshtein("x", "y") <= 1), "postal_code")
+    expected = Counter((f"{side}{code}", f"x{code}", 2) for code in close for side in "xy")
+    assert bag(duplicate_customers(lines)) == expected
+
+
 def ids_by_attempts(listings):
     """The renumbering rule run literally, one attempt after another."""
     used = {key for key, _ in listings if key is not None}

@@ -92,7 +92,7 @@ def test_panels_are_replaced_in_one_commit(spark, tmp_path, out_dir):
     assert (panels.version, len(panels.tables), panels.notes) == (1, 8, {"warehouse_version": 1})
 
 
-@pytest.mark.parametrize("outsized", [1, 5])
+@pytest.mark.parametrize("outsized", [1, 2, 8])
 def test_outsized_orders_are_counted_exactly(spark, tmp_path, outsized):
     random = Random(outsized)
     sizes = [random.randrange(1, 5) for _ in range(150)] + [60] * outsized

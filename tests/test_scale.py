@@ -12,7 +12,7 @@ from tests.support import assert_counts_from, column, executed_plan
 from tillhouse.migration.jobs import refresh_warehouse
 from tillhouse.migration.standard import ensure_published
 from tillhouse.operators.dedupe import keep_first
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.operators.numbering import with_sequence
 from tillhouse.plans.dimensions import build_products
 from tillhouse.plans.star import star
@@ -40,6 +40,12 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, configure):
     assert "skew=true" in executed_plan(joined.groupBy("key", "count").agg(F.sum("id")))
 
 
+def test_salted_copies_are_never_broadcast(spark):
+    rows = spark.range(100).withColumn("key", F.lit(0))
+    plan = executed_plan(salted_lookup(rows, spark.range(3).toDF("key"), ["key"], "id", 32))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_the_first_row_per_key_is_chosen_before_the_shuffle(spark, retail_dir):
     plan = executed_plan(keep_first(read_lines(spark, retail_dir), ["customer_id"], ["row_id"]))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)

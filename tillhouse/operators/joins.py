@@ -54,7 +54,10 @@ def salted_lookup(
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return lookup(salted, copies, [*keys, "_salt"]).drop("_salt")
+    on, tasks = [*keys, "_salt"], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark takes the copies to be as small as the table, and might otherwise broadcast them.
+    joined = salted.repartition(tasks, *on).join(copies.hint("merge"), on, "left")
+    return joined.select(*rows.columns, *table.drop(*keys).columns)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.predicates import present
-from tillhouse.operators.joins import enrich, lookup, salted_lookup, spread
+from tillhouse.operators.joins import enrich, lookup, salted_lookup
 from tillhouse.operators.numbering import with_sequence
 from tillhouse.sources.staging import stage
 
@@ -95,8 +95,20 @@ def _count_with_outsized(items: DataFrame, outsized: DataFrame) -> DataFrame:
 
 
 def _overlap_pairs(memberships: DataFrame) -> DataFrame:
-    """The pairs that two outsized orders have in common. Each one is part of the result."""
-    overlaps = _pairs_in(memberships, "outsized", "product")
-    left, right = (overlaps.toDF(side, "order_1", "order_2") for side in "ab")
-    joined = salted_lookup(spread(left), right, ["order_1", "order_2"], "a", _OVERLAP_SALTS)
+    """Pairs among which are all those that two outsized orders have in common.
+
+    They come from the overlap of each two such orders. Where many overlap heavily, that would
+    repeat the same pairs, so each order's overlaps are pooled if that makes fewer.
+    """
+    shared = _pairs_in(memberships, "outsized", "product")
+    apart = shared.select("product", F.struct("a", "b").alias("overlap"))
+    pooled = shared.select("product", F.col("a").alias("overlap")).distinct()
+    overlaps = stage(min(apart, pooled, key=_pairs_to_list))
+    left, right = (overlaps.withColumnRenamed("product", side) for side in "ab")
+    joined = salted_lookup(left, right, ["overlap"], "a", _OVERLAP_SALTS)
     return joined.where(F.col("a") < F.col("b")).select("a", "b")
+
+
+def _pairs_to_list(overlaps: DataFrame) -> float:
+    sizes = overlaps.groupBy("overlap").count()
+    return sizes.agg(F.sum(F.col("count") / 2 * (F.col("count") - 1))).first()[0] or 0.0
