@@ -194,12 +194,7 @@ def reconcile(
 
 def count_per_table(tables: Mapping[str, DataFrame], conditions: Mapping[str, Column]) -> DataFrame:
     """One row per ``table_name``, empty tables included, counting the rows of each condition."""
-    spark = next(iter(tables.values())).sparkSession
-    tests = [condition.alias(name) for name, condition in conditions.items()]
-    every_name = spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
-    tested = [rows.select(F.lit(name).alias("table_name"), *tests) for name, rows in tables.items()]
-    return (
-        union_all([*tested, every_name], fill_missing=True)
-        .groupBy("table_name")
-        .agg(*(F.count_if(name).alias(name) for name in conditions))
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    return union_all(
+        rows.agg(F.lit(name).alias("table_name"), *counts) for name, rows in tables.items()
     )

@@ -11,8 +11,14 @@ from tillhouse.operators.numbering import with_sequence
 from tillhouse.operators.updates import add_column, alter_column, update_from, update_where
 from tillhouse.plans.dimensions import latest_corrections
 from tillhouse.plans.sales import return_flags
-from tillhouse.schema import FACT_ORDER_SALES, INT, MONEY, NOT_RETURNED, REGION_ID, Field
-from tillhouse.sources.extracts import read_corrections, read_labels, read_lines, read_returns
+from tillhouse.schema import FACT_ORDER_SALES, MONEY, NOT_RETURNED, REGION_ID, Field
+from tillhouse.sources.extracts import (
+    read_changes,
+    read_corrections,
+    read_labels,
+    read_lines,
+    read_returns,
+)
 
 _SHIPMENT = ["order_id", "ship_date", "ship_mode", "postal_code"]
 
@@ -59,6 +65,6 @@ def lines_with_empty_region_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_column(read_lines(spark, data_dir), REGION_ID)
 
 
-def lines_with_wider_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widen the lines' quantity from a small integer to an ordinary one."""
-    return alter_column(read_lines(spark, data_dir), Field("quantity", INT))
+def changes_with_text_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the change feed's ``row_id`` into mandatory text, so that a null fails the job."""
+    return alter_column(read_changes(spark, data_dir), Field("row_id", required=True))

@@ -140,7 +140,7 @@ FROM stg_returns r
 """
 RETURNS_DEFAULTING_TO_NO = "SELECT coalesce(returned, 'No') AS returned, order_id FROM stg_returns"
 LINES_WITH_EMPTY_REGION_ID = "SELECT *, NULL::BIGINT AS region_id FROM stg_orders"
-LINES_WITH_WIDER_QUANTITY = "SELECT * REPLACE (quantity::INTEGER AS quantity) FROM stg_orders"
+CHANGES_WITH_TEXT_IDS = "SELECT * REPLACE (row_id::VARCHAR AS row_id) FROM order_changes"
 
 UNUSABLE_ROW_IDS = """
 SELECT row_id::VARCHAR AS key_value, if(row_id IS NULL, 'null', 'repeated') AS problem,

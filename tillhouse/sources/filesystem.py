@@ -38,9 +38,6 @@ class Location:
         """The bytes in this file, or in all files under this folder."""
         return self._fs.getContentSummary(self._handle).getLength()
 
-    def modified_at(self) -> int:
-        return self._fs.getFileStatus(self._handle).getModificationTime()
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._handle)
 
