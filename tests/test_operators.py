@@ -123,8 +123,7 @@ def test_a_sequence_key_with_one_repeat_or_null_is_refused(spark, extra):
         constraints.require_primary_key(sound.union(spark.range(1).select(F.lit(extra))), table)
 
 
-@pytest.mark.parametrize("finish_links", [0, 60, 10_000])
-def test_components_of_a_chain_a_star_and_a_cycle(spark, finish_links):
+def test_components_of_a_chain_a_star_and_a_cycle(spark):
     nodes = [f"n{at:03d}" for at in Random(5).sample(range(300), 300)]
     chain, star, cycle = nodes[:150], nodes[150:290], nodes[290:]
     links = [
@@ -133,5 +132,5 @@ def test_components_of_a_chain_a_star_and_a_cycle(spark, finish_links):
         *zip(cycle, cycle[1:] + cycle[:1]),
         *(("alone", "alone"), ("unknown", None)),
     ]
-    found = connected_components(spark.createDataFrame(links, "a string, b string"), finish_links)
+    found = connected_components(spark.createDataFrame(links, "a string, b string"))
     assert bag(found) == Counter((n, min(group)) for group in (chain, star, cycle) for n in group)

@@ -8,28 +8,26 @@ needs only aggregations and lookups, so a node with very many links is no troubl
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.staging import stage
-
-# Once no more links than this remain, one task finishes them, in some tens of megabytes.
-FINISH_LINKS = 200_000
+from tillhouse.sources.staging import stage, stage_result
 
 
-def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with the least node it reaches as ``component``.
 
     ``links`` has two columns of one type. Their direction and repeats don't matter.
     """
-    links = _tidy(links.toDF("a", "b"))
+    return stage_result(links.sparkSession, lambda: _name(_contract(links.toDF("a", "b"))))
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``target`` that it has merged into when no link remains."""
+    links = _tidy(links)
     merges = []
-    while links.count() > finish_links:
+    while not links.isEmpty():
         merge = stage(_choose_targets(links, seed=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
@@ -37,15 +35,16 @@ def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) ->
             links = links.withColumn(end, F.col("target")).drop("target")
         links = _tidy(links)
 
-    labels = stage(_finish(links))
-    if not merges:
-        return labels
+    targets = merges.pop() if merges else links.toDF("node", "target")
     for merge in reversed(merges):
-        traced = lookup(merge, labels.toDF("target", "component"), ["target"])
-        labels = stage(traced.select("node", F.coalesce("component", "target").alias("component")))
-    least = labels.groupBy("component").agg(F.min("node").alias("least"))
-    named = lookup(labels, least, ["component"])
-    return stage(named.select("node", F.col("least").alias("component")))
+        traced = lookup(merge, targets.toDF("target", "last"), ["target"])
+        targets = traced.select("node", F.coalesce("last", "target").alias("target"))
+    return stage(targets)
+
+
+def _name(targets: DataFrame) -> DataFrame:
+    least = targets.groupBy("target").agg(F.min("node").alias("component"))
+    return lookup(targets, least, ["target"]).select("node", "component")
 
 
 def _tidy(links: DataFrame) -> DataFrame:
@@ -62,22 +61,3 @@ def _choose_targets(links: DataFrame, seed: int) -> DataFrame:
     ]
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("draw"))
     return offers.groupBy("node").agg(F.min("draw")["target"].alias("target"))
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    """Label a remainder whose size has been checked."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = [batch.to_numpy().ravel() for batch in batches]
-        if not ends:
-            return
-        nodes, codes = np.unique(np.concatenate(ends), return_inverse=True)
-        a, b = codes[0::2], codes[1::2]
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return links.coalesce(1).mapInPandas(label, links.toDF("node", "component").schema)

@@ -7,7 +7,7 @@ Spark broadcasts it only if it really is small.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -49,7 +49,17 @@ def staging_area(spark: SparkSession) -> Iterator[str]:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` and read them back. Outside a staging area they last for the session."""
-    spark = rows.sparkSession
-    path = f"{(_area.get() or scratch_folder(spark)).path}/{uuid4().hex}"
+    return _stage_in(_area.get() or scratch_folder(rows.sparkSession), rows)
+
+
+def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and drop everything that it staged on the way."""
+    folder = _area.get() or scratch_folder(spark)
+    with staging_area(spark):
+        return _stage_in(folder, build())
+
+
+def _stage_in(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/{uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
