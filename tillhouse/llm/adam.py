@@ -1,0 +1,29 @@
+"""Fitting small NumPy models with Adam (Kingma and Ba, 2015)."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+
+_MEAN_DECAY, _SQUARE_DECAY, _LONGEST_GRADIENT = 0.9, 0.99, 1.0
+
+
+def minimise(
+    weights: Sequence[np.ndarray],
+    gradients: Callable[[], Sequence[np.ndarray]],
+    steps: int,
+    rate: float,
+) -> None:
+    """Change ``weights`` in place along clipped ``gradients``, at a rate that falls to nothing."""
+    moments = [(np.zeros_like(each), np.zeros_like(each)) for each in weights]
+    for step in range(1, steps + 1):
+        slopes = gradients()
+        length = np.sqrt(sum(np.square(slope).sum() for slope in slopes))
+        clip = _LONGEST_GRADIENT / max(_LONGEST_GRADIENT, length)
+        size = rate * min(1, 2 * (1 - (step - 1) / steps))
+        size *= np.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
+        for each, slope, (mean, square) in zip(weights, slopes, moments):
+            mean += (1 - _MEAN_DECAY) * (clip * slope - mean)
+            square += (1 - _SQUARE_DECAY) * (np.square(clip * slope) - square)
+            each -= size * mean / (np.sqrt(square) + 1e-8)
