@@ -121,6 +121,15 @@ def distinct_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], n
     return runs.dictionary.to_numpy(zero_copy_only=False).tolist(), runs.indices.to_numpy()
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """A column of arrays, one for each row of ``matrix``."""
+    return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(-1, width)
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each item, the number of the run between two ``offsets`` that it lies in."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

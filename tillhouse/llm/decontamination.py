@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import map_batches, per_worker, valid_text
+from tillhouse.llm.batches import as_lists, map_batches, per_worker, valid_text
 from tillhouse.llm.corpus import KEY_FIELD, attach, document_key
 from tillhouse.llm.spans import covered, merged, span, total_length
 from tillhouse.llm.words import GOLDEN, split_words
@@ -144,9 +144,8 @@ def _seeds(
                 start, end = words.offsets[text], words.offsets[text + 1]
                 within = (places >= start[:, None]) & (places < end[:, None])
                 context = np.where(within, short_hashes.take(places, mode="clip"), edge)
-                contexts = pa.FixedSizeListArray.from_arrays(context.ravel(), len(around))
                 keys, signed = batch["key"].take(text), seeds[some].view(np.int64)
-                yield keys, signed, some - start, end - start, contexts
+                yield keys, signed, some - start, end - start, as_lists(context)
 
     fields = f"{KEY_FIELD}, seed long, position int, n_words int, context array<int>"
     return map_batches(docs.select(document_key(), valid_text().alias("text")), hash_seeds, fields)

@@ -1,4 +1,4 @@
-"""Fitting small NumPy models with Adam (Kingma and Ba, 2015)."""
+"""Fitting small NumPy models to a bounded sample."""
 
 from __future__ import annotations
 
@@ -9,13 +9,35 @@ import numpy as np
 _MEAN_DECAY, _SQUARE_DECAY, _LONGEST_GRADIENT = 0.9, 0.99, 1.0
 
 
+def probability(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def log_odds(probability: np.ndarray | float) -> np.ndarray:
+    return np.log(probability / (1 - probability))
+
+
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, prior: np.ndarray, precision: float, steps: int = 60
+) -> np.ndarray:
+    """The likeliest weights under a normal prior, by Newton steps no longer than 1."""
+    weights = prior
+    for _ in range(steps):
+        fitted = probability(features @ weights)
+        slope = features.T @ (fitted - labels) + precision * (weights - prior)
+        curvature = (features.T * fitted * (1 - fitted)) @ features + precision * np.eye(len(prior))
+        step = np.linalg.solve(curvature, slope)
+        weights = weights - step / max(1, np.linalg.norm(step))
+    return weights
+
+
 def minimise(
     weights: Sequence[np.ndarray],
     gradients: Callable[[], Sequence[np.ndarray]],
     steps: int,
     rate: float,
 ) -> None:
-    """Change ``weights`` in place along clipped ``gradients``, at a rate that falls to nothing."""
+    """Adam (Kingma and Ba, 2015) on ``weights`` in place, at a rate that falls to nothing."""
     moments = [(np.zeros_like(each), np.zeros_like(each)) for each in weights]
     for step in range(1, steps + 1):
         slopes = gradients()

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.adam import minimise
-from tillhouse.llm.batches import bounds, from_text, owners, utf8, valid_text
+from tillhouse.llm.batches import as_lists, bounds, from_text, owners, utf8, valid_text
+from tillhouse.llm.fitting import minimise
 from tillhouse.llm.gru import PADDING, Network
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.staging import stage, staging_area
@@ -81,9 +81,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             some = slice(start, start + _WINDOWS_AT_ONCE)
             windows = _windows(data, starts[some], offsets[text[some] + 1])
             real = (windows != PADDING).astype(np.float32)
-            np.add.at(sums, text[some], np.einsum("plw,pw->wl", network.probabilities(windows), real))
-        pooled = sums / sums.sum(axis=1, keepdims=True).clip(1e-9)
-        return [pa.FixedSizeListArray.from_arrays(pooled.ravel(), len(languages))]
+            per_window = np.einsum("plw,pw->lw", network.probabilities(windows), real)
+            np.add.at(sums, text[some], per_window.T)
+        return [as_lists(sums / sums.sum(axis=1, keepdims=True).clip(1e-9))]
 
     pooled = F.when(_has_letter(), from_text(pool, "pooled array<double>")["pooled"])
     names, best = F.lit(languages), F.array_max(pooled)

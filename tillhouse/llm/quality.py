@@ -9,6 +9,7 @@ most like the trusted ones, the corpus is thinner than the trusted set by just t
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.adam import minimise
-from tillhouse.llm.batches import from_text, owners, sum_batches, utf8, with_text_fields
+from tillhouse.llm.batches import (
+    as_lists,
+    as_matrix,
+    from_text,
+    owners,
+    sum_batches,
+    utf8,
+    with_text_fields,
+)
+from tillhouse.llm.fitting import minimise, probability
 from tillhouse.llm.words import CAPITAL, KINDS, LETTER, character_kinds, mix, preceding, split_words
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.staging import stage, staging_area
@@ -29,7 +38,10 @@ FEATURES = (
     *("repeated_words", "repeated_pairs", "repeated_triples"),
 )
 
-_UNITS, _BATCH, _WEIGHT_DECAY, _SCORE_BINS = 16, 1024, 1e-4, 2000
+_UNITS, _BATCH, _SCORE_BINS = 16, 1024, 2000
+
+# Weight decay is divided by the number of trusted examples, so that few can't be memorised.
+_RANKER_DECAY, _CLASSIFIER_DECAY, _MOST_DECAY = 15.0, 2.0, 0.05
 
 
 class QualityModel(NamedTuple):
@@ -45,29 +57,31 @@ class QualityModel(NamedTuple):
 
 
 def fit_quality(
-    docs: DataFrame, trusted: DataFrame, max_examples: int = 30_000, steps: int = 1500, seed: int = 0
+    docs: DataFrame, trusted: DataFrame, max_examples: int = 30_000, steps: int = 900, seed: int = 0
 ) -> QualityModel:
     """Learn from ``docs``, of which those with a ``doc_id`` in ``trusted`` are known to be good.
 
     The network is fitted on at most ``max_examples`` trusted and as many unlabelled documents,
-    chosen by hash. The prior is estimated from all of them, and assumes that trusted documents
-    resemble the other good ones. Without any trusted document, every text scores a half.
+    chosen by hash. The prior is estimated from all documents, and assumes that trusted ones
+    resemble the other good ones. With next to no trusted document, every text scores a half.
     """
     random = np.random.default_rng(seed)
     with staging_area(docs.sparkSession):
         described = stage(_describe(docs, trusted))
-        positives = _sample(described.where("trusted"), max_examples)
-        if not len(positives):
+        samples = [_sample(rows, max_examples) for rows in (described.where("trusted"), described)]
+        (positives, positive_halves), (unlabelled, _) = samples
+        if len(np.unique(positive_halves)) < 2:
             return QualityModel(0.5, np.zeros(1), np.ones(1), _untrained(random))
-        unlabelled = _sample(described, max_examples)
-        centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0).clip(0.01)
-        examples = [(features - centre) / spread for features in (positives, unlabelled)]
 
-        model = QualityModel(0.5, centre, spread, _untrained(random))
-        _train(model.weights, examples, _telling_apart, steps // 3, random)
-        prior = _estimate_prior(described, model)
-        _train(model.weights, examples, lambda p, u: non_negative_risk(p, u, prior), steps, random)
-        return model._replace(prior=prior)
+        centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0).clip(0.01)
+        rankers = [QualityModel(0.5, centre, spread, _untrained(random)) for _ in range(2)]
+        for half, ranker in enumerate(rankers):
+            other_half = [features[halves != half] for features, halves in samples]
+            _train(ranker, other_half, _telling_apart, _RANKER_DECAY, steps // 3, random)
+        model = rankers[0]._replace(prior=_estimate_prior(described, rankers))
+    risk = partial(non_negative_risk, prior=model.prior)
+    _train(model, [positives, unlabelled], risk, _CLASSIFIER_DECAY, steps, random)
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -140,36 +154,35 @@ def _telling_apart(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.nda
 
 
 def _describe(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    def features(texts: pa.Array) -> list[pa.Array]:
-        return [pa.FixedSizeListArray.from_arrays(text_features(texts).ravel(), len(FEATURES))]
-
-    described = docs.select(
-        "doc_id",
-        F.xxhash64("doc_id", "text").alias("draw"),
-        from_text(features, "features array<float>")["features"].alias("features"),
-    )
+    measured = from_text(lambda texts: [as_lists(text_features(texts))], "features array<float>")
+    draw = F.xxhash64("doc_id", "text").alias("draw")
+    half = F.pmod(F.hash("text"), F.lit(2)).alias("half")
+    described = docs.select("doc_id", draw, half, measured["features"].alias("features"))
     marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     return lookup(described, marks, ["doc_id"]).fillna({"trusted": False}).drop("doc_id")
 
 
-def _sample(described: DataFrame, limit: int) -> np.ndarray:
+def _sample(described: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features of at most ``limit`` rows, and which half of the corpus each is in."""
     drawn = described.where(F.pmod("draw", F.lit(max(1, described.count()))) < limit)
-    return _matrix(drawn.orderBy("draw").limit(limit).toArrow()["features"].combine_chunks())
+    table = drawn.orderBy("draw").limit(limit).toArrow()
+    return as_matrix(table["features"], len(FEATURES)), table["half"].to_numpy()
 
 
-def _matrix(features: pa.ListArray) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(-1, len(FEATURES))
+def _estimate_prior(described: DataFrame, rankers: list[QualityModel]) -> float:
+    """Corpus over trusted share above a score, at the score where its upper bound is least.
 
-
-def _estimate_prior(described: DataFrame, model: QualityModel) -> float:
-    """Corpus over trusted share above a score, at the score where its upper bound is least."""
+    Each half of the corpus is scored by the ranker that has seen none of its texts.
+    """
 
     def histograms(batch: pa.RecordBatch) -> np.ndarray:
-        bins = ((1 - model.scores(_matrix(batch["features"]))) * (_SCORE_BINS - 1)).astype(int)
+        features = as_matrix(batch["features"], len(FEATURES))
+        scores = np.choose(batch["half"].to_numpy(), [each.scores(features) for each in rankers])
+        bins = ((1 - scores) * (_SCORE_BINS - 1)).astype(int)
         trusted = bins[batch["trusted"].to_numpy(zero_copy_only=False)]
         return np.stack([np.bincount(each, minlength=_SCORE_BINS) for each in (trusted, bins)])
 
-    counts = sum_batches(described.select("trusted", "features"), histograms, (2, _SCORE_BINS))
+    counts = sum_batches(described.drop("draw"), histograms, (2, _SCORE_BINS))
     sizes = counts.sum(axis=1, keepdims=True)
     trusted, corpus = (counts.cumsum(axis=1) / sizes).clip(1e-9)
     slack = np.sqrt(np.log(4 / 0.1) / (2 * sizes)).sum()
@@ -185,25 +198,30 @@ def _untrained(random: np.random.Generator) -> list[np.ndarray]:
 def _forward(weights: list[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inner, inner_bias, outer, outer_bias = weights
     hidden = np.maximum(inputs @ inner + inner_bias, 0)
-    return hidden, (1 + np.tanh((hidden @ outer + outer_bias) / 2)) / 2
+    return hidden, probability(hidden @ outer + outer_bias)
 
 
 def _train(
-    weights: list[np.ndarray],
+    model: QualityModel,
     examples: list[np.ndarray],
     slopes: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    decay: float,
     steps: int,
     random: np.random.Generator,
 ) -> None:
+    """Fit in place to the trusted and the unlabelled ``examples``, along the loss's ``slopes``."""
+    weights, standard = model.weights, [(kind - model.centre) / model.spread for kind in examples]
+    decay = min(decay / len(examples[0]), _MOST_DECAY)
+
     def gradients() -> list[np.ndarray]:
-        inputs = np.vstack([random.choice(kind, _BATCH) for kind in examples])
+        inputs = np.vstack([random.choice(kind, _BATCH) for kind in standard])
         hidden, scores = _forward(weights, inputs)
         d_output = np.concatenate(slopes(*np.split(scores, 2)))
         d_hidden = np.outer(d_output, weights[2]) * (hidden > 0)
         return [
-            inputs.T @ d_hidden + _WEIGHT_DECAY * weights[0],
+            inputs.T @ d_hidden + decay * weights[0],
             d_hidden.sum(axis=0),
-            hidden.T @ d_output + _WEIGHT_DECAY * weights[2],
+            hidden.T @ d_output + decay * weights[2],
             d_output.sum(keepdims=True),
         ]
 

@@ -1,13 +1,13 @@
-"""Scoring texts for abuse with a learned lexicon, its misspellings, and the words around a hit.
+"""Scoring texts for abuse with a lexicon, its misspellings, and the words around each hit.
 
-Each hit has a probability of being abuse: that of its word being an abusive term, times that of
-such a term being meant as abuse in a context of its kind. A text is toxic if any hit is. Both
-kinds of probability start from a prior and follow the counts in labelled documents.
+A hit has a probability of being abuse: that of its word being an abusive term, times that of such
+a term being meant as abuse in a context of its kind. A logistic curve then weighs a text's worst
+hit, the number of its hits and their density. Every part starts from a prior that tells quotation
+from abuse, and follows the labelled documents from there.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -18,16 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import (
+    as_lists,
+    as_matrix,
     from_text,
     map_batches,
-    owners,
     per_worker,
-    sum_batches,
     valid_text,
 )
-from tillhouse.llm.corpus import collect_bounded, sample_labels
-from tillhouse.llm.levenshtein import LONGEST_TERM, LexiconTrie
-from tillhouse.llm.words import Words, mix, preceding, split_words
+from tillhouse.llm.corpus import sample_labels
+from tillhouse.llm.fitting import fit_logistic, probability
+from tillhouse.llm.levenshtein import LexiconTrie
+from tillhouse.llm.lexicon import JOINERS, LEAST_WEIGHT, Lexicon, learn_lexicon, nearest_terms
+from tillhouse.llm.words import Words, split_words
 from tillhouse.sources.staging import stage, staging_area
 
 THRESHOLD = 0.5
@@ -36,12 +38,16 @@ THRESHOLD = 0.5
 QUOTED, REPORTED, ADDRESSED = 1, 2, 4
 _PLAIN_LOG_ODDS, _SHIFTS = 1.2, {QUOTED: -3.0, REPORTED: -1.5, ADDRESSED: 1.2}
 _CONTEXTS = 1 << len(_SHIFTS)
-_PRIOR_HITS = 20
+_PRIOR_TEXTS = 20
+
+# The prior weights of a constant, the worst hit, the number of hits and their density.
+_PRIOR_CURVE, _PRIOR_PRECISION = np.array([-4.0, 6.0, 2.0, 0.0]), 0.5
 
 # Quotation marks are sought this many words either side of a hit, and cue words that many.
 _QUOTE_WINDOW, _CUE_WINDOW = 12, 4
 _QUOTATION = re.compile(
-    r"""“[^”]*”|„[^“”]*[“”]|«[^»]*»|‘[^’]*’|(?<!\w)"(?=\S)[^"]*(?<=\S)"|(?<!\w)'\S.*?'(?!\w)"""
+    r"“[^“”]*”|„[^„“”]*[“”]|«[^«»]*»|‘[^‘’]*’"
+    r"""|(?<!\w)"(?=\S)[^"]*(?<=\S)"|(?<!\w)'(?=\S)(?:[^']|\b'\b)*'(?!\w)"""
 )
 # Words that report or mention speech, and words that address someone, in four languages.
 _REPORTING = frozenset(
@@ -50,65 +56,52 @@ _REPORTING = frozenset(
 )
 _ADDRESSING = frozenset("you your yourself du dich dein tu toi vous tú eres usted".split())
 
-# Characters that are typed in place of the letters that they resemble.
-_LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
-_JOINERS = b"@$!*"
-
-# The prior log odds of any word being a term; how much a term raises the odds of its text being
-# toxic; and the least probability of being a term that is worth remembering.
-_TERM_LOG_ODDS, _TERM_LIFT, _LEAST_WEIGHT = math.log(1e-3), 70, 0.05
-_MISSPELLING_PRIOR = 0.8
-
-_REMEMBERED_WORDS = 400_000
-_FIELDS = "score double, n_hits int, terms array<string>"
-
-
-class Lexicon(NamedTuple):
-    """Which words are abusive.
-
-    ``terms`` maps each term to the probability that an unknown word close to it is a misspelling.
-    ``weights`` holds the probability of being abusive for words that the labels have settled,
-    among them the ordinary words that merely look like a term.
-    """
-
-    terms: dict[str, float]
-    weights: dict[str, float]
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 500_000, 128
 
 
 class ToxicityModel(NamedTuple):
     lexicon: Lexicon
     abuse_by_context: np.ndarray
+    curve: np.ndarray
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     seed_terms: Sequence[str] = (),
-    max_examples: int = 100_000,
+    max_examples: int = 50_000,
     max_words: int = 200_000,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` of the ``labels`` (``doc_id``, ``toxic``).
 
-    ``seed_terms`` are abusive whatever the labels say, and without both kinds of label they are
-    the whole lexicon. Null labels are ignored, and toxic wins a conflict. A lexicon that would
+    ``seed_terms`` are in the lexicon whatever the labels say, and without both kinds of label
+    they are all of it. Null labels are ignored, and toxic wins a conflict. A lexicon that would
     outgrow ``max_words`` is an error, since it is broadcast.
     """
     with staging_area(docs.sparkSession):
         sample = F.broadcast(stage(sample_labels(labels, "toxic", max_examples)))
         examples = docs.select("doc_id", valid_text().alias("text")).join(sample, "doc_id")
-        seeds = [term.lower() for term in seed_terms]
-        lexicon = _learn_lexicon(_word_evidence(examples), seeds, max_words)
-        return ToxicityModel(lexicon, _learn_contexts(examples, lexicon))
+        lexicon = learn_lexicon(examples, seed_terms, max_words)
+        profiles, toxic = _profile_examples(examples, lexicon, max_examples)
+
+    shifts = sum(shift * (np.arange(_CONTEXTS) & flag > 0) for flag, shift in _SHIFTS.items())
+    abuse = probability(_PLAIN_LOG_ODDS + shifts)
+    if toxic.all() or not toxic.any():
+        return ToxicityModel(lexicon, abuse, _PRIOR_CURVE)
+    has_hit = profiles[:, :_CONTEXTS] >= THRESHOLD
+    abuse = (has_hit[toxic].sum(0) + _PRIOR_TEXTS * abuse) / (has_hit.sum(0) + _PRIOR_TEXTS)
+    curve = fit_logistic(_features(profiles, abuse), toxic, _PRIOR_CURVE, _PRIOR_PRECISION)
+    return ToxicityModel(lexicon, abuse, curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add each whole text's ``score`` from 0 to 1, and its likely abusive ``terms`` and ``n_hits``.
+    """Add each whole text's ``score`` from 0 to 1, and the likely abusive ``terms`` in it.
 
-    A null or empty text scores 0. Rows are scored one by one, without a shuffle, and columns of
-    these names are replaced.
+    A null or empty text gets the low score of any other without a hit. Rows are scored one by
+    one, without a shuffle, and columns of these two names are replaced.
     """
     result = _assessment(docs.sparkSession, model)
-    return docs.withColumns({name: result[name] for name in ("score", "n_hits", "terms")})
+    return docs.withColumns({name: result[name] for name in ("score", "terms")})
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -116,11 +109,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(_assessment(docs.sparkSession, model)["score"] < threshold)
 
 
-class _Hit(NamedTuple):
-    text: int
-    word: str
-    weight: float
-    context: int
+class _Hits(NamedTuple):
+    """The text, word, weight and kind of context of each hit, and the length of each text."""
+
+    text: np.ndarray
+    word: list[str]
+    weight: np.ndarray
+    context: np.ndarray
+    n_words: np.ndarray
+
+    def profiles(self) -> np.ndarray:
+        """For each text: per context its greatest weight, then its squared ones; then its length.
+
+        Squares keep the many doubtful hits in a long text from adding up to a sure one.
+        """
+        worst, mass = np.zeros((2, len(self.n_words), _CONTEXTS))
+        np.maximum.at(worst, (self.text, self.context), self.weight)
+        np.add.at(mass, (self.text, self.context), self.weight**2)
+        return np.column_stack([worst, mass, self.n_words])
 
 
 class _Finder:
@@ -130,28 +136,26 @@ class _Finder:
         self._lexicon, self._trie = lexicon, LexiconTrie(list(lexicon.terms))
         self._weights: dict[bytes, float] = {}
 
-    def hits(self, texts: pa.Array) -> Iterator[_Hit]:
-        words = split_words(texts, _JOINERS)
+    def hits(self, texts: pa.Array) -> _Hits:
+        words = split_words(texts, JOINERS)
         weights = self._weigh(words.distinct)
-        places = np.flatnonzero((weights >= _LEAST_WEIGHT)[words.codes])
-        for at, text, code in zip(places, words.text_of(places), words.codes[places]):
-            yield _Hit(text, words.distinct[code].decode(), weights[code], _context(words, at, text))
+        places = np.flatnonzero((weights >= LEAST_WEIGHT)[words.codes])
+        text, codes = words.text_of(places), words.codes[places]
+        contexts = np.array([_context(words, *hit) for hit in zip(places, text)], np.int64)
+        spellings = [words.distinct[code].decode() for code in codes]
+        return _Hits(text, spellings, weights[codes], contexts, np.diff(words.offsets))
 
     def _weigh(self, words: list[bytes]) -> np.ndarray:
         if len(self._weights) > _REMEMBERED_WORDS:
             self._weights = {}
-        new = [word.decode() for word in words if word not in self._weights and len(word) < 128]
-        term, _ = _nearest(self._trie, new)
-        misspelt = np.array([*self._lexicon.terms.values(), 0.0])[term].tolist()
-        self._weights.update(zip(map(str.encode, new), map(self._lexicon.weights.get, new, misspelt)))
+        new = [w for w in words if w not in self._weights and len(w) < _REMEMBERED_BYTES]
+        spellings = [word.decode() for word in new]
+        trust = np.array([*self._lexicon.terms.values(), 0.0])
+        if_unknown = trust[nearest_terms(self._trie, spellings)].tolist()
+        self._weights.update(zip(new, map(self._lexicon.weights.get, spellings, if_unknown)))
         return np.array([self._weights.get(word, 0.0) for word in words])
 
 
-def _nearest(trie: LexiconTrie, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    plain = (word.isalpha() or word.isdigit() for word in words)
-    return trie.nearest([w if keep else w.translate(_LOOKALIKES) for w, keep in zip(words, plain)])
-
-
 def _context(words: Words, at: int, text: int) -> int:
     """The flags for the window around word number ``at``, which lies in the text ``text``."""
     first, last = words.offsets[text], words.offsets[text + 1] - 1
@@ -164,122 +168,47 @@ def _context(words: Words, at: int, text: int) -> int:
 
     close = words.codes[max(first, at - _CUE_WINDOW) : min(last, at + _CUE_WINDOW) + 1]
     cues = {words.distinct[code].decode() for code in close.tolist()}
-    return QUOTED * quoted + REPORTED * bool(cues & _REPORTING) + ADDRESSED * bool(cues & _ADDRESSING)
+    reported, addressed = (not cues.isdisjoint(kind) for kind in (_REPORTING, _ADDRESSING))
+    return QUOTED * quoted + REPORTED * reported + ADDRESSED * addressed
+
+
+def _features(profiles: np.ndarray, abuse_by_context: np.ndarray) -> np.ndarray:
+    worst, mass, n_words = np.hsplit(profiles, [_CONTEXTS, 2 * _CONTEXTS])
+    hits = (mass * abuse_by_context**2).sum(axis=1)
+    per_hundred_words = 100 * hits / (n_words[:, 0] + 50)
+    strongest = (worst * abuse_by_context).max(axis=1)
+    return np.column_stack([np.ones(len(hits)), strongest, *np.log1p([hits, per_hundred_words])])
 
 
 def _assessment(spark: SparkSession, model: ToxicityModel) -> Column:
-    lexicon, abuse_by_context = model
+    lexicon, abuse_by_context, curve = model
     finder = per_worker(spark, lambda: _Finder(lexicon))
 
     def assess(texts: pa.Array) -> Sequence:
-        harmless, mentioned = np.ones(len(texts)), np.zeros(len(texts))
-        terms: list[list[str]] = [[] for _ in range(len(texts))]
-        for hit in finder().hits(texts):
-            abuse = hit.weight * abuse_by_context[hit.context]
-            # Doubtful hits don't add up, or any long text and any report on abuse would be toxic.
-            if abuse < 1 / 3:
-                mentioned[hit.text] = max(mentioned[hit.text], abuse)
-            else:
-                harmless[hit.text] *= 1 - abuse
-            if hit.weight >= THRESHOLD:
-                terms[hit.text].append(hit.word)
-        scores = 1 - harmless * (1 - mentioned)
-        return scores, [len(found) for found in terms], [sorted(set(found)) for found in terms]
-
-    return from_text(assess, _FIELDS)
-
-
-def _sightings(batch: pa.RecordBatch) -> Iterator[Sequence]:
-    """The words of each toxic text with their neighbours, and those of the clean texts counted.
-
-    A text's ``family`` is its least hash of three words, which its near copies mostly share.
-    """
-    words = split_words(batch["text"], _JOINERS)
-    spellings, hashes = pa.array(words.distinct, pa.string()), words.hashes()
-    text = owners(words.offsets)
-    previous = preceding(hashes, words.offsets)
-    phrase = mix(mix(preceding(previous, words.offsets), previous), hashes).view(np.int64)
-    family = np.full(len(batch), np.iinfo(np.int64).max)
-    np.minimum.at(family, text, phrase)
-
-    _, firsts = np.unique(text * len(spellings) + words.codes, return_index=True)
-    is_toxic = batch["label"].to_numpy(zero_copy_only=False)[text[firsts]]
-    toxic, (codes, counts) = firsts[is_toxic], np.unique_counts(words.codes[firsts[~is_toxic]])
-    yield spellings.take(words.codes[toxic]), family[text[toxic]], phrase[toxic], 0 * toxic
-    yield spellings.take(codes), pa.nulls(len(codes)), pa.nulls(len(codes)), counts
-
-
-def _word_evidence(examples: DataFrame) -> DataFrame:
-    """For each ``word``, how often it is ``seen``, and the log likelihood ratio of being a term.
-
-    Copies of one toxic text would make all of its rare words look abusive. So a word counts once
-    in each family of toxic texts, and only if it stands in a different phrase there.
-    """
-    seen = map_batches(examples, _sightings, "word string, family long, phrase long, clean long")
-    per_family = (
-        seen.where(F.length("word") <= LONGEST_TERM)
-        .groupBy("word", "family")
-        .agg(F.min("phrase").alias("phrase"), F.sum("clean").alias("clean"))
-    )
-    counts = stage(
-        per_family.groupBy("word").agg(
-            F.count_distinct("phrase").alias("toxic"), F.sum("clean").alias("clean")
-        )
-    )
-    toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    against = math.log1p((_TERM_LIFT - 1) * toxic / (toxic + clean)) if toxic else 0.0
-    total = F.col("toxic") + F.col("clean")
-    evidence = F.col("toxic") * math.log(_TERM_LIFT) - total * against
-    return counts.select("word", total.alias("seen"), evidence.alias("evidence"))
-
-
-def _learn_lexicon(words: DataFrame, seed_terms: Sequence[str], max_words: int) -> Lexicon:
-    suspected = words.where(F.col("evidence") + _TERM_LOG_ODDS >= _log_odds(_LEAST_WEIGHT))
-    suspects = collect_bounded(suspected, max_words, "suspected terms")
-    suspects = suspects.sort_by([("evidence", "descending"), ("word", "ascending")])
-    beliefs = _probability(suspects["evidence"].to_numpy() + _TERM_LOG_ODDS).tolist()
-    weights = dict(zip(suspects["word"].to_pylist(), beliefs)) | dict.fromkeys(seed_terms, 1.0)
-    terms = [word for word, weight in weights.items() if weight >= THRESHOLD]
-    trie = per_worker(words.sparkSession, lambda: LexiconTrie(terms))
-
-    def resembling(batch: pa.RecordBatch) -> Iterator[Sequence]:
-        term, distance = _nearest(trie(), batch["word"].to_pylist())
-        yield batch.append_column("term", pa.array(term)).filter(distance > 0).columns
-
-    close = map_batches(words, resembling, "word string, seen long, evidence double, term long")
-    word, seen, evidence, term = (
-        column.to_numpy() for column in collect_bounded(close, max_words, "words like terms").columns
-    )
-    # Words that were never seen are taken to behave like those that hardly were.
-    rare = seen <= 2
-    misspelt, met = (np.bincount(term[which], minlength=len(terms)) for which in (rare & (evidence > 0), rare))
-    overall = (misspelt.sum() + _MISSPELLING_PRIOR * len(terms)) / max(1, met.sum() + len(terms))
-    trust = (misspelt + overall) / (met + 1) * np.array([weights[each] for each in terms])
-    for each, belief in zip(word, _probability(_log_odds(trust[term]) + evidence).tolist()):
-        weights[each] = max(belief, weights.get(each, 0.0))
-    return Lexicon(dict(zip(terms, trust.tolist())), weights)
-
-
-def _learn_contexts(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """For each kind of context, the smoothed share of toxic texts among those with a hit in one."""
-    finder = per_worker(examples.sparkSession, lambda: _Finder(lexicon))
-
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        present = np.zeros((len(batch), _CONTEXTS), bool)
-        for hit in finder().hits(batch["text"]):
-            present[hit.text, hit.context] |= hit.weight >= THRESHOLD
-        toxic = batch["label"].to_numpy(zero_copy_only=False)
-        return np.stack([present[toxic].sum(axis=0), present.sum(axis=0)])
-
-    toxic, total = sum_batches(examples, count, (2, _CONTEXTS))
-    kinds = np.arange(_CONTEXTS)
-    shifts = sum(shift * (kinds & flag > 0) for flag, shift in _SHIFTS.items())
-    return (toxic + _PRIOR_HITS * _probability(_PLAIN_LOG_ODDS + shifts)) / (total + _PRIOR_HITS)
+        hits = finder().hits(texts)
+        terms: list[set[str]] = [set() for _ in hits.n_words]
+        for likely in np.flatnonzero(hits.weight >= THRESHOLD):
+            terms[hits.text[likely]].add(hits.word[likely])
+        log_odds = (_features(hits.profiles(), abuse_by_context) * curve).sum(axis=1)
+        return probability(log_odds), [sorted(found) for found in terms]
 
+    return from_text(assess, "score double, terms array<string>")
 
-def _probability(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
 
-
-def _log_odds(probability: np.ndarray | float) -> np.ndarray:
-    return np.log(probability / (1 - probability))
+def _profile_examples(
+    examples: DataFrame, lexicon: Lexicon, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Profiles and labels, with each text's words weighed as if that text had not been learned."""
+    finder = per_worker(examples.sparkSession, lambda: _Finder(lexicon))
+    own_factor = np.exp(lexicon.evidence)
+
+    def profile(batch: pa.RecordBatch) -> Iterator[Sequence]:
+        hits = finder().hits(batch["text"])
+        factor = own_factor[batch["label"].cast(pa.int8()).to_numpy()[hits.text]]
+        unseen = hits._replace(weight=hits.weight / (hits.weight + (1 - hits.weight) * factor))
+        yield batch["doc_id"], batch["label"], as_lists(unseen.profiles())
+
+    profiled = map_batches(examples, profile, "doc_id long, label boolean, profile array<double>")
+    # Only repeated ids can make the examples outnumber their labels.
+    table = profiled.orderBy(F.xxhash64("doc_id"), "profile").limit(limit).toArrow()
+    return as_matrix(table["profile"], 2 * _CONTEXTS + 1), table["label"].to_numpy()
