@@ -30,19 +30,19 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All entry points by name."""
-    modules = [import_module(f"tillhouse.{name}") for name in _JOB_MODULES]
+def jobs(modules: Sequence[str] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """All entry points of these modules of the package, by name."""
     return {
         name: job
-        for module in modules
+        for module in (import_module(f"tillhouse.{name}") for name in modules)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+        if "data_dir" in inspect.signature(job).parameters
     }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = _JOB_MODULES) -> int:
+    options = vars(_parser(modules).parse_args(argv))
     job, master, rows, parquet, csv = map(options.pop, ("job", "master", "rows", "parquet", "csv"))
     if "where" in options:
         options["where"] = dict(options["where"])
@@ -64,10 +64,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Run a warehouse job on Spark.")
+def _parser(modules: Sequence[str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
