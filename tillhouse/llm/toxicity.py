@@ -42,6 +42,7 @@ _PRIOR_TEXTS = 20
 
 # The prior weights of a constant, the worst hit, the number of hits and their density.
 _PRIOR_CURVE, _PRIOR_PRECISION = np.array([-4.0, 6.0, 2.0, 0.0]), 0.5
+_MOST_LOG_ODDS_WITHOUT_HIT = -2.0
 
 # Quotation marks are sought this many words either side of a hit, and cue words that many.
 _QUOTE_WINDOW, _CUE_WINDOW = 12, 4
@@ -91,6 +92,8 @@ def fit_toxicity(
     has_hit = profiles[:, :_CONTEXTS] >= THRESHOLD
     abuse = (has_hit[toxic].sum(0) + _PRIOR_TEXTS * abuse) / (has_hit.sum(0) + _PRIOR_TEXTS)
     curve = fit_logistic(_features(profiles, abuse), toxic, _PRIOR_CURVE, _PRIOR_PRECISION)
+    # However many toxic examples the lexicon can't explain, no text is toxic without a hit.
+    curve[0] = min(curve[0], _MOST_LOG_ODDS_WITHOUT_HIT)
     return ToxicityModel(lexicon, abuse, curve)
 
 
