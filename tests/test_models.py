@@ -1,13 +1,15 @@
 import os
-from datetime import date
+from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import line, write_shop
+from tests.samples import frame, line, write_shop
 from tests.support import assert_job_matches_sql, assert_matches_sql, bag, column
 from tillhouse.models import forecast, jobs, returns, sql
+from tillhouse.schema import STG_ORDERS, STG_RETURNS
 from tillhouse.sources.extracts import read_extracts, read_lines
 from tillhouse.sources.store import TableStore
 
@@ -52,6 +54,30 @@ def test_forecasts_do_not_see_the_test_months(spark, retail_dir):
     assert seen == pytest.approx(blind)
 
 
+def test_months_of_ten_years_ago_still_move_the_forecast(spark):
+    def forecasts(sales_in_2015):
+        days = [date(year, month, 1) for year in range(2015, 2025) for month in range(1, 13)]
+        lines = [line(order_date=d, sales="100" if d.year > 2015 else sales_in_2015) for d in days]
+        return column(forecast.forecast_sales(frame(spark, STG_ORDERS, lines)), "forecast_sales")
+
+    assert forecasts("100") == [100] * 12
+    assert min(forecasts("1")) > 110
+
+
+def test_rare_values_and_long_waits_are_learned_from(spark):
+    risky = [{"ship_mode": "Balloon"}, {"wait": 300}]
+    safe = [{"ship_mode": f"Mode {n % 10}"} for n in range(30)]
+    lines, notices = [], []
+    for year, (n, kind) in product((2022, 2023), enumerate((risky + safe) * 5)):
+        ordered, order_id = date(year, 1, 1), f"{year}-{n}"
+        dates = {"order_date": ordered, "ship_date": ordered + timedelta(kind.get("wait", 20))}
+        lines.append(line(order_id=order_id, ship_mode=kind.get("ship_mode", "Mode 0"), **dates))
+        notices += [("Yes", order_id)] * (kind in risky)
+    tables = frame(spark, STG_ORDERS, lines), frame(spark, STG_RETURNS, notices)
+    scored = returns.score_latest_year(*tables).collect()
+    assert all((row.return_probability > 0.5) == row.returned for row in scored)
+
+
 def test_every_order_of_the_latest_year_is_scored(spark, data_dir):
     scored = jobs.predict_returns(spark, data_dir)
     assert_matches_sql(scored.drop("return_probability"), sql.LATEST_YEAR_ORDERS, data_dir)

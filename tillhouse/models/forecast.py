@@ -1,6 +1,6 @@
 """Monthly sales forecasts per region and category: a straight trend times a yearly season.
 
-All series are fitted at once by windows over their monthly totals, five years at most.
+All series are fitted at once by windows over their monthly totals, from every earlier month.
 """
 
 from __future__ import annotations
@@ -16,11 +16,10 @@ from tillhouse.sources.staging import stage
 SERIES = ["region", "category"]
 TEST_MONTHS = 6
 FUTURE_MONTHS = 6
-TRAINING_MONTHS = 48
 BASELINE_MONTHS = 12
 
-# Over fewer months than this, a trend can't be told from the season, so none is fitted.
-_MONTHS_FOR_TREND = 18
+# A short history can't tell a trend from the season. Its slope is shrunk, to half at this length.
+_MONTHS_FOR_HALF_TREND = 12
 
 # The company's season weighs as much as this many years of a series' own, which are noisier.
 _COMPANY_SEASON_YEARS = 8
@@ -69,7 +68,7 @@ def _calendar(monthly: DataFrame) -> DataFrame:
     """
     first, last = monthly.agg(F.min("month"), F.max("month")).fillna(0).first()
     test_start = last - TEST_MONTHS + 1
-    span = numbers_between(max(first, test_start - TRAINING_MONTHS), last + FUTURE_MONTHS)
+    span = numbers_between(first, last + FUTURE_MONTHS)
     series = monthly.where(F.col("month") < test_start).select(*SERIES).distinct()
     return (
         series.withColumn("month", F.explode(span))
@@ -85,8 +84,8 @@ def _with_trend(months: DataFrame) -> DataFrame:
     series = Window.partitionBy(*SERIES)
     level = F.try_divide("learnt", "season")
     centre = F.regr_avgx(level, "t").over(series)
-    long_enough = F.count(level).over(series) >= _MONTHS_FOR_TREND
-    slope = F.when(long_enough, F.regr_slope(level, "t").over(series)).otherwise(0.0)
+    support = F.pow(F.count(level).over(series) / _MONTHS_FOR_HALF_TREND, 4)
+    slope = F.coalesce(F.regr_slope(level, "t").over(series), F.lit(0.0)) * support / (1 + support)
     line = F.avg(level).over(series) + slope * (F.col("t") - centre)
     return months.withColumn("trend", _not_negative(line))
 

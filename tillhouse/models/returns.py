@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.predicates import present
-from tillhouse.operators.dedupe import keep_top, of_distinct_rows
+from tillhouse.operators.dedupe import of_distinct_rows
 from tillhouse.plans.sales import returned_orders
 from tillhouse.sources.staging import stage
 
-# Each of these columns gives a feature for each of its most common values.
+# Every value of these columns is a feature, hashed to one of a fixed number.
 _TRAITS = ["category", "segment", "ship_mode"]
-_VALUES_PER_TRAIT = 6
+_TRAIT_FEATURES = 1 << 12
 
-_LONGEST_WAIT_DAYS = 14
 _REGULARISATION = 0.001
 
 
@@ -30,17 +30,14 @@ def score_latest_year(lines: DataFrame, returns: DataFrame) -> DataFrame:
     *earlier, (latest, _, _) = sorted(years) or [(None, 0, 0)]
     known, returned = sum(row[1] for row in earlier), sum(row[2] for row in earlier)
 
-    examples = orders.withColumns(
-        {"features": array_to_vector("features"), "label": F.col("returned").cast("double")}
-    )
-    scored = examples.where(year == latest)
     if 0 < returned < known:
+        examples = _with_features(orders).withColumn("label", F.col("returned").cast("double"))
         model = LogisticRegression(regParam=_REGULARISATION).fit(examples.where(year < latest))
-        scored, probability = model.transform(scored), vector_to_array("probability")[1]
+        scored, probability = model.transform(examples), vector_to_array("probability")[1]
     else:
         # With one outcome only there is nothing to fit, so fall back on Laplace's rule.
-        probability = F.lit((returned + 1) / (known + 2))
-    return scored.select(
+        scored, probability = orders, F.lit((returned + 1) / (known + 2))
+    return scored.where(year == latest).select(
         "order_id", "order_date", "returned", probability.alias("return_probability")
     )
 
@@ -58,25 +55,30 @@ def scoring_quality(scored: DataFrame) -> DataFrame:
 
 
 def _describe_orders(lines: DataFrame) -> DataFrame:
-    """Each order's date and ``features``. Impossible discounts and waits count as unknown."""
+    """Each order's date, ``measures`` and ``traits``. Impossible values count as unknown."""
     dated = lines.where(present("order_id", "order_date"))
     wait = F.datediff("ship_date", "order_date")
     discount = F.avg(F.when(F.col("discount").between(0, 1), F.col("discount").cast("double")))
-    days = F.avg(F.when(wait >= 0, F.least(wait, F.lit(_LONGEST_WAIT_DAYS))))
-    features = [
+    days = F.avg(F.when(wait >= 0, F.log1p(wait)))
+    measures = F.array(
         *(F.coalesce(mean, F.lit(0.0)) for mean in (discount, days)),
         *(mean.isNull().cast("double") for mean in (discount, days)),
         F.log(F.count("*")),
-        *(F.avg(F.col(name).eqNullSafe(value).cast("double")) for name, value in _common(dated)),
-    ]
+    )
+    # Values are hashed before they are gathered, so that even the largest order's sets are small.
+    hashed = (F.pmod(F.hash(F.lit(name), name), F.lit(_TRAIT_FEATURES)) for name in _TRAITS)
     return (
         of_distinct_rows(dated, "order_id", "order_date", "ship_date", "discount", *_TRAITS)
         .groupBy("order_id")
-        .agg(F.min("order_date").alias("order_date"), F.array(*features).alias("features"))
+        .agg(
+            F.min("order_date").alias("order_date"),
+            measures.alias("measures"),
+            F.concat(*map(F.collect_set, hashed)).alias("traits"),
+        )
     )
 
 
-def _common(lines: DataFrame) -> list[tuple[str, str]]:
-    counts = lines.unpivot([], _TRAITS, "trait", "value").dropna().groupBy("trait", "value").count()
-    common = keep_top(counts, ["trait"], [F.desc("count"), "value"], _VALUES_PER_TRAIT)
-    return sorted((row.trait, row.value) for row in common.collect())
+def _with_features(orders: DataFrame) -> DataFrame:
+    marker = HashingTF(numFeatures=_TRAIT_FEATURES, inputCol="traits", outputCol="marks")
+    marked = marker.transform(orders).withColumn("measures", array_to_vector("measures"))
+    return VectorAssembler(inputCols=["measures", "marks"], outputCol="features").transform(marked)
