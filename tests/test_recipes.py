@@ -1,8 +1,11 @@
+from collections import Counter
+
 import pytest
 
-from tests.support import assert_job_matches_sql
+from tests.samples import P1, P2, line, write_tables
+from tests.support import assert_job_matches_sql, bag
 from tillhouse.cli import jobs
-from tillhouse.recipes import selections, sql, tables
+from tillhouse.recipes import changes, selections, sql, tables
 
 RECIPES = [job for job in jobs().values() if ".recipes." in job.__module__]
 
@@ -20,3 +23,16 @@ def test_customers_come_back_in_order(spark, awkward_dir):
 def test_a_rebuild_replaces_the_old_listings(spark, awkward_dir, empty_dir, out_dir):
     assert not tables.rebuild_product_listings(spark, awkward_dir, out_dir).isEmpty()
     assert tables.rebuild_product_listings(spark, empty_dir, out_dir).isEmpty()
+
+
+def test_a_missing_id_or_name_is_not_a_shared_one(spark, tmp_path):
+    listed = [(P1, "Desk"), (P1, "Lamp"), (P1, None), (P2, "Sofa"), (P2, None)]
+    lines = [line(product_id=i, product_name=n) for i, n in [*listed, (None, "A"), (None, "B")]]
+    folder = write_tables(tmp_path, stg_orders=lines)
+    assert bag(selections.shared_product_ids(spark, folder)) == {(P1, 2): 1}
+
+
+def test_a_blank_flag_stays_blank_unless_its_order_has_one(spark, tmp_path):
+    sheet = [(None, "A"), ("Yes", "A"), ("No", "A"), (None, "B"), (None, None), ("Yes", None)]
+    completed = changes.returns_completed_by_order(spark, write_tables(tmp_path, stg_returns=sheet))
+    assert bag(completed) == Counter([("Yes", "A"), *sheet[1:]])

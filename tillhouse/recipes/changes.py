@@ -10,7 +10,6 @@ from tillhouse.functions.predicates import ascending
 from tillhouse.operators.numbering import with_sequence
 from tillhouse.operators.updates import add_column, alter_column, update_from, update_where
 from tillhouse.plans.dimensions import latest_corrections
-from tillhouse.plans.sales import return_flags
 from tillhouse.schema import FACT_ORDER_SALES, MONEY, NOT_RETURNED, REGION_ID, Field
 from tillhouse.sources.extracts import (
     read_changes,
@@ -52,7 +51,8 @@ def corrected_label_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 def returns_completed_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each blank flag of the returns sheet from the other rows of its order."""
     returns = read_returns(spark, data_dir)
-    return update_from(returns, return_flags(returns), ["order_id"], where=F.isnull("returned"))
+    flags = returns.groupBy("order_id").agg(F.max("returned").alias("returned"))
+    return update_from(returns, flags, ["order_id"], where=F.isnull("returned"))
 
 
 def returns_defaulting_to_no(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from tillhouse.sources.extracts import read_corrections, read_labels, read_lines
 
 _SHARED_IDS = """
 WITH named AS (SELECT DISTINCT product_id, product_name FROM {lines})
-SELECT product_id, count(*) AS name_count FROM named GROUP BY product_id HAVING name_count > 1
+SELECT product_id, count(product_name) AS name_count
+FROM named WHERE product_id IS NOT NULL GROUP BY product_id HAVING name_count > 1
 """
 
 

@@ -42,8 +42,8 @@ SELECT row_id, profit, coalesce(['loss', 'even', 'gain'][sign(profit) + 2], 'unk
 FROM stg_orders
 """
 SHARED_PRODUCT_IDS = """
-SELECT product_id, count(DISTINCT [product_name]) AS name_count
-FROM stg_orders GROUP BY product_id HAVING name_count > 1
+SELECT product_id, count(DISTINCT product_name) AS name_count
+FROM stg_orders WHERE product_id IS NOT NULL GROUP BY product_id HAVING name_count > 1
 """
 DISTINCT_ADDRESSES = """
 SELECT DISTINCT customer_id, country, city, state, postal_code, region FROM stg_orders
@@ -133,7 +133,7 @@ SELECT * FROM stg_customer_labels ANTI JOIN name_corrections USING (customer_id)
 RETURNS_COMPLETED_BY_ORDER = """
 SELECT coalesce(
            r.returned,
-           (SELECT max(coalesce(o.returned, 'No')) FROM stg_returns o WHERE o.order_id = r.order_id)
+           (SELECT max(o.returned) FROM stg_returns o WHERE o.order_id = r.order_id)
        ) AS returned,
        order_id
 FROM stg_returns r
