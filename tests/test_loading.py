@@ -2,12 +2,13 @@
 
 import csv
 from collections import Counter
+from datetime import timedelta
 from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.samples import csv_line
+from tests.samples import NOON, csv_line, write_tables
 from tests.support import assert_job_matches_sql, bag
 from tillhouse.schema import STG_PEOPLE
 from tillhouse.sources import jobs, sql
@@ -122,3 +123,27 @@ def test_exported_lines_load_back_and_feed_the_next_job(spark, retail_dir, tmp_p
 def test_a_folder_without_exports_is_an_error_and_no_empty_load(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         jobs.load_orders_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("name", ["_south.csv", ".south.csv", "a/b/_south.csv", "_south/a.csv"])
+def test_a_file_that_spark_would_skip_fails_the_load_by_name(spark, tmp_path, name):
+    for harmless in ("north.csv", "_SUCCESS", ".east.csv.crc", ".west.csv.tmp"):
+        write_file(tmp_path / "orders" / harmless, [csv_line()])
+    assert bag(jobs.load_orders_csv(spark, str(tmp_path)), "file_name") == {("north.csv",): 1}
+    write_file(tmp_path / "orders" / name, [csv_line()])
+    with pytest.raises(ValueError, match="[_.]south"):
+        jobs.load_orders_csv(spark, str(tmp_path))
+
+
+def test_the_file_that_came_first_is_the_original(spark, tmp_path):
+    files = [("a", 2, "xy"), ("b", 1, "xy"), ("c", 1, "xy"), ("d", 0, "yx"), ("e", 0, "x")]
+    archive = [
+        {
+            **{"file_name": name, "line_no": number, "sheet": "orders", "line_text": text},
+            "delivered_at": NOON + timedelta(day),
+        }
+        for name, day, lines in files
+        for number, text in enumerate(lines, 1)
+    ]
+    copies = jobs.redelivered_files(spark, write_tables(tmp_path, export_lines=archive))
+    assert bag(copies) == Counter([("a", "b", 2, "orders"), ("c", "b", 2, "orders")])

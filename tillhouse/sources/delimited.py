@@ -30,6 +30,9 @@ ORIGIN = ["file_name", "line_no"]
 REJECTION = ["line_text", "field_count", "reason", "column_name"]
 HEADER_LINE = 1
 
+# Hidden files that hold no export: markers, checksums, and files that are still being written.
+_NO_EXPORT = ("/_SUCCESS", "/.DS_Store", ".crc", ".tmp")
+
 # Possessive quantifiers keep Java's matcher from recursing once per character of a long field.
 _QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
 
@@ -81,9 +84,25 @@ def read_sheet(spark: SparkSession, folder: str, sheet: str) -> DataFrame:
     if sheet not in delivered:
         nothing = spark.createDataFrame([], EXPORT_LINES.schema).limit(0)
         return nothing.select(*ORIGIN, "line_text")
+    refuse_hidden_files(spark, f"{folder}/{sheet}")
     return number_lines(read_text(spark.read, f"{folder}/{sheet}"), f"{folder}/{sheet}")
 
 
+def refuse_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Raise ``ValueError`` if Spark would silently pass over something in ``folder``."""
+    hidden = Location(spark, folder).hidden_paths()
+    if skipped := [path for path in hidden if not path.endswith(_NO_EXPORT)]:
+        raise ValueError(f"names that start with _ or . cannot be loaded; rename {skipped}")
+
+
+def read_arrivals(spark: SparkSession, folder: str) -> DataFrame | None:
+    """When each ``file_name`` was ``delivered_at``, which only an archive of exports records."""
+    if not Location(spark, table_path(folder, EXPORT_LINES)).exists():
+        return None
+    files = read_table(spark, folder, EXPORT_LINES).groupBy("file_name")
+    return files.agg(F.min("delivered_at").alias("delivered_at"))
+
+
 def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Every line under ``folder``, with the file and the block of that file it came from."""
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
@@ -171,13 +190,20 @@ def load_sheets(
     store.commit({name: table for tables in written for name, table in tables.items()})
 
 
-def repeated_files(lines: DataFrame) -> DataFrame:
-    """The files with the very same lines as another, each as a ``copy_of`` the least name."""
+def repeated_files(lines: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
+    """The files with the very same lines as another, each as a ``copy_of`` the first to arrive.
+
+    In a tie, or without ``arrivals``, the least name is taken for the original.
+    """
     content = fingerprint(["line_no", "line_text"])
     checksums = [F.sum(half.cast("decimal(20,0)")).alias(name) for name, half in content.items()]
-    files = stage(lines.groupBy("file_name").agg(F.count("*").alias("line_count"), *checksums))
-    alike = ["line_count", *content]
-    originals = files.groupBy(*alike).agg(F.min("file_name").alias("copy_of"))
+    files = lines.groupBy("file_name").agg(F.count("*").alias("line_count"), *checksums)
+    order: list[Column | str] = ["file_name"]
+    if arrivals is not None:
+        files = lookup(files, arrivals, ["file_name"])
+        order = [F.isnull("delivered_at"), "delivered_at", *order]
+    files, alike = stage(files), ["line_count", *content]
+    originals = files.groupBy(*alike).agg(F.min(F.struct(*order))["file_name"].alias("copy_of"))
     copies = lookup(files, originals, alike).where(F.col("file_name") != F.col("copy_of"))
     return copies.select("file_name", "copy_of", "line_count")
 

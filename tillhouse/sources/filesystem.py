@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+import re
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -34,6 +36,14 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._handle))
 
+    def hidden_paths(self) -> list[str]:
+        """Everything under this folder, at any depth, whose name starts with ``_`` or ``.``."""
+        level, found = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path), []
+        while len(self._glob(f"{level}/*")):
+            found += (entry.getPath().toUri().getPath() for entry in self._glob(f"{level}/[_.]*"))
+            level += "/[^_.]*"
+        return sorted(found)
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         return self._fs.getContentSummary(self._handle).getLength()
@@ -59,11 +69,14 @@ class Location:
         if not self._fs.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(Location(self._spark, pattern)._handle) or []
+
 
 class TemporaryFolder(Location):
     """A new folder with a unique name under ``parent``, kept until the session ends at most.
 
-    It is the only kind of location that can be removed, so nothing older is ever at risk.
+    Only this and ``new_folder`` remove anything, so nothing older is ever at risk.
     """
 
     def __init__(self, spark: SparkSession, parent: str):
@@ -74,3 +87,14 @@ class TemporaryFolder(Location):
     def remove(self) -> None:
         self._fs.delete(self._handle, True)
         self._fs.cancelDeleteOnExit(self._handle)
+
+
+@contextmanager
+def new_folder(parent: Location, prefix: str) -> Iterator[str]:
+    """A unique path under ``parent`` to write to. If the block fails, what it wrote is removed."""
+    name = f"{prefix}-{uuid4().hex}"
+    try:
+        yield name
+    except Exception:
+        parent._fs.delete((parent / name)._handle, True)
+        raise

@@ -16,6 +16,7 @@ from tillhouse.sources.delimited import (
     SPREADSHEET,
     Dialect,
     load_sheets,
+    read_arrivals,
     read_sheet,
     repeated_files,
 )
@@ -61,10 +62,9 @@ def load_rejects(
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that came again under another name, whose lines would load twice."""
-    return union_all(
-        repeated_files(read_sheet(spark, data_dir, sheet)).withColumn("sheet", F.lit(sheet))
-        for sheet in SHEETS
-    )
+    arrivals = read_arrivals(spark, data_dir)
+    copies = {name: repeated_files(read_sheet(spark, data_dir, name), arrivals) for name in SHEETS}
+    return union_all(rows.withColumn("sheet", F.lit(name)) for name, rows in copies.items())
 
 
 def _load(

@@ -79,10 +79,12 @@ CSV_BULK_LOAD = stacked(
 )
 
 REDELIVERED_FILES = """
-SELECT file_name, min(file_name) OVER (PARTITION BY sheet, content) AS copy_of,
+SELECT file_name,
+       first(file_name) OVER (PARTITION BY sheet, content ORDER BY arrival, file_name) AS copy_of,
        len(content) AS line_count, sheet
 FROM (
-    SELECT sheet, file_name, list(line_no || ':' || line_text ORDER BY line_no) AS content
+    SELECT sheet, file_name, list(line_no || ':' || line_text ORDER BY line_no) AS content,
+           min(delivered_at) AS arrival
     FROM export_lines WHERE sheet IN ('orders', 'returns', 'people', 'labels') GROUP BY ALL
 )
 QUALIFY file_name <> copy_of

@@ -21,7 +21,13 @@ from tillhouse.schema import (
     Field,
     Table,
 )
-from tillhouse.sources.delimited import HEADER_LINE, number_lines, read_text, write_sheet
+from tillhouse.sources.delimited import (
+    HEADER_LINE,
+    number_lines,
+    read_text,
+    refuse_hidden_files,
+    write_sheet,
+)
 from tillhouse.sources.staging import staging_area
 from tillhouse.sources.store import StoredTable, TableStore
 from tillhouse.streaming.runtime import (
@@ -51,10 +57,13 @@ REGION_KEYS = "region_keys"
 def load_exports(folder: str, store: TableStore) -> DataStreamWriter:
     """Append each order file that lands in ``folder`` to the staging table and its quarantine.
 
-    ``loaded_files`` gets a row per file in the same commit. A file must appear whole.
+    ``loaded_files`` gets a row per file in the same commit. A file must appear whole, and one
+    whose name would hide it from Spark stops the stream until it is renamed.
     """
+    refuse_hidden_files(store.spark, folder)
 
     def append(text: DataFrame, _: int) -> Mapping[str, StoredTable]:
+        refuse_hidden_files(store.spark, folder)
         with staging_area(store.spark):
             lines = number_lines(text, folder)
             written = write_sheet(store, lines, STG_ORDERS)
