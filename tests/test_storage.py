@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import column
 from tillhouse.concurrency import run_together
-from tillhouse.sources.staging import shared_folder, stage, staging_area
+from tillhouse.sources.staging import shared_folder, stage, stage_result, staging_area
 from tillhouse.sources.store import TableStore
 
 
@@ -40,6 +40,7 @@ def test_a_failed_write_leaves_the_old_table_readable(spark, out_dir):
     with pytest.raises(PySparkException):
         store.replace("t", spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
     assert column(TableStore(spark, out_dir).read("t"), "id") == [0, 1, 2]
+    assert store.unused_folders() == []
 
 
 def test_a_stale_writer_cannot_undo_a_commit(spark, out_dir):
@@ -68,6 +69,13 @@ def test_staged_results_lie_in_the_shared_folder_until_their_area_ends(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_a_staged_result_outlives_the_steps_that_led_to_it(spark):
+    before = set(Path(shared_folder(spark)).glob("*/*"))
+    result = stage_result(spark, lambda: stage(stage(spark.range(9))).where("id < 2"))
+    assert column(result, "id") == [0, 1]
+    assert len(set(Path(shared_folder(spark)).glob("*/*")) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -60,6 +60,21 @@ def test_each_csv_file_is_loaded_once(spark, inbox, out_dir):
     assert column(store.read("stg_orders_quarantine"), "line_no") == [3, 3]
 
 
+def test_a_hidden_file_stops_the_stream_until_it_is_renamed(inbox):
+    inbox.deliver_csv("_south.csv", csv_line())
+    with pytest.raises(ValueError, match="_south.csv"):
+        inbox.catch_up(jobs.stream_load_exports)
+    (inbox.folder / "orders" / "_south.csv").rename(inbox.folder / "orders" / "south.csv")
+    assert column(inbox.catch_up(jobs.stream_load_exports), "file_name") == ["south.csv"]
+
+
+def test_any_reader_of_a_live_table_gets_only_its_current_rows(spark, inbox, out_dir):
+    for row_id in (1, 2):
+        inbox.deliver(STG_ORDERS, line(row_id=row_id))
+        inbox.catch_up(jobs.stream_daily_sales)
+    assert column(TableStore(spark, out_dir).read("daily_sales"), "sales") == [20]
+
+
 def test_a_file_with_an_old_timestamp_is_still_loaded(inbox):
     inbox.deliver_csv("new.csv", csv_line())
     inbox.catch_up(jobs.stream_load_exports)

@@ -2,7 +2,8 @@
 
 Data goes to folders that are never changed afterwards. A numbered manifest says which folders
 make up which table, and creating the next manifest is the single step that publishes. So
-readers never see half of a change, and a job that fails leaves the old tables readable.
+readers never see half of a change, and a job that fails leaves the old tables readable. A
+write that fails removes its own folder.
 
 A folder takes one writer at a time. Replaced data stays on disk, for readers that are still
 using it; ``TableStore.unused_folders`` lists it for whoever does the housekeeping.
@@ -16,20 +17,27 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.concurrency import run_together
+from tillhouse.functions.predicates import descending
+from tillhouse.operators.dedupe import keep_first
+from tillhouse.operators.joins import union_all
 from tillhouse.schema import Field
-from tillhouse.sources.filesystem import Location
+from tillhouse.sources.filesystem import Location, new_folder
 from tillhouse.sources.staging import scratch_folder
 
 PUBLISHED_LOG = "_published"
 PROGRESS_LOG = "_progress"
 _DATA = "data"
 _PART = "stored_as"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# The note that gives the key and version columns of each table whose files hold superseded rows.
+UPSERTED = "upserted"
 
 
 @dataclass(frozen=True)
@@ -90,16 +98,28 @@ class TableStore:
         """A table, and if asked its partition columns. Those are null where it has none."""
         if name not in self.tables:
             raise LookupError(f"{self.root.path} has no table {name}")
-        return self.load(self.tables[name], partitions)
+        rows = self.load(self.tables[name], partitions)
+        if upserted := self.notes.get(UPSERTED, {}).get(name):
+            return keep_first(rows, upserted["key"], descending(upserted["version"]))
+        return rows
 
     def load(self, table: StoredTable, partitions: Sequence[Field] = ()) -> DataFrame:
         """Read written data, whether or not it has been committed."""
-        folders = [f"{self.root.path}/{folder}" for folder in table.parts.values()]
-        schema = StructType([*table.schema, *(StructField(f.name, f.type) for f in partitions)])
-        if not folders:
-            return self.spark.createDataFrame([], schema.toNullable()).limit(0)
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        return rows.drop(*(name for name in rows.columns if name not in schema.names))
+
+        def scan(parts: Sequence[str], named: str = "") -> DataFrame:
+            folders = [f"{self.root.path}/{table.parts[part]}" for part in parts]
+            if folders:
+                rows = self.spark.read.schema(table.schema).parquet(*folders)
+            else:
+                rows = self.spark.createDataFrame([], table.schema.toNullable()).limit(0)
+            rows = rows.drop(*(name for name in rows.columns if name not in table.schema.names))
+            return rows.withColumns(
+                {f.name: F.lit(partition_value(named, f.name)).cast(f.type) for f in partitions}
+            )
+
+        if partitions and table.parts:
+            return union_all(scan([part], part) for part in table.parts)
+        return scan(list(table.parts))
 
     def size(self, name: str) -> int:
         """The bytes that a table takes on disk."""
@@ -107,8 +127,8 @@ class TableStore:
 
     def write(self, name: str, rows: DataFrame) -> StoredTable:
         """Write ``rows`` as one part. Readers see nothing until it is committed."""
-        folder = self._new_folder(name)
-        rows.write.parquet(f"{self.root.path}/{folder}")
+        with new_folder(self.root, f"{_DATA}/{name}") as folder:
+            rows.write.parquet(f"{self.root.path}/{folder}")
         return StoredTable(rows.schema, {folder: folder})
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
@@ -120,9 +140,10 @@ class TableStore:
         self, name: str, rows: DataFrame, part: Column, partition_by: Sequence[str] = ()
     ) -> StoredTable:
         """Write one part per value of ``part``, which must be non-empty text with few values."""
-        folder = self._new_folder(name)
-        target = self.root / folder
-        rows.withColumn(_PART, part).write.partitionBy(_PART, *partition_by).parquet(target.path)
+        writer = rows.withColumn(_PART, part).write.partitionBy(_PART, *partition_by)
+        with new_folder(self.root, f"{_DATA}/{name}") as folder:
+            target = self.root / folder
+            writer.parquet(target.path)
         found = [entry for entry in target.names() if entry.startswith(f"{_PART}=")]
         parts = {unquote(entry.partition("=")[2]): f"{folder}/{entry}" for entry in found}
         return StoredTable(rows.schema, parts)
@@ -137,11 +158,12 @@ class TableStore:
         """Deal ``rows`` out to several tables in one pass.
 
         ``destination`` names each row's table, and ``columns`` lists the columns of each table.
+        With ``partition_by``, each partition is a part of its own and can be replaced by itself.
         """
         written = self.write_parts(next(iter(columns)), rows, destination, partition_by).parts
         if unknown := written.keys() - columns.keys():
             raise ValueError(f"rows were sent to undeclared tables: {sorted(unknown)}")
-        parts = {name: {folder: folder} for name, folder in written.items()}
+        parts = {name: self._partitions(folder, partition_by) for name, folder in written.items()}
         return {
             name: StoredTable(rows.schema, parts.get(name, {})).narrowed(names)
             for name, names in columns.items()
@@ -203,9 +225,19 @@ class TableStore:
     def _manifest(self, version: int) -> Location:
         return self._log / f"{version:010d}.json"
 
-    @staticmethod
-    def _new_folder(name: str) -> str:
-        return f"{_DATA}/{name}-{uuid4().hex}"
+    def _partitions(self, folder: str, columns: Sequence[str]) -> dict[str, str]:
+        """The innermost folders of a partitioned write, named like ``order_year=2023``."""
+        paths = [folder]
+        for column in columns:
+            inside = ((path, entry) for path in paths for entry in (self.root / path).names())
+            paths = [f"{path}/{entry}" for path, entry in inside if entry.startswith(f"{column}=")]
+        return {path.removeprefix(f"{folder}/"): path for path in paths}
+
+
+def partition_value(part: str, column: str) -> str | None:
+    """What a part's name says that its rows have in a partition column, if it says anything."""
+    value = dict(step.partition("=")[::2] for step in part.split("/")).get(column, _NULL_PARTITION)
+    return None if value == _NULL_PARTITION else unquote(value)
 
 
 def quarantine_of(table_name: str) -> str:

@@ -19,7 +19,7 @@ from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.schema import Table
 from tillhouse.sources.extracts import table_path
 from tillhouse.sources.filesystem import Location
-from tillhouse.sources.store import StoredTable, TableStore
+from tillhouse.sources.store import UPSERTED, StoredTable, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -169,7 +169,7 @@ class KeyedTable:
     version: tuple[str, ...] = ("batch",)
 
     def read(self, store: TableStore) -> DataFrame:
-        return self._current(store.read(self.name)).drop("batch")
+        return store.read(self.name).drop("batch")
 
     def writer(self, rows: DataFrame, store: TableStore) -> DataStreamWriter:
         """A writer that upserts the stream ``rows``."""
@@ -181,7 +181,11 @@ class KeyedTable:
             changed = store.write(self.name, numbered(batch, number))
             return appended(store, {self.name: changed}, self._current)
 
-        declare(store, {self.name: numbered(rows, 0).schema})
+        upserted = store.notes.get(UPSERTED, {})
+        if self.name not in upserted:
+            table = store.tables.get(self.name, StoredTable(numbered(rows, 0).schema, {}))
+            columns = {"key": self.key, "version": self.version}
+            store.commit({self.name: table}, **{UPSERTED: {**upserted, self.name: columns}})
         return into_store(rows, store, self.name, upsert)
 
     def _current(self, rows: DataFrame) -> DataFrame:
