@@ -4,8 +4,9 @@ from datetime import date
 import pytest
 
 from tests.samples import change, line, write_shop
-from tests.support import assert_job_matches_sql, bag
+from tests.support import assert_job_matches_sql, bag, column, executed_plan
 from tillhouse.maintenance import jobs, sql, totals
+from tillhouse.maintenance.ranges import RANGE_BITS
 from tillhouse.schema import STG_ORDERS
 from tillhouse.sources.extracts import read_lines
 from tillhouse.sources.store import TableStore
@@ -78,3 +79,74 @@ def test_only_touched_months_are_rewritten_and_empty_ones_go(spark, tmp_path, ou
     after = TableStore(spark, out_dir).tables[totals.MONTHLY_TOTALS].parts
     assert after.keys() == {"2023-01-01", "2023-03-01", "undated"}
     assert dict(before.items() & after.items()).keys() == {"2023-01-01"}
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0, 1)])
+@pytest.mark.parametrize(
+    "job, columns, expected",
+    [
+        (jobs.merge_order_changes, ["row_id", "sales"], [(1, 300), (3, 30), (4, 40)]),
+        (jobs.upsert_customers, ["customer_id", "customer_name"], [("AL-1", "Ann Ott")]),
+        (
+            jobs.refresh_monthly_totals,
+            ["order_month", "line_count", "sales"],
+            [(date(2023, 3, 1), 2, 70), (date(2023, 6, 1), 1, 300)],
+        ),
+    ],
+)
+def test_batches_in_any_order_give_the_same_table(
+    spark, tmp_path, out_dir, job, columns, expected, order
+):
+    # Line 1 moves month twice, and line 2 is updated before it is deleted.
+    june = date(2023, 6, 30)
+    batches = [
+        [
+            change(1, "update", 1, order_date=date(2023, 5, 9), sales="100"),
+            change(2, "delete", 8, row_id=2),
+        ],
+        [
+            change(3, "update", 9, order_date=june, sales="300", customer_name="Ann Ott"),
+            change(4, "update", 2, row_id=3, sales="30"),
+        ],
+        [change(5, "update", 3, row_id=2, sales="55"), change(6, "insert", row_id=4, sales="40")],
+    ]
+    lines = [line(row_id=row_id) for row_id in (1, 2, 3)]
+    for number in order:
+        result = job(spark, write_shop(tmp_path, lines, order_changes=batches[number]), out_dir)
+    assert bag(result, *columns) == Counter(expected)
+
+
+def test_a_merge_rewrites_only_the_id_ranges_with_news(spark, tmp_path, out_dir):
+    def parts_after(*changes):
+        lines = [line(row_id=row_id) for row_id in (None, 1, 1 << RANGE_BITS, 2 << RANGE_BITS)]
+        shop = write_shop(tmp_path, lines, order_changes=[*changes])
+        jobs.merge_order_changes(spark, shop, out_dir)
+        return TableStore(spark, out_dir).tables[jobs.ORDER_LINES].parts
+
+    changes = [change(1, "update", sales="5"), change(2, "delete", row_id=2 << RANGE_BITS)]
+    before, after = parts_after(), parts_after(*changes)
+    assert after.keys() == {"ids-none", "ids-0", "ids-1"}
+    assert dict(before.items() & after.items()).keys() == {"ids-none", "ids-1"}
+    assert parts_after(*changes) == after
+
+
+def test_merged_lines_take_the_schema_that_the_table_has_by_now(spark, tmp_path, out_dir):
+    def merge(*changes):
+        shop = write_shop(tmp_path, [], order_changes=[*changes])
+        return jobs.merge_order_changes(spark, shop, out_dir)
+
+    jobs.backfill_region_column(spark, write_shop(tmp_path, [line(order_id=None)]), out_dir)
+    assert column(merge(change(1, "insert", row_id=2)), "region_id") == [101, 101]
+    jobs.alter_column_types(spark, str(tmp_path), out_dir)
+    loses_its_order = change(3, "update", row_id=2, order_id=None)
+    merged = merge(change(2, "update", discount="0.2"), loses_its_order)
+    shown = ("row_id", "postal_code", "discount_rate_pct", "region_id")
+    assert bag(merged, *shown) == {(1, "05401", 20, 101): 1}
+    assert column(TableStore(spark, out_dir).read("order_lines_quarantine"), "row_id") == [2]
+
+
+def test_the_months_to_recount_reach_the_parquet_scan(spark, configure, retail_dir):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    lines = read_lines(spark, retail_dir)
+    plan = executed_plan(lines.where(totals.in_months("order_date", ["2024-02-01", "undated"])))
+    assert "LessThanOrEqual(order_date,2024-02-29)),IsNull(order_date))" in plan

@@ -25,6 +25,13 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return keep_first(changes, ["row_id"], descending(CHANGE_ORDER))
 
 
+def newer_changes(latest: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The changes that were made after the one that ``seen`` has under their ``key``, if any."""
+    version = F.struct(*CHANGE_ORDER)
+    compared = lookup(latest, seen.select(key, version.alias("seen")), [key], match_nulls=True)
+    return compared.where(F.isnull("seen") | (version > F.col("seen"))).drop("seen")
+
+
 def added_lines(changes: DataFrame) -> DataFrame:
     """The order lines that inserts and updates bring."""
     return changes.where(~is_delete()).select(*STG_ORDERS.columns)
@@ -35,6 +42,10 @@ def replaced_lines(lines: DataFrame, latest: DataFrame) -> DataFrame:
     return lookup(lines, latest.select("row_id"), ["row_id"], "semi")
 
 
+def untouched_lines(lines: DataFrame, latest: DataFrame) -> DataFrame:
+    return lookup(lines, latest.select("row_id"), ["row_id"], "anti")
+
+
 def touched_lines(lines: DataFrame, latest: DataFrame) -> DataFrame:
     """Both the old and the new version of every changed line."""
     return replaced_lines(lines, latest).unionByName(added_lines(latest))
@@ -42,8 +53,7 @@ def touched_lines(lines: DataFrame, latest: DataFrame) -> DataFrame:
 
 def apply_changes(lines: DataFrame, latest: DataFrame) -> DataFrame:
     """Remove all lines with a changed ``row_id``, then add the inserted and updated ones."""
-    untouched = lookup(lines, latest.select("row_id"), ["row_id"], "anti")
-    return untouched.unionByName(added_lines(latest))
+    return untouched_lines(lines, latest).unionByName(added_lines(latest))
 
 
 def describe_changes(lines: DataFrame, latest: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from tillhouse.functions.predicates import ascending, descending, present
 from tillhouse.maintenance.changes import CHANGE_ORDER, added_lines, is_delete
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.updates import insert_into
+from tillhouse.operators.updates import add_column, insert_into
 from tillhouse.plans.dimensions import customer_addresses
-from tillhouse.schema import DIM_CUSTOMER_DETAILS
+from tillhouse.schema import DIM_CUSTOMER_DETAILS, ORDER_CHANGES
 from tillhouse.sources.store import TableStore
 
 STATE = ["customer_name", "segment"]
@@ -20,20 +20,24 @@ STATE = ["customer_name", "segment"]
 def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Each customer with the name and segment of their latest change, and the ``action`` taken.
 
+    A row remembers when its change was made, so an older one in a later batch overwrites nothing.
     Deleting an order line never removes its customer.
     """
+    for name in CHANGE_ORDER:
+        stored = add_column(stored, ORDER_CHANGES.field(name))
     usable = changes.where(~is_delete() & present("customer_id"))
     latest = keep_first(usable, ["customer_id"], descending(CHANGE_ORDER))
-    merged = stored.select("customer_id", F.struct(*STATE).alias("old")).join(
-        latest.select("customer_id", F.struct(*STATE).alias("new")), "customer_id", "full"
+    row = F.struct(F.struct(*CHANGE_ORDER).alias("version"), F.struct(*STATE).alias("state"))
+    merged = stored.select("customer_id", row.alias("old")).join(
+        latest.select("customer_id", row.alias("new")), "customer_id", "full"
     )
     action = (
         F.when(F.isnull("old"), "inserted")
-        .when(F.col("new") != F.col("old"), "updated")
+        .when(F.col("later.state") != F.col("old.state"), "updated")
         .otherwise("unchanged")
     )
-    current = merged.withColumn("state", F.coalesce("new", "old"))
-    return current.select("customer_id", "state.*", action.alias("action"))
+    current = merged.withColumn("later", F.greatest("old", "new"))
+    return current.select("customer_id", "later.state.*", action.alias("action"), "later.version.*")
 
 
 def versions(lines: DataFrame) -> DataFrame:

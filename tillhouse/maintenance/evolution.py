@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import to_percent
 from tillhouse.functions.text import postal_code_text
+from tillhouse.maintenance.ranges import write_ranges
 from tillhouse.operators.constraints import NULL_KEY
 from tillhouse.operators.updates import add_column, alter_column, update_from
 from tillhouse.plans.dimensions import first_region_ids
@@ -16,8 +17,8 @@ from tillhouse.sources.store import TableStore, quarantine_of
 
 def backfill_region_id(store: TableStore, name: str, dim_people: DataFrame) -> DataFrame:
     """Add ``region_id`` to a stored table and fill it by region, keeping every row once."""
-    widened = add_column(store.read(name), REGION_ID)
-    return store.replace(name, update_from(widened, first_region_ids(dim_people), ["region"]))
+    store.commit({name: write_ranges(store, name, with_region_id(store.read(name), dim_people))})
+    return store.read(name)
 
 
 def retype_lines(store: TableStore, name: str) -> DataFrame:
@@ -25,19 +26,28 @@ def retype_lines(store: TableStore, name: str) -> DataFrame:
 
     Lines without an order id go to the table's quarantine, under the old schema.
     """
-    old = store.read(name)
-    if "discount_rate_pct" in old.columns:
-        return old
+    if not is_retyped(store.read(name)):
+        (converted, refused), quarantine = retyped(store.read(name)), quarantine_of(name)
+        written = write_ranges(store, name, converted)
+        store.commit({name: written, quarantine: store.write(quarantine, refused)})
+    return store.read(name)
+
+
+def with_region_id(lines: DataFrame, dim_people: DataFrame) -> DataFrame:
+    return update_from(add_column(lines, REGION_ID), first_region_ids(dim_people), ["region"])
+
+
+def is_retyped(lines: DataFrame) -> bool:
+    return "discount_rate_pct" in lines.columns
+
+
+def retyped(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that fit the new schema, converted, and the others with their ``reason``."""
     converted = (
-        old.where(F.isnotnull("order_id"))
+        lines.where(F.isnotnull("order_id"))
         .withColumn("postal_code", postal_code_text(F.col("postal_code")))
         .withColumn("discount", to_percent("discount"))
         .withColumnRenamed("discount", "discount_rate_pct")
     )
-    refused = old.where(F.isnull("order_id")).withColumn("reason", F.lit(f"{NULL_KEY}:order_id"))
-    tables = {
-        name: alter_column(converted, Field("order_id", required=True)),
-        quarantine_of(name): refused,
-    }
-    store.commit(store.write_all(tables))
-    return store.read(name)
+    refused = lines.where(F.isnull("order_id")).withColumn("reason", F.lit(f"{NULL_KEY}:order_id"))
+    return alter_column(converted, Field("order_id", required=True)), refused

@@ -1,6 +1,7 @@
 """Entry points that change stored tables.
 
 Each works on its table in ``out_dir``, and first creates it from the extract if it isn't there.
+Batches of changes may reach the same folder in any order, and more than once.
 """
 
 from __future__ import annotations
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.maintenance import customers, evolution, totals
-from tillhouse.maintenance.changes import apply_changes, describe_changes, latest_changes
+from tillhouse.maintenance.changes import CHANGE_ORDER, describe_changes, latest_changes
+from tillhouse.maintenance.merging import merge_changes
+from tillhouse.maintenance.ranges import write_ranges
 from tillhouse.operators.updates import insert_into, next_key
 from tillhouse.plans.dimensions import build_people, current_customers, customer_addresses
 from tillhouse.schema import DIM_CUSTOMER_DETAILS
@@ -27,10 +30,12 @@ def merge_order_changes(
 ) -> DataFrame:
     """Merge inserted, updated and deleted lines into the stored order table."""
     store = TableStore(spark, out_dir)
-    stored = store.create_if_missing(ORDER_LINES, read_lines(spark, data_dir).distinct())
-    with staging_area(spark):
-        latest = stage(latest_changes(read_changes(spark, data_dir)))
-        return store.replace(ORDER_LINES, apply_changes(stored, latest))
+    if ORDER_LINES not in store:
+        lines = read_lines(spark, data_dir).distinct()
+        store.commit({ORDER_LINES: write_ranges(store, ORDER_LINES, lines)})
+    changes = read_changes(spark, data_dir)
+    merge_changes(store, ORDER_LINES, changes, lambda: build_people(read_people(spark, data_dir)))
+    return store.read(ORDER_LINES)
 
 
 def diff_extract_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,8 @@ def upsert_customers(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Keep one current row per customer, with what the last upsert did to it."""
     store = TableStore(spark, out_dir)
     stored = store.create_if_missing(CUSTOMERS, current_customers(read_lines(spark, data_dir)))
-    return store.replace(CUSTOMERS, customers.upsert(stored, read_changes(spark, data_dir)))
+    upserted = customers.upsert(stored, read_changes(spark, data_dir))
+    return store.replace(CUSTOMERS, upserted).drop(*CHANGE_ORDER)
 
 
 def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,8 +99,6 @@ def refresh_monthly_totals(
     store, lines = TableStore(spark, out_dir), read_lines(spark, data_dir)
     if totals.MONTHLY_TOTALS not in store:
         totals.store_monthly_totals(store, lines)
-    with staging_area(spark):
-        latest = stage(latest_changes(read_changes(spark, data_dir)))
-        touched = totals.refresh_touched_months(store, lines, latest)
+    touched = totals.refresh_touched_months(store, lines, read_changes(spark, data_dir))
     rewritten = totals.month_name("order_month").isin(touched)
     return store.read(totals.MONTHLY_TOTALS).withColumn("rewritten", rewritten)

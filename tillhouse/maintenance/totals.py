@@ -2,38 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sums
-from tillhouse.maintenance.changes import apply_changes, touched_lines
+from tillhouse.maintenance.changes import added_lines, apply_changes, latest_changes, touched_lines
+from tillhouse.maintenance.ranges import log_changes
 from tillhouse.operators.dedupe import of_distinct_rows
+from tillhouse.sources.staging import staging_area
 from tillhouse.sources.store import StoredTable, TableStore
 
 MONTHLY_TOTALS = "monthly_totals"
+COUNTED_CHANGES = "monthly_totals_changes"
+
+_UNDATED = "undated"
 
 
 def month_name(day: Column | str) -> Column:
     """The name under which a day's month is stored."""
-    return F.coalesce(F.trunc(day, "month").cast("string"), F.lit("undated"))
+    return F.coalesce(F.trunc(day, "month").cast("string"), F.lit(_UNDATED))
 
 
 def store_monthly_totals(store: TableStore, lines: DataFrame) -> None:
     store.commit({MONTHLY_TOTALS: _write_totals(store, lines)})
 
 
-def refresh_touched_months(store: TableStore, lines: DataFrame, latest: DataFrame) -> list[str]:
+def refresh_touched_months(store: TableStore, lines: DataFrame, changes: DataFrame) -> list[str]:
     """Recount the months that changes take lines from or add lines to, and return their names.
 
+    The recount includes the changes of all earlier batches, which are stored with the totals.
     Other months keep their files. A month that is left without lines disappears.
     """
-    month = month_name("order_date")
-    touched = [row[0] for row in touched_lines(lines, latest).select(month).distinct().collect()]
-    recounted = _write_totals(store, apply_changes(lines, latest).where(month.isin(touched)))
-    store.commit({MONTHLY_TOTALS: store.tables[MONTHLY_TOTALS].without(touched).plus(recounted)})
+    counted = lines
+    if COUNTED_CHANGES in store:
+        counted = lines.unionByName(added_lines(store.read(COUNTED_CHANGES)))
+    months = touched_lines(counted, latest_changes(changes)).select(month_name("order_date"))
+    touched = sorted(row[0] for row in months.distinct().collect())
+
+    with staging_area(store.spark):
+        _, logged = log_changes(store, COUNTED_CHANGES, changes)
+    current = apply_changes(lines, store.load(logged)).where(in_months("order_date", touched))
+    totals = store.tables[MONTHLY_TOTALS].without(touched).plus(_write_totals(store, current))
+    store.commit({MONTHLY_TOTALS: totals, COUNTED_CHANGES: logged})
     return touched
 
 
+def in_months(column: str, names: Sequence[str]) -> Column:
+    """Whether a date is in one of these months, as ranges that Parquet can skip data by."""
+    if not names:
+        return F.lit(False)
+    if half := len(names) // 2:
+        return in_months(column, names[:half]) | in_months(column, names[half:])
+    if names[0] == _UNDATED:
+        return F.isnull(column)
+    first_day = F.lit(names[0]).cast("date")
+    return F.col(column).between(first_day, F.last_day(first_day))
+
+
 def _write_totals(store: TableStore, lines: DataFrame) -> StoredTable:
     totals = (
         of_distinct_rows(lines, "order_date", "region", "sales", "profit")
