@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.samples import P1, P2, change, csv_line, frame, line, write_shop
+from tests.samples import NOON, P1, P2, change, csv_line, frame, line, write_shop
 from tests.support import (
     assert_counts_from,
     assert_job_matches_sql,
@@ -15,6 +15,7 @@ from tests.support import (
     bag,
     column,
 )
+from tillhouse.access.jobs import apply_product_edits
 from tillhouse.maintenance.changes import apply_changes, latest_changes
 from tillhouse.migration import backup, jobs, sql
 from tillhouse.migration.refresh import Refresh
@@ -251,6 +252,86 @@ def test_a_refresh_notices_that_an_extract_was_replaced(spark, tmp_path, out_dir
     assert sold == Counter([(4_000_001, 10, "Yes"), (4_000_002, 5, "Yes")])
 
 
+def test_a_refresh_keeps_the_files_of_years_that_it_does_not_reach(spark, tmp_path):
+    lines = [line(row_id=year, order_date=date(year, 1, 1)) for year in (2021, 2022, 2023)]
+    extracts = read_extracts(spark, write_shop(tmp_path, lines))
+    store = Migration(extracts, TableStore(spark)).run()
+    before = store.tables
+    assert Refresh(extracts, store, changes=frame(spark, ORDER_CHANGES, [])).run().tables == before
+
+    moved = change(1, "update", row_id=2023, order_date=date(2022, 6, 1))
+    after = Refresh(extracts, store, changes=frame(spark, ORDER_CHANGES, [moved])).run().tables
+    for name in ("dim_orders", "fact_order_sales"):
+        old, new = before[name].parts, after[name].parts
+        assert new.keys() == {"order_year=2021", "order_year=2022"}
+        assert dict(old.items() & new.items()).keys() == {"order_year=2021"}
+    assert [day.year for day in column(star(store), "order_date")] == [2021, 2022, 2022]
+
+
+def test_a_strict_warehouse_can_be_refreshed(spark, tmp_path, out_dir):
+    lines = [line(), line(row_id=2, order_date=date(2021, 1, 1))]
+    shop = write_shop(tmp_path, lines, order_changes=[change(1, "update", sales="7")])
+    jobs.migrate_strict(spark, shop, out_dir)
+    jobs.refresh_warehouse(spark, shop, out_dir)
+    assert column(star(TableStore(spark, out_dir)), "sales") == [7, 10]
+
+
+@pytest.mark.parametrize("kind", ["cleaned", "lossless"])
+def test_the_standard_rules_do_not_undo_another_migration(spark, tmp_path, out_dir, kind):
+    shop = write_shop(tmp_path, [line()])
+    getattr(jobs, f"migrate_{kind}")(spark, shop, out_dir)
+    files = set(Path(out_dir).rglob("*"))
+    for job in (jobs.refresh_warehouse, jobs.rebuild_fact_table):
+        with pytest.raises(ValueError, match=f"a {kind} warehouse"):
+            job(spark, shop, out_dir)
+    assert set(Path(out_dir).rglob("*")) == files
+
+
+def test_a_rename_outlasts_a_rebuild_a_renumbering_and_an_older_edit(spark, tmp_path, out_dir):
+    def shop(*edits):
+        takes_the_id = change(1, "insert", row_id=2, product_name="Chair")
+        rights = {"access_grants": [("kim", "*", "update")], "product_edits": [*edits]}
+        return write_shop(tmp_path, [line()], order_changes=[takes_the_id], **rights)
+
+    def sold():
+        return dict(bag(star(TableStore(spark, out_dir)), "product_name", "product_id").keys())
+
+    folder, renumbered = shop((2, NOON, "kim", P1, "Oak Desk")), "AAA-BB-11000001"
+    for job in (jobs.migrate_warehouse, apply_product_edits, jobs.rebuild_fact_table):
+        job(spark, folder, out_dir)
+    assert sold() == {"Oak Desk": P1}
+    for job in (jobs.refresh_warehouse, jobs.rebuild_fact_table):
+        job(spark, folder, out_dir)
+    apply_product_edits(spark, shop((1, NOON, "kim", renumbered, "Old Desk")), out_dir)
+    assert sold() == {"Oak Desk": renumbered, "Chair": P1}
+
+
+def test_cleaning_saves_the_rows_that_the_summary_shows_in_quarantine(spark, tmp_path, out_dir):
+    lines = [line(), line(row_id=2, sales="2"), line(row_id=3, sales="5", segment="TRADE")]
+    shop = write_shop(tmp_path, lines)
+    assert bag(jobs.quarantine_summary(spark, shop)) == Counter(
+        [
+            ("dim_customers", "repeated_key", "customer_id", 2),
+            ("dim_customer_details", "orphan", "customer_id", 1),
+            ("dim_orders", "orphan", "customer_id", 1),
+            ("dim_orders", "orphan", "customer_details_id", 1),
+            ("fact_order_sales", "orphan", "order_id", 3),
+        ]
+    )
+    assert column(jobs.migrate_cleaned(spark, shop, out_dir), "quarantined_rows") == [0] * 6
+    sold = bag(star(TableStore(spark, out_dir)), "segment", "sales")
+    assert sold == Counter(("Trade", sales) for sales in (2, 5, 10))
+
+
+def test_dropped_data_is_listed_with_its_size(spark, out_dir):
+    store = TableStore(spark, out_dir)
+    for name in ("kept", "dropped"):
+        store.replace(name, spark.range(3))
+    store.drop("dropped")
+    [(folder, size)] = jobs.list_unused_folders(spark, out_dir).collect()
+    assert Path(folder).name.startswith("dropped-") and size > 0
+
+
 def test_a_backup_restores_exactly(spark, data_dir):
     report = {row.table_name: row[1:6] for row in jobs.verify_backup(spark, data_dir).collect()}
     for table, source in zip(EXTRACT_TABLES, read_extracts(spark, data_dir)):

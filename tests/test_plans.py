@@ -80,3 +80,13 @@ def test_conformed_lines_are_offered_as_a_view(spark, tmp_path):
     jobs.conformed_lines(spark, write_shop(tmp_path, [line(row_id=1), line(row_id=2)]))
     seen = spark.sql("SELECT region_id, customer_details_id FROM conformed_lines")
     assert bag(seen) == {(101, 2000): 1}
+
+
+@pytest.mark.parametrize("other_flags", [0, 100])
+def test_an_order_takes_the_greatest_flag_of_its_lines(spark, tmp_path, other_flags):
+    modes = {"A": "Ground", "B": "Ground", "C": "Courier", "D": "Express", "E": "Air", "F": None}
+    sheet = [("YES", "A"), ("Yes", "B"), ("Maybe", "C"), (None, "D"), ("Maybe", "D"), ("Yes", "F")]
+    sheet += [(f"Z{n}", "unknown") for n in range(other_flags)]
+    lines = [line(order_id=order_id, ship_mode=mode) for order_id, mode in modes.items()]
+    flags = jobs.orders_return_flag(spark, write_shop(tmp_path, lines, stg_returns=sheet))
+    assert bag(flags, "is_returned") == {("Yes",): 1, ("Maybe",): 1, ("No",): 3}

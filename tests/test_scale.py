@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 
 from tests.samples import change, line, write_shop
 from tests.support import assert_counts_from, column, executed_plan
+from tillhouse.migration.audits import foreign_key_report
 from tillhouse.migration.jobs import refresh_warehouse
 from tillhouse.migration.standard import ensure_published
 from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.operators.numbering import with_sequence
 from tillhouse.plans.dimensions import build_products
+from tillhouse.plans.sales import build_orders
 from tillhouse.plans.star import star
+from tillhouse.plans.warehouse import build_warehouse, resolve_with_returns
 from tillhouse.quality.free_ids import assign_free_ids
 from tillhouse.quality.identity import duplicate_customers
 from tillhouse.reports.baskets import bought_together
 from tillhouse.reports.cube import selector_totals
 from tillhouse.reports.jobs import sales_slice
-from tillhouse.sources.extracts import read_lines
+from tillhouse.sources.extracts import read_extracts, read_lines
 from tillhouse.streaming.runtime import thin_repeats
 
 
@@ -82,6 +85,17 @@ def test_products_come_from_one_pass_over_four_columns(spark, retail_dir):
     assert len(scanned.split(",")) == 4
 
 
+def test_order_lines_are_not_sorted_to_find_their_greatest_flag(spark, retail_dir):
+    resolved, returns = resolve_with_returns(spark, retail_dir)
+    plan = executed_plan(build_orders(resolved.lines, returns))
+    assert set(re.findall(r"(\w+)Aggregate\(keys?=\[[^]]*order_date", plan)) == {"Hash"}
+
+
+def test_all_foreign_keys_are_checked_in_one_scan_of_each_table(spark, awkward_dir):
+    plan = executed_plan(foreign_key_report(build_warehouse(read_extracts(spark, awkward_dir))))
+    assert plan.count("FileScan") == 6 and "Join" not in plan
+
+
 def test_the_star_joins_only_the_dimensions_it_needs(spark, awkward_dir):
     files = star(ensure_published(spark, awkward_dir), ["segment", "sales"]).inputFiles()
     tables = {re.search(r"stored_as=(\w+)", name)[1] for name in files}
@@ -96,7 +110,7 @@ def test_a_selection_by_date_opens_no_file_of_another_year(spark, tmp_path, out_
     broken = list(Path(out_dir).rglob("order_year=2022/*.parquet"))
     for file in broken:
         file.write_bytes(b"broken")
-    assert len(broken) == 4
+    assert len(broken) == 2
     assert column(sales_slice(spark, shop, out_dir), "line_count") == [2]
 
 

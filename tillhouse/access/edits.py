@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.access.permissions import EVERY_TABLE
+from tillhouse.functions.predicates import descending
+from tillhouse.maintenance.renames import with_renames
+from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import enrich, lookup
 from tillhouse.schema import DIM_PRODUCTS, STG_ORDERS
 
@@ -35,17 +38,25 @@ def judge_edits(edits: DataFrame, editors: DataFrame, products: DataFrame) -> Da
     return enrich(edits.distinct(), checks).select(*edits.columns, reason.alias("reason"))
 
 
-def rename_products(products: DataFrame, judged: DataFrame) -> DataFrame:
+def latest_renames(products: DataFrame, valid: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The latest edit of each product, by its ``old_name``, among these and the earlier ones."""
+    names = products.select("product_id", F.col("product_name").alias("old_name"))
+    latest_first = descending(["edited_at", "edit_id", "product_name"])
+    latest = keep_first(valid, ["product_id"], latest_first)
+    renames = lookup(names, latest, ["product_id"], "inner")
+    renames = renames.select("old_name", "product_name", "edited_at", "edit_id")
+    if earlier is not None:
+        renames = renames.unionByName(earlier)
+    return keep_first(renames, ["old_name"], latest_first)
+
+
+def rename_products(products: DataFrame, renames: DataFrame, refused: DataFrame) -> DataFrame:
     """Each product under the name of its latest valid edit, with what led to that name."""
-    proposal = F.when(F.isnull("reason"), F.struct("edited_at", "edit_id", "product_name"))
-    outcomes = judged.groupBy("product_id").agg(
-        F.max(proposal).alias("latest"),
-        F.count_if(F.col("reason") == NOT_PERMITTED).alias("denied_edits"),
-    )
-    return lookup(products, outcomes, ["product_id"]).select(
+    denied = refused.where(F.col("reason") == NOT_PERMITTED).groupBy("product_id").count()
+    return lookup(with_renames(products, renames), denied, ["product_id"]).select(
         *products.drop("product_name").columns,
-        F.col("product_name").alias("old_name"),
-        F.coalesce("latest.product_name", "product_name").alias("product_name"),
-        F.col("latest.edit_id").alias("applied_edit_id"),
-        F.coalesce("denied_edits", F.lit(0)).alias("denied_edits"),
+        "old_name",
+        "product_name",
+        F.col("edit_id").alias("applied_edit_id"),
+        F.coalesce("count", F.lit(0)).alias("denied_edits"),
     )

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.access import audit, edits
 from tillhouse.access.permissions import direct_permissions, inherited_permissions, read_policy
+from tillhouse.maintenance.renames import PRODUCT_RENAMES, SOURCE_PRODUCTS, source_products
 from tillhouse.operators.constraints import write_with_quarantine
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.dimensions import build_products
 from tillhouse.schema import ACCESS_GRANTS, ACCESS_LOG, DIM_PRODUCTS, PRODUCT_EDITS, ROLE_MEMBERS
 from tillhouse.sources.extracts import read_lines, read_table
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import TableStore, quarantine_of
 
 PERMISSIONS = "permissions"
 GRANTED_STATEMENTS = "granted_statements"
@@ -51,16 +52,23 @@ def unused_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_product_edits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply permitted renames to the stored products, and quarantine the other edits."""
-    store, name = TableStore(spark, out_dir), DIM_PRODUCTS.name
-    products = store.create_if_missing(name, build_products(read_lines(spark, data_dir)))
+    """Apply permitted renames to the stored products, and quarantine the other edits.
+
+    A rename stays in force through later batches of edits, refreshes and rebuilds of the facts.
+    """
+    store, name, log = TableStore(spark, out_dir), DIM_PRODUCTS.name, PRODUCT_EDITS.name
+    store.create_if_missing(name, build_products(read_lines(spark, data_dir)))
+    products = store.load(source_products(store))
     attempts, members, grants = (
         read_table(spark, data_dir, table) for table in (PRODUCT_EDITS, ROLE_MEMBERS, ACCESS_GRANTS)
     )
     judged = edits.judge_edits(attempts, edits.product_editors(members, grants), products)
-    verdicts = write_with_quarantine(store, PRODUCT_EDITS.name, judged)
+    verdicts = write_with_quarantine(store, log, judged)
 
-    judged = union_all(map(store.load, verdicts.values()), fill_missing=True)
-    renamed = store.write(name, edits.rename_products(products, judged))
-    store.commit({**verdicts, name: renamed.narrowed(DIM_PRODUCTS.columns)})
+    valid, refused = (store.load(verdicts[t]) for t in (log, quarantine_of(log)))
+    earlier = store.read(PRODUCT_RENAMES) if PRODUCT_RENAMES in store else None
+    renames = store.write(PRODUCT_RENAMES, edits.latest_renames(products, valid, earlier))
+    renamed = store.write(name, edits.rename_products(products, store.load(renames), refused))
+    kept = {SOURCE_PRODUCTS: source_products(store), PRODUCT_RENAMES: renames}
+    store.commit({**verdicts, **kept, name: renamed.narrowed(DIM_PRODUCTS.columns)})
     return store.load(renamed).drop("category", "subcategory")

@@ -29,7 +29,8 @@ from tillhouse.sources.extracts import (
     read_extracts,
     read_lines,
 )
-from tillhouse.sources.staging import staging_area
+from tillhouse.sources.filesystem import Location
+from tillhouse.sources.staging import stage_result, staging_area
 from tillhouse.sources.store import TableStore, quarantine_of
 
 LOADED_SHEETS = "loaded_sheets"
@@ -78,7 +79,7 @@ def migrate_from_csv(
         rejects = store.write_all({name: staging.read(name) for name in map(quarantine_of, names)})
         extracts = Extracts(*(staging.read(name).drop(*ORIGIN) for name in names), corrections)
         loaded = store.write(LOADED_SHEETS, load_report(staging, names))
-        Migration(extracts, store).run(also_publish={**rejects, LOADED_SHEETS: loaded})
+        Migration(extracts, store).run({**rejects, LOADED_SHEETS: loaded}, kind="CSV-loaded")
     return store.read(LOADED_SHEETS).unionByName(load_report(store, _TABLE_NAMES))
 
 
@@ -86,7 +87,7 @@ def migrate_cleaned(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Standardise spellings, fill postal codes and labels, and then migrate."""
     store = TableStore(spark, out_dir)
     with staging_area(spark):
-        Migration(clean_extracts(read_extracts(spark, data_dir)), store).run()
+        Migration(clean_extracts(read_extracts(spark, data_dir)), store).run(kind="cleaned")
     return load_report(store, _TABLE_NAMES)
 
 
@@ -167,6 +168,16 @@ def restore_backup(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     return count_per_table(tables, {"restored_rows": F.lit(True)})
 
 
+def list_unused_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the data in an output folder that no current table uses, and that may be deleted.
+
+    It comes from replaced versions, dropped tables and killed runs. Ask while no job is writing.
+    """
+    unused = TableStore(spark, data_dir).unused_folders()
+    sizes = [(folder, Location(spark, folder).size()) for folder in unused]
+    return spark.createDataFrame(sizes, "folder string, bytes bigint")
+
+
 def quarantine_summary(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -182,12 +193,14 @@ def region_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the null and repeated primary keys that a migration would quarantine."""
-    return audits.primary_key_report(build_warehouse(read_extracts(spark, data_dir)))
+    extracts = read_extracts(spark, data_dir)
+    return stage_result(spark, lambda: audits.primary_key_report(build_warehouse(extracts)))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orphans of each foreign key in the tables as built."""
-    return audits.foreign_key_report(build_warehouse(read_extracts(spark, data_dir)))
+    extracts = read_extracts(spark, data_dir)
+    return stage_result(spark, lambda: audits.foreign_key_report(build_warehouse(extracts)))
 
 
 def reconcile_return_flags(spark: SparkSession, data_dir: str) -> DataFrame:

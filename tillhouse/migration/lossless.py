@@ -43,7 +43,7 @@ def migrate_without_loss(extracts: Extracts, store: TableStore) -> TableStore:
         raise ConstraintError(f"{bad_keys} bad primary keys, {broken_links} broken foreign keys")
     if found != expected:
         raise ConstraintError(f"the fact table has {found}, but the extract has {expected}")
-    publish_warehouse(store, written)
+    publish_warehouse(store, written, kind="lossless")
     return store
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.money import fact_measures
 from tillhouse.functions.predicates import present
 from tillhouse.maintenance.changes import apply_changes
-from tillhouse.migration.standard import APPLIED_CHANGES
+from tillhouse.maintenance.renames import source_products
+from tillhouse.migration.standard import APPLIED_CHANGES, require_standard
 from tillhouse.operators.constraints import (
     ConstraintError,
     flag_violations,
@@ -18,7 +19,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import with_sequence
 from tillhouse.operators.updates import next_key
 from tillhouse.plans.sales import LINE_KEY, resolve_lines, with_order_year
-from tillhouse.schema import DIM_CUSTOMER_DETAILS, DIM_ORDERS, DIM_PRODUCTS
+from tillhouse.schema import DIM_CUSTOMER_DETAILS, DIM_ORDERS
 from tillhouse.schema import FACT_ORDER_SALES as FACTS
 from tillhouse.sources.staging import staging_area
 from tillhouse.sources.store import TableStore, quarantine_of
@@ -30,6 +31,7 @@ def rebuild_facts(lines: DataFrame, store: TableStore) -> None:
     Order, product and region keys come from the stored dimensions, which are only read. The old
     table is dropped in the same step that publishes the new one, so readers are never without.
     """
+    require_standard(store)
     if APPLIED_CHANGES in store:
         lines = apply_changes(lines, store.read(APPLIED_CHANGES))
     parents = {parent.name: store.read(parent.name) for parent in FACTS.parents}
@@ -48,7 +50,7 @@ def rebuild_facts(lines: DataFrame, store: TableStore) -> None:
 
 def _sales(lines: DataFrame, store: TableStore) -> DataFrame:
     """The sales of every stored order. One with a null in its line key has no measures."""
-    products, details = store.read(DIM_PRODUCTS.name), store.read(DIM_CUSTOMER_DETAILS.name)
+    products, details = store.load(source_products(store)), store.read(DIM_CUSTOMER_DETAILS.name)
     orders = store.read(DIM_ORDERS.name).drop("is_returned")
     identified = present(*LINE_KEY)
     resolved = resolve_lines(lines, products, details).where(identified)

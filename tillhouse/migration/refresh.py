@@ -9,10 +9,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.maintenance.changes import apply_changes, latest_changes, touched_lines
-from tillhouse.migration.standard import APPLIED_CHANGES, Migration
+from tillhouse.maintenance.changes import apply_changes, touched_lines
+from tillhouse.maintenance.ranges import log_changes
+from tillhouse.maintenance.renames import reapply_renames, source_products
+from tillhouse.migration.standard import APPLIED_CHANGES, STANDARD, Migration, require_standard
 from tillhouse.operators.constraints import read_with_quarantine
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import enrich, lookup, union_all
 from tillhouse.operators.numbering import carry_over_keys
 from tillhouse.operators.updates import next_key
 from tillhouse.schema import (
@@ -21,13 +23,19 @@ from tillhouse.schema import (
     DIM_ORDERS,
     DIM_PRODUCTS,
     FACT_ORDER_SALES,
+    ORDER_YEAR,
     Table,
 )
 from tillhouse.sources.extracts import Extracts
-from tillhouse.sources.staging import stage
-from tillhouse.sources.store import StoredTable, TableStore
+from tillhouse.sources.staging import stage, staging_area
+from tillhouse.sources.store import StoredTable, TableStore, partition_value, quarantine_of
 
 _CUSTOMER_DAY = ["customer_id", "order_date"]
+_LOOKED_UP_BY = {
+    DIM_PRODUCTS: ["product_name"],
+    DIM_CUSTOMERS: ["customer_id"],
+    DIM_CUSTOMER_DETAILS: ["customer_id", "postal_code"],
+}
 
 
 class Refresh(Migration):
@@ -38,9 +46,10 @@ class Refresh(Migration):
 
     The four small dimensions are derived again, because one new line can renumber a product or
     break a customer's key. No order spans two customers or dates, so orders and facts are rebuilt
-    only for the customer-days on which a line changed or resolves differently. All other rows
-    are carried over, unless ``input_signature`` shows that the extracts themselves have been
-    replaced. Either way a row that survives keeps its key, and no key is used again.
+    only for the customer-days on which a line changed or resolves differently, and years without
+    such a day keep their files. Everything is rebuilt only if ``input_signature`` shows that the
+    extracts themselves have been replaced. Either way a row that survives keeps its key, no key
+    is used again, and renamed products keep their new names.
     """
 
     def __init__(
@@ -51,9 +60,10 @@ class Refresh(Migration):
         *,
         changes: DataFrame,
     ):
-        if APPLIED_CHANGES in store:
-            changes = changes.unionByName(store.read(APPLIED_CHANGES))
-        self._applied = store.write(APPLIED_CHANGES, latest_changes(changes))
+        require_standard(store)
+        with staging_area(store.spark):
+            news, self._applied = log_changes(store, APPLIED_CHANGES, changes)
+            self._has_news = not news.isEmpty()
         latest = store.load(self._applied)
         self._touched = _lines_touched_since(store, extracts.lines, latest)
         self._next_keys: dict[str, int] = {}
@@ -61,8 +71,16 @@ class Refresh(Migration):
         merged = extracts._replace(lines=apply_changes(extracts.lines, latest))
         super().__init__(merged, store, input_signature)
 
+    def run(
+        self, also_publish: Mapping[str, StoredTable] | None = None, kind: str = STANDARD
+    ) -> TableStore:
+        if self._has_news or self._extracts_replaced or also_publish:
+            super().run(also_publish, kind)
+        return self.store
+
     def publish(self, also_publish: Mapping[str, StoredTable], **notes: Any) -> None:
-        tables = {APPLIED_CHANGES: self._applied, **also_publish}
+        renamed = reapply_renames(self.store, self._progress.tables[DIM_PRODUCTS.name])
+        tables = {APPLIED_CHANGES: self._applied, **renamed, **also_publish}
         super().publish(tables, next_keys=self._next_keys, **notes)
 
     def _lines_to_build(self) -> DataFrame:
@@ -72,21 +90,40 @@ class Refresh(Migration):
         return self._keep_keys(addresses, self._before(DIM_CUSTOMER_DETAILS), DIM_CUSTOMER_DETAILS)
 
     def _number_sales(self, rows: DataFrame) -> DataFrame:
-        replaced = lookup(self._before(FACT_ORDER_SALES), self._stale_orders, ["order_id"], "semi")
+        facts = self._in_affected_years(FACT_ORDER_SALES)
+        replaced = lookup(facts, self._stale_orders, ["order_id"], "semi")
         return self._keep_keys(rows, replaced, FACT_ORDER_SALES)
 
-    def _flagged(self, rows: DataFrame, table: Table) -> DataFrame:
-        rebuilt = super()._flagged(rows, table)
+    def _write(self, flagged: DataFrame, table: Table) -> dict[str, StoredTable]:
         if table == DIM_ORDERS:
-            carried = self._by_affected_days(self._before(table), "anti")
+            carried = self._by_affected_days(self._in_affected_years(table), "anti")
         elif table == FACT_ORDER_SALES:
-            carried = lookup(self._before(table), self._stale_orders, ["order_id"], "anti")
+            facts = self._in_affected_years(table)
+            carried = lookup(facts, self._stale_orders, ["order_id"], "anti")
         else:
-            return rebuilt
-        return rebuilt.unionByName(carried)
+            return super()._write(flagged, table)
+        written = super()._write(flagged.unionByName(carried), table)
+        return {name: self._other_years(name).plus(years) for name, years in written.items()}
 
     def _before(self, table: Table) -> DataFrame:
-        return read_with_quarantine(self.store, table.name, table.partitioned_by)
+        """A table's published and quarantined rows, with products under their source names."""
+        store = self.store
+        published = source_products(store) if table == DIM_PRODUCTS else store.tables[table.name]
+        both = [store.load(published), store.read(quarantine_of(table.name))]
+        return union_all(both, fill_missing=True)
+
+    def _other_years(self, name: str) -> StoredTable:
+        """The parts that keep their files. A part without a year may hold any, so it never does."""
+        table, rewritten = self.store.tables[name], {None, *self._affected_years}
+        years = {part: partition_value(part, ORDER_YEAR.name) for part in table.parts}
+        return table.without(part for part, year in years.items() if year in rewritten)
+
+    def _in_affected_years(self, table: Table) -> DataFrame:
+        def load(name: str) -> DataFrame:
+            affected = self.store.tables[name].without(self._other_years(name).parts)
+            return self.store.load(affected, table.partitioned_by)
+
+        return union_all(map(load, (table.name, quarantine_of(table.name))), fill_missing=True)
 
     def _keep_keys(self, rows: DataFrame, earlier: DataFrame, table: Table) -> DataFrame:
         after_deleted = self.store.notes.get("next_keys", {}).get(table.name, 0)
@@ -94,38 +131,42 @@ class Refresh(Migration):
         self._next_keys[table.name] = start
         return carry_over_keys(rows, earlier.select(*table.columns), table.primary_key, start)
 
-    def _lines_reached(self, table: Table, keys: list[str]) -> DataFrame:
-        """The lines that now find other rows, or another verdict, under ``keys`` in a dimension."""
-        compared = list(dict.fromkeys([*keys, table.primary_key]))
-
-        def version(store: TableStore, sign: int) -> DataFrame:
-            verdict = {"accepted": F.isnull("reason"), "sign": F.lit(sign)}
-            return read_with_quarantine(store, table.name).withColumns(verdict)
-
-        both = version(self.store, -1).unionByName(version(self._progress, 1))
-        balance = both.groupBy(*compared, "accepted").agg(F.sum("sign").alias("balance"))
-        changed = stage(balance.where(F.col("balance") != 0).select(*keys))
-        return lookup(self.extracts.lines, changed, keys, "semi")
+    def _changed_lookups(self, table: Table) -> DataFrame:
+        """The values under which lines now find other rows in a dimension, or another verdict."""
+        keys = _LOOKED_UP_BY[table]
+        versions = {-1: self._before(table), 1: read_with_quarantine(self._progress, table.name)}
+        both = union_all(rows.withColumn("sign", F.lit(sign)) for sign, rows in versions.items())
+        compared = [*dict.fromkeys([*keys, table.primary_key]), F.isnull("reason")]
+        balance = both.groupBy(*compared).agg(F.sum("sign").alias("balance"))
+        return stage(balance.where(F.col("balance") != 0).select(*keys).distinct())
+
+    def _lines_reached(self) -> DataFrame:
+        """The lines that any dimension resolves differently, found in one pass over them."""
+        changed = self._together(*(partial(self._changed_lookups, t) for t in _LOOKED_UP_BY))
+        marks = [rows.withColumn(t.name, F.lit(True)) for t, rows in zip(_LOOKED_UP_BY, changed)]
+        marked = enrich(self.extracts.lines, zip(marks, _LOOKED_UP_BY.values()))
+        return marked.where(F.coalesce(*(table.name for table in _LOOKED_UP_BY)))
 
     @cached_property
     def _affected_days(self) -> DataFrame:
         if self._extracts_replaced:
             affected = [self.extracts.lines, self._before(DIM_ORDERS)]
         else:
-            reached = self._together(
-                partial(self._lines_reached, DIM_PRODUCTS, ["product_name"]),
-                partial(self._lines_reached, DIM_CUSTOMERS, ["customer_id"]),
-                partial(self._lines_reached, DIM_CUSTOMER_DETAILS, ["customer_id", "postal_code"]),
-            )
-            affected = [self._touched, *reached]
+            affected = [self._touched, self._lines_reached()]
         return stage(union_all(rows.select(*_CUSTOMER_DAY) for rows in affected).distinct())
 
+    @cached_property
+    def _affected_years(self) -> list[str | None]:
+        years = self._affected_days.select(F.year("order_date").cast("string")).distinct()
+        return [row[0] for row in years.collect()]
+
     def _by_affected_days(self, rows: DataFrame, how: str) -> DataFrame:
         return lookup(rows, self._affected_days, _CUSTOMER_DAY, how, match_nulls=True)
 
     @cached_property
     def _stale_orders(self) -> DataFrame:
-        return stage(self._by_affected_days(self._before(DIM_ORDERS), "semi").select("order_id"))
+        stale = self._by_affected_days(self._in_affected_years(DIM_ORDERS), "semi")
+        return stage(stale.select("order_id"))
 
 
 def _lines_touched_since(store: TableStore, lines: DataFrame, latest: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
 from tillhouse.functions.text import labels_where
+from tillhouse.maintenance.renames import PRODUCT_RENAMES, SOURCE_PRODUCTS
 from tillhouse.operators.constraints import (
     flag_violations,
     found_in,
@@ -43,6 +44,9 @@ log = logging.getLogger(__name__)
 # The changes that refreshes have applied on top of the extracts. A new migration has none.
 APPLIED_CHANGES = "applied_changes"
 
+# The kind of a warehouse that holds just what the standard rules make of the staged extracts.
+STANDARD = "standard"
+
 
 class Migration:
     """One run that takes ``extracts`` to a published warehouse in ``store``.
@@ -83,11 +87,16 @@ class Migration:
         extracts = read_extracts(store.spark, data_dir)
         return cls(extracts, store, extracts_signature(store.spark, data_dir), **options)
 
-    def run(self, also_publish: Mapping[str, StoredTable] | None = None) -> TableStore:
-        """Do whatever is left to do, and return the store with the warehouse published."""
+    def run(
+        self, also_publish: Mapping[str, StoredTable] | None = None, kind: str = STANDARD
+    ) -> TableStore:
+        """Do whatever is left to do, and return the store with the warehouse published.
+
+        Pass another ``kind`` if the extracts are not the staged ones as they stand.
+        """
         self.build_dimensions()
         self.build_sales()
-        self.publish(also_publish or {})
+        self.publish(also_publish or {}, kind=kind)
         return self.store
 
     def build_dimensions(self) -> None:
@@ -126,12 +135,16 @@ class Migration:
         with staging_area(self.store.spark):
             products, details = self._built(DIM_PRODUCTS), self._built(DIM_CUSTOMER_DETAILS)
             lines = sales.resolve_lines(self._lines_to_build(), products, details)
-            lines = sales.with_return_flag(lines, stage(sales.return_flags(self.extracts.returns)))
+            flags, flag = self._together(
+                partial(stage, sales.return_flags(self.extracts.returns)),
+                partial(sales.greatest_flag, self.extracts.returns),
+            )
+            lines = sales.with_return_flag(lines, flags)
             marked = mark_parents(lines, DIM_ORDERS, self._accepted_parents(DIM_ORDERS))
             marks = [found_in(parent) for parent in DIM_ORDERS.parents]
-            numbered = self._number_sales(sales.distinct_sales(marked, marks))
+            numbered = self._number_sales(sales.distinct_sales(marked, flag, marks))
 
-            orders = sales.orders_of_sales(numbered, marks)
+            orders = sales.orders_of_sales(numbered, flag, marks)
             order_accepted = labels_where(row_violations(DIM_ORDERS)).isNull()
             facts = numbered.withColumn(found_in(DIM_ORDERS), order_accepted)
             self._together(
@@ -158,9 +171,8 @@ class Migration:
 
     def _finish(self, table: Table, build: Callable[[], DataFrame]) -> None:
         if not self._has(table):
-            flagged, partitions = self._flagged(build(), table), table.partition_columns
-            written = write_with_quarantine(self._progress, table.name, flagged, partitions)
-            self._record(table, written)
+            flagged = flag_violations(build(), table, self._accepted_parents(table))
+            self._record(table, self._write(flagged, table))
 
     def _record(self, table: Table, written: Mapping[str, StoredTable]) -> None:
         with self._recording:
@@ -184,8 +196,8 @@ class Migration:
 
     # A refresh overrides the four steps below.
 
-    def _flagged(self, rows: DataFrame, table: Table) -> DataFrame:
-        return flag_violations(rows, table, self._accepted_parents(table))
+    def _write(self, flagged: DataFrame, table: Table) -> dict[str, StoredTable]:
+        return write_with_quarantine(self._progress, table.name, flagged, table.partition_columns)
 
     def _lines_to_build(self) -> DataFrame:
         return self.extracts.lines
@@ -199,11 +211,22 @@ class Migration:
 
 def publish_warehouse(store: TableStore, tables: Mapping[str, StoredTable], **notes: Any) -> None:
     """Commit a whole warehouse, so that nothing that described the previous one remains."""
-    outdated = [APPLIED_CHANGES, *(quarantine_of(table.name) for table in WAREHOUSE)]
-    store.commit(tables, drop=outdated, **{"migration": None, "input": None, **notes})
+    outdated = [APPLIED_CHANGES, SOURCE_PRODUCTS, PRODUCT_RENAMES]
+    outdated += (quarantine_of(table.name) for table in WAREHOUSE)
+    notes = {"migration": None, "input": None, "kind": STANDARD, **notes}
+    store.commit(tables, drop=outdated, **notes)
     log.info("published version %d in %s", store.version, store.root.path)
 
 
+def require_standard(store: TableStore) -> None:
+    """Raise ``ValueError`` if the standard rules would undo how this warehouse was built."""
+    if (kind := store.notes.get("kind", STANDARD)) != STANDARD:
+        raise ValueError(
+            f"{store.root.path} holds a {kind} warehouse, which the staged extracts don't give "
+            "under the standard rules; run its own migration again"
+        )
+
+
 def ensure_published(spark: SparkSession, data_dir: str, folder: str | None = None) -> TableStore:
     """The warehouse in ``folder``. If it has none yet, the extracts are migrated there first."""
     store = TableStore(spark, folder)

@@ -29,7 +29,6 @@ from tillhouse.schema import (
     RETURNED,
 )
 
-# The most selective column comes first, because aggregating a text flag sorts by these.
 LINE_KEY = [
     "customer_details_id",
     "order_date",
@@ -40,6 +39,8 @@ LINE_KEY = [
 ]
 SOURCE_MEASURES = ["sales", "quantity", "discount", "profit"]
 
+_MOST_RANKED_FLAGS = 64
+
 
 def resolve_lines(lines: DataFrame, products: DataFrame, details: DataFrame) -> DataFrame:
     """Look up each line's product by name, and its address by customer and postal code.
@@ -76,6 +77,20 @@ def return_flags(returns: DataFrame) -> DataFrame:
     return returns.groupBy("order_id").agg(F.max(_or_not_returned("returned")).alias("returned"))
 
 
+def greatest_flag(returns: DataFrame) -> Column:
+    """The aggregate for the greatest ``is_returned`` among lines that ``returns`` has flagged.
+
+    Spark sorts its input to find the greatest text, but not the greatest number. So flags are
+    compared by their rank, unless the sheet has too many different ones to put in the plan.
+    """
+    listed = returns.select("returned").dropna().distinct().limit(_MOST_RANKED_FLAGS + 1).collect()
+    if len(listed) > _MOST_RANKED_FLAGS:
+        return F.max("is_returned").alias("is_returned")
+    ranked = F.lit(sorted({NOT_RETURNED, *(row.returned for row in listed)}))
+    rank = F.array_position(ranked, F.col("is_returned")).cast("int")
+    return F.element_at(ranked, F.max(rank)).alias("is_returned")
+
+
 def returned_orders(returns: DataFrame) -> DataFrame:
     """The source orders that are listed with exactly Yes, each once, with ``came_back`` true."""
     listed = returns.where((F.col("returned") == RETURNED) & present("order_id"))
@@ -91,28 +106,27 @@ def with_return_flag(resolved: DataFrame, flags: DataFrame) -> DataFrame:
 def build_orders(resolved: DataFrame, returns: DataFrame) -> DataFrame:
     """One order per line key, with the greatest of its lines' return flags."""
     flagged = with_return_flag(resolved, return_flags(returns))
-    orders = flagged.groupBy(*LINE_KEY, "region_id").agg(_greatest_flag())
+    orders = flagged.groupBy(*LINE_KEY, "region_id").agg(greatest_flag(returns))
     return conform(orders.withColumn("order_id", guid(LINE_KEY)), DIM_ORDERS)
 
 
-def distinct_sales(resolved: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def distinct_sales(
+    resolved: DataFrame, flag: Column | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per order and distinct rounded measures: the fact's grain, with its order's columns.
 
-    If the lines are flagged, the flag comes along. So do the columns in ``keep``, which must be
-    the same on all lines of an order.
+    Flagged lines keep the ``flag`` that ``greatest_flag`` gives. The columns in ``keep`` come along
+    too, and must be the same on all lines of an order.
     """
     blanked = resolved.withColumns({name: _if_identified(name) for name in SOURCE_MEASURES})
     grain = [*LINE_KEY, "region_id", *keep, *fact_measures()]
-    if "is_returned" in resolved.columns:
-        sales = blanked.groupBy(*grain).agg(_greatest_flag())
-    else:
-        sales = blanked.select(*grain).distinct()
+    sales = blanked.select(*grain).distinct() if flag is None else blanked.groupBy(*grain).agg(flag)
     return sales.withColumn("order_id", guid(LINE_KEY))
 
 
-def orders_of_sales(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def orders_of_sales(sales: DataFrame, flag: Column, keep: Sequence[str] = ()) -> DataFrame:
     """The same orders as ``build_orders`` gives, from flagged rows of the fact's grain."""
-    return sales.groupBy("order_id", *LINE_KEY, "region_id", *keep).agg(_greatest_flag())
+    return sales.groupBy("order_id", *LINE_KEY, "region_id", *keep).agg(flag)
 
 
 def with_order_year(rows: DataFrame) -> DataFrame:
@@ -153,7 +167,3 @@ def _if_identified(name: str) -> Column:
 
 def _or_not_returned(flag: Column | str) -> Column:
     return F.coalesce(flag, F.lit(NOT_RETURNED))
-
-
-def _greatest_flag() -> Column:
-    return F.max("is_returned").alias("is_returned")

@@ -17,6 +17,7 @@ from tillhouse.plans.dimensions import (
 )
 from tillhouse.plans.sales import (
     distinct_sales,
+    greatest_flag,
     number_sales,
     orders_of_sales,
     resolve_lines,
@@ -60,16 +61,17 @@ def resolve_with_returns(spark: SparkSession, data_dir: str) -> tuple[Resolution
 
 def build_warehouse(extracts: Extracts) -> dict[str, DataFrame]:
     """The six tables by name, as built: no constraint has been checked yet."""
-    resolved, customers, flags = run_together(
+    resolved, customers, flags, flag = run_together(
         extracts.lines.sparkSession,
         [
             lambda: resolve(extracts.lines, extracts.people),
             lambda: stage(build_customers(extracts.lines, extracts.labels, extracts.corrections)),
             lambda: stage(return_flags(extracts.returns)),
+            lambda: greatest_flag(extracts.returns),
         ],
     )
-    sales = number_sales(distinct_sales(with_return_flag(resolved.lines, flags)))
-    orders = stage(conform(orders_of_sales(sales), DIM_ORDERS))
+    sales = number_sales(distinct_sales(with_return_flag(resolved.lines, flags), flag))
+    orders = stage(conform(orders_of_sales(sales, flag), DIM_ORDERS))
     facts = conform(sales, FACT_ORDER_SALES)
     built = (resolved.people, resolved.products, customers, resolved.details, orders, facts)
     return {table.name: rows for table, rows in zip(WAREHOUSE, built)}
