@@ -101,6 +101,7 @@ def publish_panels(warehouse: TableStore, dashboard: TableStore) -> None:
     """Replace all panels together, each a small table named ``panel_<name>``.
 
     The star is joined once, from the one version of the warehouse that ``warehouse`` has open.
+    One narrow pass finds the best sellers, and one more adds up every panel.
     """
     with staging_area(warehouse.spark):
         rows = stage(star(warehouse, ["order_date", "product_name", *_BREAKDOWNS, *_TOTALLED]))
@@ -109,17 +110,27 @@ def publish_panels(warehouse: TableStore, dashboard: TableStore) -> None:
             .groupBy("product_name")
             .agg(*sums("sales"))
             .orderBy(F.desc_nulls_last("sales"), "product_name")
-            .limit(TOP_PRODUCTS)
+            .take(TOP_PRODUCTS)
         )
-        panels = {
-            "total": rows.agg(F.lit("All").alias("label"), *_totals()),
-            "month": _panel(rows, F.date_format("order_date", "yyyy-MM")),
-            **{name: _panel(rows, F.col(name)) for name in _BREAKDOWNS},
-            "top_products": _panel(
-                rows.join(best_sellers, "product_name", "semi"), F.col("product_name")
-            ),
+        labels = {
+            "total": F.lit("All"),
+            "month": F.date_format("order_date", "yyyy-MM"),
+            **{name: F.col(name) for name in _BREAKDOWNS},
+            "top_products": F.col("product_name"),
         }
-        written = dashboard.write_all({panel_table(name): panels[name] for name in PANELS})
+        named = [label.alias(panel_table(name)) for name, label in labels.items()]
+        is_best = F.col("label").isin([row.product_name for row in best_sellers])
+        totals = (
+            rows.unpivot(_TOTALLED, named, "panel", "label")
+            .where((F.col("panel") != panel_table("top_products")) | is_best)
+            .groupBy("panel", "label")
+            .agg(*_totals())
+        )
+        columns = dict.fromkeys(map(panel_table, PANELS), totals.drop("panel").columns)
+        written = dashboard.write_split(totals, F.col("panel"), columns)
+        if not written[total := panel_table("total")].parts:
+            nothing = rows.agg(labels["total"].alias("label"), *_totals())
+            written[total] = dashboard.write(total, nothing)
     dashboard.commit(written, warehouse_version=warehouse.version)
 
 
@@ -136,10 +147,6 @@ def _years_of(where: Selection) -> range | None:
     return range(first.year, last.year + 1)
 
 
-def _panel(rows: DataFrame, label: Column) -> DataFrame:
-    return rows.groupBy(label.alias("label")).agg(*_totals())
-
-
 def _totals() -> list[Column]:
     return [
         F.count("*").alias("line_count"),
