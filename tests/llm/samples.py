@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 TABLES = {
     "documents": {
-        "doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64",
+        "doc_id": "int64", "text": "string",
+        "lang": "string", "source": "string", "n_chars": "int64",
     },
     "labels": {"doc_id": "int64", "quality": "int32", "toxic": "int32"},
     "benchmark": {"item_id": "int64", "text": "string"},
@@ -32,7 +33,8 @@ CLASHING = (
 def prose(seed: int, words: int = 60) -> str:
     random = Random(seed)
     syllables = "ba de fi go ku la me ni po ru sa te vi wo".split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 ODD_TEXTS = [
@@ -91,7 +93,8 @@ def read_rows(folder: str, table: str, *columns: str) -> list[tuple]:
 def clustered_fingerprints(seed: int) -> list[int]:
     """Distinct signed values: a crowd that differs in ten bits only, a long chain, and loners."""
     random = Random(seed)
-    centre, link, loose = random.getrandbits(64), random.getrandbits(64), random.sample(range(64), 10)
+    centre, link = random.getrandbits(64), random.getrandbits(64)
+    loose = random.sample(range(64), 10)
     values = {centre ^ sum(1 << bit for bit in loose if random.random() < 0.5) for _ in range(150)}
     for _ in range(120):
         link ^= sum(1 << bit for bit in random.sample(range(64), random.choice([1, 2, 3, 3, 3, 4])))

@@ -22,6 +22,7 @@ def test_slices_are_bounded_and_cut_no_text():
 
 def test_tasks_get_neither_nulls_nor_invalid_bytes(spark):
     # The byte FF is made up for the test; it is never valid in UTF-8.
-    texts = spark.range(2).select(F.when(F.col("id") == 1, F.lit(b"a\xff").cast("string")).alias("text"))
+    broken = F.lit(b"a\xff").cast("string")
+    texts = spark.range(2).select(F.when(F.col("id") == 1, broken).alias("text"))
     seen = texts.select(from_text(lambda batch: [batch.to_pylist()], "seen string")["seen"])
     assert seen.collect() == [("",), ("a�",)]

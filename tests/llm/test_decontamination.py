@@ -15,7 +15,7 @@ def overlapping_words(text, items):
     words, found = words_of(text), set()
     for item in (item for item in map(words_of, items) if len(item) >= 8):
         for shift in range(-len(item), len(words)):
-            equal = [at for at, word in enumerate(item, shift) if at >= 0 and words[at:][:1] == [word]]
+            equal = [at for at, _ in sorted(set(enumerate(item, shift)) & set(enumerate(words)))]
             for start in equal:
                 inside = [at for at in equal if start <= at < start + 13]
                 if len(inside) >= min(11, len(item)):

@@ -41,7 +41,7 @@ def test_likeness_falls_as_more_of_a_text_is_replaced(spark):
         for kept in (0, 100, 190, 200)
     ]
     pairs = spark.createDataFrame(rows, "kept int, text string, other string").coalesce(1)
-    near = pairs.select("kept", likeness(weighted_simhash(), weighted_simhash("other")).alias("near"))
+    near = pairs.withColumn("near", likeness(weighted_simhash(), weighted_simhash("other")))
     means = [row[1] for row in sorted(near.groupBy("kept").agg(F.avg("near")).collect())]
     assert means == pytest.approx([0.5, 0.67, 0.9, 1], abs=0.04)
 
@@ -60,7 +60,7 @@ def test_the_tables_find_every_neighbour_exactly_once(spark, radius, blocks):
 
 
 def test_copies_and_wordless_texts_are_near_each_other(spark, odd_corpus_dir):
-    found = bag(jobs.document_fingerprints(spark, odd_corpus_dir), "doc_id", "n_near", "first_near_id")
+    found = bag(jobs.document_fingerprints(spark, odd_corpus_dir).drop("fingerprint"))
     assert found[50, 1, 50] == 2 and found[2, 3, 0] == found[None, 0, None] == 1
 
 

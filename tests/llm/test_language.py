@@ -48,7 +48,7 @@ def test_held_out_documents_are_identified(spark, corpus_dir, model):
 
 def test_a_mixed_text_is_judged_by_all_of_it(spark, corpus_dir, model):
     rows = read_rows(corpus_dir, "documents", "lang", "text")
-    french, english = (" ".join(text for lang, text in rows if lang == each) for each in ("fr", "en"))
+    french, english = (" ".join(row[1] for row in rows if row[0] == lang) for lang in ("fr", "en"))
     mixed = documents(spark, [(1, french[:100_000] + english[:330_000])])
     [found] = identify_languages(mixed, model).collect()
     assert (found.lang_pred, found.score) == ("en", found.lang_scores["en"])

@@ -35,7 +35,7 @@ def expected_groups(rows):
     values = sorted({value for _, value in prints})
     groups = groups_of(values, close_pairs(values, 3))
     for doc_id, value in prints:
-        reached = (other for other, theirs in prints if theirs in groups[value] and other is not None)
+        reached = {other for other, theirs in prints if theirs in groups[value]} - {None}
         yield doc_id, value, min(reached, default=None)
 
 

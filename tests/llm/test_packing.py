@@ -68,7 +68,7 @@ def test_a_realistic_corpus_is_cut_exactly_and_packed_tightly(spark, corpus_dir,
 def test_odd_rows_can_be_read_back_from_their_sequences(odd_docs, tokenizer_file):
     file = tokenizer_file(jobs.BYTE_BPE)
     packed = pack(cut_pieces(odd_docs, file))
-    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assemble(packed).collect()}
+    sequences = {s.sequence_id: np.frombuffer(s.ids, ID_TYPE) for s in assemble(packed).collect()}
     assert Counter(expected_pieces(ODD_ROWS, file)) == Counter(
         (*row[:4], sequences[row.sequence_id][row.offset :][: row.length].tobytes())
         for row in packed.drop("ids").collect()
@@ -100,7 +100,7 @@ def test_no_matching_of_large_items_needs_fewer_bins(lengths):
         if not items:
             return 0
         first, *rest = items
-        paired = [rest[:at] + rest[at + 1 :] for at, other in enumerate(rest) if first + other <= 100]
+        paired = [rest[:at] + rest[at + 1 :] for at, size in enumerate(rest) if first + size <= 100]
         return 1 + min(map(fewest, [rest, *paired]))
 
     lengths.sort(reverse=True)

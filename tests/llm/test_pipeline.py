@@ -8,7 +8,8 @@ from tillhouse.sources.staging import shared_folder, stage
 
 
 def test_each_stage_removes_its_own_kind_of_document_and_no_other(spark, tmp_path):
-    passage, item, long = "\n".join(prose(n, 20) for n in (501, 502, 503)), prose(504, 30), prose(505, 5000)
+    passage = "\n".join(prose(n, 20) for n in (501, 502, 503))
+    item, long = prose(504, 30), prose(505, 5000)
     # "Grumbler" is an insult that is made up for the test.
     texts = {n: f"{prose(n)} {'grumbler' * (n < 25)}" for n in range(200)}
     texts |= {
@@ -28,7 +29,8 @@ def test_each_stage_removes_its_own_kind_of_document_and_no_other(spark, tmp_pat
     )
     docs = read(spark, folder, "documents")
     columns, left = docs.dtypes, set(texts)
-    for (_, apply), removed in zip(corpus_pipeline.STAGES, [{*range(25), 300}, {303}, {305}, {306}]):
+    removals = [{*range(25), 300}, {303}, {305}, {306}]
+    for (_, apply), removed in zip(corpus_pipeline.STAGES, removals):
         docs, left = stage(apply(spark, docs, folder)), left - removed
         assert docs.dtypes == columns and column(docs, "doc_id") == sorted(left)
     assert docs.where("doc_id = 302").first() == (302, prose(302), "xx", "web", len(prose(302)))

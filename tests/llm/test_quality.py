@@ -70,7 +70,7 @@ def test_features_describe_each_text_by_itself():
     assert np.isfinite(together).all()
     assert together == pytest.approx(np.vstack([text_features(pa.array([t])) for t in texts]))
     named = dict(zip(FEATURES, together[0]))
-    expected = {"capitals": 3 / 13, "punctuation": 2 / 13, "doubled_words": 0.5, "repeated_pairs": 0.25}
+    expected = dict(capitals=3 / 13, punctuation=2 / 13, doubled_words=0.5, repeated_pairs=0.25)
     assert {name: named[name] for name in expected} == pytest.approx(expected)
 
 

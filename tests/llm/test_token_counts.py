@@ -10,7 +10,7 @@ from tests.support import bag
 from tillhouse.llm import jobs
 from tillhouse.llm.token_counts import FALLBACK_PENALTY, PretokenTrie, count_tokens, read_pieces
 
-PIECES = {" ": -2.0, "a": -2.0, "b": -3.0, "ab": -5.0, " ba": -4.0, "aba": -6.0, "é": -3.0, "xx": -1.0}
+PIECES = {" ": -2, "a": -2, "b": -3, "ab": -5, " ba": -4, "aba": -6, "é": -3, "xx": -1}
 
 
 def viterbi(pieces):

@@ -49,7 +49,7 @@ def test_the_automata_find_the_closest_term_that_edit_distance_does():
 
 
 def test_misspelt_and_disguised_terms_are_caught(spark, seeded):
-    abusive = ["what an IDIOT", "you idiiot", "you 1d10t", "you id!ot", "utterly wortless", "$cum scum"]
+    abusive = ["what an IDIOT", "you idiiot", "you 1d10t", "you id!ot", "so wortless", "5cum"]
     harmless = ["a scrum of players", "an idea", "worth less", "1010"]
     assert toxic_among(spark, seeded, abusive + harmless) == abusive
 
@@ -88,7 +88,8 @@ def test_terms_are_learned_but_not_their_neighbours_or_the_words_of_copies(spark
 
 def test_held_out_documents_are_classified_well(spark, large_corpus_dir):
     scored = jobs.toxicity_scores(spark, large_corpus_dir).where("held_out")
-    counts = bag(scored.join(read(spark, large_corpus_dir, "labels"), "doc_id"), "toxic", "predicted")
+    labelled = scored.join(read(spark, large_corpus_dir, "labels"), "doc_id")
+    counts = bag(labelled, "toxic", "predicted")
     assert counts[1, 1] >= 0.9 * (counts[1, 1] + counts[1, 0])
     assert counts[0, 1] <= 0.005 * counts[0, 0]
 

@@ -163,9 +163,10 @@ def _bloom_filter(wanted: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
         first, second, third = (np.uint64(1) << (seeds >> shift & 63) for shift in (24, 30, 36))
         return (seeds >> 64 - order).view(np.int64), (first | second | third).view(np.int64)
 
-    placed = map_batches(
-        wanted, lambda batch: [place(batch["seed"].to_numpy().view(np.uint64))], "at long, bits long"
-    )
+    def enter(batch: pa.RecordBatch) -> Iterator[Sequence]:
+        yield place(batch["seed"].to_numpy().view(np.uint64))
+
+    placed = map_batches(wanted, enter, "at long, bits long")
     filled = placed.groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
     cells = np.zeros(1 << order, np.int64)
     cells[filled["at"].to_numpy()] = filled["bits"].to_numpy()
@@ -180,20 +181,19 @@ def _bloom_filter(wanted: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
 
 def _equal_words() -> Column:
     """A number whose bit i says whether the two sides of a hit agree on word i of the context."""
-    bits = F.transform(
-        "context",
-        lambda word, at: F.when(
-            word == F.get("item_context", at), F.call_function("shiftleft", F.lit(1).cast("long"), at)
-        ).otherwise(0),
-    )
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda total, bit: total + bit)
+
+    def bit(word: Column, at: Column) -> Column:
+        return F.call_function("shiftleft", (word == F.get("item_context", at)).cast("long"), at)
+
+    bits = F.transform("context", bit)
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda total, each: total + each)
 
 
 def _overlaps_around(rule: OverlapRule) -> Column:
     """For each window around a hit that passes, the span from its first equal word to its last."""
     shifted = ((1 << rule.window) - 1 << shift for shift in range(rule.reach + 1))
     windows = F.array(*(F.col("equal").bitwiseAND(F.lit(words)) for words in shifted))
-    passed = F.filter(F.array_distinct(windows), lambda equal: F.bit_count(equal) >= F.col("needed"))
+    passed = F.filter(F.array_distinct(windows), lambda each: F.bit_count(each) >= F.col("needed"))
     origin = F.col("position") - rule.reach
 
     def extent(equal: Column) -> Column:

@@ -66,8 +66,9 @@ class Network(NamedTuple):
             reset, update = step.gates[:, :units], step.gates[:, units:]
             d_state = d_state + self.to_label.mT @ error
             d_candidate = d_state * (1 - update) * (1 - step.candidate**2)
-            d_gates = np.hstack([d_candidate * step.recalled, d_state * (step.before - step.candidate)])
-            d_gates *= step.gates * (1 - step.gates)
+            d_reset = d_candidate * step.recalled
+            d_update = d_state * (step.before - step.candidate)
+            d_gates = np.hstack([d_reset, d_update]) * step.gates * (1 - step.gates)
             d_driven = np.hstack([d_gates, d_candidate])
             d_recalled = np.hstack([d_gates, d_candidate * reset])
 

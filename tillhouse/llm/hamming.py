@@ -94,7 +94,8 @@ def _meetings(tiled: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     )
     offsets = tiled.offsets.to_numpy() - tiled.offsets[0].as_py()
     for own in np.unique(side):
-        ours, theirs = np.flatnonzero(probes & (side == own)), np.flatnonzero(listed & (side == -own))
+        ours = np.flatnonzero(probes & (side == own))
+        theirs = np.flatnonzero(listed & (side == -own))
         ends = (pairwise(np.searchsorted(places, offsets).tolist()) for places in (ours, theirs))
         for (start, end), (low, high) in zip(*ends):
             if low < high:

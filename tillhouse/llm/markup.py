@@ -112,8 +112,10 @@ class Page:
         return " ".join(" ".join("".join(runs[c.start : c.end]) for c in containers).split())
 
     def _add_text(self, text: str) -> None:
+        if "&" in text:
+            text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
         if text:
-            self._runs.append(unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
+            self._runs.append(text)
             self._open[-1].characters += len(text.strip())
 
     def _add_tag(self, tag: str, attributes: str, closing: str) -> None:
@@ -171,7 +173,7 @@ def _element(tag: str, source: str, parent: Element, start: int) -> Element:
     element = Element(tag, parent, start, steps=parent.steps, furniture=tag in _FURNITURE)
     element.has_headline = tag in ("h1", "main")
     if source:
-        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+        attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
         element.classes = attributes.get("class", "")
         element.furniture |= tag not in ("main", "h1") and _marks_furniture(attributes)
     if tag in _CONTAINERS:

@@ -3,8 +3,10 @@
 LINE_DEDUP = """
 WITH split AS (SELECT doc_id, text, string_split(text, chr(10)) AS lines FROM documents),
 lines AS (SELECT doc_id, unnest(lines) AS line, unnest(range(len(lines))) AS number FROM split),
-trimmed AS (SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS line
-            FROM lines),
+trimmed AS (
+    SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS line
+    FROM lines
+),
 windows AS (
     SELECT doc_id, number AS first_line, lead(number, 2) OVER onward AS last_line,
            [line, lead(line) OVER onward, lead(line, 2) OVER onward] AS passage

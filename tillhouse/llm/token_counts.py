@@ -89,9 +89,11 @@ class PretokenTrie:
         pretokens, codes, text = self._split(texts)
         known = self._terminals.get
         ends = np.array([known(each) or self._insert(each) for each in pretokens], np.int64)
-        counts, scores = (np.asarray(values)[ends][codes] for values in (self._counts, self._scores))
-        totals = [np.bincount(text, values, len(texts)) for values in (counts, scores)]
-        return totals[0].astype(np.int64), totals[1]
+        counts, scores = (
+            np.bincount(text, np.asarray(per_node)[ends][codes], len(texts))
+            for per_node in (self._counts, self._scores)
+        )
+        return counts.astype(np.int64), scores
 
     def _clear(self) -> None:
         self._children: dict[int, int] = {}
