@@ -28,6 +28,7 @@ from tillhouse.llm.hamming import (
     tiles,
     unpack_bits,
 )
+from tillhouse.sources.staging import stage
 
 # A wider partition is counted in segments of at most this many bits, taken to be independent.
 _SEGMENT_BITS = 16
@@ -86,7 +87,8 @@ def link_fingerprints(
             yield _spanning_links(fingerprints[pairs])
 
     entries = map_batches(distinct, enter, _ENTRY)
-    return map_batches(tiles(entries, block_size), verify, "a long, b long")
+    # A retried task may span the same values by other links, so they are pinned before any shuffle.
+    return stage(map_batches(tiles(entries, block_size), verify, "a long, b long"))
 
 
 def cheapest_partition_count(total: int, radius: int) -> int:
