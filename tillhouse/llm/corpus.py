@@ -39,14 +39,23 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def hash_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """All rows if there are at most ``limit``, and otherwise close to that many but never more.
+
+    ``draw`` is a hash of each row, so runs repeat. It thins the rows before they meet in one task.
+    """
+    drawn = rows.where(F.pmod(draw, F.lit(max(1, rows.count()))) < limit)
+    return drawn.orderBy(draw).limit(limit)
+
+
 def sample_labels(labels: DataFrame, column: str, limit: int) -> DataFrame:
-    """At most ``limit`` ids, chosen by hash, with whether any row marks them 1 as ``label``.
+    """A ``hash_sample`` of the ids, with whether any row marks them 1 as ``label``.
 
     Rows with a null id or mark are ignored. The limit makes the result safe to broadcast.
     """
     marked = labels.where(F.isnotnull("doc_id") & F.isnotnull(column))
     merged = marked.groupBy("doc_id").agg(F.bool_or(F.col(column).cast("int") == 1).alias("label"))
-    return merged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    return hash_sample(merged, F.xxhash64("doc_id"), limit)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:

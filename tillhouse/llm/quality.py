@@ -26,6 +26,7 @@ from tillhouse.llm.batches import (
     utf8,
     with_text_fields,
 )
+from tillhouse.llm.corpus import hash_sample
 from tillhouse.llm.fitting import minimise, probability
 from tillhouse.llm.words import CAPITAL, KINDS, LETTER, character_kinds, mix, preceding, split_words
 from tillhouse.operators.joins import lookup
@@ -164,8 +165,7 @@ def _describe(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def _sample(described: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The features of at most ``limit`` rows, and which half of the corpus each is in."""
-    drawn = described.where(F.pmod("draw", F.lit(max(1, described.count()))) < limit)
-    table = drawn.orderBy("draw").limit(limit).toArrow()
+    table = hash_sample(described, F.col("draw"), limit).toArrow()
     return as_matrix(table["features"], len(FEATURES)), table["half"].to_numpy()
 
 
