@@ -73,7 +73,7 @@ def test_a_host_overrules_a_page_whose_article_is_short(spark):
     def page(n, article, box):
         return f"<div class='story story-{n}'>{article}</div><div class=box>{box}</div>"
 
-    usual = [(n, f"https://WWW.a.example/{n}", page(n, BODY, "Hello")) for n in range(4)]
+    usual = [(n, f"https://WWW.a.example/{n}", page(n, prose(n), "Hello")) for n in range(4)]
     short = page(77, "Brief.", NOISE)
     rows = [
         *usual,
@@ -85,7 +85,18 @@ def test_a_host_overrules_a_page_whose_article_is_short(spark):
     pages = frame(spark, "pages", rows)
     assert host_paths(pages).collect() == [("a.example", ["page>div.story.story-*"])]
     texts = dict(extract_articles(pages).select("page_id", "text").collect())
-    assert texts == dict(enumerate([*[BODY] * 4, "Brief.", NOISE, "Elsewhere.", "One. Two."]))
+    expected = [*map(prose, range(4)), "Brief.", NOISE, "Elsewhere.", "One. Two."]
+    assert texts == dict(enumerate(expected))
+
+
+def test_a_notice_that_outscores_most_articles_does_not_win(spark):
+    articles = [prose(n, 600 if n < 2 else 10) for n in range(9)]
+    rows = [
+        (n, "http://a.example", f"<div class=x>{NOISE}</div><div class=y>{article}</div>")
+        for n, article in enumerate(articles)
+    ]
+    found = extract_articles(frame(spark, "pages", rows))
+    assert bag(found, "page_id", "text") == Counter(enumerate(articles))
 
 
 def test_odd_rows_each_get_a_result(spark):

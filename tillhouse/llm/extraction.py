@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from operator import attrgetter
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,17 +27,22 @@ _SCORE = attrgetter("score")
 def host_paths(pages: DataFrame, templates: int = 4, min_votes: int = 2) -> DataFrame:
     """For each ``host``, up to ``templates`` winning ``paths`` with at least ``min_votes``.
 
-    Most votes come first, then alphabetical order. Every row with a host and some text has one
-    vote. Votes are added up before their shuffle, so a host may have any share of the pages.
+    Most votes come first, then alphabetical order. A path gets a vote for each different text that
+    is best there, so a long notice on every page counts once. Votes are merged before their
+    shuffles, so a host may have any share of the pages.
     """
 
-    def vote(html: str) -> str | None:
-        best = max(Page(html).containers(), key=_SCORE)
-        return best.path if best.score else None
+    def vote(html: str) -> tuple[str, int | None]:
+        page = Page(html)
+        best = max(page.containers(), key=_SCORE)
+        return best.path, crc32(page.text([best]).encode()) if best.score else None
 
-    ballot = from_text(lambda batch: [list(map(vote, batch.to_pylist()))], "path string", "html")
-    ballots = pages.select(_host(), ballot["path"].alias("path")).where(F.isnotnull("host"))
-    counted = ballots.groupBy("host", "path").agg(F.count("path").alias("votes"))
+    def votes(batch: pa.Array) -> Sequence:
+        return list(map(list, zip(*map(vote, batch.to_pylist()))))
+
+    ballot = from_text(votes, "path string, text_hash long", "html").alias("ballot")
+    ballots = pages.select(_host(), ballot).where(F.isnotnull("host")).select("host", "ballot.*")
+    counted = ballots.groupBy("host", "path").agg(F.count_distinct("text_hash").alias("votes"))
     ranking = [F.desc("votes"), "path"]
     winners = keep_top(counted.where(F.col("votes") >= min_votes), ["host"], ranking, templates)
     paths = F.sort_array(F.collect_list(F.struct("position", "path")))["path"]

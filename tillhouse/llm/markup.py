@@ -151,7 +151,7 @@ class Page:
             parent, is_container = each.parent, each.tag in _CONTAINERS
             if each.tag == "a":
                 each.links, each.linked, each.weight = 1, each.characters, 0.0
-            if each.tag in ("div", "section", "form") and each.has_headline:
+            if each.tag in ("article", "div", "section", "form") and each.has_headline:
                 # Whatever its name says, what wraps the headline and most of the text is content.
                 each.furniture &= 2 * each.characters <= page_characters
             elif each.tag in ("div", "section", "ul", "ol", "td") and each.links >= 3:
