@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillhouse.concurrency import run_together
 from tillhouse.maintenance import evolution
 from tillhouse.maintenance.changes import added_lines, untouched_lines
-from tillhouse.maintenance.ranges import log_changes, ranges_of, read_ranges, replace_ranges
+from tillhouse.maintenance.ranges import (
+    log_changes,
+    ranges_of,
+    read_ranges,
+    replace_ranges,
+    unseen_changes,
+)
 from tillhouse.schema import REGION_ID
 from tillhouse.sources.staging import staging_area
 from tillhouse.sources.store import TableStore, quarantine_of
@@ -24,17 +32,20 @@ def merge_changes(
     """
     log, quarantine = f"{name}_changes", quarantine_of(name)
     with staging_area(store.spark):
-        news, logged = log_changes(store, log, changes)
+        news = unseen_changes(store, log, changes)
         if not (ranges := ranges_of(news)):
             return
 
         def merged(old: DataFrame, new: DataFrame) -> DataFrame:
             return untouched_lines(old, news).unionByName(new.select(*old.columns))
 
-        stored, added, tables = read_ranges(store, name, ranges), added_lines(news), {log: logged}
+        stored, added = read_ranges(store, name, ranges), added_lines(news)
+        writes = {log: partial(log_changes, store, log, news)}
         if REGION_ID.name in stored.columns:
             added = evolution.with_region_id(added, dim_people())
         if evolution.is_retyped(stored):
             added, refused = evolution.retyped(added)
-            tables[quarantine] = store.write(quarantine, merged(store.read(quarantine), refused))
-        store.commit({**tables, name: replace_ranges(store, name, ranges, merged(stored, added))})
+            refused = merged(store.read(quarantine), refused)
+            writes[quarantine] = partial(store.write, quarantine, refused)
+        writes[name] = partial(replace_ranges, store, name, ranges, merged(stored, added))
+        store.commit(dict(zip(writes, run_together(store.spark, writes.values()))))

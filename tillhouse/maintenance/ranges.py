@@ -39,19 +39,25 @@ def replace_ranges(
     return _other_parts(store, name, ranges).plus(write_ranges(store, name, rows))
 
 
-def log_changes(store: TableStore, name: str, changes: DataFrame) -> tuple[DataFrame, StoredTable]:
-    """The changes that are news to the table ``name``, and that table with them, ready to commit.
+def unseen_changes(store: TableStore, log: str, changes: DataFrame) -> DataFrame:
+    """The latest change to each line, staged, where it is news to the table ``log``.
 
-    It holds the latest change to every line, deletes included. So batches may overlap, repeat or
-    come out of order: a change that an earlier batch has overtaken is no news.
+    That holds the latest change so far to every line, deletes included. So batches may overlap,
+    repeat or come out of order: a change that an earlier batch has overtaken is no news.
     """
     latest = stage(latest_changes(changes))
-    if name not in store:
-        return latest, write_ranges(store, name, latest)
-    news = stage(newer_changes(latest, read_ranges(store, name, ranges_of(latest)), "row_id"))
+    if log not in store:
+        return latest
+    return stage(newer_changes(latest, read_ranges(store, log, ranges_of(latest)), "row_id"))
+
+
+def log_changes(store: TableStore, log: str, news: DataFrame) -> StoredTable:
+    """The table ``log`` with these ``unseen_changes`` in it, ready to commit."""
+    if log not in store:
+        return write_ranges(store, log, news)
     ranges = ranges_of(news)
-    merged = latest_changes(read_ranges(store, name, ranges).unionByName(news))
-    return news, replace_ranges(store, name, ranges, merged)
+    merged = latest_changes(read_ranges(store, log, ranges).unionByName(news))
+    return replace_ranges(store, log, ranges, merged)
 
 
 def _part() -> Column:
