@@ -26,7 +26,8 @@ TABLES = {
 # Names that the operators use for their results or on the way, and one that needs quoting.
 CLASHING = (
     "key", "row", "score", "terms", "label", "lines", "paths", "host", "fingerprint", "count",
-    "removed_spans", "overlaps", "contaminated", "n_tokens", "lang_pred", "length", "odd.name",
+    "removed_spans", "overlaps", "contaminated", "n_tokens", "lang_pred", "length", "offset",
+    "number", "piece", "shard", "draw", "trusted", "odd.name",
 )
 
 

@@ -8,7 +8,7 @@ from tests.llm.samples import ODD_ROWS, documents, read_rows
 from tests.support import bag
 from tillhouse.llm.corpus import in_fold, read
 from tillhouse.llm.gru import PADDING, Network
-from tillhouse.llm.language import fit_languages, identify_languages
+from tillhouse.llm.language import fit_languages, identify_languages, label_passages
 
 
 @pytest.fixture(scope="module")
@@ -46,14 +46,20 @@ def test_held_out_documents_are_identified(spark, corpus_dir, model):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.98
 
 
-def test_a_mixed_text_is_judged_by_all_of_it(spark, corpus_dir, model):
+def test_a_mixed_text_is_labelled_throughout_and_judged_by_all_of_it(spark, corpus_dir, model):
     rows = read_rows(corpus_dir, "documents", "lang", "text")
     french, english = (" ".join(row[1] for row in rows if row[0] == lang) for lang in ("fr", "en"))
-    mixed = documents(spark, [(1, french[:100_000] + english[:330_000])])
-    [found] = identify_languages(mixed, model).collect()
+    french, english = french[:100_000], english[:330_000]
+    mixed = documents(spark, [(1, french + english), (2, None)])
+    found, _ = identify_languages(mixed, model).collect()
     assert (found.lang_pred, found.score) == ("en", found.lang_scores["en"])
     assert found.lang_scores == pytest.approx({"de": 0, "en": 0.75, "es": 0, "fr": 0.25}, abs=0.04)
 
+    [passages], [none] = label_passages(mixed, model).select("passages").collect()
+    labels = [lang for start, end, lang in passages for _ in range(start, end)]
+    expected = ["fr"] * len(french.encode()) + ["en"] * len(english.encode())
+    assert none == [] and np.mean(np.array(labels) == expected) >= 0.97
+
 
 def test_only_texts_without_a_letter_are_undetermined(odd_docs, model):
     found = identify_languages(odd_docs, model).collect()

@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.samples import ODD_ROWS, ODD_TEXTS, read_rows
+from tests.llm.samples import ODD_ROWS, ODD_TEXTS, read_rows, with_clashes
 from tests.support import bag
 from tillhouse.llm import jobs
 from tillhouse.llm.encoding import ID_TYPE, Encoder
@@ -45,7 +45,7 @@ def places_of(packed):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizer(tokenizer_file, name):
     random = Random(2)
-    parts = [*"   \n\n\t\r  　\u0085\x1cab'1.<é日€", "'s", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r  　\u0085\x1cab'1.,<é日€", "'s", "<|endoftext|>"]
     texts = ["".join(random.choices(parts, k=random.randrange(14))) for _ in range(3000)]
     texts += ODD_TEXTS[1:-2]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
@@ -76,8 +76,8 @@ def test_odd_rows_can_be_read_back_from_their_sequences(odd_docs, tokenizer_file
 
 
 def test_many_shards_of_identical_pieces_share_no_sequence(spark):
-    pieces = spark.range(900).select((F.col("id") % 3 * 20 + 10).alias("length"))
-    filled = fills(places_of(pack(pieces.withColumn("offset", F.lit("x")), 90, shard_size=130)), 90)
+    pieces = with_clashes(spark.range(900)).withColumn("length", F.col("id") % 3 * 20 + 10)
+    filled = fills(places_of(pack(pieces, 90, shard_size=130)), 90)
     assert sum(filled) == 27_000 and len(filled) <= 300 + 7
 
 

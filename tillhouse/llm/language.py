@@ -6,7 +6,8 @@ text in windows of ``WINDOW`` bytes, so texts of any length share one batch of a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import as_lists, bounds, from_text, owners, utf8, valid_text
+from tillhouse.llm.batches import (
+    as_lists,
+    bounds,
+    from_text,
+    owners,
+    utf8,
+    valid_text,
+    with_text_fields,
+)
 from tillhouse.llm.fitting import minimise
 from tillhouse.llm.gru import PADDING, Network
 from tillhouse.operators.joins import lookup
@@ -72,17 +81,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     languages, network = model
 
     def pool(texts: pa.Array) -> Sequence:
-        data, offsets = utf8(texts)
-        firsts = bounds(-(-np.diff(offsets) // WINDOW))
-        text = owners(firsts)
-        starts = offsets[text] + (np.arange(len(text)) - firsts[text]) * WINDOW
         sums = np.zeros((len(texts), len(languages)))
-        for start in range(0, len(text), _WINDOWS_AT_ONCE):
-            some = slice(start, start + _WINDOWS_AT_ONCE)
-            windows = _windows(data, starts[some], offsets[text[some] + 1])
-            real = (windows != PADDING).astype(np.float32)
-            per_window = np.einsum("plw,pw->lw", network.probabilities(windows), real)
-            np.add.at(sums, text[some], per_window.T)
+        for text, real, probabilities in _read(texts, network):
+            np.add.at(sums, text, np.einsum("plw,pw->lw", probabilities, real.astype(np.float32)).T)
         return [as_lists(sums / sums.sum(axis=1, keepdims=True).clip(1e-9))]
 
     pooled = F.when(_has_letter(), from_text(pool, "pooled array<double>")["pooled"])
@@ -97,6 +98,38 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def label_passages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add each text's ``passages``: the runs of bytes that the network gives the same ``lang``.
+
+    ``start`` and ``end`` count UTF-8 bytes from 0, the end excluded. A null or empty text has none.
+    """
+    languages, network = model
+
+    def runs(labels: np.ndarray) -> list[tuple[int, int, str]]:
+        edges = [*np.flatnonzero(np.diff(labels, prepend=-1)).tolist(), len(labels)]
+        return [(start, end, languages[labels[start]]) for start, end in pairwise(edges)]
+
+    def passages(texts: pa.Array) -> Sequence:
+        batches = [odds.argmax(axis=1).T[real.T] for _, real, odds in _read(texts, network)]
+        labels = np.concatenate([np.zeros(0, np.int64), *batches])
+        return [[runs(own) for own in np.split(labels, utf8(texts)[1][1:-1])]]
+
+    fields = "passages array<struct<start: int, end: int, lang: string>>"
+    return with_text_fields(docs, passages, fields)
+
+
+def _read(texts: pa.Array, network: Network) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of windows: the text of each, which of its bytes are real, and their labels."""
+    data, offsets = utf8(texts)
+    firsts = bounds(-(-np.diff(offsets) // WINDOW))
+    text = owners(firsts)
+    starts = offsets[text] + (np.arange(len(text)) - firsts[text]) * WINDOW
+    for start in range(0, len(text), _WINDOWS_AT_ONCE):
+        some = slice(start, start + _WINDOWS_AT_ONCE)
+        windows = _windows(data, starts[some], offsets[text[some] + 1])
+        yield text[some], windows != PADDING, network.probabilities(windows)
+
+
 def _has_letter() -> Column:
     return valid_text().rlike(r"\p{L}")
 

@@ -12,7 +12,6 @@ from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -60,24 +59,26 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_size: int = 50_000)
     Only the ``length`` of a piece matters, and it must be from 1 to ``capacity``. The pieces are
     dealt in turn to shards of at most ``shard_size``, so each shard has the same mix of lengths
     whatever the skew. Shards are packed side by side; equal lengths go in the order dealt.
+    Other columns come along, but any with those two names are replaced.
     """
-    number = f"number_{uuid4().hex}"
-    numbered = with_sequence(pieces.drop("sequence_id", "offset"), number, start=0)
+    wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
+    numbered = with_sequence(wrapped, "number", start=0)
     shards = max(1, -(-numbered.count() // shard_size))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "descending"), (number, "ascending")])
-        lengths, numbers = shard["length"].fill_null(0).to_numpy(), shard[number].to_numpy()
+        shard = shard.sort_by([("length", "descending"), ("number", "ascending")])
+        lengths, numbers = shard["length"].fill_null(0).to_numpy(), shard["number"].to_numpy()
         if lengths.min() < 1 or lengths.max() > capacity:
             raise ValueError(f"every length must be from 1 to {capacity}")
         openers, offsets = place(lengths.tolist(), capacity)
-        return pa.table({number: numbers, "sequence_id": numbers[openers], "offset": offsets})
+        return pa.table({"number": numbers, "sequence_id": numbers[openers], "offset": offsets})
 
-    dealt = numbered.select(number, "length", (F.col(number) % shards).cast("int").alias("shard"))
+    turn = (F.col("number") % shards).cast("int").alias("shard")
+    dealt = numbered.select("number", "piece.length", turn)
     # Shards are few bytes but much work, so adaptive execution mustn't merge their tasks.
     by_shard = dealt.repartitionById(shards, F.col("shard")).groupBy("shard")
-    places = by_shard.applyInArrow(pack_shard, f"{number} long, sequence_id long, offset long")
-    return numbered.join(places, number).drop(number)
+    places = by_shard.applyInArrow(pack_shard, "number long, sequence_id long, offset long")
+    return numbered.join(places, "number").select("piece.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
