@@ -28,10 +28,15 @@ def document_key() -> Column:
 
 
 def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``results``, one row per ``key``. Their columns replace any of the same name."""
+    """Join ``results``, one row per ``key``. Their columns replace any of the same name.
+
+    Results grow with the corpus, so they are never broadcast. But they are far narrower than the
+    texts, so each task hashes its share of them and no text is sorted.
+    """
     key = f"key_{uuid4().hex}"
     keyed = docs.withColumn(key, document_key()).drop(*results.drop("key").columns)
-    return lookup(keyed, results.withColumnRenamed("key", key), [key], how).drop(key)
+    hashed = results.withColumnRenamed("key", key).hint("shuffle_hash")
+    return lookup(keyed, hashed, [key], how).drop(key)
 
 
 def in_fold(fold: int, folds: int) -> Column:

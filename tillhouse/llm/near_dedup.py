@@ -75,12 +75,12 @@ def drop_near_duplicates(
         return keep_first(copies, ["component"], ["key"]).select("key", "copies")
 
     chosen = stage_result(docs.sparkSession, choose)
-    single, repeated = (
-        attach(docs, stage(chosen.where(rule).select("key")), "semi")
-        for rule in (F.col("copies") == 1, F.col("copies") > 1)
-    )
-    rows = repeated.select(document_key(), F.struct("*").alias("row"))
-    return single.union(keep_first(rows, ["key"], [F.xxhash64(F.to_json("row"))]).select("row.*"))
+    kept = attach(docs, chosen.where(F.col("copies") == 1).select("key"), "semi")
+    repeated = chosen.where(F.col("copies") > 1).select("key")
+    if repeated.isEmpty():
+        return kept
+    rows = attach(docs, repeated, "semi").select(document_key(), F.struct("*").alias("row"))
+    return kept.union(keep_first(rows, ["key"], [F.xxhash64(F.to_json("row"))]).select("row.*"))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
