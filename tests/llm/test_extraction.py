@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import product
 
 import pytest
 
@@ -83,7 +84,7 @@ def test_a_host_overrules_a_page_whose_article_is_short(spark):
         (7, "http://a.example/in-parts", page(7, "One.", "Hello") + page(7, "Two.", "")),
     ]
     pages = frame(spark, "pages", rows)
-    assert host_paths(pages).collect() == [("a.example", ["page>div.story.story-*"])]
+    assert host_paths(pages).collect() == [("a.example", ["page>div.story.story-*"], [])]
     texts = dict(extract_articles(pages).select("page_id", "text").collect())
     expected = [*map(prose, range(4)), "Brief.", NOISE, "Elsewhere.", "One. Two."]
     assert texts == dict(enumerate(expected))
@@ -99,6 +100,37 @@ def test_a_notice_that_outscores_most_articles_does_not_win(spark):
     assert bag(found, "page_id", "text") == Counter(enumerate(articles))
 
 
+LAYOUTS = [
+    "<div class=c1>{menu}</div><div class=c2><div class=c3>{h1}{first}<div class=c4>{advert}</div>"
+    "{rest}</div><div class=c5>{thread}</div><div class=c6><p>{teaser}</div></div><p>{notice}",
+    "<div id=q><p>{notice}</div><div id=w>{h1}<div id=e>{first}{rest}</div><div id=r>{thread}",
+    "<table><tr><td>{menu}<td>{h1}{first}{rest}<td>{teaser}<tr><td>{notice}</table>",
+    "<div>{menu}</div><div><div>{h1}{first}{rest}</div><div>{thread}</div></div><div>{notice}",
+    "<main><article>{h1}{first}<section>{rest}</section><p class=z>{advert}</article>{thread}",
+    "<div class=k>{notice}</div>{menu}{h1}{first}{rest}<div class=m>{advert}</div>",
+]
+
+
+def test_layouts_whose_names_give_nothing_away(spark):
+    rows, expected = [], []
+    for page_id, (n, (host, layout)) in enumerate(product(range(12), enumerate(LAYOUTS))):
+        title, *paragraphs = [prose(page_id * 9 + at, 60 if at else 6) for at in range(2 + n % 6)]
+        html = layout.format(
+            h1=f"<h1>{title}</h1>",
+            first=f"<p>{paragraphs[0]}</p>",
+            rest="".join(f"<p>{each}</p>" for each in paragraphs[1:]),
+            menu=f"<ul>{LINKS}</ul>",
+            advert=f"Buy brand {n % 2}",
+            notice=prose(7000, 70),
+            teaser=prose(8000 + n, 50),
+            thread="".join(f"<div><p>{prose(9000 + n + at, 40)}</div>" for at in range(n * 5 % 8)),
+        )
+        rows.append((page_id, f"https://host{host}.example/{n}", html))
+        expected.append(" ".join([title, *paragraphs]))
+    found = extract_articles(frame(spark, "pages", rows)).collect()
+    assert [(row.url, row.path) for row in found if row.text != expected[row.page_id]] == []
+
+
 def test_odd_rows_each_get_a_result(spark):
     long = prose(3, 100_000)
     expected = [

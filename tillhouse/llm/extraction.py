@@ -2,59 +2,69 @@
 
 On a single page, a long notice or thread can outscore a short article. But a host builds its
 pages from a few templates, so each page votes for the path of its best container, and the paths
-that win across the host then decide for all of its pages.
+that win across the host then decide for all of its pages. The same count shows which boxes inside
+the articles keep saying the same, and so belong to the template.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from operator import attrgetter
-from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import from_text, map_batches, valid_text
-from tillhouse.llm.markup import Page
+from tillhouse.llm.batches import map_batches, valid_text
+from tillhouse.llm.markup import WILDCARD, Element, Page
 from tillhouse.operators.dedupe import keep_top
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.staging import stage
 
+# A box belongs to the template if its texts recur in this many different articles on average.
+_ARTICLES_PER_TEMPLATE_TEXT = 3
+
 _SCORE = attrgetter("score")
 
 
-def host_paths(pages: DataFrame, templates: int = 4, min_votes: int = 2) -> DataFrame:
-    """For each ``host``, up to ``templates`` winning ``paths`` with at least ``min_votes``.
+def host_paths(pages: DataFrame, max_paths: int = 16, min_votes: int = 2) -> DataFrame:
+    """For each ``host``, its ``winners`` in order and its template ``boxes``, as arrays of paths.
 
-    Most votes come first, then alphabetical order. A path gets a vote for each different text that
-    is best there, so a long notice on every page counts once. Votes are merged before their
-    shuffles, so a host may have any share of the pages.
+    A path gets a vote for each different text that is best there, so a long notice on every page
+    counts once. Pages vote for their exact path and for the one with wildcards, whose votes count
+    half as it says less; ties go in alphabetical order. Votes are merged before their shuffles,
+    so a host may have any share of the pages.
     """
 
-    def vote(html: str) -> tuple[str, int | None]:
-        page = Page(html)
-        best = max(page.containers(), key=_SCORE)
-        return best.path, crc32(page.text([best]).encode()) if best.score else None
-
-    def votes(batch: pa.Array) -> Sequence:
-        return list(map(list, zip(*map(vote, batch.to_pylist()))))
-
-    ballot = from_text(votes, "path string, text_hash long", "html").alias("ballot")
-    ballots = pages.select(_host(), ballot).where(F.isnotnull("host")).select("host", "ballot.*")
-    counted = ballots.groupBy("host", "path").agg(F.count_distinct("text_hash").alias("votes"))
-    ranking = [F.desc("votes"), "path"]
-    winners = keep_top(counted.where(F.col("votes") >= min_votes), ["host"], ranking, templates)
-    paths = F.sort_array(F.collect_list(F.struct("position", "path")))["path"]
-    return winners.groupBy("host").agg(paths.alias("paths"))
+    def vote(batch: pa.RecordBatch) -> Iterator[Sequence]:
+        rows = zip(batch["host"].to_pylist(), batch["text"].to_pylist())
+        if cast := [(host, *ballot) for host, html in rows for ballot in _ballots(html)]:
+            yield list(map(list, zip(*cast)))
+
+    sources = _sources(pages).select("host", "text").where(F.isnotnull("host"))
+    fields = "host string, path string, is_best boolean, article long, box long"
+    counted = (
+        map_batches(sources, vote, fields)
+        .groupBy("host", "path", "is_best")
+        .agg(F.count_distinct("article").alias("votes"), F.count_distinct("box").alias("texts"))
+    )
+    needed = F.greatest(F.lit(min_votes), _ARTICLES_PER_TEMPLATE_TEXT * F.col("texts"))
+    weight = F.col("votes") / (1 + F.col("path").contains(WILDCARD).cast("int"))
+    elected = counted.where(F.col("votes") >= needed)
+    ranked = keep_top(elected, ["host", "is_best"], [weight.desc(), "path"], max_paths)
+    winners = F.collect_list(F.when(F.col("is_best"), F.struct("position", "path")))
+    boxes = F.collect_list(F.when(~F.col("is_best"), F.col("path")))
+    return ranked.groupBy("host").agg(
+        F.sort_array(winners)["path"].alias("winners"), F.sort_array(boxes).alias("boxes")
+    )
 
 
 def extract_articles(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """For each row (``page_id``, ``url``, ``html``), the first two, its ``text`` and its ``path``.
 
     ``paths`` are ``host_paths``, by default those of these pages. A page takes the first of its
-    host's at which it has text, and otherwise its own best container, the earliest in a tie. So
-    does a page whose url is null or has no host.
+    host's winners at which it has text, and otherwise its own best container, the earliest in a
+    tie. So does a page whose url is null or has no host.
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out, character
     references are decoded, and white space becomes single spaces. Null html gives the empty text.
@@ -62,25 +72,36 @@ def extract_articles(pages: DataFrame, paths: DataFrame | None = None) -> DataFr
     """
 
     def extract(batch: pa.RecordBatch) -> Iterator[Sequence]:
-        found = map(_article, batch["text"].to_pylist(), batch["paths"].to_pylist())
+        found = map(_article, *(batch[name].to_pylist() for name in ("text", "winners", "boxes")))
         yield batch["page_id"], batch["url"], *map(list, zip(*found))
 
-    sources = pages.select("page_id", "url", _host(), valid_text("html").alias("text"))
-    guided = lookup(sources, stage(host_paths(pages)) if paths is None else paths, ["host"])
+    guided = lookup(_sources(pages), stage(host_paths(pages)) if paths is None else paths, ["host"])
     return map_batches(guided, extract, "page_id long, url string, text string, path string")
 
 
-def _host() -> Column:
+def _sources(pages: DataFrame) -> DataFrame:
     pattern = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?([^/?#:]+)"
-    return F.nullif(F.regexp_extract(F.lower("url"), pattern, 1), F.lit("")).alias("host")
+    host = F.nullif(F.regexp_extract(F.lower("url"), pattern, 1), F.lit(""))
+    return pages.select("page_id", "url", host.alias("host"), valid_text("html").alias("text"))
+
+
+def _ballots(html: str) -> Iterator[tuple[str, bool, int, int | None]]:
+    page = Page(html)
+    best = max(page.containers(), key=_SCORE)
+    if best.score:
+        yield from ((path, True, best.digest, None) for path in best.paths)
+        yield from ((box.path, False, best.digest, box.digest) for box in page.boxes_in([best]))
 
 
-def _article(html: str, paths: Sequence[str] | None) -> tuple[str, str]:
+def _article(html: str, winners: list[str] | None, boxes: list[str] | None) -> tuple[str, str]:
     page = Page(html)
-    containers = page.containers()
-    offers = ([each for each in containers if each.score and each.path == p] for p in paths or ())
-    best = max(next(filter(None, offers), containers), key=_SCORE)
-    # An article may go on in further containers of the same kind beside the best one.
-    kind = attrgetter("parent", "tag", "classes")
-    parts = [each for each in containers if kind(each) == kind(best)] if best.classes else [best]
-    return page.text(parts), best.path
+    containers, ranks = page.containers(), {path: at for at, path in enumerate(winners or ())}
+
+    def standing(container: Element) -> tuple[int, float]:
+        paths = container.paths if container.score else ()
+        return -min((ranks[p] for p in paths if p in ranks), default=len(ranks)), container.score
+
+    best = max(containers, key=standing)
+    parts = page.article_parts(best)
+    template = [box for box in page.boxes_in(parts) if box.path in (boxes or ())]
+    return page.text(parts, without=template), best.path

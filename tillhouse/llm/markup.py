@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from html import unescape
+from zlib import crc32
 
 # Elements by their part in a page: running within a line, holding nothing, closed by their own
 # kind, able to hold the article, and never part of it.
@@ -48,15 +49,21 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _NUMBERED = re.compile(r"(?<![^\W_])[^\W_]*\d[^\W_]*")
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
+WILDCARD = "*"
 _PATH_STEPS = 8
-# Text counts this much for each container further out, and this much more for one that declares
-# itself an article or has the headline.
+
+# Text counts this much for each container further out, and this much more in an article element
+# or beside the headline.
 _DECAY, _ARTICLE_BONUS = 0.6, 2.0
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element that holds the page's text runs from ``start`` to before ``end``."""
+    """An element that holds the page's text runs from ``start`` to before ``end``.
+
+    Its measures leave out the furniture inside it. ``weight`` is its own unlinked text and
+    ``nested`` that of the containers in it, decayed. Equal texts have the same ``digest``.
+    """
 
     tag: str
     parent: Element | None
@@ -71,16 +78,33 @@ class Element:
     characters: int = 0
     linked: int = 0
     links: int = 0
+    digest: int = 0
     weight: float = 0.0
+    nested: float = 0.0
+
+    @property
+    def is_box(self) -> bool:
+        return self.tag in _CONTAINERS or (self.tag not in _INLINE and bool(self.classes))
 
     @property
     def path(self) -> str:
-        """The innermost containers down to this one, without what varies from page to page."""
+        """The tags and classes of the innermost boxes down to this one."""
         return ">".join(self.steps)
 
+    @property
+    def paths(self) -> set[str]:
+        """The ``path``, and the same with a wildcard for each word that has a digit."""
+        return {self.path, _NUMBERED.sub(WILDCARD, self.path)}
+
+    @property
+    def beside_headline(self) -> bool:
+        return bool(self.parent) and self.parent.owns_headline and self.parent.tag != "article"
+
     @property
     def score(self) -> float:
-        return self.weight * (_ARTICLE_BONUS if self.tag == "article" or self.owns_headline else 1)
+        if self.tag == "article" or self.beside_headline:
+            return _ARTICLE_BONUS * (self.weight + self.nested)
+        return (_ARTICLE_BONUS if self.owns_headline else 1) * self.weight + self.nested
 
 
 class Page:
@@ -103,20 +127,44 @@ class Page:
         """The elements that might be the article, in page order. The whole page is always one."""
         return [each for each in self._elements if each.tag in _CONTAINERS and not each.buried]
 
-    def text(self, containers: Iterable[Element]) -> str:
+    def article_parts(self, best: Element) -> list[Element]:
+        """A container with those of its kind beside it, and a headline and lead that precede it."""
+        if not best.classes and not best.beside_headline:
+            return [best]
+        return [
+            each
+            for each in self._elements
+            if each.parent is best.parent and not each.buried
+            if (each.tag, each.classes) == (best.tag, best.classes)
+            or (best.beside_headline and each.tag in ("h1", "p") and each.start < best.start)
+        ]
+
+    def boxes_in(self, outer: Iterable[Element]) -> list[Element]:
+        """The containers and the blocks with a class that add text to these elements."""
+        within, boxes = set(outer), []
+        for each in self._elements:
+            if each.parent in within and not each.buried:
+                within.add(each)
+                if each.is_box and each.characters:
+                    boxes.append(each)
+        return boxes
+
+    def text(self, parts: Iterable[Element], without: Sequence[Element] = ()) -> str:
         """What these elements say outside their furniture, with single spaces."""
-        runs = self._runs[:]
+        runs, left_out, blanked_to = self._runs[:], set(without), 0
         for each in self._elements:
-            if each.furniture and not each.parent.buried:
+            if (each.furniture or each in left_out) and each.end > blanked_to:
                 runs[each.start : each.end] = [" "] * (each.end - each.start)
-        return " ".join(" ".join("".join(runs[c.start : c.end]) for c in containers).split())
+                blanked_to = each.end
+        return " ".join(" ".join("".join(runs[each.start : each.end]) for each in parts).split())
 
     def _add_text(self, text: str) -> None:
         if "&" in text:
             text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
         if text:
             self._runs.append(text)
-            self._open[-1].characters += len(text.strip())
+            self._open[-1].characters += len(visible := text.strip())
+            self._open[-1].digest += crc32(visible.encode())
 
     def _add_tag(self, tag: str, attributes: str, closing: str) -> None:
         if tag not in _INLINE:
@@ -148,9 +196,9 @@ class Page:
         for each in self._elements:
             each.weight = each.characters
         for each in reversed(self._elements[1:]):
-            parent, is_container = each.parent, each.tag in _CONTAINERS
+            parent = each.parent
             if each.tag == "a":
-                each.links, each.linked, each.weight = 1, each.characters, 0.0
+                each.links, each.linked, each.weight, each.nested = 1, each.characters, 0, 0
             if each.tag in ("article", "div", "section", "form") and each.has_headline:
                 # Whatever its name says, what wraps the headline and most of the text is content.
                 each.furniture &= 2 * each.characters <= page_characters
@@ -161,8 +209,12 @@ class Page:
             parent.characters += each.characters
             parent.linked += each.linked
             parent.links += each.links
-            plain = not is_container or (each.tag == "section" and not each.classes)
-            parent.weight += each.weight * (1 if plain else _DECAY)
+            parent.digest += each.digest
+            if each.tag in _CONTAINERS and (each.tag != "section" or each.classes):
+                parent.nested += _DECAY * (each.weight + each.nested)
+            else:
+                parent.weight += each.weight
+                parent.nested += each.nested
             parent.has_headline |= each.has_headline
             parent.owns_headline |= each.tag == "h1" and parent.parent is not None
         for each in self._elements[1:]:
@@ -174,10 +226,12 @@ def _element(tag: str, source: str, parent: Element, start: int) -> Element:
     element.has_headline = tag in ("h1", "main")
     if source:
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
-        element.classes = attributes.get("class", "")
+        # The id of a div or cell names its part in the layout; other ids are mostly anchors.
+        name = attributes.get("id", "") if tag in ("div", "td") else ""
+        element.classes = attributes.get("class") or name
         element.furniture |= tag not in ("main", "h1") and _marks_furniture(attributes)
-    if tag in _CONTAINERS:
-        classes = sorted(set(_NUMBERED.sub("*", element.classes).split()))
+    if element.is_box:
+        classes = sorted(set(element.classes.split()))
         element.steps = (*parent.steps[1 - _PATH_STEPS :], ".".join([tag, *classes]))
     return element
 
