@@ -1,11 +1,16 @@
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from tests.llm.samples import ODD_ROWS
 from tillhouse.cli import jobs as list_jobs
 from tillhouse.llm import jobs
+from tillhouse.llm.words import split_words
 
 
 @pytest.mark.parametrize("job", list_jobs(["llm.jobs"]).values())
@@ -29,3 +34,11 @@ def test_models_are_fitted_on_odd_tables(spark, odd_corpus_dir, job, fold, folds
         assert row.held_out == (row.doc_id is not None and remainder == fold)
         assert 0 <= row.score <= 1
         assert threshold is None or row.predicted == (row.score >= threshold)
+
+
+def test_task_code_loads_where_the_package_is_not_installed():
+    task = cloudpickle.dumps(lambda: split_words(pa.array(["Two words"])).distinct)
+    script = "import pickle, sys; sys.modules['tillhouse'] = None\n"
+    script += "print(pickle.load(sys.stdin.buffer)())"
+    worker = subprocess.run([sys.executable, "-c", script], input=task, capture_output=True)
+    assert worker.stdout.strip() == b"[b'two', b'words']"

@@ -92,7 +92,7 @@ def test_bits_that_move_together_share_a_partition():
 
 
 def test_larger_tables_get_wider_partitions():
-    counts = [pigeonhole.cheapest_partition_count(10**power, 3) for power in (5, 9, 11)]
+    counts = [pigeonhole.cheapest_partition_count(size, 3) for size in (10**5, 3 * 10**8, 10**11)]
     assert counts == [4, 3, 2]
 
 
