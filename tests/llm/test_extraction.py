@@ -42,6 +42,7 @@ def test_every_article_of_a_realistic_crawl_is_extracted_whole(spark, corpus_dir
         f"<article>{BODY}<div class='ad-slot'>Buy</div><form><p>Sign up</form><ul>{LINKS}</ul>",
         f"<article>{BODY}<p hidden>a</p><span style='display: none'>b</span><p role=alert>c",
         f"<title>{NOISE}</title><SCRIPT>s = '</p><div>'</SCRIPT><!-- <p>no -->{BODY}<style>p{{",
+        f"<article class=comments-open><h1></h1><p>{BODY}<aside><p>a</aside><p><form><div>b",
         f"<form><div class=sidebar-layout><div><h1>{BODY}</h1></div></div></form>",
         f"<table><tr><td><ul>{LINKS}</ul><td title='a > b'>{BODY}</span></table><p title='cut",
     ],

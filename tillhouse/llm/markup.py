@@ -25,7 +25,7 @@ _CONTAINERS = frozenset("page div article main section td".split())
 _FURNITURE = frozenset(
     "nav header footer aside form menu dialog button select svg template object audio video".split()
 )
-# Words in a class, id or role that mark page furniture, and those that only describe a layout.
+# Words in a class, id or role that mark page furniture, and those that take that back.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner "
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar search "
@@ -33,7 +33,7 @@ _FURNITURE_WORDS = frozenset(
     "recommended share sharing social comment comments reply replies disqus cookie cookies consent "
     "gdpr notice alert popup modal dialog newsletter subscribe signup login copyright legal".split()
 )
-_LAYOUT_WORDS = frozenset("has with no without tag category".split())
+_LAYOUT_WORDS = frozenset("has with no without tag category hljs".split())
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _MARKUP = re.compile(
@@ -174,7 +174,7 @@ class Page:
         if closing:
             self._close(tag)
             return
-        if tag in _CONTAINERS or tag == "p":
+        if tag not in _INLINE and tag not in ("button", "select", "svg"):
             self._close("p")
         if tag in _UNNESTED and self._open[-1].tag == tag:
             self._close(tag)
