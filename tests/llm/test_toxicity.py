@@ -86,6 +86,14 @@ def test_terms_are_learned_but_not_their_neighbours_or_the_words_of_copies(spark
         fit_toxicity(docs, labels, max_words=0)
 
 
+def test_forms_that_were_each_seen_once_teach_their_stem(spark):
+    toxic = [f"{prose(n, 30)} grumb{prose(n, 2).replace(' ', '')} grumb{n}" for n in range(8)]
+    docs = documents(spark, enumerate(toxic + [prose(n) for n in range(100, 200)]))
+    model = fit_toxicity(docs, frame(spark, "labels", [(n, None, int(n < 8)) for n in range(108)]))
+    texts = ["the grumbiest of grumbkins", "a grumpy gardener"]
+    assert not model.lexicon.terms and toxic_among(spark, model, texts) == texts[:1]
+
+
 def test_held_out_documents_are_classified_well(spark, large_corpus_dir):
     scored = jobs.toxicity_scores(spark, large_corpus_dir).where("held_out")
     labelled = scored.join(read(spark, large_corpus_dir, "labels"), "doc_id")

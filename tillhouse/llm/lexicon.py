@@ -8,7 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_batches, owners, per_worker
@@ -29,18 +30,22 @@ LEAST_WEIGHT = 0.005
 _TERM_LOG_ODDS, _TERM_LIFT = math.log(1e-3), 70
 _MISSPELLING_PRIOR = 0.8
 
+# A stem is a word's first so many characters, longest first.
+_STEM_LENGTHS, _STEM_LOG_ODDS = (7, 6, 5, 4), math.log(1e-4)
+
 
 class Lexicon(NamedTuple):
     """Which words are abusive.
 
     ``terms`` maps each term to the probability that an unknown word close to it is abusive too.
     ``weights`` has that probability for the words that the labels speak for, among them the
-    ordinary ones that resemble a term. ``evidence`` is what one clean text and one toxic text
-    have added to the log odds of each of their words.
+    ordinary ones that resemble a term, and ``stems`` for unknown words that begin in these ways.
+    ``evidence`` is what one clean text and one toxic text have added to their words' log odds.
     """
 
     terms: dict[str, float]
     weights: dict[str, float]
+    stems: dict[str, float]
     evidence: tuple[float, float]
 
 
@@ -61,9 +66,10 @@ def learn_lexicon(examples: DataFrame, seed_terms: Sequence[str], max_words: int
     weights |= {term.lower(): 1.0 for term in seed_terms}
 
     terms = {word: weight for word, weight in weights.items() if weight >= 0.5}
-    trust, lookalikes = _judge_lookalikes(words, terms, max_words)
+    stems = _judge_stems(words, if_clean, if_toxic, max_words)
+    trust, lookalikes = _judge_lookalikes(words, terms, stems, max_words)
     weights |= {word: max(belief, weights.get(word, 0.0)) for word, belief in lookalikes.items()}
-    return Lexicon(trust, weights, (if_clean, if_toxic))
+    return Lexicon(trust, weights, stems, (if_clean, if_toxic))
 
 
 def nearest_terms(trie: LexiconTrie, words: Sequence[str]) -> np.ndarray:
@@ -73,6 +79,13 @@ def nearest_terms(trie: LexiconTrie, words: Sequence[str]) -> np.ndarray:
     return trie.nearest(read)[0]
 
 
+def stem_weights(stems: dict[str, float], words: Sequence[str]) -> np.ndarray:
+    """For each word, the weight of its longest stem among ``stems``, or 0."""
+    spellings, known = pa.array(words, pa.string()), pa.array(stems, pa.string())
+    found = (pc.index_in(pc.utf8_slice_codeunits(spellings, 0, n), known) for n in _STEM_LENGTHS)
+    return np.array([*stems.values(), 0.0])[pc.coalesce(*found).fill_null(-1).to_numpy()]
+
+
 def _count_words(examples: DataFrame) -> DataFrame:
     """For each ``word``, in how many ``clean`` texts and independent ``toxic`` ones it stands.
 
@@ -109,24 +122,53 @@ def _sightings(batch: pa.RecordBatch) -> Iterator[Sequence]:
 
 
 def _judge_lookalikes(
-    words: DataFrame, terms: dict[str, float], max_words: int
+    words: DataFrame, terms: dict[str, float], stems: dict[str, float], max_words: int
 ) -> tuple[dict[str, float], dict[str, float]]:
-    """How likely a new word close to each term is to be abusive, and each known one is."""
+    """How likely a new word close to each term is to be abusive, and each known lookalike is."""
     listed = list(terms)
     trie = per_worker(words.sparkSession, lambda: LexiconTrie(listed))
 
     def resembling(batch: pa.RecordBatch) -> Iterator[Sequence]:
-        term = nearest_terms(trie(), batch["word"].to_pylist())
-        yield batch.append_column("term", pa.array(term)).filter(term >= 0).columns
+        spellings = batch["word"].to_pylist()
+        term, by_stem = nearest_terms(trie(), spellings), stem_weights(stems, spellings)
+        alike = (term >= 0) | (by_stem > 0)
+        yield *batch.filter(alike).columns, term[alike], by_stem[alike]
 
-    close = map_batches(words, resembling, "word string, seen long, evidence double, term long")
-    found = collect_bounded(close, max_words, "words that resemble a term")
-    word, seen, evidence, term = (column.to_numpy() for column in found.columns)
+    fields = "word string, seen long, evidence double, term long, by_stem double"
+    found = collect_bounded(map_batches(words, resembling, fields), max_words, "lookalike words")
+    word, seen, evidence, term, by_stem = (column.to_numpy() for column in found.columns)
 
     # Words that were never seen are taken to behave like those that hardly were.
-    rare = np.bincount(term[seen <= 2], minlength=len(terms))
-    misspelt = np.bincount(term[(seen <= 2) & (evidence > 0)], minlength=len(terms))
+    hardly_seen = (seen <= 2) & (term >= 0)
+    rare = np.bincount(term[hardly_seen], minlength=len(terms))
+    misspelt = np.bincount(term[hardly_seen & (evidence > 0)], minlength=len(terms))
     overall = (misspelt.sum() + _MISSPELLING_PRIOR * len(terms)) / max(1, rare.sum() + len(terms))
     trust = (misspelt + overall) / (rare + 1) * np.array(list(terms.values()))
-    beliefs = probability(log_odds(trust[term]) + evidence)
+    beliefs = probability(log_odds(np.maximum(np.append(trust, 0)[term], by_stem)) + evidence)
     return dict(zip(terms, trust.tolist())), dict(zip(word, beliefs.tolist()))
+
+
+def _judge_stems(
+    words: DataFrame, if_clean: float, if_toxic: float, max_words: int
+) -> dict[str, float]:
+    """The stems whose words mostly lean toxic, with the share that do.
+
+    In an inflected language no single form may be common enough to learn. Each form has one vote,
+    or a frequent term would condemn everything that begins like it, and the forms must part ways
+    right after the stem.
+    """
+
+    def cut(length: int) -> Column:
+        following = F.ascii(F.substring("word", length + 1, 1))
+        return F.struct(F.substring("word", 1, length).alias("stem"), following.alias("next"))
+
+    forms = words.select(F.inline(F.array_distinct(F.array(*map(cut, _STEM_LENGTHS)))), "evidence")
+    leans = F.col("evidence") > 0
+    toxic, clean, then = F.count_if(leans), F.count_if(~leans), F.when(leans, F.col("next"))
+    significant = toxic * if_toxic + clean * if_clean + _STEM_LOG_ODDS > 0
+    judged = forms.groupBy("stem").agg(
+        (toxic / (toxic + clean + 1)).alias("share"),
+        (significant & (F.min(then) < F.max(then))).alias("abusive"),
+    )
+    found = collect_bounded(judged.where("abusive"), max_words, "abusive stems")
+    return dict(zip(found["stem"].to_pylist(), found["share"].to_pylist()))

@@ -28,7 +28,14 @@ from tillhouse.llm.batches import (
 from tillhouse.llm.corpus import sample_labels
 from tillhouse.llm.fitting import fit_logistic, probability
 from tillhouse.llm.levenshtein import LexiconTrie
-from tillhouse.llm.lexicon import JOINERS, LEAST_WEIGHT, Lexicon, learn_lexicon, nearest_terms
+from tillhouse.llm.lexicon import (
+    JOINERS,
+    LEAST_WEIGHT,
+    Lexicon,
+    learn_lexicon,
+    nearest_terms,
+    stem_weights,
+)
 from tillhouse.llm.words import Words, split_words
 from tillhouse.sources.staging import stage, staging_area
 
@@ -154,7 +161,8 @@ class _Finder:
         new = [w for w in words if w not in self._weights and len(w) < _REMEMBERED_BYTES]
         spellings = [word.decode() for word in new]
         trust = np.array([*self._lexicon.terms.values(), 0.0])
-        if_unknown = trust[nearest_terms(self._trie, spellings)].tolist()
+        misspelt = trust[nearest_terms(self._trie, spellings)]
+        if_unknown = np.maximum(misspelt, stem_weights(self._lexicon.stems, spellings)).tolist()
         self._weights.update(zip(new, map(self._lexicon.weights.get, spellings, if_unknown)))
         return np.array([self._weights.get(word, 0.0) for word in words])
 
