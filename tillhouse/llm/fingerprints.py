@@ -29,7 +29,7 @@ from tillhouse.llm.hamming import (
 )
 from tillhouse.llm.words import mix, preceding, split_words
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.staging import stage
+from tillhouse.sources.staging import stage, stage_result
 
 RADIUS = 3
 
@@ -106,6 +106,17 @@ def find_neighbours(
     )
 
 
+def with_near_counts(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Add each row's ``n_near`` and ``first_near_id``. The rows are read twice, so stage them."""
+
+    def count() -> DataFrame:
+        return find_neighbours(prints, radius).drop("neighbours")
+
+    # Staged counts share no shuffle with this join, so Spark can split a large group of copies.
+    counts = stage_result(prints.sparkSession, count)
+    return lookup(prints.drop("n_near", "first_near_id"), counts, ["fingerprint"])
+
+
 def table_masks(radius: int, blocks: int) -> list[int]:
     """For each table, the bits of its leading blocks."""
     if not 0 <= radius < blocks <= BITS:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import in_fold, read
 from tillhouse.llm.decontamination import flag_contamination
 from tillhouse.llm.extraction import extract_articles
-from tillhouse.llm.fingerprints import find_neighbours, weighted_simhash
+from tillhouse.llm.fingerprints import weighted_simhash, with_near_counts
 from tillhouse.llm.hamming import as_hex
 from tillhouse.llm.language import fit_languages, identify_languages
 from tillhouse.llm.line_dedup import remove_repeated_lines
@@ -19,7 +19,6 @@ from tillhouse.llm.packing import assemble, cut_pieces, pack
 from tillhouse.llm.quality import fit_quality, score_quality
 from tillhouse.llm.token_counts import count_tokens, read_pieces
 from tillhouse.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
-from tillhouse.operators.joins import lookup
 from tillhouse.sources.staging import stage
 
 # The public vocabularies that are used by default, in the folder named by TOKENIZER_DIR.
@@ -105,8 +104,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's weighted SimHash, with how many others lie within three bits of it."""
     docs = read(spark, data_dir, "documents")
     prints = stage(docs.select("doc_id", weighted_simhash().alias("fingerprint")))
-    near = lookup(prints, find_neighbours(prints).drop("neighbours"), ["fingerprint"])
-    return near.withColumn("fingerprint", as_hex("fingerprint"))
+    return with_near_counts(prints).withColumn("fingerprint", as_hex("fingerprint"))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
