@@ -19,20 +19,22 @@ _WORDS_PER_CALL = 4096
 
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer never merges across the last white space before a word, so a text can
-    be cut there and its parts looked up. Any other kind of tokenizer gets whole texts.
+    A byte-level tokenizer never merges across the last white space before a word, nor a letter
+    with the punctuation after it. So a text can be cut there and its parts looked up. Any other
+    kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._opens_word = _word_openers(json.loads(definition))
+        self._opens_word, self._closes_word = _word_edges(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
         self._size = 0
 
@@ -56,6 +58,8 @@ class Encoder:
         cut = np.zeros(len(data) + 1, bool)
         cut[offsets] = True
         gaps = gaps[~cut[gaps + 1]]
+        marks = np.flatnonzero(self._closes_word[data[1:]])
+        cut[marks[_IS_LETTER[data[marks]]] + 1] = True
         cut[gaps] = cut[gaps[data[gaps] == ord("\n")] + 1] = True
         return np.flatnonzero(cut)
 
@@ -69,8 +73,8 @@ class Encoder:
         self._size += len(ids) + sum(map(len, words)) + _ENTRY_BYTES * len(words)
 
 
-def _word_openers(definition: dict) -> np.ndarray:
-    """For each byte, whether it is safe to cut at the white space just before it."""
+def _word_edges(definition: dict) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte, whether to cut at white space before it, and whether after a letter."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
     byte_level = (
         splitter.get("type") == "ByteLevel"
@@ -82,4 +86,6 @@ def _word_openers(definition: dict) -> np.ndarray:
     )
     opens = (np.arange(256) > ord(" ")) & byte_level
     opens[_WIDE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
-    return opens
+    closes = np.isin(np.arange(256), list(b".,;:!?")) & byte_level
+    closes[[byte for token in added for byte in token["content"].encode()]] = False
+    return opens, closes
