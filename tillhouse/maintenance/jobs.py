@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.maintenance import customers, evolution, totals
 from tillhouse.maintenance.changes import CHANGE_ORDER, describe_changes, latest_changes
 from tillhouse.maintenance.merging import merge_changes
-from tillhouse.maintenance.ranges import write_ranges
+from tillhouse.maintenance.ranges import ranges_of, write_ranges
 from tillhouse.operators.updates import insert_into, next_key
 from tillhouse.plans.dimensions import build_people, current_customers, customer_addresses
 from tillhouse.schema import DIM_CUSTOMER_DETAILS
@@ -31,8 +31,9 @@ def merge_order_changes(
     """Merge inserted, updated and deleted lines into the stored order table."""
     store = TableStore(spark, out_dir)
     if ORDER_LINES not in store:
-        lines = read_lines(spark, data_dir).distinct()
-        store.commit({ORDER_LINES: write_ranges(store, ORDER_LINES, lines)})
+        lines = read_lines(spark, data_dir)
+        written = write_ranges(store, ORDER_LINES, lines.distinct(), ranges_of(lines))
+        store.commit({ORDER_LINES: written})
     changes = read_changes(spark, data_dir)
     merge_changes(store, ORDER_LINES, changes, lambda: build_people(read_people(spark, data_dir)))
     return store.read(ORDER_LINES)

@@ -40,7 +40,7 @@ def merge_changes(
             return untouched_lines(old, news).unionByName(new.select(*old.columns))
 
         stored, added = read_ranges(store, name, ranges), added_lines(news)
-        writes = {log: partial(log_changes, store, log, news)}
+        writes = {log: partial(log_changes, store, log, news, ranges)}
         if REGION_ID.name in stored.columns:
             added = evolution.with_region_id(added, dim_people())
         if evolution.is_retyped(stored):

@@ -13,7 +13,7 @@ from tillhouse.sources.store import StoredTable, TableStore
 
 # Ranges take turns among a fixed number of parts, so that no spread of ids can make more.
 RANGE_BITS, PARTS = 20, 4096
-_PREFIX = "ids-"
+_PREFIX, _FEW_RANGES = "ids-", 8
 
 
 def ranges_of(rows: DataFrame) -> set[str]:
@@ -21,10 +21,17 @@ def ranges_of(rows: DataFrame) -> set[str]:
     return {row[0] for row in rows.select(_part()).distinct().collect()}
 
 
-def write_ranges(store: TableStore, name: str, rows: DataFrame) -> StoredTable:
-    """Each part's rows are brought together first, or every task would write to every part."""
-    gathered = rows.withColumn("_part", _part()).hint("rebalance", "_part")
-    return store.write_parts(name, gathered.drop("_part"), _part())
+def write_ranges(
+    store: TableStore, name: str, rows: DataFrame, ranges: Collection[str] | None = None
+) -> StoredTable:
+    """Write ``rows`` as one part for each range, ready to commit.
+
+    Unless their ``ranges`` are known to be few, each part's rows are brought together first, or
+    every task would write a file to every part.
+    """
+    if ranges is None or len(ranges) > _FEW_RANGES:
+        rows = rows.withColumn("_part", _part()).hint("rebalance", "_part").drop("_part")
+    return store.write_parts(name, rows, _part())
 
 
 def read_ranges(store: TableStore, name: str, ranges: Collection[str]) -> DataFrame:
@@ -36,7 +43,7 @@ def replace_ranges(
     store: TableStore, name: str, ranges: Collection[str], rows: DataFrame
 ) -> StoredTable:
     """The table with ``rows`` in place of what ``read_ranges`` returns, ready to commit."""
-    return _other_parts(store, name, ranges).plus(write_ranges(store, name, rows))
+    return _other_parts(store, name, ranges).plus(write_ranges(store, name, rows, ranges))
 
 
 def unseen_changes(store: TableStore, log: str, changes: DataFrame) -> DataFrame:
@@ -51,11 +58,10 @@ def unseen_changes(store: TableStore, log: str, changes: DataFrame) -> DataFrame
     return stage(newer_changes(latest, read_ranges(store, log, ranges_of(latest)), "row_id"))
 
 
-def log_changes(store: TableStore, log: str, news: DataFrame) -> StoredTable:
-    """The table ``log`` with these ``unseen_changes`` in it, ready to commit."""
+def log_changes(store: TableStore, log: str, news: DataFrame, ranges: set[str]) -> StoredTable:
+    """The table ``log`` with these ``unseen_changes`` in their ``ranges``, ready to commit."""
     if log not in store:
-        return write_ranges(store, log, news)
-    ranges = ranges_of(news)
+        return write_ranges(store, log, news, ranges)
     merged = latest_changes(read_ranges(store, log, ranges).unionByName(news))
     return replace_ranges(store, log, ranges, merged)
 

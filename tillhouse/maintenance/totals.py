@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sums
 from tillhouse.maintenance.changes import added_lines, apply_changes, latest_changes, touched_lines
-from tillhouse.maintenance.ranges import log_changes, unseen_changes
+from tillhouse.maintenance.ranges import log_changes, ranges_of, unseen_changes
 from tillhouse.operators.dedupe import of_distinct_rows
 from tillhouse.sources.staging import staging_area
 from tillhouse.sources.store import StoredTable, TableStore
@@ -43,7 +43,7 @@ def refresh_touched_months(store: TableStore, lines: DataFrame, changes: DataFra
 
     with staging_area(store.spark):
         news = unseen_changes(store, COUNTED_CHANGES, changes)
-        logged = log_changes(store, COUNTED_CHANGES, news)
+        logged = log_changes(store, COUNTED_CHANGES, news, ranges_of(news))
     current = apply_changes(lines, store.load(logged)).where(in_months("order_date", touched))
     totals = store.tables[MONTHLY_TOTALS].without(touched).plus(_write_totals(store, current))
     store.commit({MONTHLY_TOTALS: totals, COUNTED_CHANGES: logged})

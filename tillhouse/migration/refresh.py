@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.maintenance.changes import apply_changes, touched_lines
-from tillhouse.maintenance.ranges import log_changes, unseen_changes
+from tillhouse.maintenance.ranges import log_changes, ranges_of, unseen_changes
 from tillhouse.maintenance.renames import reapply_renames, source_products
 from tillhouse.migration.standard import APPLIED_CHANGES, STANDARD, Migration, require_standard
 from tillhouse.operators.constraints import read_with_quarantine
@@ -63,7 +63,7 @@ class Refresh(Migration):
         require_standard(store)
         with staging_area(store.spark):
             news = unseen_changes(store, APPLIED_CHANGES, changes)
-            self._applied = log_changes(store, APPLIED_CHANGES, news)
+            self._applied = log_changes(store, APPLIED_CHANGES, news, ranges_of(news))
             self._has_news = not news.isEmpty()
         latest = store.load(self._applied)
         self._touched = _lines_touched_since(store, extracts.lines, latest)

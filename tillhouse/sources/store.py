@@ -106,20 +106,17 @@ class TableStore:
     def load(self, table: StoredTable, partitions: Sequence[Field] = ()) -> DataFrame:
         """Read written data, whether or not it has been committed."""
 
-        def scan(parts: Sequence[str], named: str = "") -> DataFrame:
-            folders = [f"{self.root.path}/{table.parts[part]}" for part in parts]
-            if folders:
-                rows = self.spark.read.schema(table.schema).parquet(*folders)
-            else:
-                rows = self.spark.createDataFrame([], table.schema.toNullable()).limit(0)
-            rows = rows.drop(*(name for name in rows.columns if name not in table.schema.names))
-            return rows.withColumns(
-                {f.name: F.lit(partition_value(named, f.name)).cast(f.type) for f in partitions}
-            )
-
-        if partitions and table.parts:
-            return union_all(scan([part], part) for part in table.parts)
-        return scan(list(table.parts))
+        def labelled(part: str) -> DataFrame:
+            values = {f.name: F.lit(partition_value(part, f.name)).cast(f.type) for f in partitions}
+            return self.load(table.without(table.parts.keys() - {part})).withColumns(values)
+
+        if partitions:
+            return union_all(map(labelled, table.parts or [""]))
+        if not table.parts:
+            return self.spark.createDataFrame([], table.schema.toNullable()).limit(0)
+        folders = [f"{self.root.path}/{folder}" for folder in table.parts.values()]
+        rows = self.spark.read.schema(table.schema).parquet(*folders)
+        return rows.drop(*(name for name in rows.columns if name not in table.schema.names))
 
     def size(self, name: str) -> int:
         """The bytes that a table takes on disk."""
