@@ -13,17 +13,17 @@ from tillhouse.sources.store import TableStore
 
 REPEATABLE_JOBS = [
     jobs.merge_order_changes,
+    jobs.merge_after_schema_change,
     jobs.append_new_addresses,
     jobs.upsert_customers,
     jobs.backfill_region_column,
     jobs.alter_column_types,
     jobs.refresh_monthly_totals,
 ]
+REPORTS = [jobs.diff_extract_versions, jobs.customer_history, jobs.sales_by_customer_version]
 
 
-@pytest.mark.parametrize(
-    "job", [*REPEATABLE_JOBS, jobs.diff_extract_versions, jobs.customer_history]
-)
+@pytest.mark.parametrize("job", [*REPEATABLE_JOBS, *REPORTS])
 def test_matches_sql(spark, data_dir, job):
     assert_job_matches_sql(spark, job, sql, data_dir)
 
@@ -150,3 +150,39 @@ def test_the_months_to_recount_reach_the_parquet_scan(spark, configure, retail_d
     lines = read_lines(spark, retail_dir)
     plan = executed_plan(lines.where(totals.in_months("order_date", ["2024-02-01", "undated"])))
     assert "LessThanOrEqual(order_date,2024-02-29)),IsNull(order_date))" in plan
+
+
+def test_sales_count_under_the_version_of_their_day(spark, tmp_path):
+    may, june = date(2023, 5, 1), date(2023, 6, 1)
+    lines = [
+        *(line(sales="1"), line(sales="1")),
+        line(row_id=2, order_date=may, sales="2"),
+        line(row_id=3, order_date=may, sales="4", segment="Household"),
+        line(row_id=4, order_date=june, sales="8", segment="Household", order_id="SO-2"),
+        line(row_id=5, order_date=None, sales="16", order_id=None),
+        line(row_id=6, customer_id=None, sales=None),
+    ]
+    report = jobs.sales_by_customer_version(spark, write_shop(tmp_path, lines))
+    shown = ("customer_id", "version", "segment", "line_count", "order_count", "sales")
+    assert bag(report, *shown) == Counter(
+        [
+            ("AL-1", 1, "Trade", 1, 1, 1),
+            ("AL-1", 2, "Household", 3, 2, 14),
+            ("AL-1", None, None, 1, 0, 16),
+            (None, None, None, 1, 1, None),
+        ]
+    )
+
+
+def test_later_merges_fill_the_added_columns_and_revive_nothing(spark, tmp_path, out_dir):
+    def shop(*changes):
+        lines = [line(), line(row_id=2), line(row_id=3)]
+        returns = [("Yes", "SO-9"), ("Yes", "SO-9"), ("YES", "SO-1")]
+        return write_shop(tmp_path, lines, stg_returns=returns, order_changes=[*changes])
+
+    feed = [change(-(2**63), "delete", minute=9), change(2**63 - 1, "update", minute=1)]
+    jobs.merge_after_schema_change(spark, shop(*feed), out_dir)
+    moved = change(3, "update", row_id=2, order_id="SO-9", region="Nowhere")
+    merged = jobs.merge_order_changes(spark, shop(moved), out_dir)
+    expected = [(2, None, "Yes"), (3, 101, "No")]
+    assert bag(merged, "row_id", "region_id", "is_returned") == Counter(expected)

@@ -25,6 +25,17 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return keep_first(changes, ["row_id"], descending(CHANGE_ORDER))
 
 
+def in_batches(changes: DataFrame, count: int) -> list[DataFrame]:
+    """The whole feed in order of arrival, as ``count`` equally wide ranges of ``change_id``."""
+    least, greatest = changes.agg(F.min("change_id"), F.max("change_id")).first()
+    if least is None:
+        return [changes] * count
+    starts = [least + (greatest - least + 1) * at // count for at in range(count)]
+    onward = [changes.where(F.col("change_id") >= start) for start in starts]
+    bounded = [rows.where(F.col("change_id") < end) for rows, end in zip(onward, starts[1:])]
+    return [*bounded, onward[-1]]
+
+
 def newer_changes(latest: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     """The changes that were made after the one that ``seen`` has under their ``key``, if any."""
     version = F.struct(*CHANGE_ORDER)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import sums
 from tillhouse.functions.predicates import ascending, descending, present
 from tillhouse.maintenance.changes import CHANGE_ORDER, added_lines, is_delete
-from tillhouse.operators.dedupe import keep_first
+from tillhouse.operators.dedupe import keep_first, of_distinct_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.updates import add_column, insert_into
 from tillhouse.plans.dimensions import customer_addresses
@@ -64,6 +65,34 @@ def versions(lines: DataFrame) -> DataFrame:
     )
 
 
+def sales_per_version(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Total the distinct lines under the version of their customer that was valid on their date.
+
+    Lines without a customer or date get a null version. Versions are found once per customer and
+    day, so the lines join on equal keys and never meet all versions of a busy customer.
+    """
+    day, version = ["customer_id", "order_date"], ["customer_id", "version"]
+    starts = history.select(*version, F.col("valid_from").alias("order_date"))
+    days = lines.where(present(*day)).select(*day).unionByName(starts, allowMissingColumns=True)
+    timeline = Window.partitionBy("customer_id").orderBy("order_date")
+    valid = (
+        days.groupBy(*day)
+        .agg(F.max("version").alias("starting"))
+        .select(*day, F.max("starting").over(timeline).alias("version"))
+    )
+
+    measures = ["sales", "profit", "quantity"]
+    dated = lookup(of_distinct_rows(lines, *day, "order_id", *measures), valid, day)
+    totals = dated.groupBy(*version).agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        *sums(*measures),
+    )
+    return lookup(totals, history, version).select(
+        *version, *STATE, "valid_from", "valid_to", "line_count", "order_count", *measures
+    )
+
+
 def append_unseen_addresses(
     store: TableStore, changes: DataFrame, dim_people: DataFrame
 ) -> DataFrame:

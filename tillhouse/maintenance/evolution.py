@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +11,22 @@ from tillhouse.functions.money import to_percent
 from tillhouse.functions.text import postal_code_text
 from tillhouse.maintenance.ranges import write_ranges
 from tillhouse.operators.constraints import NULL_KEY
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.updates import add_column, alter_column, update_from
 from tillhouse.plans.dimensions import first_region_ids
-from tillhouse.schema import REGION_ID, Field
+from tillhouse.plans.sales import returned_orders
+from tillhouse.schema import NOT_RETURNED, REGION_ID, RETURNED, Field
+from tillhouse.sources.staging import staging_area
 from tillhouse.sources.store import TableStore, quarantine_of
 
+# Gives order lines a column that the extract and the change feed lack, keeping every row once.
+Fill = Callable[[DataFrame], DataFrame]
+
 
-def backfill_region_id(store: TableStore, name: str, dim_people: DataFrame) -> DataFrame:
-    """Add ``region_id`` to a stored table and fill it by region, keeping every row once."""
-    store.commit({name: write_ranges(store, name, with_region_id(store.read(name), dim_people))})
+def backfill(store: TableStore, name: str, fill: Fill) -> DataFrame:
+    """Add a column to a stored table, or fill it anew if it is there, and read the table back."""
+    with staging_area(store.spark):
+        store.commit({name: write_ranges(store, name, fill(store.read(name)))})
     return store.read(name)
 
 
@@ -37,6 +46,13 @@ def with_region_id(lines: DataFrame, dim_people: DataFrame) -> DataFrame:
     return update_from(add_column(lines, REGION_ID), first_region_ids(dim_people), ["region"])
 
 
+def with_is_returned(lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """Flag each line Yes if the returns sheet lists its order with exactly that, and else No."""
+    flag = F.when(F.col("came_back"), RETURNED).otherwise(NOT_RETURNED)
+    listed = lookup(lines, returned_orders(returns), ["order_id"])
+    return listed.withColumn("is_returned", flag).drop("came_back")
+
+
 def is_retyped(lines: DataFrame) -> bool:
     return "discount_rate_pct" in lines.columns
 

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.maintenance import customers, evolution, totals
-from tillhouse.maintenance.changes import CHANGE_ORDER, describe_changes, latest_changes
+from tillhouse.maintenance.changes import CHANGE_ORDER, describe_changes, in_batches, latest_changes
 from tillhouse.maintenance.merging import merge_changes
 from tillhouse.maintenance.ranges import ranges_of, write_ranges
 from tillhouse.operators.updates import insert_into, next_key
 from tillhouse.plans.dimensions import build_people, current_customers, customer_addresses
 from tillhouse.schema import DIM_CUSTOMER_DETAILS
-from tillhouse.sources.extracts import read_changes, read_lines, read_people
+from tillhouse.sources.extracts import read_changes, read_lines, read_people, read_returns
 from tillhouse.sources.staging import stage, staging_area
 from tillhouse.sources.store import TableStore
 
@@ -29,13 +29,25 @@ def merge_order_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge inserted, updated and deleted lines into the stored order table."""
-    store = TableStore(spark, out_dir)
-    if ORDER_LINES not in store:
-        lines = read_lines(spark, data_dir)
-        written = write_ranges(store, ORDER_LINES, lines.distinct(), ranges_of(lines))
-        store.commit({ORDER_LINES: written})
-    changes = read_changes(spark, data_dir)
-    merge_changes(store, ORDER_LINES, changes, lambda: build_people(read_people(spark, data_dir)))
+    store = _with_distinct_lines(spark, data_dir, out_dir)
+    merge_changes(store, ORDER_LINES, read_changes(spark, data_dir), _fills(spark, data_dir))
+    return store.read(ORDER_LINES)
+
+
+def merge_after_schema_change(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Keep merging the feed while the order table gains a region key and a return flag.
+
+    The key is added first and the flag halfway through the feed. Lines that arrive later, in this
+    job or in ``merge_order_changes``, get every column that the table has by then.
+    """
+    store, fills = _with_distinct_lines(spark, data_dir, out_dir), _fills(spark, data_dir)
+    batches = in_batches(read_changes(spark, data_dir), len(fills))
+    for (column, fill), batch in zip(fills.items(), batches):
+        if column not in store.tables[ORDER_LINES].schema.names:
+            evolution.backfill(store, ORDER_LINES, fill)
+        merge_changes(store, ORDER_LINES, batch, fills)
     return store.read(ORDER_LINES)
 
 
@@ -73,15 +85,21 @@ def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return TableStore(spark, out_dir).replace(CUSTOMER_VERSIONS, history)
 
 
+def sales_by_customer_version(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Report sales under the name and segment that each customer had on the order date."""
+    history = customer_history(spark, data_dir, out_dir)
+    return customers.sales_per_version(read_lines(spark, data_dir), history)
+
+
 def backfill_region_column(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Add a region key to the stored order table and fill it from the managers' sheet."""
     store = TableStore(spark, out_dir)
     store.create_if_missing(ORDER_LINES, read_lines(spark, data_dir))
-    with staging_area(spark):
-        people = build_people(read_people(spark, data_dir))
-        filled = evolution.backfill_region_id(store, ORDER_LINES, people)
+    filled = evolution.backfill(store, ORDER_LINES, _fills(spark, data_dir)["region_id"])
     return filled.select("row_id", "order_id", "customer_id", "region", "sales", "region_id")
 
 
@@ -103,3 +121,25 @@ def refresh_monthly_totals(
     touched = totals.refresh_touched_months(store, lines, read_changes(spark, data_dir))
     rewritten = totals.month_name("order_month").isin(touched)
     return store.read(totals.MONTHLY_TOTALS).withColumn("rewritten", rewritten)
+
+
+def _with_distinct_lines(spark: SparkSession, data_dir: str, out_dir: str | None) -> TableStore:
+    """The store in ``out_dir``, whose order table starts as the extract's distinct lines."""
+    store = TableStore(spark, out_dir)
+    if ORDER_LINES not in store:
+        lines = read_lines(spark, data_dir)
+        written = write_ranges(store, ORDER_LINES, lines.distinct(), ranges_of(lines))
+        store.commit({ORDER_LINES: written})
+    return store
+
+
+def _fills(spark: SparkSession, data_dir: str) -> dict[str, evolution.Fill]:
+    """The columns that the order table can gain. A sheet is opened only to fill its column."""
+
+    def region_id(lines: DataFrame) -> DataFrame:
+        return evolution.with_region_id(lines, build_people(read_people(spark, data_dir)))
+
+    def is_returned(lines: DataFrame) -> DataFrame:
+        return evolution.with_is_returned(lines, read_returns(spark, data_dir))
+
+    return {"region_id": region_id, "is_returned": is_returned}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,18 +17,17 @@ from tillhouse.maintenance.ranges import (
     replace_ranges,
     unseen_changes,
 )
-from tillhouse.schema import REGION_ID
 from tillhouse.sources.staging import staging_area
 from tillhouse.sources.store import TableStore, quarantine_of
 
 
 def merge_changes(
-    store: TableStore, name: str, changes: DataFrame, dim_people: Callable[[], DataFrame]
+    store: TableStore, name: str, changes: DataFrame, fills: Mapping[str, evolution.Fill]
 ) -> None:
     """Apply what is new in ``changes`` to a table, and record that in the same commit.
 
-    New lines first go through the schema changes that the table has had. ``dim_people`` is called
-    only if that gave it a region key.
+    New lines first go through the schema changes that the table has had. ``fills`` says how to
+    fill each column that it may have gained; those that it lacks are not called.
     """
     log, quarantine = f"{name}_changes", quarantine_of(name)
     with staging_area(store.spark):
@@ -41,8 +40,9 @@ def merge_changes(
 
         stored, added = read_ranges(store, name, ranges), added_lines(news)
         writes = {log: partial(log_changes, store, log, news, ranges)}
-        if REGION_ID.name in stored.columns:
-            added = evolution.with_region_id(added, dim_people())
+        for column, fill in fills.items():
+            if column in stored.columns:
+                added = fill(added)
         if evolution.is_retyped(stored):
             added, refused = evolution.retyped(added)
             refused = merged(store.read(quarantine), refused)

@@ -1,6 +1,6 @@
 """The maintenance jobs' results stated in DuckDB SQL, which the tests compare the jobs with."""
 
-from tillhouse.functions.sql import DISTINCT_LINES, month_of, percent, total
+from tillhouse.functions.sql import DISTINCT_LINES, RETURNED_ORDER_IDS, month_of, percent, total
 from tillhouse.plans.sql import BUILT_TABLES
 from tillhouse.schema import STG_ORDERS
 
@@ -18,6 +18,12 @@ UNION ALL
 SELECT {_LINE} FROM {LATEST_CHANGES} WHERE change_type <> 'delete'
 """
 
+MERGE_AFTER_SCHEMA_CHANGE = f"""{BUILT_TABLES}
+SELECT *, (SELECT min(region_id) FROM dim_people p WHERE p.region = s.region) AS region_id,
+       if(order_id IN {RETURNED_ORDER_IDS}, 'Yes', 'No') AS is_returned
+FROM ({MERGE_ORDER_CHANGES}) s
+"""
+
 _DIFFERENCES = ", ".join(
     f"CASE WHEN s.{name} IS DISTINCT FROM c.{name} THEN '{name}' END" for name in STG_ORDERS.columns
 )
@@ -95,6 +101,16 @@ SELECT customer_id, (row_number() OVER w)::INTEGER AS version, customer_name, se
 FROM starts WINDOW w AS (PARTITION BY customer_id ORDER BY order_date)
 """
 
+SALES_BY_CUSTOMER_VERSION = f"""
+SELECT s.customer_id, version, v.customer_name, v.segment, valid_from, valid_to,
+       count(*) AS line_count, count(DISTINCT order_id) AS order_count,
+       {total("sales")} AS sales, {total("profit")} AS profit, sum(quantity)::BIGINT AS quantity
+FROM {DISTINCT_LINES} s LEFT JOIN ({CUSTOMER_HISTORY}) v
+    ON s.customer_id = v.customer_id AND valid_from <= order_date
+    AND order_date < coalesce(valid_to, 'infinity'::DATE)
+GROUP BY ALL
+"""
+
 BACKFILL_REGION_COLUMN = f"""{BUILT_TABLES}
 SELECT row_id, order_id, customer_id, region, sales,
        (SELECT min(region_id) FROM dim_people p WHERE p.region = s.region) AS region_id
