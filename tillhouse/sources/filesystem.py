@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_recording: ContextVar[OwnFolders | None] = ContextVar("own_folders", default=None)
+
 
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
@@ -44,6 +47,16 @@ class Location:
             level += "/[^_.]*"
         return sorted(found)
 
+    def apart_from(self, kept: Collection[str]) -> list[Location]:
+        """This folder, or else the largest of its partitions, that hold no path in ``kept``."""
+        if self.path in kept:
+            return []
+        inside = [path for path in kept if path.startswith(f"{self.path}/")]
+        if not inside:
+            return [self]
+        partitions = (self / name for name in self.names() if "=" in name)
+        return [found for partition in partitions for found in partition.apart_from(inside)]
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         return self._fs.getContentSummary(self._handle).getLength()
@@ -76,7 +89,7 @@ class Location:
 class TemporaryFolder(Location):
     """A new folder with a unique name under ``parent``, kept until the session ends at most.
 
-    Only this and ``new_folder`` remove anything, so nothing older is ever at risk.
+    Only this, ``OwnFolders`` and ``new_folder`` remove anything, so nothing older is ever at risk.
     """
 
     def __init__(self, spark: SparkSession, parent: str):
@@ -89,6 +102,37 @@ class TemporaryFolder(Location):
         self._fs.cancelDeleteOnExit(self._handle)
 
 
+class OwnFolders:
+    """The folders that ``new_folder`` makes under ``parent`` during a ``with`` block.
+
+    They are remembered in memory only, so no later run can take them for its own.
+    """
+
+    def __init__(self, parent: Location):
+        self._parent = parent
+        self._made: list[Location] = []
+
+    def __enter__(self) -> OwnFolders:
+        self._outer = _recording.set(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _recording.reset(self._outer)
+
+    def apart_from(self, kept: Collection[str]) -> list[Location]:
+        """What ``remove_all_but`` would remove."""
+        remaining = (folder for folder in self._made if folder.exists())
+        return [found for folder in remaining for found in folder.apart_from(kept)]
+
+    def remove_all_but(self, kept: Collection[str]) -> None:
+        for folder in self.apart_from(kept):
+            folder._fs.delete(folder._handle, True)
+
+    def _record(self, parent: Location, name: str) -> None:
+        if parent.path == self._parent.path:
+            self._made.append(parent / name)
+
+
 @contextmanager
 def new_folder(parent: Location, prefix: str) -> Iterator[str]:
     """A unique path under ``parent`` to write to. If the block fails, what it wrote is removed."""
@@ -98,3 +142,5 @@ def new_folder(parent: Location, prefix: str) -> Iterator[str]:
     except Exception:
         parent._fs.delete((parent / name)._handle, True)
         raise
+    if own := _recording.get():
+        own._record(parent, name)

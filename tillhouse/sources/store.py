@@ -61,6 +61,11 @@ class StoredTable:
         gone = set(parts)
         return StoredTable(self.schema, {k: v for k, v in self.parts.items() if k not in gone})
 
+    def outside(self, column: str, values: Iterable[str | None]) -> StoredTable:
+        """The partitions with none of these values. A part that names no value may hold any."""
+        inside = {None, *values}
+        return self.without(part for part in self.parts if partition_value(part, column) in inside)
+
 
 class TableStore:
     """The tables under one folder, as of the version that was current when it was opened.
@@ -204,16 +209,28 @@ class TableStore:
         if any(name in self.tables for name in names):
             self.commit({}, drop=names)
 
-    def unused_folders(self) -> list[str]:
-        """Data of replaced versions and failed runs. Ask only while no job is writing."""
-        used = {
-            folder.split("/")[1]
+    def used_folders(self) -> set[str]:
+        """The data that the latest version needs, or that a stopped migration would resume from."""
+        return {
+            f"{self.root.path}/{folder}"
             for log in (PUBLISHED_LOG, PROGRESS_LOG)
             for table in TableStore(self.spark, self.root.path, log=log).tables.values()
             for folder in table.parts.values()
         }
-        data = self.root / _DATA
-        return [f"{data.path}/{name}" for name in data.names() if name not in used]
+
+    def unused_folders(self) -> list[str]:
+        """Data of replaced versions and failed runs. Ask only while no job is writing."""
+        data, used = self.root / _DATA, self.used_folders()
+        return [found.path for name in data.names() for found in (data / name).apart_from(used)]
+
+    def data_files(self, folders: Sequence[str]) -> DataFrame:
+        """Each file in these data folders, as ``table_name``, ``path`` and ``bytes``.
+
+        None is opened. A quarantine counts for the table that it was written with.
+        """
+        files = self.spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+        written_for = F.regexp_extract("path", f".*/{_DATA}/([^/]+)-[0-9a-f]{{32}}/", 1)
+        return files.select(written_for.alias("table_name"), "path", F.col("length").alias("bytes"))
 
     def _latest_version(self) -> int:
         manifests = [name for name in self._log.names() if name.endswith(".json")]
