@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.access import audit, edits
 from tillhouse.access.permissions import direct_permissions, inherited_permissions, read_policy
-from tillhouse.maintenance.renames import PRODUCT_RENAMES, SOURCE_PRODUCTS, source_products
+from tillhouse.maintenance.renames import (
+    PRODUCT_RENAMES,
+    SETTLED_EDITS,
+    SOURCE_PRODUCTS,
+    source_products,
+)
 from tillhouse.operators.constraints import write_with_quarantine
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.plans.dimensions import build_products
 from tillhouse.schema import ACCESS_GRANTS, ACCESS_LOG, DIM_PRODUCTS, PRODUCT_EDITS, ROLE_MEMBERS
 from tillhouse.sources.extracts import read_lines, read_table
@@ -55,6 +60,7 @@ def apply_product_edits(
     """Apply permitted renames to the stored products, and quarantine the other edits.
 
     A rename stays in force through later batches of edits, refreshes and rebuilds of the facts.
+    An edit that comes again is not applied again, since its id may now be another product's.
     """
     store, name, log = TableStore(spark, out_dir), DIM_PRODUCTS.name, PRODUCT_EDITS.name
     store.create_if_missing(name, build_products(read_lines(spark, data_dir)))
@@ -66,9 +72,19 @@ def apply_product_edits(
     verdicts = write_with_quarantine(store, log, judged)
 
     valid, refused = (store.load(verdicts[t]) for t in (log, quarantine_of(log)))
+    permitted = [valid, refused.where(F.col("reason") != edits.NOT_PERMITTED)]
+    if SETTLED_EDITS in store:
+        permitted.append(store.read(SETTLED_EDITS))
+        valid = lookup(valid, store.read(SETTLED_EDITS), ["edit_id"], "anti")
+    settled = union_all(rows.select("edit_id") for rows in permitted).distinct()
+
     earlier = store.read(PRODUCT_RENAMES) if PRODUCT_RENAMES in store else None
     renames = store.write(PRODUCT_RENAMES, edits.latest_renames(products, valid, earlier))
     renamed = store.write(name, edits.rename_products(products, store.load(renames), refused))
-    kept = {SOURCE_PRODUCTS: source_products(store), PRODUCT_RENAMES: renames}
+    kept = {
+        SOURCE_PRODUCTS: source_products(store),
+        PRODUCT_RENAMES: renames,
+        SETTLED_EDITS: store.write(SETTLED_EDITS, settled),
+    }
     store.commit({**verdicts, **kept, name: renamed.narrowed(DIM_PRODUCTS.columns)})
     return store.load(renamed).drop("category", "subcategory")

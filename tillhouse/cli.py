@@ -108,6 +108,7 @@ _OPTIONS = {
     "out_dir": {"help": "where the job keeps its tables"},
     "warehouse_dir": {"help": "the published warehouse; if there is none, it is migrated first"},
     "lookups_dir": {"help": "where the job's other input tables are, if not in data_dir"},
+    "exports_dir": {"help": "where the branches' CSV files are, if not in data_dir"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every so often"},
     "dialect": {"type": _dialect, "help": "plain (every comma splits) or spreadsheet (quoted)"},
     "by": {"nargs": "*", "metavar": "COLUMN", "help": "the columns to group by"},

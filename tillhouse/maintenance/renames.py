@@ -9,13 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
-from tillhouse.schema import DIM_PRODUCTS
+from tillhouse.functions.money import sums
+from tillhouse.operators.joins import enrich, lookup
+from tillhouse.schema import DIM_PRODUCTS, FACT_ORDER_SALES
 from tillhouse.sources.store import StoredTable, TableStore
 
 SOURCE_PRODUCTS = "source_products"
 PRODUCT_RENAMES = "product_renames"
 
+# The permitted edits that have had their turn. Their product id may since have passed to another.
+SETTLED_EDITS = "settled_edits"
+
+RENAME_TABLES = [SOURCE_PRODUCTS, PRODUCT_RENAMES, SETTLED_EDITS]
+
 
 def source_products(store: TableStore) -> StoredTable:
     """The published products as they were before any rename."""
@@ -34,7 +40,23 @@ def reapply_renames(store: TableStore, products: StoredTable) -> dict[str, Store
         return {}
     renamed = with_renames(store.load(products), store.read(PRODUCT_RENAMES))
     return {
+        **{name: store.tables[name] for name in RENAME_TABLES if name in store},
         DIM_PRODUCTS.name: store.write(DIM_PRODUCTS.name, renamed.select(*DIM_PRODUCTS.columns)),
         SOURCE_PRODUCTS: products,
-        PRODUCT_RENAMES: store.tables[PRODUCT_RENAMES],
     }
+
+
+def sales_under_both_names(store: TableStore) -> DataFrame:
+    """Each published product with its source name, its stored name and edit, and its sales."""
+    sources = store.load(source_products(store)).select("product_id", "product_name")
+    edits = store.read(PRODUCT_RENAMES).select("old_name", "edit_id")
+    facts = store.read(FACT_ORDER_SALES.name).groupBy("product_id")
+    lookups = [
+        (sources.toDF("product_id", "source_name"), ["product_id"]),
+        (edits.toDF("source_name", "applied_edit_id"), ["source_name"]),
+        (facts.agg(F.count("*").alias("fact_rows"), *sums("sales")), ["product_id"]),
+    ]
+    products = enrich(store.read(DIM_PRODUCTS.name), lookups).fillna(0, ["fact_rows"])
+    return products.select(
+        "product_id", "source_name", "product_name", "applied_edit_id", "fact_rows", "sales"
+    )

@@ -5,13 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.access.jobs import apply_product_edits
 from tillhouse.functions.money import sums
-from tillhouse.migration import audits
+from tillhouse.maintenance.branches import write_delivery
+from tillhouse.maintenance.renames import sales_under_both_names
+from tillhouse.migration import audits, consolidation, housekeeping, lineage
 from tillhouse.migration.backup import back_up, compare_copies, restore
 from tillhouse.migration.lossless import migrate_without_loss
 from tillhouse.migration.recovery import rebuild_facts
 from tillhouse.migration.refresh import Refresh
-from tillhouse.migration.standard import Migration, ensure_published
+from tillhouse.migration.standard import (
+    LINE_CROSSWALK,
+    Migration,
+    current_lines,
+    ensure_published,
+    require_standard,
+)
 from tillhouse.migration.strict import MigrationRefused, migrate_all_or_nothing
 from tillhouse.operators.constraints import count_per_table, load_report, reconcile
 from tillhouse.operators.joins import union_all
@@ -19,17 +28,19 @@ from tillhouse.plans import sales
 from tillhouse.plans.star import star
 from tillhouse.plans.warehouse import build_warehouse, resolve_folder, resolve_with_returns
 from tillhouse.quality.cleaning import clean_extracts
+from tillhouse.quality.identity import duplicate_customers
 from tillhouse.schema import SHEETS, WAREHOUSE
 from tillhouse.sources.delimited import ORIGIN, PLAIN, Dialect, load_sheets
 from tillhouse.sources.extracts import (
     EXTRACT_TABLES,
     Extracts,
+    extracts_signature,
     read_changes,
     read_corrections,
     read_extracts,
     read_lines,
 )
-from tillhouse.sources.filesystem import Location
+from tillhouse.sources.filesystem import Location, OwnFolders
 from tillhouse.sources.staging import stage_result, staging_area
 from tillhouse.sources.store import TableStore, quarantine_of
 
@@ -143,6 +154,74 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None =
     return audits.version_report(before, {name: store.read(name) for name in _TABLE_NAMES})
 
 
+def onboard_branches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, exports_dir: str | None = None
+) -> DataFrame:
+    """Add further branches' CSV files to the published warehouse, keeping its generated keys.
+
+    The files are read from ``exports_dir``, or else from beside the extracts. Those that were
+    added before, under whatever name, are skipped.
+    """
+    store = ensure_published(spark, data_dir, out_dir)
+    require_standard(store)
+    before = {name: store.read(name) for name in _TABLE_NAMES}
+    delivery = write_delivery(store, exports_dir or data_dir, read_lines(spark, data_dir))
+    Refresh.of_folder(data_dir, store, delivery=delivery).run()
+    sizes = audits.version_report(before, {name: store.read(name) for name in _TABLE_NAMES})
+    return sizes.join(load_report(store, _TABLE_NAMES), "table_name").select(
+        "table_name",
+        "rows_before",
+        "rows_after",
+        F.col("quarantined_rows").alias("quarantined_after"),
+        "sales_after",
+    )
+
+
+def keep_product_renames(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rename published products, refresh and rebuild the facts; show each one's names and sales."""
+    folder = ensure_published(spark, data_dir, out_dir).root.path
+    require_standard(TableStore(spark, folder))
+    apply_product_edits(spark, data_dir, folder)
+    store = TableStore(spark, folder)
+    Refresh.of_folder(data_dir, store, changes=read_changes(spark, data_dir)).run()
+    rebuild_facts(read_lines(spark, data_dir), store)
+    audits.require_keys({name: store.read(name) for name in _TABLE_NAMES})
+    return sales_under_both_names(store)
+
+
+def merge_duplicate_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge published customers who were registered several times, without losing a sale.
+
+    A refresh would undo this, so it refuses the warehouse until that has been migrated anew.
+    """
+    store = ensure_published(spark, data_dir, out_dir)
+    with staging_area(spark):
+        groups = duplicate_customers(current_lines(read_lines(spark, data_dir), store))
+        consolidation.merge_customers(store, groups)
+    return consolidation.customer_totals(store)
+
+
+def reclaim_storage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Migrate and refresh from working tables, then drop those and free what is no longer needed.
+
+    Only files that this run wrote are deleted. Those of earlier runs count as ``unused_files``.
+    """
+    store, signature = TableStore(spark, out_dir), extracts_signature(spark, data_dir)
+    require_standard(store)
+    if taken := [name for name in housekeeping.WORKING_TABLES if name in store]:
+        raise ValueError(f"{store.root.path} already has tables that this job would drop: {taken}")
+    with OwnFolders(store.root) as own:
+        extracts = housekeeping.store_working_tables(read_extracts(spark, data_dir), store)
+        if "migration" not in store.notes:
+            Migration(extracts, store, signature).run()
+        Refresh(extracts, store, signature, changes=read_changes(spark, data_dir)).run()
+    return housekeeping.drop_and_reclaim(store, own, housekeeping.WORKING_TABLES, _TABLE_NAMES)
+
+
 def verify_backup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Back up the five extracts, restore them elsewhere, and compare them with the originals."""
     names = [table.name for table in EXTRACT_TABLES]
@@ -220,3 +299,14 @@ def reconcile_sales_totals(
     """Show by month how far the published facts' rows and sales are from the extract's."""
     facts = star(ensure_published(spark, data_dir, warehouse_dir), ["order_date", "sales"])
     return audits.monthly_differences(read_lines(spark, data_dir), facts)
+
+
+def trace_source_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Show which source lines the migration kept, merged, multiplied, emptied or quarantined.
+
+    The table ``line_crosswalk``, stored with the warehouse, leads to their orders and fact rows.
+    """
+    store = ensure_published(spark, data_dir, out_dir)
+    require_standard(store)
+    crosswalk = lineage.line_crosswalk(current_lines(read_lines(spark, data_dir), store), store)
+    return lineage.line_outcomes(store.replace(LINE_CROSSWALK, crosswalk))

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import fact_measures
 from tillhouse.functions.predicates import present
-from tillhouse.maintenance.changes import apply_changes
 from tillhouse.maintenance.renames import source_products
-from tillhouse.migration.standard import APPLIED_CHANGES, require_standard
+from tillhouse.migration.standard import current_lines, require_standard
 from tillhouse.operators.constraints import (
     ConstraintError,
     flag_violations,
@@ -32,8 +31,7 @@ def rebuild_facts(lines: DataFrame, store: TableStore) -> None:
     table is dropped in the same step that publishes the new one, so readers are never without.
     """
     require_standard(store)
-    if APPLIED_CHANGES in store:
-        lines = apply_changes(lines, store.read(APPLIED_CHANGES))
+    lines = current_lines(lines, store)
     parents = {parent.name: store.read(parent.name) for parent in FACTS.parents}
     with staging_area(store.spark):
         facts = with_sequence(_sales(lines, store), FACTS.primary_key, _first_free_key(store))

@@ -1,4 +1,4 @@
-"""Merge inserted, updated and deleted order lines into a published warehouse."""
+"""Merge changed order lines and further branches' exports into a published warehouse."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from collections.abc import Mapping
 from functools import cached_property, partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.maintenance import branches
 from tillhouse.maintenance.changes import apply_changes, touched_lines
 from tillhouse.maintenance.ranges import log_changes, ranges_of, unseen_changes
 from tillhouse.maintenance.renames import reapply_renames, source_products
@@ -21,14 +22,16 @@ from tillhouse.schema import (
     DIM_CUSTOMERS,
     DIM_CUSTOMER_DETAILS,
     DIM_ORDERS,
+    DIM_PEOPLE,
     DIM_PRODUCTS,
     FACT_ORDER_SALES,
+    ORDER_CHANGES,
     ORDER_YEAR,
     Table,
 )
 from tillhouse.sources.extracts import Extracts
 from tillhouse.sources.staging import stage, staging_area
-from tillhouse.sources.store import StoredTable, TableStore, partition_value, quarantine_of
+from tillhouse.sources.store import StoredTable, TableStore, quarantine_of
 
 _CUSTOMER_DAY = ["customer_id", "order_date"]
 _LOOKED_UP_BY = {
@@ -42,7 +45,8 @@ class Refresh(Migration):
     """A migration that starts from the published tables and redoes only what changes reach.
 
     The store remembers the latest change to each line, so batches of ``changes`` may overlap,
-    repeat or come out of order.
+    repeat or come out of order. A ``delivery`` from ``branches.write_delivery`` joins the extracts
+    for good, in the same commit as its effect.
 
     The four small dimensions are derived again, because one new line can renumber a product or
     break a customer's key. No order spans two customers or dates, so orders and facts are rebuilt
@@ -58,16 +62,22 @@ class Refresh(Migration):
         store: TableStore,
         input_signature: str | None = None,
         *,
-        changes: DataFrame,
+        changes: DataFrame | None = None,
+        delivery: branches.Tables | None = None,
     ):
         require_standard(store)
+        if changes is None:
+            changes = store.spark.createDataFrame([], ORDER_CHANGES.schema).limit(0)
+        self._delivery = delivery or {}
+        self._branches = branches.combined(store.tables, self._delivery)
+        extracts = branches.enlarge(extracts, store, self._branches)
         with staging_area(store.spark):
             news = unseen_changes(store, APPLIED_CHANGES, changes)
             self._applied = log_changes(store, APPLIED_CHANGES, news, ranges_of(news))
             self._has_news = not news.isEmpty()
         latest = store.load(self._applied)
         self._touched = _lines_touched_since(store, extracts.lines, latest)
-        self._next_keys: dict[str, int] = {}
+        self._next_keys: dict[str, int] = dict(store.notes.get("next_keys", {}))
         self._extracts_replaced = store.notes["input"] != input_signature
         merged = extracts._replace(lines=apply_changes(extracts.lines, latest))
         super().__init__(merged, store, input_signature)
@@ -75,18 +85,28 @@ class Refresh(Migration):
     def run(
         self, also_publish: Mapping[str, StoredTable] | None = None, kind: str = STANDARD
     ) -> TableStore:
-        if self._has_news or self._extracts_replaced or also_publish:
+        if self._has_news or self._delivery or self._extracts_replaced or also_publish:
             super().run(also_publish, kind)
         return self.store
 
     def publish(self, also_publish: Mapping[str, StoredTable], **notes: Any) -> None:
         renamed = reapply_renames(self.store, self._progress.tables[DIM_PRODUCTS.name])
-        tables = {APPLIED_CHANGES: self._applied, **renamed, **also_publish}
+        tables = {APPLIED_CHANGES: self._applied, **self._branches, **renamed, **also_publish}
         super().publish(tables, next_keys=self._next_keys, **notes)
 
     def _lines_to_build(self) -> DataFrame:
         return self._by_affected_days(self.extracts.lines, "semi")
 
+    def _number_people(self, people: DataFrame) -> DataFrame:
+        earlier, key = self.store.read(DIM_PEOPLE.name), DIM_PEOPLE.primary_key
+        if not (self._delivery or self._extracts_replaced):
+            return earlier
+        # Identical rows of the sheet each have a key, so they are told apart by a number.
+        alike = Window.partitionBy(*DIM_PEOPLE.attributes)
+        rows = people.withColumn("nth", F.row_number().over(alike.orderBy("region")))
+        earlier = earlier.withColumn("nth", F.row_number().over(alike.orderBy(key)))
+        return carry_over_keys(rows, earlier, key, self._first_new_key(DIM_PEOPLE))
+
     def _number_addresses(self, addresses: DataFrame) -> DataFrame:
         return self._keep_keys(addresses, self._before(DIM_CUSTOMER_DETAILS), DIM_CUSTOMER_DETAILS)
 
@@ -114,10 +134,8 @@ class Refresh(Migration):
         return union_all(both, fill_missing=True)
 
     def _other_years(self, name: str) -> StoredTable:
-        """The parts that keep their files. A part without a year may hold any, so it never does."""
-        table, rewritten = self.store.tables[name], {None, *self._affected_years}
-        years = {part: partition_value(part, ORDER_YEAR.name) for part in table.parts}
-        return table.without(part for part, year in years.items() if year in rewritten)
+        """The parts that keep their files."""
+        return self.store.tables[name].outside(ORDER_YEAR.name, self._affected_years)
 
     def _in_affected_years(self, table: Table) -> DataFrame:
         def load(name: str) -> DataFrame:
@@ -127,11 +145,14 @@ class Refresh(Migration):
         return union_all(map(load, (table.name, quarantine_of(table.name))), fill_missing=True)
 
     def _keep_keys(self, rows: DataFrame, earlier: DataFrame, table: Table) -> DataFrame:
-        after_deleted = self.store.notes.get("next_keys", {}).get(table.name, 0)
-        start = max(next_key(self._before(table), table), after_deleted)
-        self._next_keys[table.name] = start
+        start = self._first_new_key(table)
         return carry_over_keys(rows, earlier.select(*table.columns), table.primary_key, start)
 
+    def _first_new_key(self, table: Table) -> int:
+        after_deleted = self._next_keys.get(table.name, 0)
+        self._next_keys[table.name] = max(next_key(self._before(table), table), after_deleted)
+        return self._next_keys[table.name]
+
     def _changed_lookups(self, table: Table) -> DataFrame:
         """The values under which lines now find other rows in a dimension, or another verdict."""
         keys = _LOOKED_UP_BY[table]
@@ -153,7 +174,8 @@ class Refresh(Migration):
         if self._extracts_replaced:
             affected = [self.extracts.lines, self._before(DIM_ORDERS)]
         else:
-            affected = [self._touched, self._lines_reached()]
+            delivered = branches.lines_concerned(self.extracts.lines, self.store, self._delivery)
+            affected = [self._touched, delivered, self._lines_reached()]
         return stage(union_all(rows.select(*_CUSTOMER_DAY) for rows in affected).distinct())
 
     @cached_property

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tillhouse.access.sql import APPLY_PRODUCT_EDITS
 from tillhouse.functions.sql import (
     DISTINCT_LINES,
     RETURNED_ORDER_IDS,
@@ -15,7 +16,13 @@ from tillhouse.functions.sql import (
 )
 from tillhouse.maintenance.sql import MERGE_ORDER_CHANGES
 from tillhouse.plans.sql import BUILT_TABLES
-from tillhouse.quality.sql import FILL_MISSING_LABELS, LINES_WITH_POSTAL_CODES, RESPELLED_LINES
+from tillhouse.quality.sql import (
+    DUPLICATE_CUSTOMER_GROUPS,
+    FILL_MISSING_LABELS,
+    LINES_WITH_POSTAL_CODES,
+    RESPELLED_LINES,
+)
+from tillhouse.sources.sql import LOAD_LOOKUP_CSV, LOAD_QUOTED_CSV, REDELIVERED_FILES
 
 # Each table's primary key, its columns of at most 25 characters, and its foreign keys. They are
 # stated apart from the library's own declarations, so that a slip in those shows.
@@ -142,6 +149,7 @@ FROM {_DATED_FACTS} GROUP BY ALL
 
 _SIZES = PUBLISHED_TABLES + stacked(
     f"""SELECT '{table}' AS table_name, count(*) AS size,
+           (SELECT count(*) FROM {table}) AS built,
            {total("sales") if table == "fact_order_sales" else "NULL"} AS sales
     FROM published_{table}"""
     for table in _RULES
@@ -154,6 +162,120 @@ FROM ({_SIZES}) earlier
 JOIN (WITH stg_orders AS (FROM merged) FROM ({_SIZES})) later USING (table_name)
 """
 
+ONBOARD_BRANCHES = f"""
+WITH copies AS ({REDELIVERED_FILES}), new_lookups AS (
+    FROM ({LOAD_LOOKUP_CSV}) ANTI JOIN copies USING (file_name)
+), known_names AS (
+    SELECT DISTINCT product_name AS name FROM stg_orders
+), all_orders AS (
+    FROM stg_orders UNION ALL
+    SELECT * EXCLUDE (file_name, line_no) REPLACE (coalesce(
+        (SELECT name FROM known_names WHERE name = l.product_name),
+        (SELECT min(name) FROM known_names WHERE replace(name, ',', '_') = l.product_name),
+        l.product_name
+    ) AS product_name)
+    FROM ({LOAD_QUOTED_CSV}) l ANTI JOIN copies USING (file_name)
+), all_returns AS (
+    FROM stg_returns UNION ALL SELECT returned, order_id FROM new_lookups WHERE sheet = 'returns'
+), all_people AS (
+    FROM stg_people UNION ALL
+    SELECT DISTINCT regional_manager, region FROM new_lookups ANTI JOIN stg_people USING (region)
+    WHERE region IS NOT NULL
+), all_labels AS (
+    FROM stg_customer_labels UNION ALL
+    SELECT DISTINCT customer_id, first_name, last_name, gender_label
+    FROM new_lookups ANTI JOIN stg_customer_labels USING (customer_id)
+    WHERE customer_id IS NOT NULL
+)
+SELECT table_name, earlier.size AS rows_before, later.size AS rows_after,
+       later.built - later.size AS quarantined_after, later.sales::DECIMAL(29, 4) AS sales_after
+FROM ({_SIZES}) earlier
+JOIN (
+    WITH stg_orders AS (FROM all_orders), stg_returns AS (FROM all_returns),
+         stg_people AS (FROM all_people), stg_customer_labels AS (FROM all_labels)
+    FROM ({_SIZES})
+) later USING (table_name)
+"""
+
+KEEP_PRODUCT_RENAMES = f"""
+WITH merged AS ({MERGE_ORDER_CHANGES}), renamed AS (
+    SELECT old_name AS source_name, product_name AS new_name, applied_edit_id
+    FROM ({APPLY_PRODUCT_EDITS})
+    SEMI JOIN ({PUBLISHED_TABLES} FROM published_dim_products) USING (product_id)
+), refreshed AS (
+    WITH stg_orders AS (FROM merged) FROM ({PUBLISHED_TABLES}
+        SELECT product_id, product_name AS source_name, count(order_sales_id) AS fact_rows,
+               {total("sales")} AS sales
+        FROM published_dim_products LEFT JOIN published_fact_order_sales USING (product_id)
+        GROUP BY ALL
+    )
+)
+SELECT product_id, source_name, coalesce(new_name, source_name) AS product_name, applied_edit_id,
+       fact_rows, sales
+FROM refreshed LEFT JOIN renamed USING (source_name)
+"""
+
+MERGE_DUPLICATE_CUSTOMERS = f"""{PUBLISHED_TABLES}, owners AS (
+    SELECT customer_id,
+           min(customer_id) OVER (PARTITION BY coalesce(master_id, customer_id)) AS survivor
+    FROM published_dim_customers LEFT JOIN ({DUPLICATE_CUSTOMER_GROUPS}) USING (customer_id)
+), addresses AS (
+    SELECT DISTINCT survivor, country, city, state, postal_code, region_id
+    FROM published_dim_customer_details JOIN owners USING (customer_id)
+), moved AS (
+    SELECT survivor, order_id FROM published_dim_orders JOIN owners USING (customer_id)
+)
+SELECT customer_id, first_name, last_name,
+       (SELECT count(*) - 1 FROM owners WHERE survivor = c.customer_id) AS merged_customers,
+       (SELECT count(*) FROM addresses WHERE survivor = c.customer_id) AS address_count,
+       (SELECT count(*) FROM moved WHERE survivor = c.customer_id) AS order_count,
+       (SELECT {total("sales")} FROM moved JOIN published_fact_order_sales USING (order_id)
+        WHERE survivor = c.customer_id) AS sales
+FROM published_dim_customers c WHERE customer_id IN (SELECT survivor FROM owners)
+"""
+
+# Without bytes_freed, which depends on how the files are encoded.
+RECLAIMED_TABLES = f"""
+SELECT table_name, false AS is_dropped, rows_after AS rows_before, rows_after,
+       0::BIGINT AS unused_files
+FROM ({REFRESH_WAREHOUSE})
+UNION ALL
+""" + stacked(
+    f"{BUILT_TABLES} SELECT '{table}', true, count(*), 0, 0 FROM {table}"
+    for table in ("stg_orders", "stg_returns", "stg_people", "order_returns")
+)
+
+_LINE_KEY = "customer_details_id order_date ship_date ship_mode customer_id product_id".split()
+TRACE_SOURCE_LINES = f"""{PUBLISHED_TABLES}, keyed_lines AS MATERIALIZED (
+    SELECT s.* REPLACE (p.product_id AS product_id), customer_details_id
+    FROM (SELECT *, row_number() OVER () AS line FROM {DISTINCT_LINES}) s
+    LEFT JOIN dim_products p USING (product_name)
+    LEFT JOIN dim_customer_details USING (customer_id, postal_code)
+), traced AS (
+    SELECT l.*, o.order_id AS published_id, order_sales_id,
+           count(order_sales_id) OVER (PARTITION BY order_sales_id) AS sharing
+    FROM keyed_lines l
+    LEFT JOIN published_dim_orders o
+        ON {" AND ".join(f"l.{name} IS NOT DISTINCT FROM o.{name}" for name in _LINE_KEY)}
+    LEFT JOIN published_fact_order_sales f
+        ON f.order_id = if(
+            {" AND ".join(f"l.{name} IS NOT NULL" for name in _LINE_KEY)}, o.order_id, NULL
+        )
+        AND f.sales IS NOT DISTINCT FROM {cents("l.sales")}
+        AND f.quantity IS NOT DISTINCT FROM l.quantity
+        AND f.discount_rate_pct IS NOT DISTINCT FROM {percent("l.discount")}
+        AND f.profit IS NOT DISTINCT FROM {cents("l.profit")}
+)
+SELECT row_id, order_id, customer_id, product_name, sales, count(*) AS built_orders,
+       count(published_id) AS published_orders, count(order_sales_id) AS fact_rows,
+       CASE WHEN published_orders = 0 THEN 'quarantined'
+            WHEN fact_rows = 0 THEN 'measures_lost'
+            WHEN fact_rows > 1 THEN 'multiplied'
+            WHEN max(sharing) > 1 THEN 'merged'
+            ELSE 'intact' END AS outcome
+FROM traced GROUP BY line, row_id, order_id, customer_id, product_name, sales
+"""
+
 REGION_ROW_COUNTS = BUILT_TABLES + stacked(
     f"""SELECT '{table}' AS table_name, region_id, count(*) AS row_count,
            (row_number() OVER (ORDER BY count(*) DESC, region_id))::INTEGER AS position

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
 from tillhouse.functions.text import labels_where
-from tillhouse.maintenance.renames import PRODUCT_RENAMES, SOURCE_PRODUCTS
+from tillhouse.maintenance.branches import BRANCH_TABLES, enlarge_sheet
+from tillhouse.maintenance.changes import apply_changes
+from tillhouse.maintenance.renames import RENAME_TABLES
 from tillhouse.operators.constraints import (
     flag_violations,
     found_in,
@@ -44,6 +46,13 @@ log = logging.getLogger(__name__)
 # The changes that refreshes have applied on top of the extracts. A new migration has none.
 APPLIED_CHANGES = "applied_changes"
 
+# The ids that merging duplicate customers has removed, each with its ``surviving_id``.
+CUSTOMER_MERGES = "customer_merges"
+ADDRESS_MERGES = "address_merges"
+
+# The orders and fact rows that each source line had become when it was last traced.
+LINE_CROSSWALK = "line_crosswalk"
+
 # The kind of a warehouse that holds just what the standard rules make of the staged extracts.
 STANDARD = "standard"
 
@@ -106,7 +115,7 @@ class Migration:
         lines, _, people, labels, corrections = self.extracts
 
         def people_and_addresses() -> DataFrame:
-            self._finish(DIM_PEOPLE, lambda: dimensions.build_people(people))
+            self._finish(DIM_PEOPLE, lambda: self._number_people(people))
             managed = dimensions.customer_addresses(lines, self._progress.read(DIM_PEOPLE.name))
             return self._number_addresses(managed)
 
@@ -194,7 +203,7 @@ class Migration:
     def _accepted_parents(self, table: Table) -> dict[str, DataFrame]:
         return {p.name: self._progress.read(p.name) for p in table.parents if self._has(p)}
 
-    # A refresh overrides the four steps below.
+    # A refresh overrides the five steps below.
 
     def _write(self, flagged: DataFrame, table: Table) -> dict[str, StoredTable]:
         return write_with_quarantine(self._progress, table.name, flagged, table.partition_columns)
@@ -202,6 +211,9 @@ class Migration:
     def _lines_to_build(self) -> DataFrame:
         return self.extracts.lines
 
+    def _number_people(self, people: DataFrame) -> DataFrame:
+        return dimensions.build_people(people)
+
     def _number_addresses(self, addresses: DataFrame) -> DataFrame:
         return dimensions.with_ordered_key(addresses, DIM_CUSTOMER_DETAILS)
 
@@ -211,7 +223,8 @@ class Migration:
 
 def publish_warehouse(store: TableStore, tables: Mapping[str, StoredTable], **notes: Any) -> None:
     """Commit a whole warehouse, so that nothing that described the previous one remains."""
-    outdated = [APPLIED_CHANGES, SOURCE_PRODUCTS, PRODUCT_RENAMES]
+    outdated = [APPLIED_CHANGES, CUSTOMER_MERGES, ADDRESS_MERGES, LINE_CROSSWALK]
+    outdated += [*RENAME_TABLES, *BRANCH_TABLES]
     outdated += (quarantine_of(table.name) for table in WAREHOUSE)
     notes = {"migration": None, "input": None, "kind": STANDARD, **notes}
     store.commit(tables, drop=outdated, **notes)
@@ -227,6 +240,12 @@ def require_standard(store: TableStore) -> None:
         )
 
 
+def current_lines(lines: DataFrame, store: TableStore) -> DataFrame:
+    """The extract's lines as the warehouse now has them: with its branches, after its changes."""
+    lines = enlarge_sheet(lines, "orders", store, store.tables)
+    return apply_changes(lines, store.read(APPLIED_CHANGES)) if APPLIED_CHANGES in store else lines
+
+
 def ensure_published(spark: SparkSession, data_dir: str, folder: str | None = None) -> TableStore:
     """The warehouse in ``folder``. If it has none yet, the extracts are migrated there first."""
     store = TableStore(spark, folder)

@@ -30,6 +30,9 @@ ORIGIN = ["file_name", "line_no"]
 REJECTION = ["line_text", "field_count", "reason", "column_name"]
 HEADER_LINE = 1
 
+# Files that agree in these columns of ``describe_files`` have the same lines.
+FILE_CONTENT = ["line_count", "fingerprint_1", "fingerprint_2"]
+
 # Hidden files that hold no export: markers, checksums, and files that are still being written.
 _NO_EXPORT = ("/_SUCCESS", "/.DS_Store", ".crc", ".tmp")
 
@@ -169,11 +172,16 @@ def write_sheet(
     store: TableStore, lines: DataFrame, table: Table, dialect: Dialect = PLAIN
 ) -> dict[str, StoredTable]:
     """Write good lines as the staging table and the others as its quarantine, in one pass."""
-    quarantine = quarantine_of(table.name)
+    return write_parsed(store, table.name, parse_lines(lines, table, dialect))
+
+
+def write_parsed(store: TableStore, name: str, parsed: DataFrame) -> dict[str, StoredTable]:
+    """Deal the result of ``parse_lines`` out to the table ``name`` and its quarantine."""
+    quarantine = quarantine_of(name)
     return store.write_split(
-        parse_lines(lines, table, dialect),
-        F.when(F.isnull("reason"), table.name).otherwise(quarantine),
-        {table.name: [*ORIGIN, *table.columns], quarantine: [*ORIGIN, *REJECTION]},
+        parsed,
+        F.when(F.isnull("reason"), name).otherwise(quarantine),
+        {name: parsed.drop(*REJECTION).columns, quarantine: [*ORIGIN, *REJECTION]},
     )
 
 
@@ -190,10 +198,10 @@ def load_sheets(
     store.commit({name: table for tables in written for name, table in tables.items()})
 
 
-def repeated_files(lines: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
-    """The files with the very same lines as another, each as a ``copy_of`` the first to arrive.
+def describe_files(lines: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
+    """Each file with its ``FILE_CONTENT``, as a ``copy_of`` the first to arrive with those lines.
 
-    In a tie, or without ``arrivals``, the least name is taken for the original.
+    That may be the file itself. In a tie, or without ``arrivals``, it is the least name.
     """
     content = fingerprint(["line_no", "line_text"])
     checksums = [F.sum(half.cast("decimal(20,0)")).alias(name) for name, half in content.items()]
@@ -202,9 +210,13 @@ def repeated_files(lines: DataFrame, arrivals: DataFrame | None = None) -> DataF
     if arrivals is not None:
         files = lookup(files, arrivals, ["file_name"])
         order = [F.isnull("delivered_at"), "delivered_at", *order]
-    files, alike = stage(files), ["line_count", *content]
-    originals = files.groupBy(*alike).agg(F.min(F.struct(*order))["file_name"].alias("copy_of"))
-    copies = lookup(files, originals, alike).where(F.col("file_name") != F.col("copy_of"))
+    files, first = stage(files), F.min(F.struct(*order))["file_name"]
+    return lookup(files, files.groupBy(*FILE_CONTENT).agg(first.alias("copy_of")), FILE_CONTENT)
+
+
+def repeated_files(lines: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
+    """The files with the very same lines as another, each as a ``copy_of`` the first to arrive."""
+    copies = describe_files(lines, arrivals).where(F.col("file_name") != F.col("copy_of"))
     return copies.select("file_name", "copy_of", "line_count")
 
 
