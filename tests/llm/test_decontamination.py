@@ -23,9 +23,12 @@ def overlapping_words(text, items):
     return found
 
 
-@pytest.mark.parametrize("filter_orders", [(1, 1), (10, 21)])
-def test_overlaps_match_brute_force_however_full_the_filter(spark, monkeypatch, filter_orders):
-    monkeypatch.setattr(decontamination, "_FILTER_ORDERS", filter_orders)
+@pytest.mark.parametrize(
+    ("setting", "value"),
+    [("_FILTER_ORDERS", (1, 1)), ("_FILTER_ORDERS", (10, 21)), ("_MOST_CONTEXTS", 0)],
+)
+def test_overlaps_match_brute_force_under_any_setting(spark, monkeypatch, setting, value):
+    monkeypatch.setattr(decontamination, setting, value)
     random = Random(6)
     items = [prose(-size, size) for size in (5, 8, 10, 12, 13, 20, 40)]
 
@@ -43,6 +46,35 @@ def test_overlaps_match_brute_force_however_full_the_filter(spark, monkeypatch,
         assert (row.contaminated, row.n_overlap_words) == (bool(expected), len(expected))
 
 
+def test_items_that_nearly_repeat_each_other_hide_no_overlap(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_MOST_CONTEXTS", 3)
+    random, template = Random(7), [f"w{at}" for at in range(18)]
+
+    def variant(length):
+        start = random.randint(0, len(template) - length)
+        words = template[start : start + length]
+        return " ".join(word if random.random() > 0.25 else random.choice("xy") for word in words)
+
+    items = [variant(random.choice([8, 9, 10, 11, 13, 18])) for _ in range(60)]
+    docs = documents(spark, enumerate(variant(random.randint(8, 18)) for _ in range(150)))
+    found = flag_contamination(docs, frame(spark, "benchmark", enumerate(items))).collect()
+    assert 30 < sum(row.contaminated for row in found) < 140
+    for row in found:
+        expected = overlapping_words(row.text, items)
+        assert {at for each in row.overlaps for at in range(*each)} == expected
+
+
+def test_a_phrase_meets_no_more_items_when_more_of_them_share_it(spark):
+    phrase = "which of the following statements best describes the main idea of this passage"
+    docs = documents(spark, [(n, f"before{n} {phrase} after{n}") for n in range(20)])
+
+    def hits(count):
+        items = frame(spark, "benchmark", [(n, f"topic{n} {phrase} hint{n}") for n in range(count)])
+        return decontamination._hits(docs, items, OverlapRule()).count()
+
+    assert 0 < hits(100) == hits(1000)
+
+
 def test_any_two_substitutions_are_seen_through_and_three_are_not(spark):
     item = [f"w{at}" for at in range(13)]
     rows = [

@@ -6,6 +6,9 @@ verified word by word around the hit.
 
 A corpus has more seeds than words, so they aren't all shuffled. A Bloom filter of the benchmark's
 seeds, 16 MiB at most, first drops those that can't match; the join and the verification decide.
+
+Items that are written from one template share its seeds, and a document with that phrase would
+meet them all. So a crowded seed is widened to whole overlaps, each of which needs only one item.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from tillhouse.llm.batches import as_lists, map_batches, per_worker, valid_text
 from tillhouse.llm.corpus import KEY_FIELD, attach, document_key
 from tillhouse.llm.spans import covered, merged, span, total_length
 from tillhouse.llm.words import GOLDEN, split_words
+from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.staging import stage, stage_result
 
@@ -32,6 +36,9 @@ _FILTER_ORDERS = (10, 21)
 # What stands for the words beyond either end of a text. Hashes of real words are made odd.
 _DOCUMENT_EDGE, _ITEM_EDGE = 0, 2
 
+# A seed is crowded if the items have it in more contexts than this. Widening costs about as much.
+_MOST_CONTEXTS = 64
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -52,11 +59,7 @@ class OverlapRule:
             raise ValueError("a mask must begin and end with 1, and fit in the window")
         if self.min_words < min(map(len, self.masks)) or self.window > 31:
             raise ValueError("min_words must hold a mask, and the window is 31 words at most")
-        placed = [
-            {shift + at for at in _marked(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
+        placed = self._placements()
         for changed in combinations(range(self.window), self.substitutions):
             if not any(words.isdisjoint(changed) for words in placed):
                 raise ValueError(f"the masks would miss substitutions at {changed}")
@@ -66,6 +69,27 @@ class OverlapRule:
         """How many words before its seed an overlap may begin."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def shapes(self) -> list[int]:
+        """Each least set of equal words that is an overlap, as bits of its first seed's context."""
+        needed, placed = self.window - self.substitutions, self._placements()
+        gapped = [{0, *rest} for rest in combinations(range(1, self.window), needed - 1)]
+        whole_items = [set(range(length)) for length in range(self.min_words, needed)]
+
+        def bits(equal: set[int]) -> int:
+            seed_at = min(min(words) for words in placed if words <= equal)
+            return sum(1 << (self.reach - seed_at + at) for at in equal)
+
+        return [bits(equal) for equal in gapped + whole_items]
+
+    def _placements(self) -> list[set[int]]:
+        """The words that each mask marks, at each place where it fits in the window."""
+        return [
+            {shift + at for at in _marked(mask)}
+            for mask in self.masks
+            for shift in range(self.window - len(mask) + 1)
+        ]
+
 
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule | None = None
@@ -74,7 +98,7 @@ def flag_contamination(
 
     Words are runs of letters and digits in lower case. ``overlaps`` has the merged spans of word
     numbers, from 0 and with the end excluded, ``n_overlap_words`` their length, and ``item_ids``
-    the items met; where several items share a passage, the least id stands for them.
+    the items met; where several items share a passage, the least id may stand for them all.
 
     Null and empty texts overlap nothing, on either side, and repeated rows get equal results.
     Columns of these four names are replaced.
@@ -100,15 +124,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     """The ``overlaps`` and ``item_ids`` of each contaminated document, by its ``key``."""
 
     def search() -> DataFrame:
-        items = _seeds(benchmark.select(F.col("item_id").alias("doc_id"), "text"), rule, _ITEM_EDGE)
-        needed = F.least("n_words", F.lit(rule.window - rule.substitutions))
-        wanted = stage(
-            items.where(F.col("n_words") >= rule.min_words)
-            .groupBy("seed", F.col("context").alias("item_context"), needed.alias("needed"))
-            .agg(F.min("key.doc_id").alias("item_id"))
-        )
-        seeds = _seeds(docs, rule, _DOCUMENT_EDGE, _bloom_filter(wanted.select("seed")))
-        hits = lookup(seeds, wanted, ["seed"], "inner").withColumn("equal", _equal_words())
+        hits = _hits(docs, benchmark, rule).withColumn("equal", _equal_words())
         verified = hits.select("key", "item_id", F.explode(_overlaps_around(rule)).alias("span"))
         found = verified.groupBy("key").agg(
             covered(F.collect_set("span")).alias("words"),
@@ -119,6 +135,40 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     return stage_result(docs.sparkSession, search)
 
 
+def _hits(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each seed of a document beside a bounded number of items' contexts that have it too."""
+    items = _seeds(benchmark.select(F.col("item_id").alias("doc_id"), "text"), rule, _ITEM_EDGE)
+    needed = F.least("n_words", F.lit(rule.window - rule.substitutions))
+    contexts = stage(
+        items.where(F.col("n_words") >= rule.min_words)
+        .groupBy("seed", "context", needed.alias("needed"))
+        .agg(F.min("key.doc_id").alias("item_id"))
+    )
+    sized = contexts.groupBy("seed").agg((F.count("*") > _MOST_CONTEXTS).alias("crowded"))
+    crowded = stage(sized.where("crowded"))
+
+    # Items that agree on a widened seed share a whole overlap. Other contexts stay apart.
+    apart = F.when(F.isnull("crowded"), F.col("context")).alias("apart")
+    offered = _widened(contexts, crowded, rule).select(
+        "seed", "needed", apart, "item_id", F.col("context").alias("item_context")
+    )
+    wanted = keep_first(offered, ["seed", "needed", "apart"], ["item_id", "item_context"])
+    seeds = _seeds(docs, rule, _DOCUMENT_EDGE, _bloom_filter(contexts.select("seed")))
+    return lookup(_widened(seeds, crowded, rule), stage(wanted.drop("apart")), ["seed"], "inner")
+
+
+def _widened(seeds: DataFrame, crowded: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Replace each ``crowded`` seed by a hash of its context under each of the rule's shapes."""
+
+    def widen(shape: Column) -> Column:
+        words = F.filter("context", lambda _, at: F.getbit(shape, at) == 1)
+        return F.xxhash64("seed", shape, words)
+
+    wider = F.when(F.col("crowded"), F.transform(F.lit(rule.shapes), widen))
+    marked = lookup(seeds, crowded, ["seed"])
+    return marked.withColumn("seed", F.explode(wider.otherwise(F.array("seed"))))
+
+
 def _seeds(
     docs: DataFrame,
     rule: OverlapRule,
