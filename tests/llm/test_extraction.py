@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.samples import frame, prose, read_rows, with_clashes
 from tests.support import bag
-from tillhouse.llm import jobs
+from tillhouse.llm import extraction, jobs
 from tillhouse.llm.extraction import extract_articles, host_paths
 from tillhouse.llm.markup import Page
 
@@ -85,7 +85,7 @@ def test_a_host_overrules_a_page_whose_article_is_short(spark):
         (7, "http://a.example/in-parts", page(7, "One.", "Hello") + page(7, "Two.", "")),
     ]
     pages = frame(spark, "pages", rows)
-    assert host_paths(pages).collect() == [("a.example", ["page>div.story.story-*"], [])]
+    assert host_paths(pages).collect() == [("a.example", "page>div.story.story-*", True, 2.0)]
     texts = dict(extract_articles(pages).select("page_id", "text").collect())
     expected = [*map(prose, range(4)), "Brief.", NOISE, "Elsewhere.", "One. Two."]
     assert texts == dict(enumerate(expected))
@@ -101,6 +101,19 @@ def test_a_notice_that_outscores_most_articles_does_not_win(spark):
     assert bag(found, "page_id", "text") == Counter(enumerate(articles))
 
 
+def test_every_template_of_a_host_counts_however_many_it_has(spark):
+    rows, expected = [], []
+    for name in map("".join, product("abcdefgh", "stuvwxyz")):
+        for n in range(5):
+            article, box = (prose(len(rows)), "Hello") if n else ("Brief.", NOISE)
+            html = f"<div class={name}>{article}<p class=tip>Buy</div><div class=box>{box}</div>"
+            rows.append((len(rows), "http://a.example", html))
+            expected.append(article)
+    odd = [rows[0], (None, "http://a.example", None)]
+    found = bag(extract_articles(frame(spark, "pages", rows + odd)), "page_id", "text")
+    assert found == Counter([*enumerate(expected), (0, "Brief."), (None, "")])
+
+
 LAYOUTS = [
     "<div class=c1>{menu}</div><div class=c2><div class=c3>{h1}{first}<div class=c4>{advert}</div>"
     "{rest}</div><div class=c5>{thread}</div><div class=c6><p>{teaser}</div></div><p>{notice}",
@@ -112,7 +125,9 @@ LAYOUTS = [
 ]
 
 
-def test_layouts_whose_names_give_nothing_away(spark):
+@pytest.mark.parametrize("few_paths", [0, 32])
+def test_layouts_whose_names_give_nothing_away(spark, monkeypatch, few_paths):
+    monkeypatch.setattr(extraction, "_FEW_PATHS", few_paths)
     rows, expected = [], []
     for page_id, (n, (host, layout)) in enumerate(product(range(12), enumerate(LAYOUTS))):
         title, *paragraphs = [prose(page_id * 9 + at, 60 if at else 6) for at in range(2 + n % 6)]

@@ -9,31 +9,35 @@ the articles keep saying the same, and so belong to the template.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import map_batches, valid_text
+from tillhouse.llm.batches import bounds, map_batches, owners, valid_text
 from tillhouse.llm.markup import WILDCARD, Element, Page
-from tillhouse.operators.dedupe import keep_top
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.staging import stage
+from tillhouse.sources.staging import stage, stage_result
 
 # A box belongs to the template if its texts recur in this many different articles on average.
 _ARTICLES_PER_TEMPLATE_TEXT = 3
 
+# Up to this many paths of a host go to all of its pages. Beyond that, each page looks up its own.
+_FEW_PATHS = 32
+_ANY_PAGE = 0
+
 _SCORE = attrgetter("score")
 
 
-def host_paths(pages: DataFrame, max_paths: int = 16, min_votes: int = 2) -> DataFrame:
-    """For each ``host``, its ``winners`` in order and its template ``boxes``, as arrays of paths.
+def host_paths(pages: DataFrame, min_votes: int = 2) -> DataFrame:
+    """Each ``path`` that a ``host`` elects, with its ``weight``, however many there are.
 
-    A path gets a vote for each different text that is best there, so a long notice on every page
-    counts once. Pages vote for their exact path and for the one with wildcards, whose votes count
-    half as it says less; ties go in alphabetical order. Votes are merged before their shuffles,
-    so a host may have any share of the pages.
+    A path either ``is_best`` for the article or leads to a box of the template. It gets a vote for
+    each different text that is best there, so a long notice on every page counts once. Pages vote
+    for their exact path and for the one with wildcards, whose votes weigh half as it says less.
+    Votes are merged before their shuffles, so a host may have any share of the pages.
     """
 
     def vote(batch: pa.RecordBatch) -> Iterator[Sequence]:
@@ -51,20 +55,15 @@ def host_paths(pages: DataFrame, max_paths: int = 16, min_votes: int = 2) -> Dat
     needed = F.greatest(F.lit(min_votes), _ARTICLES_PER_TEMPLATE_TEXT * F.col("texts"))
     weight = F.col("votes") / (1 + F.col("path").contains(WILDCARD).cast("int"))
     elected = counted.where(F.col("votes") >= needed)
-    ranked = keep_top(elected, ["host", "is_best"], [weight.desc(), "path"], max_paths)
-    winners = F.collect_list(F.when(F.col("is_best"), F.struct("position", "path")))
-    boxes = F.collect_list(F.when(~F.col("is_best"), F.col("path")))
-    return ranked.groupBy("host").agg(
-        F.sort_array(winners)["path"].alias("winners"), F.sort_array(boxes).alias("boxes")
-    )
+    return elected.select("host", "path", "is_best", weight.alias("weight"))
 
 
 def extract_articles(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """For each row (``page_id``, ``url``, ``html``), the first two, its ``text`` and its ``path``.
 
-    ``paths`` are ``host_paths``, by default those of these pages. A page takes the first of its
-    host's winners at which it has text, and otherwise its own best container, the earliest in a
-    tie. So does a page whose url is null or has no host.
+    ``paths`` are ``host_paths``, by default those of these pages. A page takes the weightiest of
+    its host's paths at which it has text, alphabetically in a tie. Otherwise it takes its own best
+    container, the earliest in a tie. So does a page whose url is null or has no host.
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out, character
     references are decoded, and white space becomes single spaces. Null html gives the empty text.
@@ -75,10 +74,41 @@ def extract_articles(pages: DataFrame, paths: DataFrame | None = None) -> DataFr
         found = map(_article, *(batch[name].to_pylist() for name in ("text", "winners", "boxes")))
         yield batch["page_id"], batch["url"], *map(list, zip(*found))
 
-    guided = lookup(_sources(pages), stage(host_paths(pages)) if paths is None else paths, ["host"])
+    paths = stage(host_paths(pages)) if paths is None else paths
+    sized = paths.groupBy("host").agg((F.count("*") > _FEW_PATHS).alias("varied"))
+    varied = stage(sized.where("varied"))
+    page = F.when(F.col("varied"), F.xxhash64("text")).otherwise(_ANY_PAGE)
+    sources = lookup(_sources(pages), varied, ["host"]).withColumn("page", page)
+
+    def guides() -> DataFrame:
+        of_hosts = lookup(paths, varied, ["host"], "anti").withColumn("page", F.lit(_ANY_PAGE))
+        of_pages = lookup(_paths_in(sources.where("varied")), paths, ["host", "path"], "inner")
+        return _gather(of_hosts.unionByName(of_pages))
+
+    guided = lookup(sources, stage_result(pages.sparkSession, guides), ["host", "page"])
     return map_batches(guided, extract, "page_id long, url string, text string, path string")
 
 
+def _paths_in(sources: DataFrame) -> DataFrame:
+    """Each ``path`` at which a ``page`` of a ``host`` has text, once however many its copies."""
+
+    def offer(batch: pa.RecordBatch) -> Iterator[Sequence]:
+        found = [Page(html).paths() for html in batch["text"].to_pylist()]
+        row = owners(bounds([len(paths) for paths in found]))
+        yield batch["host"].take(row), batch["page"].take(row), list(chain(*found))
+
+    pages = sources.select("host", "page", "text")
+    return map_batches(pages, offer, "host string, page long, path string").distinct()
+
+
+def _gather(paths: DataFrame) -> DataFrame:
+    """For each ``host`` and ``page``, the ``winners`` in order and the template ``boxes``."""
+    ranked = F.struct((-F.col("weight")).alias("rank"), "path")
+    winners = F.sort_array(F.collect_list(F.when(F.col("is_best"), ranked)))["path"]
+    boxes = F.collect_list(F.when(~F.col("is_best"), F.col("path")))
+    return paths.groupBy("host", "page").agg(winners.alias("winners"), boxes.alias("boxes"))
+
+
 def _sources(pages: DataFrame) -> DataFrame:
     pattern = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?([^/?#:]+)"
     host = F.nullif(F.regexp_extract(F.lower("url"), pattern, 1), F.lit(""))

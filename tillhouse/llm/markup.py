@@ -127,6 +127,11 @@ class Page:
         """The elements that might be the article, in page order. The whole page is always one."""
         return [each for each in self._elements if each.tag in _CONTAINERS and not each.buried]
 
+    def paths(self) -> set[str]:
+        """The paths of all boxes that add text to the page."""
+        boxes = (each for each in self._elements if each.is_box and not each.buried)
+        return {path for box in boxes if box.characters for path in box.paths}
+
     def article_parts(self, best: Element) -> list[Element]:
         """A container with those of its kind beside it, and a headline and lead that precede it."""
         if not best.classes and not best.beside_headline:
