@@ -32,7 +32,6 @@ from tillhouse.sources.staging import stage, staging_area
 UNDETERMINED = "und"
 WINDOW = 96
 
-_EXCERPT_CHARACTERS = 400
 _TRAINING_WINDOWS, _WINDOWS_AT_ONCE = 64, 1024
 
 # The input for each byte: itself, but with A to Z in lower case.
@@ -45,14 +44,20 @@ class LanguageModel(NamedTuple):
 
 
 def fit_languages(
-    docs: DataFrame, max_examples: int = 10_000, units: int = 8, steps: int = 500, seed: int = 0
+    docs: DataFrame,
+    max_examples: int = 10_000,
+    units: int = 8,
+    steps: int = 500,
+    seed: int = 0,
+    excerpt_length: int = 400,
 ) -> LanguageModel:
     """Train on excerpts from at most ``max_examples`` rows, about as many for each ``lang``.
 
+    Each is up to ``excerpt_length`` characters from anywhere in its text, which bounds the sample.
     Rows with a null ``lang`` or without a letter are ignored. If none is left, the model knows
     only ``und``. Eight ``units`` tell a handful of languages apart; use more for more.
     """
-    examples = _excerpts(docs, max_examples)
+    examples = _excerpts(docs, max_examples, excerpt_length)
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
     network = Network.untrained(units, max(1, len(languages)), random)
@@ -139,15 +144,15 @@ def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return np.where(places < ends, _INPUTS.take(data.take(places, mode="clip")), PADDING)
 
 
-def _excerpts(docs: DataFrame, limit: int) -> pa.Table:
+def _excerpts(docs: DataFrame, limit: int, length: int) -> pa.Table:
     """A passage from each of at most ``limit`` rows. Hashes choose both, so runs repeat."""
     labelled = docs.select("doc_id", "lang", "text").where(F.isnotnull("lang") & _has_letter())
     with staging_area(docs.sparkSession):
         sizes = stage(labelled.groupBy("lang").count())
         draw = F.pmod(F.xxhash64("doc_id", "text"), F.col("count"))
-        room = F.greatest(F.length(valid_text()) - _EXCERPT_CHARACTERS, F.lit(0))
+        room = F.greatest(F.length(valid_text()) - length, F.lit(0))
         start = F.pmod(F.hash("doc_id", "text"), room + 1) + 1
-        excerpt = F.substr(valid_text(), start, F.lit(_EXCERPT_CHARACTERS))
+        excerpt = F.substr(valid_text(), start, F.lit(length))
         drawn = lookup(labelled, sizes, ["lang"]).where(draw * sizes.count() < limit)
         chosen = drawn.select(draw.alias("draw"), "lang", excerpt.alias("text"))
         return chosen.orderBy(*chosen.columns).limit(limit).toArrow()
