@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
-from tillhouse.functions.identifiers import digest, guid
+from tillhouse.functions.identifiers import digest
 from tillhouse.functions.money import fact_measures
 from tillhouse.functions.predicates import ascending, present
 from tillhouse.functions.text import split_name
@@ -51,6 +51,8 @@ TRACED_FACTS = replace(FACT_ORDER_SALES, fields=(*FACT_ORDER_SALES.fields, Field
 
 GENERATED_ID_PREFIX = "GEN#"
 
+_ORDER_KEY = [*LINE_KEY, "source_order_id"]
+
 
 def build_lossless_warehouse(extracts: Extracts) -> dict[str, DataFrame]:
     """The six tables by name. Long names are kept whole."""
@@ -80,7 +82,7 @@ def build_lossless_warehouse(extracts: Extracts) -> dict[str, DataFrame]:
         F.when(F.col("came_back"), RETURNED).otherwise(NOT_RETURNED).alias("is_returned"),
         *fact_measures(),
     )
-    sales = number_sales(sales.withColumn("order_id", guid([*LINE_KEY, "source_order_id"])))
+    sales = number_sales(sales, _ORDER_KEY)
     return {
         DIM_PEOPLE.name: people,
         DIM_PRODUCTS.name: products,
