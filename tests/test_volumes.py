@@ -10,9 +10,12 @@ from random import Random
 import pytest
 
 from tests.samples import change, line, write_shop
+from tillhouse.maintenance import jobs as maintenance
+from tillhouse.maintenance.ranges import write_ranges
 from tillhouse.migration.audits import require_keys
 from tillhouse.migration.standard import ensure_published
 from tillhouse.schema import WAREHOUSE
+from tillhouse.sources.extracts import read_lines
 from tillhouse.sources.store import TableStore
 
 LINES, ID_STEP = 20_000, 600
@@ -90,3 +93,12 @@ def test_a_migration_shuffles_lines_for_few_of_its_steps(spark, shop, shuffled_p
 def test_keys_are_checked_without_shuffling_guids_as_text(published, shuffled_per_line):
     tables = {table.name: published.read(table.name) for table in WAREHOUSE}
     assert shuffled_per_line(lambda: require_keys(tables)) < 85
+
+
+def test_new_columns_and_merges_leave_most_lines_in_place(spark, shop, out_dir, shuffled_per_line):
+    store, name = TableStore(spark, out_dir), maintenance.ORDER_LINES
+    store.commit({name: write_ranges(store, name, read_lines(spark, shop).distinct())})
+    moved = shuffled_per_line(lambda: maintenance.merge_after_schema_change(spark, shop, out_dir))
+    assert moved < 170
+    flags = TableStore(spark, out_dir).read(name).groupBy("is_returned").count()
+    assert dict(flags.collect()) == {"Yes": 1_000, "No": 19_000}

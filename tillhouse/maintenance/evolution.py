@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import to_percent
 from tillhouse.functions.text import postal_code_text
-from tillhouse.maintenance.ranges import write_ranges
+from tillhouse.maintenance.ranges import gathered, rewrite_ranges, write_ranges
 from tillhouse.operators.constraints import NULL_KEY
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sieve import sift
 from tillhouse.operators.updates import add_column, alter_column, update_from
 from tillhouse.plans.dimensions import first_region_ids
 from tillhouse.plans.sales import returned_orders
@@ -20,13 +21,14 @@ from tillhouse.sources.staging import staging_area
 from tillhouse.sources.store import TableStore, quarantine_of
 
 # Gives order lines a column that the extract and the change feed lack, keeping every row once.
+# If it scatters rows over many tasks, it gathers those by range again.
 Fill = Callable[[DataFrame], DataFrame]
 
 
 def backfill(store: TableStore, name: str, fill: Fill) -> DataFrame:
     """Add a column to a stored table, or fill it anew if it is there, and read the table back."""
     with staging_area(store.spark):
-        store.commit({name: write_ranges(store, name, fill(store.read(name)))})
+        store.commit({name: rewrite_ranges(store, name, fill(store.read(name)))})
     return store.read(name)
 
 
@@ -49,7 +51,10 @@ def with_region_id(lines: DataFrame, dim_people: DataFrame) -> DataFrame:
 def with_is_returned(lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Flag each line Yes if the returns sheet lists its order with exactly that, and else No."""
     flag = F.when(F.col("came_back"), RETURNED).otherwise(NOT_RETURNED)
-    listed = lookup(lines, returned_orders(returns), ["order_id"])
+    returned = returned_orders(returns)
+    candidates, others = sift(lines, returned, ["order_id"])
+    found = gathered(lookup(candidates, returned, ["order_id"]))
+    listed = found.unionByName(others, allowMissingColumns=True)
     return listed.withColumn("is_returned", flag).drop("came_back")
 
 

@@ -17,6 +17,7 @@ from tillhouse.maintenance.ranges import (
     replace_ranges,
     unseen_changes,
 )
+from tillhouse.operators.sieve import sift
 from tillhouse.sources.staging import staging_area
 from tillhouse.sources.store import TableStore, quarantine_of
 
@@ -47,5 +48,6 @@ def merge_changes(
             added, refused = evolution.retyped(added)
             refused = merged(store.read(quarantine), refused)
             writes[quarantine] = partial(store.write, quarantine, refused)
-        writes[name] = partial(replace_ranges, store, name, ranges, merged(stored, added))
+        reached, settled = sift(stored, news, ["row_id"])
+        writes[name] = partial(replace_ranges, store, name, ranges, merged(reached, added), settled)
         store.commit(dict(zip(writes, run_together(store.spark, writes.values()))))

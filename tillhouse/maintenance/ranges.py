@@ -21,17 +21,34 @@ def ranges_of(rows: DataFrame) -> set[str]:
     return {row[0] for row in rows.select(_part()).distinct().collect()}
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Bring each part's rows together, in as many tasks as their size calls for."""
+    return rows.withColumn("_part", _part()).hint("rebalance", "_part").drop("_part")
+
+
 def write_ranges(
-    store: TableStore, name: str, rows: DataFrame, ranges: Collection[str] | None = None
+    store: TableStore,
+    name: str,
+    rows: DataFrame,
+    ranges: Collection[str] | None = None,
+    settled: DataFrame | None = None,
 ) -> StoredTable:
     """Write ``rows`` as one part for each range, ready to commit.
 
     Unless their ``ranges`` are known to be few, each part's rows are brought together first, or
-    every task would write a file to every part.
+    every task would write a file to every part. The further rows in ``settled`` lie by range
+    already, and are written from where they are.
     """
     if ranges is None or len(ranges) > _FEW_RANGES:
-        rows = rows.withColumn("_part", _part()).hint("rebalance", "_part").drop("_part")
-    return store.write_parts(name, rows, _part())
+        rows = gathered(rows)
+    return store.write_parts(name, rows if settled is None else rows.unionByName(settled), _part())
+
+
+def rewrite_ranges(store: TableStore, name: str, rows: DataFrame) -> StoredTable:
+    """``write_ranges`` for a new version of a table whose ``rows`` still lie as they were read."""
+    if all(part.startswith(_PREFIX) for part in store.tables[name].parts):
+        return store.write_parts(name, rows, _part())
+    return write_ranges(store, name, rows)
 
 
 def read_ranges(store: TableStore, name: str, ranges: Collection[str]) -> DataFrame:
@@ -40,10 +57,14 @@ def read_ranges(store: TableStore, name: str, ranges: Collection[str]) -> DataFr
 
 
 def replace_ranges(
-    store: TableStore, name: str, ranges: Collection[str], rows: DataFrame
+    store: TableStore,
+    name: str,
+    ranges: Collection[str],
+    rows: DataFrame,
+    settled: DataFrame | None = None,
 ) -> StoredTable:
     """The table with ``rows`` in place of what ``read_ranges`` returns, ready to commit."""
-    return _other_parts(store, name, ranges).plus(write_ranges(store, name, rows, ranges))
+    return _other_parts(store, name, ranges).plus(write_ranges(store, name, rows, ranges, settled))
 
 
 def unseen_changes(store: TableStore, log: str, changes: DataFrame) -> DataFrame:
