@@ -48,3 +48,9 @@ def test_packing_keeps_different_texts_apart(spark):
 def test_a_bad_order_id_is_not_cleared_by_its_hash(spark, key, found):
     orders = spark.createDataFrame([("a",), ("b",), (key,)], "order_id string")
     assert bag(primary_key_violations(orders, DIM_ORDERS)) == {found: 1}
+
+
+@pytest.mark.parametrize("told_by", [(), ["key"]])
+def test_distinct_rows_equal_a_plain_distinct(rows, told_by):
+    rows = rows.withColumn("id", F.col("id") % 4 == 0)
+    assert bag(sieve.distinct_rows(rows, told_by)) == bag(rows.distinct())

@@ -13,6 +13,7 @@ from tests.samples import change, line, write_shop
 from tillhouse.maintenance import jobs as maintenance
 from tillhouse.maintenance.ranges import write_ranges
 from tillhouse.migration.audits import require_keys
+from tillhouse.migration.jobs import trace_source_lines
 from tillhouse.migration.standard import ensure_published
 from tillhouse.schema import WAREHOUSE
 from tillhouse.sources.extracts import read_lines
@@ -102,3 +103,10 @@ def test_new_columns_and_merges_leave_most_lines_in_place(spark, shop, out_dir,
     assert moved < 170
     flags = TableStore(spark, out_dir).read(name).groupBy("is_returned").count()
     assert dict(flags.collect()) == {"Yes": 1_000, "No": 19_000}
+
+
+def test_tracing_does_not_shuffle_every_line_at_every_step(
+    spark, shop, warehouse, shuffled_per_line
+):
+    folder = warehouse.root.path
+    assert shuffled_per_line(lambda: trace_source_lines(spark, shop, folder).toArrow()) < 480

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.identifiers import guid
+from tillhouse.functions.identifiers import packed, packed_guid, unpacked_guid
 from tillhouse.functions.money import fact_measures
 from tillhouse.functions.predicates import present
 from tillhouse.maintenance.renames import source_products
 from tillhouse.operators.constraints import read_with_quarantine
 from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.sieve import distinct_rows, sparse_lookup, split_repeats
 from tillhouse.plans.sales import LINE_KEY, SOURCE_MEASURES, resolve_lines
 from tillhouse.schema import (
     DIM_CUSTOMER_DETAILS,
@@ -32,13 +33,13 @@ def line_crosswalk(lines: DataFrame, store: TableStore) -> DataFrame:
     published fact row with the line's measures, if there is one, and ``reason`` says why the order
     is in quarantine, if it is. ``order_id`` is null only for a line that was never migrated.
     """
-    identified = lines.select(
-        guid(STG_ORDERS.columns).alias("line_id"),
+    identified = distinct_rows(lines.select(*STG_ORDERS.columns)).select(
+        packed_guid(STG_ORDERS.columns).alias("line_id"),
         F.col("order_id").alias("source_order_id"),
         F.col("sales").alias("source_sales"),
         *("row_id", "customer_id", "product_name", "postal_code"),
         *("order_date", "ship_date", "ship_mode", *SOURCE_MEASURES),
-    ).distinct()
+    )
     products = [store.load(source_products(store)), store.read(quarantine_of(DIM_PRODUCTS.name))]
     resolved = resolve_lines(
         identified,
@@ -48,19 +49,23 @@ def line_crosswalk(lines: DataFrame, store: TableStore) -> DataFrame:
     sought = resolved.select(
         "line_id",
         *_SHOWN,
-        guid(LINE_KEY).alias("order_id"),
+        packed_guid(LINE_KEY).alias("order_id"),
         present(*LINE_KEY).alias("keeps_measures"),
         *fact_measures(),
     )
 
-    orders = read_with_quarantine(store, DIM_ORDERS.name)
-    verdicts = orders.select("order_id", "reason", F.lit(True).alias("is_stored"))
-    facts = store.read(FACT_ORDER_SALES.name).select("order_sales_id", "order_id", *_MEASURES)
-    ordered = lookup(sought, verdicts, ["order_id"])
-    return lookup(ordered, facts, ["order_id", *_MEASURES], match_nulls=True).select(
-        "line_id",
+    order_id, is_stored = packed("order_id").alias("order_id"), F.lit(True).alias("is_stored")
+    has_fact = F.isnotnull("order_sales_id")
+    verdicts = read_with_quarantine(store, DIM_ORDERS.name).select(order_id, "reason", is_stored)
+    facts = store.read(FACT_ORDER_SALES.name).select("order_sales_id", order_id, *_MEASURES)
+    matched = lookup(sought, facts.where(has_fact), ["order_id", *_MEASURES], match_nulls=True)
+    # A published fact row has a published order, so only the other lines have to look for theirs.
+    unsold = lookup(matched.where(~has_fact), verdicts, ["order_id"])
+    traced = union_all([matched.where(has_fact).select("*", is_stored), unsold], fill_missing=True)
+    return traced.select(
+        unpacked_guid("line_id").alias("line_id"),
         *_SHOWN,
-        F.when(F.col("is_stored"), F.col("order_id")).alias("order_id"),
+        F.when(F.col("is_stored"), unpacked_guid("order_id")).alias("order_id"),
         F.when(F.col("keeps_measures"), F.col("order_sales_id")).alias("order_sales_id"),
         "reason",
     )
@@ -68,14 +73,20 @@ def line_crosswalk(lines: DataFrame, store: TableStore) -> DataFrame:
 
 def line_outcomes(crosswalk: DataFrame) -> DataFrame:
     """Each line of a ``line_crosswalk`` with its numbers of orders and facts, and its outcome."""
-    sources = crosswalk.groupBy("order_sales_id").agg(F.count("*").alias("sharing"))
-    marked = lookup(crosswalk, sources.where(F.col("sharing") > 1), ["order_sales_id"])
-    counted = marked.groupBy("line_id", *_SHOWN).agg(
-        F.count("order_id").alias("built_orders"),
-        F.count_if(F.isnotnull("order_id") & F.isnull("reason")).alias("published_orders"),
-        F.count("order_sales_id").alias("fact_rows"),
-        F.count("sharing").alias("shared_rows"),
-    )
+    fact, line = ["order_sales_id"], ["line_id", *_SHOWN]
+    sources = crosswalk.where(present(*fact)).groupBy(*fact).agg(F.count("*").alias("sharing"))
+    shared = sources.where(F.col("sharing") > 1)
+    conditions = {
+        "built_orders": F.isnotnull("order_id"),
+        "published_orders": F.isnotnull("order_id") & F.isnull("reason"),
+        "fact_rows": F.isnotnull("order_sales_id"),
+        "shared_rows": F.isnotnull("sharing"),
+    }
+    counts = [F.count_if(holds).alias(name) for name, holds in conditions.items()]
+    ones = [holds.cast("bigint").alias(name) for name, holds in conditions.items()]
+    several, single = split_repeats(crosswalk, ["line_id"])
+    grouped = lookup(several, shared, fact).groupBy(*line).agg(*counts)
+    counted = grouped.unionByName(sparse_lookup(single, shared, fact).select(*line, *ones))
     outcome = (
         F.when(F.col("published_orders") == 0, "quarantined")
         .when(F.col("fact_rows") == 0, "measures_lost")
