@@ -8,8 +8,10 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.samples import change, line, write_shop
+from tillhouse.functions.identifiers import guid
 from tillhouse.maintenance import jobs as maintenance
 from tillhouse.maintenance.ranges import write_ranges
 from tillhouse.migration.audits import require_keys
@@ -110,3 +112,10 @@ def test_tracing_does_not_shuffle_every_line_at_every_step(
 ):
     folder = warehouse.root.path
     assert shuffled_per_line(lambda: trace_source_lines(spark, shop, folder).toArrow()) < 480
+
+
+def test_stored_guids_take_little_more_than_their_16_bytes(spark):
+    store, ids = TableStore(spark), spark.range(LINES).select(guid(["id"]).alias("order_id"))
+    whole, in_parts = store.write("whole", ids), store.write_parts("parts", ids, F.lit("all"))
+    store.commit({"whole": whole, "parts": in_parts})
+    assert max(map(store.size, store.tables)) / LINES < 24
