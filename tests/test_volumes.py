@@ -15,7 +15,7 @@ from tillhouse.functions.identifiers import guid
 from tillhouse.maintenance import jobs as maintenance
 from tillhouse.maintenance.ranges import write_ranges
 from tillhouse.migration.audits import require_keys
-from tillhouse.migration.jobs import trace_source_lines
+from tillhouse.migration.jobs import onboard_branches, trace_source_lines
 from tillhouse.migration.standard import ensure_published
 from tillhouse.schema import WAREHOUSE
 from tillhouse.sources.extracts import read_lines
@@ -119,3 +119,13 @@ def test_stored_guids_take_little_more_than_their_16_bytes(spark):
     whole, in_parts = store.write("whole", ids), store.write_parts("parts", ids, F.lit("all"))
     store.commit({"whole": whole, "parts": in_parts})
     assert max(map(store.size, store.tables)) / LINES < 24
+
+
+def test_a_branch_moves_only_the_sales_it_reaches(
+    spark, shop, warehouse, tmp_path, shuffled_per_line
+):
+    exports, folder = tmp_path / "exports", warehouse.root.path
+    (exports / "returns").mkdir(parents=True)
+    notices = [f"Yes,SO-{at}" for at in range(1, LINES, 20)]
+    (exports / "returns" / "branch.csv").write_text("\n".join(["Header", *notices]))
+    assert shuffled_per_line(lambda: onboard_branches(spark, shop, folder, str(exports))) < 150

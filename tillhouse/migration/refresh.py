@@ -15,8 +15,9 @@ from tillhouse.maintenance.ranges import log_changes, ranges_of, unseen_changes
 from tillhouse.maintenance.renames import reapply_renames, source_products
 from tillhouse.migration.standard import APPLIED_CHANGES, STANDARD, Migration, require_standard
 from tillhouse.operators.constraints import read_with_quarantine
-from tillhouse.operators.joins import enrich, lookup, union_all
+from tillhouse.operators.joins import enrich, union_all
 from tillhouse.operators.numbering import carry_over_keys
+from tillhouse.operators.sieve import sparse_lookup
 from tillhouse.operators.updates import next_key
 from tillhouse.schema import (
     DIM_CUSTOMERS,
@@ -112,7 +113,7 @@ class Refresh(Migration):
 
     def _number_sales(self, rows: DataFrame) -> DataFrame:
         facts = self._in_affected_years(FACT_ORDER_SALES)
-        replaced = lookup(facts, self._stale_orders, ["order_id"], "semi")
+        replaced = sparse_lookup(facts, self._stale_orders, ["order_id"], "semi")
         return self._keep_keys(rows, replaced, FACT_ORDER_SALES)
 
     def _write(self, flagged: DataFrame, table: Table) -> dict[str, StoredTable]:
@@ -120,7 +121,7 @@ class Refresh(Migration):
             carried = self._by_affected_days(self._in_affected_years(table), "anti")
         elif table == FACT_ORDER_SALES:
             facts = self._in_affected_years(table)
-            carried = lookup(facts, self._stale_orders, ["order_id"], "anti")
+            carried = sparse_lookup(facts, self._stale_orders, ["order_id"], "anti")
         else:
             return super()._write(flagged, table)
         written = super()._write(flagged.unionByName(carried), table)
@@ -184,7 +185,7 @@ class Refresh(Migration):
         return [row[0] for row in years.collect()]
 
     def _by_affected_days(self, rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, self._affected_days, _CUSTOMER_DAY, how, match_nulls=True)
+        return sparse_lookup(rows, self._affected_days, _CUSTOMER_DAY, how, match_nulls=True)
 
     @cached_property
     def _stale_orders(self) -> DataFrame:
