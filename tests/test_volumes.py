@@ -17,8 +17,9 @@ from tillhouse.maintenance.ranges import write_ranges
 from tillhouse.migration.audits import require_keys
 from tillhouse.migration.jobs import onboard_branches, trace_source_lines
 from tillhouse.migration.standard import ensure_published
+from tillhouse.plans.lossless import build_lossless_warehouse
 from tillhouse.schema import WAREHOUSE
-from tillhouse.sources.extracts import read_lines
+from tillhouse.sources.extracts import read_extracts, read_lines
 from tillhouse.sources.store import TableStore
 
 LINES, ID_STEP = 20_000, 600
@@ -129,3 +130,8 @@ def test_a_branch_moves_only_the_sales_it_reaches(
     notices = [f"Yes,SO-{at}" for at in range(1, LINES, 20)]
     (exports / "returns" / "branch.csv").write_text("\n".join(["Header", *notices]))
     assert shuffled_per_line(lambda: onboard_branches(spark, shop, folder, str(exports))) < 150
+
+
+def test_a_lossless_build_shuffles_only_repeats_to_drop_them(spark, shop, shuffled_per_line):
+    store, extracts = TableStore(spark), read_extracts(spark, shop)
+    assert shuffled_per_line(lambda: store.write_all(build_lossless_warehouse(extracts))) < 260

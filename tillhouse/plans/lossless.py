@@ -16,8 +16,9 @@ from tillhouse.functions.identifiers import digest
 from tillhouse.functions.money import fact_measures
 from tillhouse.functions.predicates import ascending, present
 from tillhouse.functions.text import split_name
-from tillhouse.operators.dedupe import keep_first, of_distinct_rows
+from tillhouse.operators.dedupe import keep_first
 from tillhouse.operators.joins import enrich, lookup
+from tillhouse.operators.sieve import distinct_rows
 from tillhouse.operators.updates import conform, update_from
 from tillhouse.plans.dimensions import (
     ADDRESS,
@@ -65,8 +66,7 @@ def build_lossless_warehouse(extracts: Extracts) -> dict[str, DataFrame]:
             lambda: stage(returned_orders(extracts.returns)),
         ],
     )
-    lines = of_distinct_rows(
-        extracts.lines,
+    lines = distinct_rows(extracts.lines).select(
         "row_id", "order_id", "order_date", "ship_date", "ship_mode", "region", "product_name",
         *ADDRESS,
         *SOURCE_MEASURES,
@@ -88,7 +88,7 @@ def build_lossless_warehouse(extracts: Extracts) -> dict[str, DataFrame]:
         DIM_PRODUCTS.name: products,
         DIM_CUSTOMERS.name: customers,
         DIM_CUSTOMER_DETAILS.name: details,
-        DIM_ORDERS.name: conform(sales, TRACED_ORDERS).distinct(),
+        DIM_ORDERS.name: distinct_rows(conform(sales, TRACED_ORDERS), _ORDER_KEY),
         FACT_ORDER_SALES.name: conform(sales, TRACED_FACTS),
     }
 
