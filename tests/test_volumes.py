@@ -18,6 +18,7 @@ from tillhouse.migration.audits import require_keys
 from tillhouse.migration.jobs import onboard_branches, trace_source_lines
 from tillhouse.migration.standard import ensure_published
 from tillhouse.plans.lossless import build_lossless_warehouse
+from tillhouse.plans.star import star
 from tillhouse.schema import WAREHOUSE
 from tillhouse.sources.extracts import read_extracts, read_lines
 from tillhouse.sources.store import TableStore
@@ -135,3 +136,13 @@ def test_a_branch_moves_only_the_sales_it_reaches(
 def test_a_lossless_build_shuffles_only_repeats_to_drop_them(spark, shop, shuffled_per_line):
     store, extracts = TableStore(spark), read_extracts(spark, shop)
     assert shuffled_per_line(lambda: store.write_all(build_lossless_warehouse(extracts))) < 260
+
+
+def test_the_star_finds_customer_and_address_in_one_shuffle(published, shuffled_per_line):
+    assert shuffled_per_line(star(published).toArrow) < 215
+
+
+def test_the_star_names_the_customer_of_an_order_without_address(spark, tmp_path):
+    store = ensure_published(spark, write_shop(tmp_path, [line(), line(postal_code=None)]))
+    found = star(store, ["first_name", "city"]).orderBy("city").collect()
+    assert found == [("Ann", None), ("Ann", "Nembton")]
