@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.samples import change, line, write_shop
 from tillhouse.functions.identifiers import guid
 from tillhouse.maintenance import jobs as maintenance
+from tillhouse.maintenance.changes import apply_changes, touched_lines
 from tillhouse.maintenance.ranges import write_ranges
 from tillhouse.migration.audits import require_keys
 from tillhouse.migration.jobs import onboard_branches, trace_source_lines
@@ -20,7 +21,7 @@ from tillhouse.migration.standard import ensure_published
 from tillhouse.plans.lossless import build_lossless_warehouse
 from tillhouse.plans.star import star
 from tillhouse.schema import WAREHOUSE
-from tillhouse.sources.extracts import read_extracts, read_lines
+from tillhouse.sources.extracts import read_changes, read_extracts, read_lines
 from tillhouse.sources.store import TableStore
 
 LINES, ID_STEP = 20_000, 600
@@ -146,3 +147,9 @@ def test_the_star_names_the_customer_of_an_order_without_address(spark, tmp_path
     store = ensure_published(spark, write_shop(tmp_path, [line(), line(postal_code=None)]))
     found = star(store, ["first_name", "city"]).orderBy("city").collect()
     assert found == [("Ann", None), ("Ann", "Nembton")]
+
+
+def test_changes_are_applied_without_shuffling_the_other_lines(spark, shop, shuffled_per_line):
+    lines, latest = read_lines(spark, shop), read_changes(spark, shop)
+    assert shuffled_per_line(apply_changes(lines, latest).toArrow) < 20
+    assert shuffled_per_line(touched_lines(lines, latest).toArrow) < 20

@@ -9,7 +9,8 @@ from tillhouse.functions.money import or_zero
 from tillhouse.functions.predicates import descending
 from tillhouse.functions.text import labels_where
 from tillhouse.operators.dedupe import keep_first
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.sieve import sift, sparse_lookup
 from tillhouse.schema import MONEY_TOTAL, STG_ORDERS
 
 # A change is later if it was made later. When it was received doesn't matter.
@@ -50,7 +51,7 @@ def added_lines(changes: DataFrame) -> DataFrame:
 
 def replaced_lines(lines: DataFrame, latest: DataFrame) -> DataFrame:
     """The lines that changes delete or overwrite."""
-    return lookup(lines, latest.select("row_id"), ["row_id"], "semi")
+    return sparse_lookup(lines, latest.select("row_id"), ["row_id"], "semi")
 
 
 def untouched_lines(lines: DataFrame, latest: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def touched_lines(lines: DataFrame, latest: DataFrame) -> DataFrame:
 
 def apply_changes(lines: DataFrame, latest: DataFrame) -> DataFrame:
     """Remove all lines with a changed ``row_id``, then add the inserted and updated ones."""
-    return untouched_lines(lines, latest).unionByName(added_lines(latest))
+    reached, others = sift(lines, latest, ["row_id"])
+    return union_all([others, untouched_lines(reached, latest), added_lines(latest)])
 
 
 def describe_changes(lines: DataFrame, latest: DataFrame) -> DataFrame:
