@@ -14,7 +14,7 @@ from tests.samples import change, line, write_shop
 from tillhouse.functions.identifiers import guid
 from tillhouse.maintenance import jobs as maintenance
 from tillhouse.maintenance.changes import apply_changes, touched_lines
-from tillhouse.maintenance.ranges import write_ranges
+from tillhouse.maintenance.ranges import RANGE_BITS, write_distinct, write_ranges
 from tillhouse.migration.audits import require_keys
 from tillhouse.migration.jobs import onboard_branches, trace_source_lines
 from tillhouse.migration.standard import ensure_published
@@ -153,3 +153,14 @@ def test_changes_are_applied_without_shuffling_the_other_lines(spark, shop, shuf
     lines, latest = read_lines(spark, shop), read_changes(spark, shop)
     assert shuffled_per_line(apply_changes(lines, latest).toArrow) < 20
     assert shuffled_per_line(touched_lines(lines, latest).toArrow) < 20
+
+
+def test_the_extract_is_stored_without_shuffling_unrepeated_lines(spark, shop, shuffled_per_line):
+    assert shuffled_per_line(lambda: maintenance.merge_order_changes(spark, shop)) < 80
+
+
+def test_an_extract_in_no_order_is_not_stored_as_a_file_per_task_and_range(spark):
+    row_id = (F.col("id") % 20 * (1 << RANGE_BITS)).alias("row_id")
+    store, rows = TableStore(spark), spark.range(0, 500, numPartitions=5).select(row_id, "id")
+    stored = store.load(write_distinct(store, "lines", rows.union(rows.where("id < 9"))))
+    assert stored.count() == 500 and len(stored.inputFiles()) == 20

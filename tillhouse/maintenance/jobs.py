@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.maintenance import customers, evolution, totals
 from tillhouse.maintenance.changes import CHANGE_ORDER, describe_changes, in_batches, latest_changes
 from tillhouse.maintenance.merging import merge_changes
-from tillhouse.maintenance.ranges import ranges_of, write_ranges
+from tillhouse.maintenance.ranges import write_distinct
 from tillhouse.operators.updates import insert_into, next_key
 from tillhouse.plans.dimensions import build_people, current_customers, customer_addresses
 from tillhouse.schema import DIM_CUSTOMER_DETAILS
@@ -127,9 +127,7 @@ def _with_distinct_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     """The store in ``out_dir``, whose order table starts as the extract's distinct lines."""
     store = TableStore(spark, out_dir)
     if ORDER_LINES not in store:
-        lines = read_lines(spark, data_dir)
-        written = write_ranges(store, ORDER_LINES, lines.distinct(), ranges_of(lines))
-        store.commit({ORDER_LINES: written})
+        store.commit({ORDER_LINES: write_distinct(store, ORDER_LINES, read_lines(spark, data_dir))})
     return store
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.maintenance.changes import latest_changes, newer_changes
+from tillhouse.operators.sieve import distinct_rows, split_repeats
 from tillhouse.sources.staging import stage
 from tillhouse.sources.store import StoredTable, TableStore
 
@@ -44,6 +45,19 @@ def write_ranges(
     return store.write_parts(name, rows if settled is None else rows.unionByName(settled), _part())
 
 
+def write_distinct(store: TableStore, name: str, rows: DataFrame) -> StoredTable:
+    """``write_ranges`` for the distinct rows of an input table.
+
+    If its files each span few ranges, only the rows that may repeat are moved.
+    """
+    spans = rows.select(F.spark_partition_id().alias("task"), _part().alias("part")).distinct()
+    files, tasks, parts = spans.agg(F.count("*"), *map(F.count_distinct, spans.columns)).first()
+    if files > tasks * _FEW_RANGES + parts:
+        return write_ranges(store, name, distinct_rows(rows))
+    repeats, singles = split_repeats(rows, rows.columns)
+    return write_ranges(store, name, repeats.distinct(), settled=singles)
+
+
 def rewrite_ranges(store: TableStore, name: str, rows: DataFrame) -> StoredTable:
     """``write_ranges`` for a new version of a table whose ``rows`` still lie as they were read."""
     if all(part.startswith(_PREFIX) for part in store.tables[name].parts):
