@@ -17,6 +17,7 @@ from tillhouse.maintenance.changes import apply_changes, touched_lines
 from tillhouse.maintenance.ranges import RANGE_BITS, write_distinct, write_ranges
 from tillhouse.migration.audits import require_keys
 from tillhouse.migration.jobs import onboard_branches, trace_source_lines
+from tillhouse.migration.recovery import rebuild_facts
 from tillhouse.migration.standard import ensure_published
 from tillhouse.plans.lossless import build_lossless_warehouse
 from tillhouse.plans.star import star
@@ -164,3 +165,9 @@ def test_an_extract_in_no_order_is_not_stored_as_a_file_per_task_and_range(spark
     store, rows = TableStore(spark), spark.range(0, 500, numPartitions=5).select(row_id, "id")
     stored = store.load(write_distinct(store, "lines", rows.union(rows.where("id < 9"))))
     assert stored.count() == 500 and len(stored.inputFiles()) == 20
+
+
+def test_rebuilt_facts_are_not_shuffled_to_check_their_keys(
+    spark, shop, warehouse, shuffled_per_line
+):
+    assert shuffled_per_line(lambda: rebuild_facts(read_lines(spark, shop), warehouse)) < 350

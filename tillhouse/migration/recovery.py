@@ -10,7 +10,9 @@ from tillhouse.maintenance.renames import source_products
 from tillhouse.migration.standard import current_lines, require_standard
 from tillhouse.operators.constraints import (
     ConstraintError,
+    compact_key,
     flag_violations,
+    mark_by_orphans,
     require_primary_key,
     write_with_quarantine,
 )
@@ -18,7 +20,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import with_sequence
 from tillhouse.operators.updates import next_key
 from tillhouse.plans.sales import LINE_KEY, resolve_lines, with_order_year
-from tillhouse.schema import DIM_CUSTOMER_DETAILS, DIM_ORDERS
+from tillhouse.schema import DIM_CUSTOMER_DETAILS, DIM_ORDERS, DIM_PRODUCTS
 from tillhouse.schema import FACT_ORDER_SALES as FACTS
 from tillhouse.sources.staging import staging_area
 from tillhouse.sources.store import TableStore, quarantine_of
@@ -35,13 +37,17 @@ def rebuild_facts(lines: DataFrame, store: TableStore) -> None:
     parents = {parent.name: store.read(parent.name) for parent in FACTS.parents}
     with staging_area(store.spark):
         facts = with_sequence(_sales(lines, store), FACTS.primary_key, _first_free_key(store))
-        flagged = flag_violations(facts, FACTS, parents)
+        marked = facts
+        for parent in (DIM_ORDERS, DIM_PRODUCTS):
+            marked = mark_by_orphans(marked, parent, parents[parent.name], facts)
+        flagged = flag_violations(marked, FACTS, parents)
         written = write_with_quarantine(store, FACTS.name, flagged, FACTS.partition_columns)
     if written[quarantine_of(FACTS.name)].parts:
         raise ConstraintError("rebuilt facts refer to rows that the stored dimensions lack")
     rebuilt = store.load(written[FACTS.name])
     require_primary_key(rebuilt, FACTS)
-    if unsold := parents[DIM_ORDERS.name].count() - rebuilt.select("order_id").distinct().count():
+    sold = rebuilt.select(compact_key(DIM_ORDERS)).distinct()
+    if unsold := parents[DIM_ORDERS.name].count() - sold.count():
         raise ConstraintError(f"{unsold} stored orders have no line in this extract")
     store.commit({FACTS.name: written[FACTS.name]}, drop=[FACTS.name])
 
