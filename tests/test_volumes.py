@@ -16,6 +16,7 @@ from tillhouse.maintenance import jobs as maintenance
 from tillhouse.maintenance.changes import apply_changes, touched_lines
 from tillhouse.maintenance.ranges import RANGE_BITS, write_distinct, write_ranges
 from tillhouse.migration.audits import require_keys
+from tillhouse.migration.consolidation import customer_totals
 from tillhouse.migration.jobs import onboard_branches, trace_source_lines
 from tillhouse.migration.recovery import rebuild_facts
 from tillhouse.migration.standard import ensure_published
@@ -171,3 +172,7 @@ def test_rebuilt_facts_are_not_shuffled_to_check_their_keys(
     spark, shop, warehouse, shuffled_per_line
 ):
     assert shuffled_per_line(lambda: rebuild_facts(read_lines(spark, shop), warehouse)) < 350
+
+
+def test_customer_totals_shuffle_the_facts_once(published, shuffled_per_line):
+    assert shuffled_per_line(customer_totals(published).toArrow) < 85

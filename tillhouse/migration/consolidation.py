@@ -10,15 +10,8 @@ from tillhouse.migration.audits import require_keys
 from tillhouse.migration.standard import ADDRESS_MERGES, CUSTOMER_MERGES, require_standard
 from tillhouse.operators.joins import enrich, lookup
 from tillhouse.plans.sales import with_order_year
-from tillhouse.schema import (
-    DIM_CUSTOMERS,
-    DIM_CUSTOMER_DETAILS,
-    DIM_ORDERS,
-    FACT_ORDER_SALES,
-    MONEY_TOTAL,
-    ORDER_YEAR,
-    WAREHOUSE,
-)
+from tillhouse.plans.star import star
+from tillhouse.schema import DIM_CUSTOMERS, DIM_CUSTOMER_DETAILS, DIM_ORDERS, ORDER_YEAR, WAREHOUSE
 from tillhouse.sources.staging import stage, staging_area
 from tillhouse.sources.store import StoredTable, TableStore
 
@@ -61,19 +54,20 @@ def merge_customers(store: TableStore, groups: DataFrame) -> None:
 
 def customer_totals(store: TableStore) -> DataFrame:
     """Each published customer with the number of others absorbed, addresses, orders and sales."""
-    sold = store.read(FACT_ORDER_SALES.name).groupBy("order_id").agg(*sums("sales"))
-    orders = lookup(store.read(DIM_ORDERS.name), sold, ["order_id"]).groupBy(_CUSTOMER)
+    sold = star(store, [_CUSTOMER, "sales"]).groupBy(_CUSTOMER)
+    orders = store.read(DIM_ORDERS.name).groupBy(_CUSTOMER)
     addresses = store.read(DIM_CUSTOMER_DETAILS.name).groupBy(_CUSTOMER)
     customers = store.read(DIM_CUSTOMERS.name).select(_CUSTOMER, "first_name", "last_name")
     survivors = customers.limit(0)
     if CUSTOMER_MERGES in store:
         survivors = store.read(CUSTOMER_MERGES).select(F.col("surviving_id").alias(_CUSTOMER))
 
-    rows, sales = F.count("*"), F.sum("sales").cast(MONEY_TOTAL)
+    rows = F.count("*")
     figures = [
         survivors.groupBy(_CUSTOMER).agg(rows.alias("merged_customers")),
         addresses.agg(rows.alias("address_count")),
-        orders.agg(rows.alias("order_count"), sales.alias("sales")),
+        orders.agg(rows.alias("order_count")),
+        sold.agg(*sums("sales")),
     ]
     totals = enrich(customers, ((figure, [_CUSTOMER]) for figure in figures))
     return totals.fillna(0, ["merged_customers", "address_count", "order_count"])
