@@ -22,6 +22,7 @@ from tillhouse.migration.recovery import rebuild_facts
 from tillhouse.migration.standard import ensure_published
 from tillhouse.plans.lossless import build_lossless_warehouse
 from tillhouse.plans.star import star
+from tillhouse.reports.dashboard import publish_panels
 from tillhouse.schema import WAREHOUSE
 from tillhouse.sources.extracts import read_changes, read_extracts, read_lines
 from tillhouse.sources.store import TableStore
@@ -176,3 +177,7 @@ def test_rebuilt_facts_are_not_shuffled_to_check_their_keys(
 
 def test_customer_totals_shuffle_the_facts_once(published, shuffled_per_line):
     assert shuffled_per_line(customer_totals(published).toArrow) < 85
+
+
+def test_panels_shuffle_no_sums_per_customer(spark, published, shuffled_per_line):
+    assert shuffled_per_line(lambda: publish_panels(published, TableStore(spark))) < 165

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import ratio, sums
 from tillhouse.functions.predicates import present
 from tillhouse.operators.dedupe import keep_top
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.star import star
 from tillhouse.schema import DIM_PRODUCTS, MONEY_TOTAL, RETURNED
 from tillhouse.sources.staging import stage, staging_area
@@ -101,7 +102,8 @@ def publish_panels(warehouse: TableStore, dashboard: TableStore) -> None:
     """Replace all panels together, each a small table named ``panel_<name>``.
 
     The star is joined once, from the one version of the warehouse that ``warehouse`` has open.
-    One narrow pass finds the best sellers, and one more adds up every panel.
+    One narrow pass finds the best sellers, and one more adds up every panel. Customers are
+    counted in a third, or every sum would be shuffled once for each label and customer.
     """
     with staging_area(warehouse.spark):
         rows = stage(star(warehouse, ["order_date", "product_name", *_BREAKDOWNS, *_TOTALLED]))
@@ -120,17 +122,19 @@ def publish_panels(warehouse: TableStore, dashboard: TableStore) -> None:
         }
         named = [label.alias(panel_table(name)) for name, label in labels.items()]
         is_best = F.col("label").isin([row.product_name for row in best_sellers])
-        totals = (
+        cells = (
             rows.unpivot(_TOTALLED, named, "panel", "label")
             .where((F.col("panel") != panel_table("top_products")) | is_best)
             .groupBy("panel", "label")
-            .agg(*_totals())
         )
-        columns = dict.fromkeys(map(panel_table, PANELS), totals.drop("panel").columns)
+        lines, customers, *others = _totals()
+        added_up, counted = cells.agg(lines, *others), cells.agg(customers)
+        totals = lookup(added_up, counted, ["panel", "label"], match_nulls=True)
+        overall = rows.agg(labels["total"].alias("label"), *_totals())
+        columns = dict.fromkeys(map(panel_table, PANELS), overall.columns)
         written = dashboard.write_split(totals, F.col("panel"), columns)
         if not written[total := panel_table("total")].parts:
-            nothing = rows.agg(labels["total"].alias("label"), *_totals())
-            written[total] = dashboard.write(total, nothing)
+            written[total] = dashboard.write(total, overall)
     dashboard.commit(written, warehouse_version=warehouse.version)
 
 
