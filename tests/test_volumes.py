@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,9 +23,11 @@ from tillhouse.migration.recovery import rebuild_facts
 from tillhouse.migration.standard import ensure_published
 from tillhouse.plans.lossless import build_lossless_warehouse
 from tillhouse.plans.star import star
+from tillhouse.quality.cleaning import clean_extracts
 from tillhouse.reports.dashboard import publish_panels
 from tillhouse.schema import WAREHOUSE
 from tillhouse.sources.extracts import read_changes, read_extracts, read_lines
+from tillhouse.sources.staging import staging_area
 from tillhouse.sources.store import TableStore
 
 LINES, ID_STEP = 20_000, 600
@@ -181,3 +184,10 @@ def test_customer_totals_shuffle_the_facts_once(published, shuffled_per_line):
 
 def test_panels_shuffle_no_sums_per_customer(spark, published, shuffled_per_line):
     assert shuffled_per_line(lambda: publish_panels(published, TableStore(spark))) < 165
+
+
+def test_cleaning_writes_the_lines_once(spark, shop):
+    with staging_area(spark) as folder:
+        lines = clean_extracts(read_extracts(spark, shop)).lines.count()
+        written = sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+    assert written == lines == read_lines(spark, shop).count()

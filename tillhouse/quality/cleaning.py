@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_together
 from tillhouse.functions.predicates import ascending, present
 from tillhouse.functions.text import spelling_key, split_name
 from tillhouse.operators.dedupe import keep_first, keep_top
@@ -56,10 +58,11 @@ def respell(rows: DataFrame, variants: DataFrame) -> DataFrame:
     return rows
 
 
-def with_postal_codes(lines: DataFrame) -> DataFrame:
+def with_postal_codes(lines: DataFrame, *, staged: bool = False) -> DataFrame:
     """Fill a missing postal code where the customer has exactly one in that city.
 
-    ``was_filled`` marks those lines. Lines that have a code go through no join.
+    ``was_filled`` marks those lines. Lines that have a code go through no join. With ``staged``
+    the others are filled once and for all, so the result is as cheap to read again as ``lines``.
     """
     coded = lines.where(present("postal_code"))
     unambiguous = (
@@ -70,6 +73,8 @@ def with_postal_codes(lines: DataFrame) -> DataFrame:
     )
     uncoded = lines.where(F.isnull("postal_code")).drop("postal_code")
     filled = lookup(uncoded, unambiguous, _PLACE).withColumn("was_filled", present("postal_code"))
+    if staged:
+        filled = stage(filled)
     return coded.withColumn("was_filled", F.lit(False)).unionByName(filled)
 
 
@@ -95,9 +100,11 @@ def guess_missing_labels(lines: DataFrame, labels: DataFrame) -> DataFrame:
 def clean_extracts(extracts: Extracts) -> Extracts:
     """All three repairs. Spellings go first, so that the other two find more matches."""
     respelled = stage(respell(extracts.lines, stage(spelling_variants(extracts.lines))))
-    guessed = stage(guess_missing_labels(respelled, extracts.labels))
+    guesses = guess_missing_labels(respelled, extracts.labels)
+    steps = [partial(stage, guesses), partial(with_postal_codes, respelled, staged=True)]
+    guessed, coded = run_together(respelled.sparkSession, steps)
     return extracts._replace(
-        lines=stage(with_postal_codes(respelled).drop("was_filled")),
+        lines=coded.drop("was_filled"),
         labels=extracts.labels.union(guessed.select(*extracts.labels.columns)),
     )
 
